@@ -42,3 +42,8 @@ def member(path: str, data_type: str = "variant") -> Column:
 def if_json_type(value: Column, json_type: str) -> Column:
     """A variant if it is of the given type (``BIGINT``, ``STRING``, ``BOOLEAN``), else null."""
     return F.when(F.schema_of_variant(value) == json_type, value)
+
+
+def has_member(path: str) -> Column:
+    """Whether ``document`` has something at the path, even a null. Objects aren't copied out."""
+    return member(path, "struct<>").isNotNull() | member(path).isNotNull()

@@ -38,6 +38,12 @@ def net_totals(amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return amounts.groupBy(*keys).agg(*sums).where(remains)
 
 
+def net_change(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What to add per key to totals over ``before`` to make them totals over ``after``."""
+    negated = [F.col(name) if name in keys else -F.col(name) for name in after.columns]
+    return net_totals(after.union(before.select(negated)), keys)
+
+
 def diff_snapshots(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
     """The change records that turn one snapshot of a keyed table into another.
 

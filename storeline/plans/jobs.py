@@ -13,7 +13,7 @@ from storeline.functions.times import instant
 from storeline.operators.ranking import ordered
 from storeline.plans import charts, dashboard, export, history, loading, marts, quality
 from storeline.plans.metrics import MetricQuery
-from storeline.plans.store import Store, as_versions, typed
+from storeline.plans.store import Store, as_versions, typed_counted
 from storeline.session import output_folder
 from storeline.sources.files import read_input
 from storeline.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, STORE_TABLES, store_table
@@ -337,7 +337,8 @@ def version_table_compaction(
     source, folder = store_table(table), output_folder(spark, out)
     versions = loading.version_table(spark, folder, source)
     if not versions.exists():
-        versions.append(typed(as_versions(read_input(spark, data_dir, source.feed)), source))
+        changes = read_input(spark, data_dir, source.feed)
+        versions.append(typed_counted(as_versions(changes), source))
     return loading.compact_versions(spark, folder, source)
 
 

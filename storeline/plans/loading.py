@@ -14,8 +14,8 @@ _CUSTOMER_COLUMNS = ("log_offset", "id", "email", "name", "region", "country")
 
 def version_table(spark: SparkSession, folder: str, table: StoreTable) -> Table:
     """The append-only table of a source table's typed versions."""
-    path = f"{folder}/{table.name}"
-    return Table(spark, path, schema=table.version_schema, sort_by="log_offset")
+    schema = f"{table.version_schema}, bad_values int"
+    return Table(spark, f"{folder}/{table.name}", schema=schema, sort_by="log_offset")
 
 
 def compact_versions(spark: SparkSession, folder: str, table: StoreTable) -> DataFrame:

@@ -46,6 +46,13 @@ def typed(rows: DataFrame, table: StoreTable) -> DataFrame:
     return rows.withColumns(parsed_columns(table))
 
 
+def typed_counted(rows: DataFrame, table: StoreTable) -> DataFrame:
+    """Like ``typed``, and count in ``bad_values`` the texts that were there but unreadable."""
+    filled = " + ".join(f"int({name} IS NOT NULL)" for name in table.text_coded)
+    parsed = typed(rows.withColumn("bad_values", F.expr(filled)), table)
+    return parsed.withColumn("bad_values", F.expr(f"bad_values - ({filled})"))
+
+
 def newest(versions: DataFrame) -> DataFrame:
     """Each id's newest version, which may be a delete."""
     return last_per_key(versions, ["id"], *VERSION_ORDER)

@@ -23,6 +23,7 @@ from storeline.sources.filesystem import FileSystem
 PARTS_PER_MERGE = 8
 # How long a running job keeps what it has superseded, for readers that are still at work.
 RETENTION_SECONDS = 3600
+COMMITS_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
@@ -186,6 +187,19 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return Table(rows.sparkSession, path).replace(rows)
 
 
+def stream_appended_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of ``(table, part)``, one row per append to any table directly under ``folder``.
+
+    A batch has at most ``COMMITS_PER_BATCH`` rows. The tables must keep their history.
+    """
+    commits = spark.readStream.option("maxFilesPerTrigger", COMMITS_PER_BATCH).json(
+        f"{folder}/*/commits/*.json", "appended string"
+    )
+    return commits.where("appended IS NOT NULL").selectExpr(
+        "split_part(_metadata.file_path, '/', -3) AS table", "appended AS part"
+    )
+
+
 def _parse_schema(text: str) -> StructType:
     return StructType.fromJson(json.loads(text))
 
