@@ -6,7 +6,7 @@ A request may have been tried several times. Only its last response, its *answer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.functions.documents import is_valid_json, member, with_computed, with_document
+from storeline.functions.documents import IS_VALID_JSON, member, with_computed, with_document
 from storeline.functions.text import entries
 from storeline.operators.keyed import first_per_key, last_per_key
 from storeline.session import materialize
@@ -43,26 +43,24 @@ def latest_crawls(responses: DataFrame, count: int) -> list[int]:
 
 
 def judge(answers: DataFrame) -> DataFrame:
-    """Add each response's ``verdict`` and, if that is ``ok``, its ``results`` as a variant."""
-    status = F.col("http_status")
-    verdict = (
-        F.when(status.isNull(), "no_response")
-        .when(status == 401, "unauthorized")
-        .when(status >= 400, "http_error")
-        .when(~is_valid_json(), "not_json")
-        .when(member(".status", "string") == "ok", "ok")
-        .otherwise("not_ok")
+    """Add each response's ``verdict``. If that is ``ok``, its parsed ``results`` replace its body."""
+    verdict = f"""CASE
+        WHEN http_status IS NULL THEN 'no_response'
+        WHEN http_status = 401 THEN 'unauthorized'
+        WHEN http_status >= 400 THEN 'http_error'
+        WHEN NOT {IS_VALID_JSON} THEN 'not_json'
+        WHEN {member(".status", "string")} = 'ok' THEN 'ok'
+        ELSE 'not_ok'
+    END"""
+    return with_document(answers, "body").withColumn("verdict", F.expr(verdict)).selectExpr(
+        "* EXCEPT (body, document)",
+        "IF(verdict = 'ok', NULL, body) AS body",
+        f"IF(verdict = 'ok', {member('.results')}, NULL) AS results",
     )
-    judged = with_document(answers, "body").withColumn("verdict", verdict)
-    results = F.when(F.col("verdict") == "ok", member(".results"))
-    return judged.withColumn("results", results).drop("document")
 
 
 def validate(responses: DataFrame) -> DataFrame:
-    """Every request's answer with its verdict, number of attempts and number of results.
-
-    The body is kept only for rejected answers.
-    """
+    """Every request's answer with its verdict, number of attempts and number of results."""
     details = [name for name in responses.columns if name not in REQUEST]
     answers = responses.groupBy(*REQUEST).agg(
         F.count("*").alias("attempts"), F.max_by(F.struct(*details), "response_id").alias("last")
@@ -74,12 +72,8 @@ def validate(responses: DataFrame) -> DataFrame:
             ELSE coalesce(array_size(try_cast(results AS array<boolean>)), 1)
         END"""
     )
-    return (
-        judge(answers.select(*REQUEST, "attempts", "last.*"))
-        .withColumn("result_count", result_count)
-        .withColumn("body", F.expr("IF(verdict = 'ok', NULL, body)"))
-        .drop("results")
-    )
+    judged = judge(answers.select(*REQUEST, "attempts", "last.*"))
+    return judged.withColumn("result_count", result_count).drop("results")
 
 
 def rejected(judged: DataFrame) -> DataFrame:
@@ -106,17 +100,17 @@ class Crawl:
 
     def parsed_once(self) -> "Crawl":
         """The same crawl, checkpointed, for jobs that read it many times."""
-        bodies_of_rejected = F.expr("IF(verdict = 'ok', NULL, body)")
-        return Crawl(materialize(self.answers.withColumn("body", bodies_of_rejected)))
+        return Crawl(materialize(self.answers))
 
     def accepted(self, endpoint: str) -> DataFrame:
         """An endpoint's accepted answers: ``project_uuid``, ``object_key`` and typed ``results``."""
         answers = self.answers.where(f"endpoint = '{endpoint}' AND verdict = 'ok'")
-        typed = with_computed(answers, typed=F.col("results").try_cast(RESULT_TYPES[endpoint]))
+        typed = with_computed(answers, typed=f"try_cast(results AS {RESULT_TYPES[endpoint]})")
         return typed.selectExpr("project_uuid", "object_key", "typed AS results")
 
     def listed(self, endpoint: str) -> DataFrame:
         """The entries of a listing per project; of several with one uuid, the first."""
-        listed = self.accepted(endpoint).select("project_uuid", F.posexplode(entries("results", "uuid")))
+        listings = self.accepted(endpoint)
+        listed = listings.select("project_uuid", F.posexplode(entries("results", "uuid")))
         rows = listed.select("project_uuid", "pos", "col.*")
         return first_per_key(rows, ["project_uuid", "uuid"], "pos").drop("pos")

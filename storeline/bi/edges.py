@@ -36,7 +36,7 @@ def chart_dataset_edges(crawl: Crawl, config: IngestConfig) -> DataFrame:
         tables.where(table.isNotNull())
         .select(
             *CHART,
-            _dataset(config, F.col("value.schema"), table).alias("dataset_urn"),
+            _dataset(config, "value.schema", table).alias("dataset_urn"),
             F.isnotnull("key").alias("from_explore"),
         )
         .distinct()
@@ -69,10 +69,10 @@ def chart_column_edges(crawl: Crawl, config: IngestConfig) -> DataFrame:
     )
     sql = F.coalesce("dimension", "metric")["sql"]
     in_sql = F.regexp_extract_all(sql, F.lit(_TABLE_COLUMN), 2)
-    columns = F.when(F.array_size(in_sql) > 0, in_sql).otherwise(entries(F.array("dimension.name")))
+    columns = F.when(F.array_size(in_sql) > 0, in_sql).otherwise(entries("array(dimension.name)"))
     uses = definitions.select(
         *CHART,
-        _dataset(config, F.col("schema"), F.col("table")).alias("dataset_urn"),
+        _dataset(config, "schema", F.col("table")).alias("dataset_urn"),
         F.posexplode(columns).alias("column_no", "column_name"),
         "field_id",
         "field_no",
@@ -148,8 +148,8 @@ def _charts_with_explore(crawl: Crawl, config: IngestConfig) -> DataFrame:
     return skew_join(charts, explores, ["project_uuid", "explore"], "left")
 
 
-def _dataset(config: IngestConfig, schema: Column, table: Column) -> Column:
+def _dataset(config: IngestConfig, schema_column: str, table: Column) -> Column:
     platform = F.coalesce("platform", F.lit(config.platform or OWN_PLATFORM))
     instance = f"{config.platform_instance}." if config.platform_instance else ""
-    schema = config.schema or first_filled(schema, F.lit("default"))
+    schema = config.schema or first_filled(schema_column, "'default'")
     return dataset_urn(platform, instance, schema, ".", table, env=config.environment)

@@ -27,21 +27,25 @@ CHART_TYPES = {
     "vertical_bar": "BAR",
 }
 
+_WAREHOUSE_TYPE = "results.warehouseConnection.type"
+_EDITOR = "results.updatedByUser"
+
 
 def projects(crawl: Crawl, config: IngestConfig) -> DataFrame:
     """Accepted projects with their warehouse's platform.
 
     ``platform_fallback`` flags a warehouse type that was given but isn't known.
     """
-    warehouse = F.col("results.warehouseConnection.type")
-    known = F.coalesce(F.lit(config.platform), F.when(warehouse.isin(*WAREHOUSE_PLATFORMS), warehouse))
+    warehouse = F.col(_WAREHOUSE_TYPE)
+    recognised = translate_value(warehouse, {name: name for name in WAREHOUSE_PLATFORMS})
+    known = F.lit(config.platform) if config.platform else recognised
     return crawl.accepted("project").select(
         "project_uuid",
         "results.name",
         F.col("results.organizationUuid").alias("organization_uuid"),
         warehouse.alias("warehouse_type"),
         F.coalesce(known, F.lit(OWN_PLATFORM)).alias("platform"),
-        (known.isNull() & first_filled(warehouse).isNotNull()).alias("platform_fallback"),
+        (known.isNull() & first_filled(_WAREHOUSE_TYPE).isNotNull()).alias("platform_fallback"),
     )
 
 
@@ -109,14 +113,12 @@ def dashboard_nodes(crawl: Crawl, config: IngestConfig) -> DataFrame:
 
 def owner_urn() -> Column:
     """Whoever changed a chart or dashboard last counts as its owner."""
-    user = F.col("results.updatedByUser")
-    return urns.joined(urns.USER, F.coalesce(first_filled(user["email"]), user["userUuid"]))
+    return F.expr(f"'{urns.USER}' || coalesce(nullif({_EDITOR}.email, ''), {_EDITOR}.userUuid)")
 
 
 def _owner() -> list[Column]:
-    user = F.col("results.updatedByUser")
-    full_name = F.concat_ws(" ", first_filled(user["firstName"]), first_filled(user["lastName"]))
-    name = F.coalesce(first_filled(full_name), user["userUuid"])
+    full_name = f"concat_ws(' ', nullif({_EDITOR}.firstName, ''), nullif({_EDITOR}.lastName, ''))"
+    name = F.expr(f"coalesce(nullif({full_name}, ''), {_EDITOR}.userUuid)")
     return [owner_urn().alias("owner_urn"), name.alias("owner_name")]
 
 
@@ -126,7 +128,7 @@ def _identity(uuid_column: str) -> list[Column]:
         F.col("object_key").alias(uuid_column),
         F.col("results.name"),
         F.expr("coalesce(results.description, '') AS description"),
-        parse_time(F.col("results.updatedAt")).alias("updated_at"),
+        parse_time("results.updatedAt").alias("updated_at"),
     ]
 
 

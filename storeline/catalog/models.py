@@ -29,7 +29,7 @@ INGESTED_KINDS = ("model", "source")
 
 def describe_nodes(nodes: DataFrame, proposals: DataFrame) -> DataFrame:
     """Each model and source with its sibling and upstreams. The catalog's description wins."""
-    name = (first_filled("schema_name", "database_name", F.lit("default")), ".", F.col("name"))
+    name = (first_filled("schema_name", "database_name", "'default'"), ".", F.col("name"))
     ingested = nodes.where(F.col("resource_type").isin(*INGESTED_KINDS)).withColumns(
         {
             "node_urn": dataset_urn(MODEL_PLATFORM, *name),

@@ -58,7 +58,7 @@ def apply_patches(proposals: DataFrame, folder: str) -> DataFrame:
     """
     stored = Table(proposals.sparkSession, f"{folder}/patched_aspects", fold=_merge_facts)
     # A fact with a null value records that the aspect was proposed at all.
-    values = F.array_append(entries(F.expr(_PATCH_VALUES)), F.lit(None).cast("string"))
+    values = F.array_append(entries(_PATCH_VALUES), F.lit(None).cast("string"))
     facts = proposals.withColumn("value", F.explode(values)).selectExpr(
         "entity_urn", "aspect", "value", "proposal_id AS first_id", "proposal_id AS last_id"
     )

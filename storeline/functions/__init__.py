@@ -1 +1,4 @@
-"""Column expressions. All run in the JVM and none depends on the session's time zone."""
+"""Column expressions. All run in the JVM and none depends on the session's time zone.
+
+An argument typed ``str`` is a column name or a SQL expression.
+"""

@@ -3,47 +3,50 @@
 VARIANT tells a missing member from a null one and ``"1"`` from ``1``, but its parser stops after
 the first value and ignores what follows. Text is therefore parsed as the first element of a
 two-element list, and is valid only if the parser arrives at the second.
+
+The functions that look into a document return SQL, so that they can be nested freely.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 _END_MARK = "end of the JSON text"
 
+# Whether the text behind ``document`` was exactly one JSON value. Never null.
+IS_VALID_JSON = f"(try_variant_get(document, '$[1]', 'string') <=> '{_END_MARK}')"
+
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_computed(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 
     Spark copies a projected expression into every filter that uses it. It doesn't copy through a
     generator, so the columns are produced by a generator of exactly one row.
     """
-    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(computed)))
+    named = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({named})))")
 
 
-def with_document(rows: DataFrame, text_column: str) -> DataFrame:
-    """Parse a text column into the column ``document``, for ``is_valid_json`` and ``member``."""
-    # A repeated member name is valid JSON (the last one counts), but Spark rejects it by default.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.concat(F.lit("["), text_column, F.lit(f',"{_END_MARK}"]'))
-    return with_computed(rows, document=F.try_parse_json(listed))
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Parse a text column into the column ``document``."""
+    allow_repeated_members(rows)
+    listed = f"""'[' || {text} || ',"{_END_MARK}"]'"""
+    return with_computed(rows, document=f"try_parse_json({listed})")
 
 
-def is_valid_json() -> Column:
-    """Whether the text behind ``document`` was exactly one JSON value. Never null."""
-    return F.try_variant_get("document", "$[1]", "string").eqNullSafe(_END_MARK)
+def allow_repeated_members(rows: DataFrame) -> None:
+    """A repeated member name is valid JSON (the last one counts); Spark rejects it by default."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def member(path: str, data_type: str = "variant") -> Column:
+def member(path: str, data_type: str = "variant") -> str:
     """The part of ``document`` at a path like ``.a.b``; null if missing or not of that type."""
-    return F.try_variant_get("document", f"$[0]{path}", data_type)
+    return f"try_variant_get(document, '$[0]{path}', '{data_type}')"
 
 
-def if_json_type(value: Column, json_type: str) -> Column:
-    """A variant if it is of the given type (``BIGINT``, ``STRING``, ``BOOLEAN``), else null."""
-    return F.when(F.schema_of_variant(value) == json_type, value)
+def has_member(path: str) -> str:
+    """Whether ``document`` has something at the path, even a null. Objects aren't copied out."""
+    return f"({member(path, 'struct<>')} IS NOT NULL OR {member(path)} IS NOT NULL)"
 
 
-def has_member(path: str) -> Column:
-    """Whether ``document`` has something at the path, even a null. Objects aren't copied out."""
-    return member(path, "struct<>").isNotNull() | member(path).isNotNull()
+def if_json_type(value: str, json_type: str, data_type: str) -> str:
+    """A variant as a column type if it is a JSON ``BIGINT``, ``STRING`` or ``BOOLEAN`` as given."""
+    return f"IF(schema_of_variant({value}) = '{json_type}', try_cast({value} AS {data_type}), NULL)"

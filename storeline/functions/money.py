@@ -8,31 +8,33 @@ from pyspark.sql import functions as F
 MONEY_SUM = "decimal(38,2)"
 
 _MONEY_TEXT = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
-_HEX_DIGITS_IN_LONG = 16
 
 
-def parse_money(text: Column, data_type: str) -> Column:
+def parse_money(text: str, data_type: str) -> Column:
     """Plain decimal text with at most two decimals; null for other text or if it doesn't fit."""
-    return F.when(text.rlike(_MONEY_TEXT), text.try_cast(data_type))
+    return F.expr(f"IF({text} RLIKE r'{_MONEY_TEXT}', try_cast({text} AS {data_type}), NULL)")
 
 
-def decode_cents(text: Column, data_type: str) -> Column:
-    """Base64 of big-endian two's-complement cents; null if it doesn't decode or fit."""
-    digits = F.hex(F.try_to_binary(text, F.lit("base64")))
-    sign = F.when(digits >= "8", "F").when(digits != "", "0")
-    significant = F.ltrim(digits, sign)
-    cents = F.conv(F.lpad(significant, _HEX_DIGITS_IN_LONG, sign), 16, -10)
-    amount = cents.try_cast("decimal(19,0)") * F.lit(Decimal("0.01"))
-    return F.when(F.length(significant) < _HEX_DIGITS_IN_LONG, amount.try_cast(data_type))
+def decode_cents(text: str, data_type: str) -> Column:
+    """Base64 of big-endian two's-complement cents; null if it doesn't decode or fit.
+
+    The bytes are sign-extended to the 16 hexadecimal digits that ``conv`` reads as a signed long.
+    """
+    digits = f"hex(try_to_binary({text}, 'base64'))"
+    sign = f"IF({digits} >= '8', 'F', '0')"
+    significant = f"trim(LEADING {sign} FROM {digits})"
+    cents = f"try_cast(conv(lpad({significant}, 16, {sign}), 16, -10) AS decimal(19,0))"
+    fits = f"length({significant}) < 16 AND {digits} != ''"
+    return F.expr(f"IF({fits}, try_cast({cents} * 0.01 AS {data_type}), NULL)")
 
 
-def exact_ratio(dividend: Column, divisor: Column, precision: int, scale: int) -> Column:
+def exact_ratio(dividend: str, divisor: str, precision: int, scale: int) -> Column:
     """The quotient to ``scale`` decimals, halves away from zero; null if the divisor is 0.
 
-    Decimal division followed by ``round`` would round twice, which can be off in the last digit.
+    Decimal division followed by ``round`` would be inexact twice, which can shift the last digit.
     """
-    size = F.abs(divisor)
-    units = F.call_function("div", F.abs(dividend) * (2 * 10**scale) + size, size * 2)
-    signed = F.when((dividend < 0) != (divisor < 0), -units).otherwise(units)
-    quotient = signed * F.lit(Decimal(1).scaleb(-scale))
-    return F.when(divisor != 0, quotient).cast(f"decimal({precision},{scale})")
+    size = f"abs({divisor})"
+    units = f"(abs({dividend}) * {2 * 10**scale} + {size}) div ({size} * 2)"
+    sign = f"IF((({dividend}) < 0) = (({divisor}) < 0), 1, -1)"
+    quotient = f"({units}) * {sign} * {Decimal(1).scaleb(-scale):f}"
+    return F.expr(f"CAST(IF({size} > 0, {quotient}, NULL) AS decimal({precision},{scale}))")

@@ -1,5 +1,6 @@
 """Small text and list expressions shared by the metadata jobs."""
 
+import re
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,16 +11,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def first_filled(*texts: Column | str) -> Column:
+def quoted(text: str) -> str:
+    """Any text as a SQL literal. Dollars are escaped too, or Spark would substitute ``${...}``."""
+    return "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
+
+
+def first_filled(*texts: str) -> Column:
     """The first value that is neither null nor empty."""
-    empty = F.lit("")
-    return F.coalesce(*[F.nullif(text, empty) for text in texts])
+    filled = ", ".join(f"nullif({text}, '')" for text in texts)
+    return F.expr(f"coalesce({filled})")
 
 
 def translate_value(value: Column, mapping: Mapping[str, str]) -> Column:
     """Look a value up in a small constant mapping; null if it isn't there."""
-    table = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
-    return F.try_element_at(table, value)
+    pairs = ", ".join(quoted(text) for pair in mapping.items() for text in pair)
+    return F.try_element_at(F.expr(f"map({pairs})"), value)
 
 
 def ascii_lower(text: Column) -> Column:
@@ -27,16 +33,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def entries(items: Column | str, *identified_by: str) -> Column:
+def entries(items: str, *identified_by: str) -> Column:
     """A list without null entries and those lacking an identifying field; null becomes empty."""
-    kept = F.array_compact(items)
-    for field in identified_by:
-        kept = _having(kept, field)
-    return F.coalesce(kept, F.array())
-
-
-def _having(items: Column, field: str) -> Column:
-    return F.filter(items, lambda item: item[field].isNotNull())
+    required = ["item", *[f"item.{field}" for field in identified_by]]
+    is_whole = " AND ".join(f"{value} IS NOT NULL" for value in required)
+    return F.expr(f"coalesce(filter({items}, item -> {is_whole}), array())")
 
 
 @dataclass(frozen=True)

@@ -18,40 +18,39 @@ def instant(value: datetime | str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: str) -> Column:
     """An ISO date and time (UTC unless zoned) or ten digits of epoch seconds; else null.
 
     The patterns keep out what Spark's cast would guess at, such as a bare year or time of day.
     """
-    return (
-        F.when(text.rlike(rf"{_DATE_TIME}{_ZONE}\z"), text.try_cast("timestamp"))
-        .when(text.rlike(rf"{_DATE_TIME}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
-        .when(text.rlike(_EPOCH_SECONDS), F.timestamp_seconds(text.try_cast("bigint")))
+    return F.expr(
+        rf"""CASE
+            WHEN {text} RLIKE r'{_DATE_TIME}{_ZONE}\z' THEN try_cast({text} AS timestamp)
+            WHEN {text} RLIKE r'{_DATE_TIME}\z' THEN try_cast({text} || 'Z' AS timestamp)
+            WHEN {text} RLIKE r'{_EPOCH_SECONDS}' THEN timestamp_seconds(try_cast({text} AS bigint))
+        END"""
     )
 
 
-def from_millis(millis: Column | str) -> Column:
+def from_millis(millis: str) -> Column:
     """Epoch milliseconds as a time; null if out of range."""
-    return F.timestamp_micros(F.try_multiply(millis, F.lit(1000)))
+    return F.expr(f"timestamp_micros(try_multiply({millis}, 1000))")
 
 
-def floor_divide(number: Column, width: int) -> Column:
-    """Integer division toward negative infinity."""
-    return F.call_function("div", number - F.pmod(number, F.lit(width)), F.lit(width))
-
-
-def utc_date(time: Column | str) -> Column:
+def utc_date(time: str) -> Column:
     """The calendar date of a time in UTC."""
-    return F.date_from_unix_date(floor_divide(F.unix_seconds(time), 86_400).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))")
 
 
-def bucket_start(time: Column | str, seconds: int) -> Column:
+def bucket_start(time: str, seconds: int) -> Column:
     """Start of the epoch-aligned bucket ``[start, start + seconds)`` that holds the time."""
-    epoch = F.unix_seconds(time)
-    return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
+    if seconds <= 0:
+        raise ValueError("a bucket must be at least one second long")
+    epoch = f"unix_seconds({time})"
+    return F.expr(f"timestamp_seconds({epoch} - pmod({epoch}, {seconds:d}))")
 
 
-def sliding_window_ends(time: Column | str, length: int, slide: int) -> Column:
+def sliding_window_ends(time: str, length: int, slide: int) -> Column:
     """Ends of all windows ``(end - length, end]`` that hold the time; sizes are in seconds.
 
     Spark's ``window`` includes the start and excludes the end; "the last five minutes" does the

@@ -29,7 +29,7 @@ def connector_flows(connectors: DataFrame, schemas: DataFrame) -> DataFrame:
     database = F.coalesce(_own_setting("namespace"), "job_namespace")
     table = F.concat_ws(".", _own_setting("database"), _table_name())
     as_sink, as_source = (broker, topic, database, table), (database, table, broker, topic)
-    simple_class = F.substring_index(first_filled("connector_class", F.lit("connect")), ".", -1)
+    simple_class = F.substring_index(first_filled("connector_class", "'connect'"), ".", -1)
     flows = listed.select(
         "connector_name",
         "topic",

@@ -4,14 +4,17 @@ Only the shortest distance per pair is kept, never the paths, so cycles end by t
 parallel paths don't multiply. Progress is checkpointed to shared storage after every pass.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.operators.joins import skew_join
-from storeline.operators.keyed import first_per_key, union_all
-from storeline.session import materialize
+from storeline.operators.keyed import first_per_key
+from storeline.session import concurrently, materialize
 
-_HOPS_PER_PASS = 4
+# How many times the number of edges a table of longer jumps may take to compute.
+_JUMP_BUDGET = 4
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -36,25 +39,48 @@ def spread(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> D
 
     Returns a row per node and label that arrives there, with the fewest ``hops`` (0 at the seed).
     Further seed columns travel with the label: those of the nearest seed win, the smallest on a
-    tie. The work follows the labels, so pairs of nodes that no seed reaches are never formed.
+    tie.
+
+    Labels move by *jumps* of a fixed number of edges, and that stride doubles with each pass, so
+    long chains take few passes. It stops doubling where that would pair up the many inputs and
+    many outputs of a hub; the walk then simply goes on at the stride it has.
     """
+    spark = seeds.sparkSession
     carried = [name for name in seeds.columns if name not in ("node", "label")]
-    links = materialize(edges.where("src != dst").selectExpr("src AS node", "dst").distinct())
 
     def nearest(arrivals: DataFrame) -> DataFrame:
-        return first_per_key(arrivals, ["node", "label"], "hops", *carried)
-
-    def step(arrivals: DataFrame) -> DataFrame:
-        moved = skew_join(arrivals, links, ["node"])
-        return moved.selectExpr("dst AS node", "label", *carried, "hops + 1 AS hops")
-
-    known = materialize(nearest(seeds.withColumn("hops", F.lit(0))))
-    covered = 0
-    while covered != max_hops and not (frontier := known.where(F.col("hops") == covered)).isEmpty():
-        hops = _HOPS_PER_PASS if max_hops is None else min(_HOPS_PER_PASS, max_hops - covered)
-        arrivals = [step(frontier)]
-        while len(arrivals) < hops:
-            arrivals.append(step(nearest(arrivals[-1])))
-        known = materialize(nearest(union_all([known, *arrivals])))
-        covered += hops
+        if carried:
+            return materialize(first_per_key(arrivals, ["node", "label"], "hops", *carried))
+        return materialize(arrivals.groupBy("node", "label").agg(F.expr("min(hops) AS hops")))
+
+    known, jumps = concurrently(
+        spark,
+        partial(nearest, seeds.selectExpr("*", "0 AS hops")),
+        partial(materialize, edges.where("src != dst").selectExpr("src AS node", "dst").distinct()),
+    )
+    budget = _JUMP_BUDGET * jumps.count()
+    stride, covered = 1, 0
+    while covered != max_hops and not known.where(f"hops = {covered}").isEmpty():
+        goal = covered + stride if max_hops is None else min(covered + stride, max_hops)
+        frontier = known.where(f"hops > {covered - stride} AND hops <= {goal - stride}")
+        arrivals = skew_join(frontier, jumps, ["node"]).selectExpr(
+            "dst AS node", "label", *carried, f"hops + {stride} AS hops"
+        )
+        known, longer = concurrently(
+            spark, partial(nearest, known.unionByName(arrivals)), partial(_doubled, jumps, budget)
+        )
+        covered = goal
+        if longer is not None:
+            jumps, stride = longer, stride * 2
     return known
+
+
+def _doubled(jumps: DataFrame, budget: int) -> DataFrame | None:
+    """All ways to make two jumps in a row, unless a count shows more of them than the budget."""
+    ends = jumps.selectExpr("stack(2, dst, 1, 0, node, 0, 1) AS (via, arriving, leaving)")
+    pairs = ends.groupBy("via").agg(F.expr("sum(double(arriving)) * sum(leaving) AS pairs"))
+    if pairs.selectExpr(f"sum(pairs) > {budget}").first()[0]:
+        return None
+    first, second = jumps.toDF("node", "via"), jumps.toDF("via", "dst")
+    both = skew_join(first, second, ["via"]).where("node != dst")
+    return materialize(both.select("node", "dst").distinct())

@@ -1,8 +1,6 @@
 """Joins that survive a hot key and broadcast only what has been measured."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +20,9 @@ def skew_join(
     and broadcast it if it turns out small.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    same.append(F.hash(*renamed) == F.hash(*renamed.values()))
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(and_, same), how)
+    same = [f"{key} = {other}" for key, other in renamed.items()]
+    same.append(f"hash({', '.join(renamed)}) = hash({', '.join(renamed.values())})")
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(same)), how)
     return joined.drop(*renamed.values())
 
 

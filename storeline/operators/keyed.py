@@ -4,24 +4,24 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
-    """Each key's first row in the given order, taken whole.
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Each key's first row, taken whole, in an order given as in SQL.
 
     Spark runs ``row_number() = 1`` as a group limit on both sides of the shuffle: each task passes
     on one row per key, so a hot key is reduced before it travels. Unlike ``max_by`` over a struct,
     this form lets unused columns be pruned from the scan.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})")
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Each key's row with the greatest values in the ``order`` columns."""
-    return first_per_key(rows, keys, *map(F.desc, order))
+    return first_per_key(rows, keys, *[f"{column} DESC" for column in order])
 
 
 def absent_from(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

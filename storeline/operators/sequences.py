@@ -1,96 +1,129 @@
-"""Ordered computations per key that never put a whole key into one task.
+"""Ordered computations per key that never put a hot key into one task.
 
-A plain window sorts all of a key's rows in a single task. These operators cut each key's
-sequence into *spans*, given by an expression that never decreases along the order (a minute of
-commit time, a block of offsets). They work on all spans in parallel and then pass only one or two
-rows per span through a second window to connect them.
+A plain window sorts all of a key's rows in a single task. These operators cut a key's sequence
+into *spans*, given by an expression that never decreases along the order (a minute of commit
+time, a block of offsets). They work on all spans in parallel and then pass only one or two rows
+per span through a second window to connect them. That costs further shuffles, so
+``split_hot_keys`` reserves it for the keys that need it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ALL_BEFORE = (Window.unboundedPreceding, -1)
-_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+# A key is hot from this many rows on.
+HOT_KEY_ROWS = 20_000
+# Only the largest keys are singled out. Each of the others then has under 0.01% of all rows.
+_MAX_HOT_KEYS = 10_000
 
+_ALL_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
-def time_span(millis: Column | str) -> Column:
+
+def time_span(millis: str) -> str:
     """Spans of about a minute of epoch milliseconds."""
-    return F.shiftright(millis, 16)
+    return f"shiftright({millis}, 16)"
+
 
+def offset_span(offset: str) -> str:
+    """Spans of about a quarter of a million log positions."""
+    return f"shiftright({offset}, 18)"
 
-def offset_span(offset: Column | str) -> Column:
-    """Spans of about a million log positions."""
-    return F.shiftright(offset, 20)
+
+def split_hot_keys(
+    rows: DataFrame, key: str, span: str, compute: Callable[[DataFrame, str | None], DataFrame]
+) -> DataFrame:
+    """Apply a per-key computation: with the span to hot integer keys, with None to all others.
+
+    Finding the hot keys reads one column. The others are shuffled by key once, and everything in
+    ``compute`` that groups by the key shares that shuffle. Both ways give the same result.
+    """
+    sizes = rows.groupBy(key).count().where(f"count >= {HOT_KEY_ROWS} AND {key} IS NOT NULL")
+    hot = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
+    if not hot:
+        return compute(rows.repartition(key), None)
+    is_hot = f"({key} IN ({', '.join(f'{row[key]:d}' for row in hot)}))"
+    ordinary = compute(rows.where(f"{is_hot} IS NOT TRUE").repartition(key), None)
+    return ordinary.unionByName(compute(rows.where(is_hot), span))
 
 
 def with_neighbours(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    span: Column,
+    span: str | None,
     columns: Sequence[str],
     number_as: str | None = None,
 ) -> DataFrame:
     """Add the structs ``previous`` and ``next``, holding ``columns`` of the key's adjacent rows.
 
     They are null at the ends of the sequence. ``number_as`` names a further column that counts
-    each key's rows from 1. The order must be unique within a key.
+    each key's rows from 1. The order must be unique within a key, and the key not null.
     """
-    values = F.struct(*columns)
-    in_span = Window.partitionBy(key, "_span").orderBy(*order)
-    in_key = Window.partitionBy(key).orderBy(*order)
-    local = rows.withColumn("_span", span).withColumns(
-        {
-            "previous": F.lag(values).over(in_span),
-            "next": F.lead(values).over(in_span),
-            "_place": F.row_number().over(in_span),
-        }
-    )
-    on_border = F.expr("previous IS NULL OR next IS NULL")
-    span_size = F.expr("IF(next IS NULL, _place, 0)")
-    inner = local.where(~on_border)
-    borders = local.where(on_border).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(values).over(in_key)),
-            "next": F.coalesce("next", F.lead(values).over(in_key)),
-            "_before": F.sum(span_size).over(in_key.rowsBetween(*_ALL_BEFORE)),
-        }
-    )
-    if number_as is None:
-        return inner.unionByName(borders.drop("_before")).drop("_span", "_place")
-    counted = borders.where("_place > 2").select(key, "_span", "_before")
-    return (
-        inner.join(counted, [key, "_span"])
-        .unionByName(borders)
-        .withColumn(number_as, F.expr("int(coalesce(_before, 0) + _place)"))
-        .drop("_span", "_place", "_before")
-    )
+    values = f"struct({', '.join(columns)})"
+    in_key = _over([key], order)
+
+    def within(window: str, source: DataFrame) -> DataFrame:
+        return source.selectExpr(
+            "*",
+            f"lag({values}) {window} AS previous",
+            f"lead({values}) {window} AS next",
+            f"row_number() {window} AS _place",
+        )
+
+    if span is None:
+        placed = within(in_key, rows)
+    else:
+        local = within(_over([key, "_span"], order), rows.withColumn("_span", F.expr(span)))
+        inner = local.where("previous IS NOT NULL AND next IS NOT NULL")
+        borders = local.where("previous IS NULL OR next IS NULL").withColumns(
+            {
+                "previous": F.expr(f"coalesce(previous, lag({values}) {in_key})"),
+                "next": F.expr(f"coalesce(next, lead({values}) {in_key})"),
+                "_before": F.expr(
+                    f"sum(IF(next IS NULL, _place, 0)) {_over([key], order, _ALL_BEFORE)}"
+                ),
+            }
+        )
+        if number_as:
+            # The last row of a span that has inner rows tells them how many rows came before.
+            counted = borders.where("_place > 2").select(key, "_span", "_before")
+            inner = inner.join(counted, [key, "_span"])
+        placed = (
+            borders.unionByName(inner, allowMissingColumns=True)
+            .withColumn("_place", F.expr("int(coalesce(_before, 0) + _place)"))
+            .drop("_span", "_before")
+        )
+    return placed.withColumnRenamed("_place", number_as) if number_as else placed.drop("_place")
 
 
 def with_running_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], span: Column, value: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    span: str | None,
+    value: str,
+    name: str,
 ) -> DataFrame:
     """Add the greatest ``value`` among the key's rows up to and including each row.
 
     With a struct that starts with the order columns as the value, this is an as-of lookup. Keys
     and spans must not be null.
     """
-    spanned = rows.withColumn("_span", span)
-    earlier_spans = Window.partitionBy(*keys).orderBy("_span").rowsBetween(*_ALL_BEFORE)
+    if span is None:
+        return rows.withColumn(name, F.expr(f"max({value}) {_over(keys, order, _UP_TO_HERE)}"))
+    spanned, span_keys = rows.withColumn("_span", F.expr(span)), [*keys, "_span"]
     carried = (
-        spanned.groupBy(*keys, "_span")
+        spanned.groupBy(span_keys)
         .agg(F.max(value).alias("_max"))
-        .select(*keys, "_span", F.max("_max").over(earlier_spans).alias("_carried"))
+        .selectExpr(*span_keys, f"max(_max) {_over(keys, ['_span'], _ALL_BEFORE)} AS _carried")
         .where("_carried IS NOT NULL")
     )
-    in_span = Window.partitionBy(*keys, "_span").orderBy(*order).rowsBetween(*_UP_TO_HERE)
     return (
-        spanned.withColumn(name, F.max(value).over(in_span))
-        .join(carried, [*keys, "_span"], "left")
-        .withColumn(name, F.greatest(name, "_carried"))
-        .drop("_span", "_carried")
+        with_running_max(spanned, span_keys, order, None, value, name)
+        .join(carried, span_keys, "left")
+        .selectExpr(*rows.columns, f"greatest({name}, _carried) AS {name}")
     )
 
 
@@ -105,17 +138,20 @@ def floored_balance(movements: DataFrame, key: str, millis: str, amount: str) ->
         F.expr(f"sum(greatest({amount}, 0)) AS added"),
         F.expr(f"-sum(least({amount}, 0)) AS taken"),
     )
-    net = F.col("added") - F.col("taken")
-    totals = [F.sum("added").alias("added"), F.sum("taken").alias("taken")]
-    in_span = Window.partitionBy(key, "_span").orderBy(millis).rowsBetween(*_UP_TO_HERE)
-    earlier_spans = Window.partitionBy(key).orderBy("_span").rowsBetween(*_ALL_BEFORE)
+    totals = [F.expr("sum(added) AS added"), F.expr("sum(taken) AS taken")]
+    level_in_span = f"sum(added - taken) {_over([key, '_span'], [millis], _UP_TO_HERE)}"
+    level_before_span = f"sum(added - taken) {_over([key], ['_span'], _ALL_BEFORE)}"
     return (
-        moments.withColumn("_span", time_span(millis))
-        .withColumn("_level", F.sum(net).over(in_span))
+        moments.withColumn("_span", F.expr(time_span(millis)))
+        .withColumn("_level", F.expr(level_in_span))
         .groupBy(key, "_span")
-        .agg(*totals, F.min("_level").alias("_lowest"))
-        .withColumn("_lowest", F.col("_lowest") + F.zeroifnull(F.sum(net).over(earlier_spans)))
+        .agg(*totals, F.expr("min(_level) AS _lowest"))
+        .withColumn("_lowest", F.expr(f"_lowest + coalesce({level_before_span}, 0)"))
         .groupBy(key)
         .agg(*totals, F.expr("greatest(-min(_lowest), 0) AS shortfall"))
-        .withColumn("balance", net + F.col("shortfall"))
+        .withColumn("balance", F.expr("added - taken + shortfall"))
     )
+
+
+def _over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"

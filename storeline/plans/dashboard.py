@@ -68,7 +68,7 @@ def regions_summary(orders: DataFrame) -> DataFrame:
     return orders.groupBy("region").agg(
         *_order_sums(),
         F.count_distinct("customer_id").alias("unique_customers"),
-        exact_ratio(F.sum("total"), F.count("total"), 12, 2).alias("avg_order_value"),
+        exact_ratio("sum(total)", "count(total)", 12, 2).alias("avg_order_value"),
     )
 
 

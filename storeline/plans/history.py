@@ -13,6 +13,7 @@ from storeline.operators.keyed import diff_snapshots, union_all
 from storeline.operators.sequences import (
     floored_balance,
     offset_span,
+    split_hot_keys,
     time_span,
     with_neighbours,
     with_running_max,
@@ -25,42 +26,55 @@ from storeline.plans.store import (
     newest_typed,
     typed,
 )
+from storeline.session import materialize
 from storeline.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, StoreTable
 
 # An order's regular life cycle, and the statuses it should never leave.
 LIFE_CYCLE = ("pending", "processing", "shipped", "delivered")
 TERMINAL_STATUSES = ("delivered", "cancelled")
 
+_COMMIT_SPAN = time_span("version_ms")
+
 
 def order_version_history(order_changes: DataFrame) -> DataFrame:
     """Every version of every order, with its period of validity and the values before it."""
-    versions = typed(distinct_versions(order_changes), ORDERS).select(
-        "id", *VERSION_ORDER, "op", "status", "total", "deleted"
-    )
-    return _in_sequence(versions, "status", "total", "version_ms", number_as="version_no").select(
-        F.col("id").alias("order_id"),
-        "version_no",
+
+    def in_sequence(changes: DataFrame, span: str | None) -> DataFrame:
+        versions = typed(distinct_versions(changes), ORDERS)
+        return _with_neighbours(versions, span, "status", "total", "version_ms", number_as="number")
+
+    return split_hot_keys(order_changes, "id", _COMMIT_SPAN, in_sequence).select(
+        F.expr("id AS order_id"),
+        F.expr("number AS version_no"),
         "op",
         "status",
         "total",
-        F.col("previous.status").alias("previous_status"),
-        F.col("previous.total").alias("previous_total"),
+        F.expr("previous.status AS previous_status"),
+        F.expr("previous.total AS previous_total"),
         from_millis("version_ms").alias("valid_from"),
         from_millis("next.version_ms").alias("valid_to"),
-        F.expr("next IS NULL AND NOT deleted").alias("is_current"),
+        F.expr("next IS NULL AND NOT deleted AS is_current"),
     )
 
 
 def status_transitions(order_changes: DataFrame) -> DataFrame:
     """How often orders went from one status to another, and whether that step is regular."""
-    versions = live(distinct_versions(order_changes)).where("status IS NOT NULL")
+
+    def steps_per_order(changes: DataFrame, span: str | None) -> DataFrame:
+        versions = live(distinct_versions(changes)).where("status IS NOT NULL")
+        return (
+            _with_neighbours(versions, span, "status")
+            .where("status != previous.status")
+            .groupBy("id", F.expr("previous.status AS from_status"), F.expr("status AS to_status"))
+            .count()
+        )
+
     cycle = F.lit(list(LIFE_CYCLE))
     from_step, to_step = (F.array_position(cycle, F.col(c)) for c in ("from_status", "to_status"))
     return (
-        _in_sequence(versions.select("id", *VERSION_ORDER, "status"), "status")
-        .where("status != previous.status")
-        .groupBy(F.expr("previous.status AS from_status"), F.expr("status AS to_status"))
-        .agg(F.count("*").alias("transitions"), F.count_distinct("id").alias("orders"))
+        split_hot_keys(order_changes, "id", _COMMIT_SPAN, steps_per_order)
+        .groupBy("from_status", "to_status")
+        .agg(F.sum("count").alias("transitions"), F.count("*").alias("orders"))
         .withColumn("regular", (from_step > 0) & (to_step == from_step + 1))
         .withColumn("leaves_terminal", F.col("from_status").isin(*TERMINAL_STATUSES))
     )
@@ -68,21 +82,21 @@ def status_transitions(order_changes: DataFrame) -> DataFrame:
 
 def price_history(product_changes: DataFrame) -> DataFrame:
     """Each product's first price and every change of it, with the change's relative size."""
-    prices = (
-        typed(live(distinct_versions(product_changes)), PRODUCTS)
-        .where("price IS NOT NULL")
-        .select("id", *VERSION_ORDER, "price")
-    )
-    steps = _in_sequence(prices, "price").where("NOT price <=> previous.price").select(prices.columns)
-    price, previous = F.col("price"), F.col("previous.price")
-    return _in_sequence(steps, "price", "version_ms", number_as="step_no").select(
-        F.col("id").alias("product_id"),
+
+    def price_steps(changes: DataFrame, span: str | None) -> DataFrame:
+        prices = typed(live(distinct_versions(changes)), PRODUCTS).where("price IS NOT NULL")
+        steps = _with_neighbours(prices, span, "price").where("NOT price <=> previous.price")
+        steps = steps.select("id", *VERSION_ORDER, "price")
+        return _with_neighbours(steps, span, "price", "version_ms", number_as="step_no")
+
+    return split_hot_keys(product_changes, "id", _COMMIT_SPAN, price_steps).select(
+        F.expr("id AS product_id"),
         "step_no",
         from_millis("version_ms").alias("valid_from"),
         from_millis("next.version_ms").alias("valid_to"),
-        price,
-        previous.alias("previous_price"),
-        exact_ratio(price - previous, previous, 18, 4).alias("change_ratio"),
+        "price",
+        F.expr("previous.price AS previous_price"),
+        exact_ratio("price - previous.price", "previous.price", 18, 4).alias("change_ratio"),
     )
 
 
@@ -92,35 +106,39 @@ def inventory_replay(product_changes: DataFrame, store: Store) -> DataFrame:
     A restock is a rise in recorded inventory. A sale happens when its order is created and can't
     take the stock below zero; what it couldn't take is ``short_units``.
     """
-    levels = distinct_versions(product_changes.where("inventory IS NOT NULL")).selectExpr(
-        "id", *VERSION_ORDER, "bigint(inventory) AS inventory"
-    )
-    restocks = (
-        _in_sequence(levels, "inventory")
-        .where("inventory > previous.inventory")
-        .selectExpr("id", "version_ms AS at_ms", "inventory - previous.inventory AS units")
-    )
-    in_order = F.struct(*VERSION_ORDER)
-    products = levels.groupBy("id").agg(
-        F.min("version_ms").alias("start_ms"),
-        F.greatest(F.min_by("inventory", in_order), F.lit(0)).alias("start_units"),
-        F.max_by("inventory", in_order).alias("recorded_units"),
-    )
-    opening = products.selectExpr("id", "start_ms AS at_ms", "start_units AS units")
-    sales = (
-        skew_join(_sales(store), products.select("id", "start_ms"), ["id"])
-        .where("at_ms > start_ms")
-        .drop("start_ms")
-    )
-    replayed = floored_balance(union_all([opening, restocks, sales]), "id", "at_ms", "units")
-    return products.join(replayed, "id").selectExpr(
-        "id AS product_id",
-        "start_units",
-        "added - start_units AS restocked_units",
-        "taken AS sold_units",
-        "shortfall AS short_units",
-        "balance AS replayed_units",
-        "recorded_units",
+
+    def notable_levels(changes: DataFrame, span: str | None) -> DataFrame:
+        levels = distinct_versions(changes).withColumn("stock", F.expr("bigint(inventory)"))
+        return (
+            _with_neighbours(levels, span, "stock")
+            .where("previous IS NULL OR next IS NULL OR stock > previous.stock")
+            .selectExpr(
+                "id",
+                "version_ms AS at_ms",
+                "greatest(stock - coalesce(previous.stock, 0), 0) AS units",
+                "previous IS NULL AS is_opening",
+                "IF(next IS NULL, stock, NULL) AS closing",
+            )
+        )
+
+    counted = product_changes.where("inventory IS NOT NULL")
+    levels = materialize(split_hot_keys(counted, "id", _COMMIT_SPAN, notable_levels))
+    openings = levels.where("is_opening").selectExpr("id", "at_ms AS start_ms", "units start_units")
+    sales = skew_join(_sales(store), openings, ["id"]).where("at_ms > start_ms")
+    movements = union_all([rows.select("id", "at_ms", "units") for rows in (levels, sales)])
+    return (
+        floored_balance(movements, "id", "at_ms", "units")
+        .join(openings, "id")
+        .join(levels.where("closing IS NOT NULL").select("id", "closing"), "id")
+        .selectExpr(
+            "id AS product_id",
+            "start_units",
+            "added - start_units AS restocked_units",
+            "taken AS sold_units",
+            "shortfall AS short_units",
+            "balance AS replayed_units",
+            "closing AS recorded_units",
+        )
     )
 
 
@@ -142,31 +160,41 @@ def change_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
     A change is late if a change of the same row with a later commit time arrived before it.
     """
-    records = union_all(
-        [
-            changes.selectExpr("id", "log_offset", "__op AS op", "__source_ts_ms AS version_ms")
-            .withColumn("table_name", F.lit(name))
-            for name, changes in feeds.items()
-        ]
-    )
-    changes = records.groupBy(records.columns).agg(F.count("*").alias("deliveries"))
-    span = offset_span("log_offset")
+
+    def counts_per_row(records: DataFrame, span: str | None) -> DataFrame:
+        changes = records.groupBy(records.columns).count()
+        row = ["id", "table_name"]
+        return (
+            with_running_max(changes, row, ["log_offset"], span, "version_ms", "latest_ms")
+            .groupBy(*row, "op")
+            .agg(
+                F.expr("sum(count) AS records"),
+                F.expr("count(*) AS changes"),
+                F.expr("count_if(latest_ms > version_ms) AS late_changes"),
+                F.expr("min(version_ms) AS first_ms"),
+                F.expr("max(version_ms) AS last_ms"),
+            )
+        )
+
+    columns = ("id", "log_offset", "__op AS op", "__source_ts_ms AS version_ms")
+    logs = [rows.selectExpr(*columns).withColumn("table_name", F.lit(of)) for of, rows in feeds.items()]
     return (
-        with_running_max(changes, ["table_name", "id"], ["log_offset"], span, "version_ms", "seen")
+        split_hot_keys(union_all(logs), "id", offset_span("log_offset"), counts_per_row)
         .groupBy("table_name", "op")
         .agg(
-            F.sum("deliveries").alias("records"),
-            F.count("*").alias("changes"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.expr("count_if(seen > version_ms)").alias("late_changes"),
-            from_millis(F.min("version_ms")).alias("first_commit_at"),
-            from_millis(F.max("version_ms")).alias("last_commit_at"),
+            F.expr("sum(records) AS records"),
+            F.expr("sum(changes) AS changes"),
+            F.expr("count(*) AS distinct_ids"),
+            F.expr("sum(late_changes) AS late_changes"),
+            from_millis("min(first_ms)").alias("first_commit_at"),
+            from_millis("max(last_ms)").alias("last_commit_at"),
         )
     )
 
 
-def _in_sequence(versions: DataFrame, *columns: str, number_as: str | None = None) -> DataFrame:
-    span = time_span("version_ms")
+def _with_neighbours(
+    versions: DataFrame, span: str | None, *columns: str, number_as: str | None = None
+) -> DataFrame:
     return with_neighbours(versions, "id", VERSION_ORDER, span, columns, number_as)
 
 

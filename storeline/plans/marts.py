@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from storeline.functions.times import utc_date
-from storeline.operators.joins import lookup
+from storeline.operators.joins import lookup, skew_join
 from storeline.plans.campaigns import with_campaign
 from storeline.plans.store import Store
 from storeline.session import concurrently
@@ -58,9 +58,11 @@ def orders_enriched(store: Store) -> DataFrame:
     orders = orders.withColumn("order_created_date", utc_date("order_created_at"))
     products = store.live(PRODUCTS).selectExpr(*_PRODUCT_COLUMNS, "price AS product_list_price_eur")
     customers = store.live(CUSTOMERS).selectExpr(*_CUSTOMER_COLUMNS)
-    lines = lookup(lines, orders, "order_id")
-    lines = lookup(lines, products, "product_id")
-    return lookup(lines, customers, "customer_id")
+    # Customers are joined at order grain, so the wide rows are never shuffled again.
+    placed = lookup(orders.dropDuplicates(["order_id"]), customers, "customer_id")
+    wide = skew_join(lookup(lines, products, "product_id"), placed, ["order_id"], "left")
+    parts = (lines, orders, products, customers)
+    return wide.selectExpr(*dict.fromkeys(name for part in parts for name in part.columns))
 
 
 def customers_clean(store: Store) -> DataFrame:

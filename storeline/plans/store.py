@@ -6,7 +6,8 @@ dropped afterwards; the other way around would bring deleted rows back.
 """
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def as_versions(changes: DataFrame) -> DataFrame:
 def parsed_columns(table: StoreTable) -> dict[str, Column]:
     """The typed value of each money and time column; null where the text is unreadable."""
     return {
-        name: parse_time(F.col(name)) if kind == "timestamp" else parse_money(F.col(name), kind)
+        name: parse_time(name) if kind == "timestamp" else parse_money(name, kind)
         for name, kind in table.text_coded.items()
     }
 
@@ -53,6 +54,12 @@ def typed_counted(rows: DataFrame, table: StoreTable) -> DataFrame:
     return parsed.withColumn("bad_values", F.expr(f"bad_values - ({filled})"))
 
 
+def has_unreadable_value(table: StoreTable) -> Column:
+    """Whether a change, as delivered, has a money or time text that can't be read."""
+    faults = [F.isnotnull(name) & value.isNull() for name, value in parsed_columns(table).items()]
+    return reduce(or_, faults)
+
+
 def newest(versions: DataFrame) -> DataFrame:
     """Each id's newest version, which may be a delete."""
     return last_per_key(versions, ["id"], *VERSION_ORDER)

@@ -48,6 +48,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(scanned: DataFrame, *by: str) -> DataFrame:
+    """Prepare freshly scanned rows for costly work, such as parsing, on each of them.
+
+    Text compresses so well that an input may have fewer splits than there are cores. Only then
+    is it shuffled.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.isStreaming or scanned.rdd.getNumPartitions() * 2 > cores:
+        return scanned
+    return scanned.repartition(cores, *by)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the block. Lost partitions are recomputed from their source."""
@@ -58,19 +70,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a Spark setting a value for the block, unless the deployment has chosen one."""
-    if setting(spark, name):
-        yield
-        return
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from storeline.operators.joins import restrict_to
 from storeline.operators.ranking import top_positions
 from storeline.plans.dashboard import NEWEST_ORDER_FIRST, feed_entries, with_customer
-from storeline.plans.store import live, newest_typed, state_table
+from storeline.plans.store import live, state_table
 from storeline.session import cached, concurrently
-from storeline.sources.schemas import CUSTOMERS, ORDERS, StoreTable
+from storeline.sources.schemas import CUSTOMERS, ORDERS
 from storeline.sources.table import Table
-from storeline.streaming.runner import Pace, channel, multiplex, start_batches
+from storeline.streaming.runner import Pace, multiplex, newest_arrivals, start_batches
 
 
 def feed_table(spark: SparkSession, folder: str) -> Table:
@@ -32,18 +32,15 @@ def maintain_feed(
     feed = feed_table(spark, folder)
 
     def apply(batch: DataFrame, name: str) -> None:
-        def store(table: StoreTable) -> None:
-            state[table].append(newest_typed(channel(batch, table.name), table), name)
-
-        concurrently(spark, *[partial(store, table) for table in state])
-        changed = channel(batch, ORDERS.name).select("id")
-        contenders = _contenders(state[ORDERS], feed.read(), changed, size)
-        with cached(top_positions(contenders, NEWEST_ORDER_FIRST, size)) as entries:
-            buyers = entries.selectExpr("customer_id AS id")
-            customers = state[CUSTOMERS].read(lambda rows: restrict_to(rows, buyers))
-            feed.replace(with_customer(entries, customers))
-
-    both = multiplex({ORDERS.name: order_changes, CUSTOMERS.name: customer_changes})
+        with newest_arrivals(batch, state) as arrived:
+            concurrently(spark, *[partial(state[of].append, arrived[of], name) for of in state])
+            contenders = _contenders(state[ORDERS], feed.read(), arrived[ORDERS].select("id"), size)
+            with cached(top_positions(contenders, NEWEST_ORDER_FIRST, size)) as entries:
+                buyers = entries.selectExpr("customer_id AS id")
+                customers = state[CUSTOMERS].read(lambda rows: restrict_to(rows, buyers))
+                feed.replace(with_customer(entries, customers))
+
+    both = multiplex({ORDERS: order_changes, CUSTOMERS: customer_changes})
     return start_batches(both, apply, f"{folder}/checkpoints/feed", pace)
 
 

@@ -54,10 +54,9 @@ def stream_redelivery_dedup(
 ) -> DataFrame:
     """Pass each change of a feed on once, however often and however late it is sent again."""
     source, folder = store_table(table), output_folder(spark, out)
-    path, checkpoint = f"{folder}/{source.feed}", f"{folder}/checkpoints/{source.feed}"
     changes = stream_changes(spark, data_dir, source, pace)
-    run([landing.drop_redeliveries(changes, path, checkpoint, pace)])
-    return spark.read.schema(source.change_schema).parquet(path)
+    run([landing.drop_redeliveries(changes, source, folder, pace)])
+    return landing.distinct_changes(spark, folder, source).read()
 
 
 def stream_campaign_enrichment(

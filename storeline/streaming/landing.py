@@ -8,17 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storeline.functions.times import from_millis, utc_date
 from storeline.operators.joins import restrict_to
-from storeline.operators.keyed import absent_from, union_all
+from storeline.operators.keyed import absent_from, first_per_key, union_all
 from storeline.plans.campaigns import with_campaign
 from storeline.plans.loading import version_table
-from storeline.plans.store import as_versions, live, newest_typed, state_table, typed, typed_counted
-from storeline.session import cached, configured
+from storeline.plans.store import (
+    as_versions,
+    has_unreadable_value,
+    live,
+    newest_typed,
+    state_table,
+    typed,
+    typed_counted,
+)
+from storeline.session import concurrently
 from storeline.sources.schemas import ORDERS, STORE_TABLES, StoreTable
 from storeline.sources.table import Table
-from storeline.streaming.runner import Pace, start_appending, start_batches
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from storeline.streaming.runner import Pace, start_batches
 
 
 def unseen_offsets(batch: DataFrame, landed: Table) -> DataFrame:
@@ -27,7 +32,7 @@ def unseen_offsets(batch: DataFrame, landed: Table) -> DataFrame:
     Offsets rise over time, so only the table's last few files can overlap a batch's range.
     """
     known = landed.read(lambda rows: restrict_to(rows, batch.select("log_offset")))
-    return absent_from(batch.distinct(), known, ["log_offset"])
+    return absent_from(first_per_key(batch, ["log_offset"], "log_offset"), known, ["log_offset"])
 
 
 def land_versions(changes: DataFrame, table: StoreTable, folder: str, pace: Pace) -> StreamingQuery:
@@ -40,12 +45,15 @@ def land_versions(changes: DataFrame, table: StoreTable, folder: str, pace: Pace
     unreadable = unreadable_changes(spark, folder, table)
 
     def apply(batch: DataFrame, name: str) -> None:
-        raw = unseen_offsets(batch, versions).withColumn("raw", F.struct("*"))
-        rows = typed_counted(as_versions(raw), table)
-        with cached(rows.withColumn("raw", F.expr("IF(bad_values > 0, raw, NULL)"))) as fresh:
-            # The versions go last: once they are in, a replay of this batch finds nothing fresh.
-            unreadable.append(fresh.where("bad_values > 0").select("raw.*"), name)
-            versions.append(fresh.drop("raw"), name)
+        def land() -> None:
+            fresh = unseen_offsets(batch, versions)
+            versions.append(typed_counted(as_versions(fresh), table), name)
+
+        def set_aside() -> None:
+            faulty = batch.where(has_unreadable_value(table))
+            unreadable.append(unseen_offsets(faulty, unreadable), name)
+
+        concurrently(spark, land, set_aside)
 
     return start_batches(changes, apply, f"{folder}/checkpoints/{table.name}", pace)
 
@@ -128,14 +136,29 @@ def tag_with_campaign(
     return start_batches(order_changes, apply, f"{folder}/checkpoints/tagged_changes", pace)
 
 
-def drop_redeliveries(changes: DataFrame, path: str, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Append each change once, however often it is sent and under whichever offsets.
+def distinct_changes(spark: SparkSession, folder: str, table: StoreTable) -> Table:
+    """The table that ``drop_redeliveries`` appends to."""
+    path = f"{folder}/distinct/{table.feed}"
+    return Table(spark, path, schema=table.change_schema, sort_by="__source_ts_ms")
+
+
+def drop_redeliveries(
+    changes: DataFrame, table: StoreTable, folder: str, pace: Pace
+) -> StreamingQuery:
+    """Append each change once, under its first offset, however often it is sent.
 
-    A repeat can come months later, so no watermark can bound what must be remembered. To keep that
-    small, the state holds one SHA-256 digest per change, on disk in RocksDB.
+    A repeat can come months later, so no watermark can bound what must be remembered. The output
+    table itself is that memory: a batch is held against its rows of the same commit times.
     """
-    content = F.to_json(F.struct([name for name in changes.columns if name != "log_offset"]))
-    digested = changes.withColumn("digest", F.unhex(F.sha2(content, 256)))
-    distinct = digested.dropDuplicates(["digest"]).drop("digest")
-    with configured(changes.sparkSession, _STATE_STORE, _ROCKSDB):
-        return start_appending(distinct, path, checkpoint, pace)
+    passed = distinct_changes(changes.sparkSession, folder, table)
+
+    def by_content(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("log_offset", "struct(* EXCEPT (log_offset)) AS change")
+
+    def apply(batch: DataFrame, name: str) -> None:
+        arrived = by_content(batch).groupBy("change").agg(F.expr("min(log_offset) AS log_offset"))
+        known = passed.read(lambda rows: restrict_to(rows, batch.select("__source_ts_ms")))
+        fresh = absent_from(arrived, by_content(known), ["change"])
+        passed.append(fresh.select("log_offset", "change.*"), name)
+
+    return start_batches(changes, apply, f"{folder}/checkpoints/distinct_{table.feed}", pace)

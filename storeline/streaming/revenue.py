@@ -8,8 +8,7 @@ on the small totals, which is why a campaign edit shows in the next result.
 """
 
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +19,11 @@ from storeline.functions.times import utc_date
 from storeline.operators.joins import restrict_to, skew_join
 from storeline.operators.keyed import diff_snapshots, net_change, net_totals, union_all
 from storeline.plans.campaigns import market_of, with_campaign
-from storeline.plans.store import live, newest, newest_typed, state_table
+from storeline.plans.store import live, newest, state_table
 from storeline.session import cached, concurrently
 from storeline.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, StoreTable
 from storeline.sources.table import Table
-from storeline.streaming.runner import Pace, channel, multiplex, start_batches
+from storeline.streaming.runner import Pace, multiplex, newest_arrivals, start_batches
 
 SOURCES = (ORDERS, ORDER_ITEMS, PRODUCTS)
 
@@ -52,64 +51,68 @@ def maintain_campaign_revenue(
     state = {table: state_table(spark, home, table) for table in SOURCES}
     totals = Table(spark, f"{home}/totals", fold=partial(net_totals, keys=_KEYS))
     result = revenue_table(spark, folder)
+    scratch = cache(lambda name: Table(spark, f"{home}/scratch/{name}"))
 
     def publish() -> None:
         result.replace(_per_campaign(totals.read(), campaigns()))
 
     def apply(batch: DataFrame, name: str) -> None:
-        with ExitStack() as scope:
-            arrived = {
-                table: scope.enter_context(cached(newest_typed(channel(batch, table.name), table)))
-                for table in SOURCES
-            }
+        with newest_arrivals(batch, SOURCES) as arrived:
             # The totals go first: their difference is taken against the state before this batch.
             if not totals.exists():
                 totals.append(_totals(arrived), name)
             elif not totals.holds(name):
-                totals.append(_difference(state, arrived, scope), name)
+                totals.append(_difference(state, arrived, scratch), name)
             store = [partial(state[table].append, arrived[table], name) for table in SOURCES]
             concurrently(spark, publish, *store)
 
-    changes = multiplex({table.name: feeds[table] for table in SOURCES})
-    return start_batches(changes, apply, f"{folder}/checkpoints/campaign_revenue", pace)
+    return start_batches(multiplex(feeds), apply, f"{folder}/checkpoints/campaign_revenue", pace)
 
 
 def _difference(
-    state: Mapping[StoreTable, Table], arrived: Versions, scope: ExitStack
+    state: Mapping[StoreTable, Table], arrived: Versions, scratch: Callable[[str], Table]
 ) -> DataFrame:
-    """How the totals change through the arrived versions. Lookups stay cached within ``scope``."""
+    """How the totals change through the arrived versions.
 
-    def keep(rows: DataFrame) -> DataFrame:
-        return scope.enter_context(cached(rows))
+    Each lookup feeds several later steps, so it is written to a ``scratch`` table first.
+    """
+    spark = arrived[ORDERS].sparkSession
 
     def stored(table: StoreTable, ids: DataFrame) -> DataFrame:
-        return keep(state[table].read(lambda rows: restrict_to(rows, ids.toDF("id"))))
+        return state[table].read(lambda rows: restrict_to(rows, ids.toDF("id")))
 
     def altered(table: StoreTable, relevant: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Keys of the rows whose relevant values change; most updates touch only other columns."""
         old = stored(table, arrived[table].select("id"))
         was, now = relevant(old), relevant(newest(old.unionByName(arrived[table])))
         key = now.columns[0]
-        return keep(diff_snapshots(was, now, key).select(key))
+        return scratch(f"altered_{table.name}").replace(diff_snapshots(was, now, key).select(key))
 
+    def affected(table: StoreTable, ids: DataFrame) -> DataFrame:
+        return scratch(f"affected_{table.name}").replace(stored(table, ids))
+
+    moved_orders, refiled_products = concurrently(
+        spark, partial(altered, ORDERS, _placements), partial(altered, PRODUCTS, _categories)
+    )
     # Superseded versions may bring in lines that aren't affected. Those cancel out.
     line_versions = state[ORDER_ITEMS].read_parts()
     touched_lines = [
         arrived[ORDER_ITEMS],
         restrict_to(line_versions, arrived[ORDER_ITEMS].select("id")),
-        restrict_to(line_versions, altered(PRODUCTS, _categories)),
+        restrict_to(line_versions, refiled_products),
     ]
-    touched = keep(union_all(touched_lines).select("id", "order_id"))
-    orders = touched.select("order_id").union(altered(ORDERS, _placements))
-    line_ids = touched.select("id").union(restrict_to(line_versions, orders).select("id"))
-    lines = stored(ORDER_ITEMS, keep(line_ids))
+    touched = scratch("touched_lines").replace(union_all(touched_lines).select("id", "order_id"))
+    siblings = restrict_to(line_versions, touched.select("order_id").union(moved_orders))
+    line_ids = scratch("line_ids").replace(touched.select("id").union(siblings.select("id")))
+    lines = affected(ORDER_ITEMS, line_ids)
 
     involved = lines.unionByName(arrived[ORDER_ITEMS])
-    before = {
-        ORDER_ITEMS: lines,
-        ORDERS: stored(ORDERS, involved.select("order_id")),
-        PRODUCTS: stored(PRODUCTS, involved.select("product_id")),
-    }
+    orders, products = concurrently(
+        spark,
+        partial(affected, ORDERS, involved.select("order_id")),
+        partial(affected, PRODUCTS, involved.select("product_id")),
+    )
+    before = {ORDER_ITEMS: lines, ORDERS: orders, PRODUCTS: products}
     after = {table: newest(before[table].unionByName(arrived[table])) for table in SOURCES}
     return net_change(_totals(before), _totals(after), _KEYS)
 

@@ -1,14 +1,17 @@
 """Opening input streams, and starting and awaiting streaming queries."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from storeline.operators.keyed import union_all
+from storeline.operators.keyed import last_per_key, union_all
+from storeline.plans.store import VERSION_ORDER, as_versions, typed
+from storeline.session import cached
 from storeline.settings import KAFKA_SERVERS, setting
 from storeline.sources.files import stream_input
 from storeline.sources.kafka import stream_topics
@@ -49,14 +52,23 @@ def stream_records(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_input(spark, data_dir, "topic_records", pace.max_files)
 
 
-def multiplex(streams: Mapping[str, DataFrame]) -> DataFrame:
-    """Several streams as one, so that they share batches; ``channel`` takes a batch apart again."""
-    return union_all([rows.select(F.struct("*").alias(name)) for name, rows in streams.items()])
+def multiplex(feeds: Mapping[StoreTable, DataFrame]) -> DataFrame:
+    """Several change feeds as one stream, so that they share batches and one checkpoint."""
+    return union_all([rows.withColumn("feed", F.lit(table.name)) for table, rows in feeds.items()])
 
 
-def channel(batch: DataFrame, name: str) -> DataFrame:
-    """One stream's rows in a multiplexed batch."""
-    return batch.where(F.isnotnull(name)).select(f"{name}.*")
+@contextmanager
+def newest_arrivals(
+    batch: DataFrame, tables: Iterable[StoreTable]
+) -> Iterator[dict[StoreTable, DataFrame]]:
+    """Per table, the newest typed version of each id in a multiplexed batch, which is read once."""
+    with cached(last_per_key(as_versions(batch), ["id", "feed"], *VERSION_ORDER)) as arrived:
+
+        def versions_of(table: StoreTable) -> DataFrame:
+            columns = ("log_offset", "id", *table.columns, "op", "version_ms", "deleted")
+            return typed(arrived.where(f"feed = '{table.name}'").selectExpr(*columns), table)
+
+        yield {table: versions_of(table) for table in tables}
 
 
 def start_batches(

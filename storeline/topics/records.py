@@ -11,28 +11,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storeline.functions.documents import (
+    IS_VALID_JSON,
     has_member,
     if_json_type,
-    is_valid_json,
     member,
     with_computed,
     with_document,
 )
 from storeline.functions.money import decode_cents
+from storeline.functions.text import quoted
+from storeline.session import on_all_cores
 from storeline.sources.schemas import StoreTable
 
 # Snapshot read, create, update and delete.
 OPERATIONS = ("r", "c", "u", "d")
 BAD_KINDS = ("malformed", "bad_envelope")
 
+_IS_WRAPPED = f"({IS_VALID_JSON} AND {has_member('.payload')} AND {has_member('.schema')})"
 _ENVELOPE = "struct<before: variant, after: variant, source: variant, op: variant>"
 # Epoch microseconds of the years 1 to 9999.
-_MICROS_RANGE = (-62_135_596_800_000_000, 253_402_300_799_999_999)
-
-
-def is_wrapped() -> Column:
-    """Whether the parsed ``document`` carries its own schema."""
-    return is_valid_json() & has_member(".payload") & has_member(".schema")
+_FIRST_MICROS, _LAST_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
 
 
 def classify(records: DataFrame) -> DataFrame:
@@ -43,32 +41,28 @@ def classify(records: DataFrame) -> DataFrame:
     is the row after the change, or before it for a delete, as a map of JSON values.
     """
     parsed = with_computed(
-        with_document(records, "record_value"),
-        valid=is_valid_json(),
-        wrapped=is_wrapped(),
+        with_document(on_all_cores(records, "log_offset"), "record_value"),
+        valid=IS_VALID_JSON,
+        wrapped=_IS_WRAPPED,
         envelope=_payload(_ENVELOPE),
     )
-    op = F.expr("try_cast(envelope.op AS string)")
-    image = F.when(op == "d", F.col("envelope.before")).otherwise(F.col("envelope.after"))
-    commit_time = F.try_variant_get("envelope.source", "$.ts_ms", "variant")
+    op = "try_cast(envelope.op AS string)"
     opened = with_computed(
         parsed,
         op=op,
-        version_ms=decode_value(commit_time, "bigint"),
-        image=image.try_cast("map<string, variant>"),
-    )
-    is_null = F.col("valid") & F.isnull("envelope") & F.is_variant_null(_payload("variant"))
-    lacks_member = F.expr(
-        "envelope.before IS NULL OR envelope.after IS NULL "
-        "OR envelope.source IS NULL OR envelope.op IS NULL"
+        version_ms=if_json_type("try_variant_get(envelope.source, '$.ts_ms')", "BIGINT", "bigint"),
+        image=f"try_cast(IF({op} = 'd', envelope.before, envelope.after) AS map<string, variant>)",
     )
-    is_change = F.col("op").isin(*OPERATIONS) & F.isnotnull("version_ms") & F.isnotnull("image")
-    kind = (
-        F.when(F.isnull("record_value") | is_null, "tombstone")
-        .when(~F.col("valid"), "malformed")
-        .when(lacks_member, "plain")
-        .when(is_change, "change")
-        .otherwise("bad_envelope")
+    kind = F.expr(
+        f"""CASE
+            WHEN record_value IS NULL THEN 'tombstone'
+            WHEN NOT valid THEN 'malformed'
+            WHEN envelope IS NULL AND is_variant_null({_payload("variant")}) THEN 'tombstone'
+            WHEN envelope.before IS NULL OR envelope.after IS NULL THEN 'plain'
+            WHEN envelope.source IS NULL OR envelope.op IS NULL THEN 'plain'
+            WHEN op IN {OPERATIONS} AND version_ms IS NOT NULL AND image IS NOT NULL THEN 'change'
+            ELSE 'bad_envelope'
+        END"""
     )
     return opened.withColumn("kind", kind).drop("document", "valid", "envelope")
 
@@ -78,24 +72,28 @@ def changes_of(records: DataFrame, topic: str) -> DataFrame:
     return classify(records.where(F.col("topic") == topic)).where("kind = 'change'")
 
 
-def decode_value(value: Column, data_type: str) -> Column:
+def decode_value(value: str, data_type: str) -> Column:
     """A JSON value as a column type; null if it is missing, doesn't decode or doesn't fit.
 
     Money travels as base64 cents and times as epoch microseconds.
     """
     if data_type.startswith("decimal"):
-        return decode_cents(if_json_type(value, "STRING").cast("string"), data_type)
+        return decode_cents(if_json_type(value, "STRING", "string"), data_type)
     if data_type == "timestamp":
-        micros = decode_value(value, "bigint")
-        return F.when(micros.between(*_MICROS_RANGE), F.timestamp_micros(micros))
-    json_type = {"bigint": "BIGINT", "int": "BIGINT", "boolean": "BOOLEAN"}.get(data_type)
-    return (if_json_type(value, json_type) if json_type else value).try_cast(data_type)
+        micros = if_json_type(value, "BIGINT", "bigint")
+        in_range = f"{micros} >= {_FIRST_MICROS} AND {micros} <= {_LAST_MICROS}"
+        return F.expr(f"IF({in_range}, timestamp_micros({micros}), NULL)")
+    if json_type := {"bigint": "BIGINT", "int": "BIGINT", "boolean": "BOOLEAN"}.get(data_type):
+        return F.expr(if_json_type(value, json_type, data_type))
+    return F.expr(f"try_cast({value} AS {data_type})")
 
 
 def image_columns(columns: Mapping[str, str]) -> list[Column]:
     """The named members of a change's ``image``, each decoded to its type."""
-    image = F.col("image")
-    return [decode_value(image[name], data_type).alias(name) for name, data_type in columns.items()]
+    return [
+        decode_value(f"image[{quoted(name)}]", data_type).alias(name)
+        for name, data_type in columns.items()
+    ]
 
 
 def unwrap_envelopes(records: DataFrame, topic: str, columns: Mapping[str, str]) -> DataFrame:
@@ -115,12 +113,13 @@ def flat_changes(records: DataFrame, table: StoreTable) -> DataFrame:
 
     Records without key or capture metadata give no row; ``record_validation`` accounts for them.
     """
-    sent = StructType([f for f in StructType.fromDDL(table.change_schema) if f.name != "log_offset"])
-    row = F.when(is_valid_json(), _payload(sent.simpleString()))
+    declared = StructType.fromDDL(table.change_schema)
+    sent = StructType([field for field in declared if field.name != "log_offset"])
+    row = f"IF({IS_VALID_JSON}, {_payload(sent.simpleString())}, NULL)"
     decoded = with_computed(with_document(records, "record_value"), row=row)
     mandatory = ["id", "__op", "__source_ts_ms", "__deleted"]
     return decoded.select("log_offset", "row.*").dropna(subset=mandatory)
 
 
-def _payload(data_type: str) -> Column:
-    return F.when(is_wrapped(), member(".payload", data_type)).otherwise(member("", data_type))
+def _payload(data_type: str) -> str:
+    return f"IF({_IS_WRAPPED}, {member('.payload', data_type)}, {member('', data_type)})"

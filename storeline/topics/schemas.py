@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeline.functions.documents import member, with_computed, with_document
+from storeline.functions.documents import allow_repeated_members, with_computed
 from storeline.functions.text import entries, translate_value
 from storeline.operators.keyed import first_per_key
-from storeline.topics.records import is_wrapped
+from storeline.session import on_all_cores
 
 # Catalog labels of the wire format's logical types, and of its physical types.
 LOGICAL_TYPE_LABELS = {
@@ -34,13 +34,21 @@ PHYSICAL_TYPE_LABELS = {
 _FIELD = "field: string, type: string, name: string"
 _SCHEMA = f"struct<{_FIELD}, fields: array<struct<{_FIELD}, fields: array<struct<{_FIELD}>>>>>"
 
+# Takes a record's schema as text, without building it. A value that isn't one JSON object either
+# fills the column of faults or never lets the parser reach the member after it.
+_WRAPPER = """from_json(
+    '{"value":' || record_value || ',"value has ended":true}',
+    'value struct<schema: string, payload: variant>, `value has ended` boolean, fault string',
+    map('columnNameOfCorruptRecord', 'fault',
+        'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+
 
 def first_schemas(records: DataFrame) -> DataFrame:
     """Per topic, the ``fields`` (name and type label) of the first schema seen, and when that was.
 
     An envelope is opened; a schema that is no struct has the single field ``value``.
     """
-    first = first_per_key(_with_schema(records), ["topic"], "log_offset")
+    first = first_per_key(_distinct_schemas(records), ["topic"], "first_offset")
     single = F.expr("array(struct('value' AS field, schema.type, schema.name))")
     fields = F.when(F.col("schema.type") == "struct", _row_fields()).otherwise(single)
     labelled = F.transform(
@@ -57,20 +65,8 @@ def schema_fields(schemas: DataFrame) -> DataFrame:
 
 
 def schema_evolution(records: DataFrame) -> DataFrame:
-    """Every column that an add-only sink table would have per topic, and when it came and went.
-
-    Records are first counted per distinct schema, so only those few are opened into fields.
-    """
-    schemas = (
-        _with_schema(records)
-        .where("schema.type = 'struct'")
-        .groupBy("topic", "schema")
-        .agg(
-            F.min("log_offset").alias("first_offset"),
-            F.max("log_offset").alias("last_offset"),
-            F.count_distinct("log_offset").alias("records"),
-        )
-    )
+    """Every column that an add-only sink table would have per topic, and when it came and went."""
+    schemas = _distinct_schemas(records).where("schema.type = 'struct'")
     topic = Window.partitionBy("topic")
     mentions = (
         schemas.withColumn("topic_first", F.min("first_offset").over(topic))
@@ -89,24 +85,33 @@ def schema_evolution(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_schema(records: DataFrame) -> DataFrame:
-    """The wrapped records whose schema isn't null."""
-    wrapped = with_document(records, "record_value").where(is_wrapped())
-    return (
-        with_computed(wrapped, schema=member(".schema", _SCHEMA))
-        .where(F.isnotnull("schema") | ~F.is_variant_null(member(".schema")))
-        .select("topic", "log_offset", "received_at", "schema")
+def _distinct_schemas(records: DataFrame) -> DataFrame:
+    """Each non-null schema that a topic's wrapped records carry, with its span of offsets.
+
+    Records are grouped by the schema's text first, so only those few texts are taken apart.
+    """
+    allow_repeated_members(records)
+    sent = (
+        with_computed(on_all_cores(records, "log_offset"), wrapper=_WRAPPER)
+        .where("wrapper.fault IS NULL AND wrapper.`value has ended`")
+        .where("wrapper.value.schema IS NOT NULL AND wrapper.value.payload IS NOT NULL")
+        .groupBy("topic", F.expr("wrapper.value.schema AS text"))
+        .agg(
+            F.expr("min(log_offset) AS first_offset"),
+            F.expr("max(log_offset) AS last_offset"),
+            F.expr("count(DISTINCT log_offset) AS records"),
+            F.expr("min_by(received_at, log_offset) AS received_at"),
+        )
     )
+    return with_computed(sent, schema=f"try_cast(try_parse_json(text) AS {_SCHEMA})")
 
 
 def _row_fields() -> Column:
     """The fields of a struct ``schema``, or of its ``after`` if it describes an envelope."""
     after = "get(filter(schema.fields, f -> f.field = 'after'), 0)"
-    fields = F.expr(
-        f"""IF({after}.type = 'struct' AND array_contains(schema.fields.field, 'before'),
-            {after}.fields,
-            transform(schema.fields, f -> struct(f.field, f.type, f.name)))"""
-    )
+    fields = f"""IF({after}.type = 'struct' AND array_contains(schema.fields.field, 'before'),
+        {after}.fields,
+        transform(schema.fields, f -> struct(f.field, f.type, f.name)))"""
     return entries(fields, "field")
 
 

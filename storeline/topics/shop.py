@@ -145,7 +145,7 @@ def customer_360(users: DataFrame, orders: DataFrame, items: DataFrame) -> DataF
         "is_active",
         F.zeroifnull("orders").alias("total_orders"),
         _money_or_zero("spent").alias("total_spent"),
-        _per_order(_money_or_zero("spent"), F.col("orders")),
+        _per_order("spent", "orders"),
         F.zeroifnull("items").alias("total_items"),
     )
 
@@ -185,15 +185,14 @@ def fulfillment_metrics(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 def revenue_summary(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers, orders, revenue and average order value per customer country."""
     per_user = orders.groupBy("user_id").agg(*_order_sums())
-    revenue = _money_or_zero(F.sum("spent"))
     return (
         users.join(per_user, "user_id", "left")
         .groupBy("country")
         .agg(
             F.count("user_id").alias("total_customers"),
             F.zeroifnull(F.sum("orders")).alias("total_orders"),
-            revenue.alias("total_revenue"),
-            _per_order(revenue, F.sum("orders")),
+            _money_or_zero("sum(spent)").alias("total_revenue"),
+            _per_order("sum(spent)", "sum(orders)"),
         )
     )
 
@@ -202,9 +201,9 @@ def executive_dashboard(
     customers: DataFrame, products: DataFrame, fulfillment: DataFrame, countries: DataFrame
 ) -> DataFrame:
     """One row of headline figures from the four views above, in their order."""
-    revenue = _money_or_zero(F.sum("total_revenue"))
-    delivery_days = exact_ratio(F.sum("delivery_days"), F.count("delivery_days"), 12, 2)
-    delivered_share = exact_ratio(F.count("delivered_at"), F.count("*"), 5, 4)
+    revenue = _money_or_zero("sum(total_revenue)").alias("total_revenue")
+    delivery_days = exact_ratio("sum(delivery_days)", "count(delivery_days)", 12, 2)
+    delivered_share = exact_ratio("count(delivered_at)", "count(*)", 5, 4)
     best_category = (
         products.where("category IS NOT NULL")
         .groupBy("category")
@@ -214,7 +213,7 @@ def executive_dashboard(
     figures = union_all(
         [
             customers.agg(F.count("user_id").alias("total_customers")),
-            countries.agg(revenue.alias("total_revenue"), _per_order(revenue, F.sum("total_orders"))),
+            countries.agg(revenue, _per_order("sum(total_revenue)", "sum(total_orders)")),
             best_category,
             fulfillment.agg(
                 delivery_days.alias("avg_delivery_days"), delivered_share.alias("fulfillment_rate")
@@ -239,9 +238,9 @@ def _order_sums() -> list[Column]:
     return [F.count("order_id").alias("orders"), F.sum("total_amount").alias("spent")]
 
 
-def _money_or_zero(amount: Column | str) -> Column:
-    return F.zeroifnull(amount).cast(MONEY_SUM)
+def _money_or_zero(amount: str) -> Column:
+    return F.expr(f"CAST(coalesce({amount}, 0) AS {MONEY_SUM})")
 
 
-def _per_order(amount: Column, orders: Column) -> Column:
-    return exact_ratio(amount, orders, 12, 2).alias("avg_order_value")
+def _per_order(amount: str, orders: str) -> Column:
+    return exact_ratio(f"coalesce({amount}, 0)", orders, 12, 2).alias("avg_order_value")

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 import os
 from collections import Counter
@@ -10,10 +11,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storeline.catalog.proposals import proposals_table
 from storeline.equivalent_sql import equivalent_sql
 from storeline.sources.schemas import SCHEMAS
 
@@ -41,10 +43,11 @@ class Inputs:
             rows = pa.Table.from_pylist(list(rows), self._schemas[name])
         self._files += 1
         path = f"{self.folder}/{name}.parquet/{self._files:05d}.parquet"
-        pq.write_table(rows, path)
-        # File streams go by modification time; make it follow the order of delivery.
-        delivered = 1_750_000_000 + self._files
-        os.utime(path, (delivered, delivered))
+        # A stream must see the file whole, and goes by modification time for the order of files.
+        draft, delivered = f"{self.folder}/draft", 1_750_000_000 + self._files
+        pq.write_table(rows, draft)
+        os.utime(draft, (delivered, delivered))
+        os.rename(draft, path)
         return self
 
 
@@ -89,7 +92,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
@@ -97,3 +100,21 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     expected = run_sql(equivalent_sql(name), data_dir)
     assert result.columns == expected.column_names
     assert_rows(result, tuples(expected))
+
+
+def published(spark: SparkSession, folder: str) -> dict[tuple[str, str], dict]:
+    """A job's proposed values by entity and aspect. None may be proposed twice."""
+    proposals = [json.loads(line) for (line,) in tuples(proposals_table(spark, folder).read())]
+    values = {
+        (proposal["entityUrn"], proposal["aspectName"]): json.loads(proposal["aspect"]["value"])
+        for proposal in proposals
+        if proposal["changeType"] == "UPSERT"
+    }
+    assert len(values) == len(proposals)
+    return values
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
