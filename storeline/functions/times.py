@@ -39,7 +39,12 @@ def from_millis(millis: str) -> Column:
 
 def utc_date(time: str) -> Column:
     """The calendar date of a time in UTC."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))")
+    return F.expr(utc_date_sql(time))
+
+
+def utc_date_sql(time: str) -> str:
+    """``utc_date`` as SQL."""
+    return f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
 
 
 def bucket_start(time: str, seconds: int) -> Column:

@@ -10,29 +10,25 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
 ) -> DataFrame:
     """An inner or left equi-join whose hot partitions adaptive execution can split.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle. A side that
     was just grouped by the key needs none, and that silently rules out splitting. Matching on the
     key's hash as well makes Spark shuffle that side again, which also lets it measure the side
-    and broadcast it if it turns out small.
+    and broadcast it if it turns out small. ``also`` is a further condition on a pair of rows.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     same = [f"{key} = {other}" for key, other in renamed.items()]
     same.append(f"hash({', '.join(renamed)}) = hash({', '.join(renamed.values())})")
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(same)), how)
-    return joined.drop(*renamed.values())
+    condition = F.expr(" AND ".join([*same, f"({also})"]))
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
-    """Add a dimension's columns to each fact, null where its key isn't found.
-
-    The dimension has one row per key. Stating that with ``dropDuplicates`` lets Spark leave the
-    whole join out of queries that use none of the dimension's columns.
-    """
-    return skew_join(facts, dimension.dropDuplicates(list(keys)), keys, "left")
+    """Add the columns of a dimension, which has one row per key; null where a key isn't found."""
+    return skew_join(facts, dimension, keys, "left")
 
 
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -1,13 +1,20 @@
 """Which marketing campaigns cover an order.
 
 A campaign covers an order placed within its dates, both inclusive, in its market. An order's
-market is its region up to the first dash.
+market is its region up to the first dash. Of several covering campaigns, the one that started last
+gets the credit, and on a tie the one with the smallest id.
+
+Campaigns overlap, so joining orders to them would multiply the orders. The overlaps are settled on
+the campaigns' side instead: each market's calendar is cut into *stretches* of days on which the
+same campaigns run, and an order falls into at most one stretch.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeline.operators.joins import lookup, skew_join
+from storeline.operators.joins import skew_join
 
 # The markets that a campaign with the region GLOBAL runs in.
 GLOBAL_MARKETS = ("EMEA", "AMER", "APAC", "LATAM")
@@ -26,6 +33,9 @@ CAMPAIGN_FIELDS = (
     "end_date",
     "description",
 )
+CAMPAIGN_COLUMNS = (*[f"campaign_{name}" for name in CAMPAIGN_FIELDS], "in_campaign")
+
+_DAYS_TO_HORIZON = (date(2100, 1, 1) - date(1970, 1, 1)).days
 
 
 def market_of(region: Column | str) -> Column:
@@ -33,54 +43,62 @@ def market_of(region: Column | str) -> Column:
     return F.substring_index(region, "-", 1)
 
 
-def with_covering_campaigns(
-    rows: DataFrame, campaigns: DataFrame, region: str, date: str
-) -> DataFrame:
-    """Add ``covering``: the ids of all covering campaigns, by latest start and then smallest id.
+def campaign_markets(campaigns: DataFrame) -> DataFrame:
+    """One row per campaign and ``market`` it runs in."""
+    markets = f"IF(region = 'GLOBAL', array{GLOBAL_MARKETS}, array(region))"
+    return campaigns.selectExpr("*", f"explode({markets}) AS market")
 
-    The interval join is an equi-join on market and 32-day period against one short list of
-    campaigns per such key. Rows are thus never multiplied by overlapping campaigns, and never
-    have to be grouped back together.
-    """
-    day = F.col(date)
-    covering = F.filter("_running", lambda run: day.between(run["start_date"], run["end_date"]))
-    keyed = rows.withColumns({"_market": market_of(region), "_period": _period(date)})
-    return (
-        lookup(keyed, _schedule(campaigns), "_market", "_period")
-        .withColumn("covering", F.coalesce(covering["id"], F.array()))
-        .drop("_market", "_period", "_running")
-    )
 
+def with_campaign(rows: DataFrame, campaigns: DataFrame, region: str, day: str) -> DataFrame:
+    """Add the ``CAMPAIGN_COLUMNS`` of the campaign that gets the credit for each row, if any."""
+    details = campaigns.selectExpr(*[f"{name} AS campaign_{name}" for name in CAMPAIGN_FIELDS])
+    credited = _stretches(campaigns).join(details, F.expr("campaign_id = get(covering, 0)"))
+    attributed = _with_stretch(rows, credited.drop("covering"), region, day)
+    return attributed.withColumn("in_campaign", F.isnotnull("campaign_id"))
 
-def with_campaign(rows: DataFrame, campaigns: DataFrame, region: str, date: str) -> DataFrame:
-    """Attribute each row to its first covering campaign, as ``campaign_*`` and ``in_campaign``."""
-    details = campaigns.selectExpr(
-        "id AS _chosen", *[f"{name} AS campaign_{name}" for name in CAMPAIGN_FIELDS]
-    )
-    covered = with_covering_campaigns(rows, campaigns, region, date)
-    return (
-        skew_join(covered.withColumn("_chosen", F.get("covering", 0)), details, ["_chosen"], "left")
-        .drop("covering", "_chosen")
-        .withColumn("in_campaign", F.isnotnull("campaign_id"))
-    )
+
+def with_covering_campaigns(
+    rows: DataFrame, campaigns: DataFrame, region: str, day: str
+) -> DataFrame:
+    """Add ``covering``: the ids of all campaigns that cover each row, ascending."""
+    covered = _with_stretch(rows, _stretches(campaigns), region, day)
+    return covered.withColumn("covering", F.expr("coalesce(sort_array(covering), array())"))
 
 
-def campaign_markets(campaigns: DataFrame) -> DataFrame:
-    """One row per campaign and ``market`` it runs in."""
-    is_global = F.col("region") == "GLOBAL"
-    markets = F.when(is_global, F.lit(list(GLOBAL_MARKETS))).otherwise(F.array("region"))
-    return campaigns.withColumn("market", F.explode(markets))
+def _with_stretch(rows: DataFrame, stretches: DataFrame, region: str, day: str) -> DataFrame:
+    """Join on market and period, so that a row is compared with a few stretches only."""
+    keys = ["_market", "_period"]
+    keyed = rows.withColumns({"_market": market_of(region), "_period": F.expr(_period(day))})
+    within = f"unix_date({day}) >= _from AND unix_date({day}) < _until"
+    return skew_join(keyed, stretches, keys, "left", also=within).drop(*keys, "_from", "_until")
 
 
-def _period(date: str) -> Column:
-    return F.shiftright(F.unix_date(date), 5)
+def _period(day: str) -> str:
+    """A date's 32-day period.
+
+    Far dates share the first or the last period, so even an open-ended campaign has under 1,500.
+    """
+    return f"shiftright(least(greatest(unix_date({day}), 0), {_DAYS_TO_HORIZON}), 5)"
 
 
-def _schedule(campaigns: DataFrame) -> DataFrame:
-    by_precedence = F.expr("struct(-unix_date(start_date) AS age, id, start_date, end_date)")
+def _stretches(campaigns: DataFrame) -> DataFrame:
+    """Each stretch of epoch days ``[_from, _until)`` with its campaign ids, by precedence."""
+    run = """struct(-unix_date(start_date) AS age, id,
+        unix_date(start_date) AS begins, unix_date(end_date) + 1 AS ends)"""
+    periods = f"explode(sequence({_period('start_date')}, {_period('end_date')}))"
     return (
         campaign_markets(campaigns.where("start_date <= end_date"))
-        .withColumn("_period", F.explode(F.sequence(_period("start_date"), _period("end_date"))))
-        .groupBy(F.col("market").alias("_market"), "_period")
-        .agg(F.sort_array(F.collect_list(by_precedence)).alias("_running"))
+        .selectExpr("market AS _market", f"{periods} AS _period", f"{run} AS run")
+        .groupBy("_market", "_period")
+        .agg(F.expr("sort_array(collect_list(run)) AS runs"))
+        .selectExpr("*", "sort_array(array_union(runs.begins, runs.ends)) AS borders")
+        .selectExpr("*", "posexplode(borders) AS (place, _from)")
+        .selectExpr(
+            "_market",
+            "_period",
+            "_from",
+            "get(borders, place + 1) AS _until",
+            "filter(runs, run -> run.begins <= _from AND _from < run.ends).id AS covering",
+        )
+        .where("size(covering) > 0")
     )

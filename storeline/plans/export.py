@@ -34,7 +34,7 @@ _JSON_OPTIONS = {
 
 @dataclass(frozen=True)
 class Refresh:
-    """What a viewer asks for. ``region`` narrows the product panels, ``series_region`` the chart."""
+    """What a viewer asks for. ``region`` narrows the rankings, ``series_region`` the chart."""
 
     as_of: datetime
     region: str = "EMEA"
@@ -61,10 +61,9 @@ class Refresh:
         return cls(as_of, **values)
 
 
-def panel_documents(store: Store, refresh: Refresh) -> DataFrame:
+def panel_documents(store: Store, sales: DataFrame, refresh: Refresh) -> DataFrame:
     """One row per ``panel``, with its parameters and ordered rows as JSON in ``value``."""
     as_of = refresh.as_of
-    sales = dashboard.product_sales(store, as_of - timedelta(days=refresh.days), refresh.region)
     since = as_of - timedelta(hours=refresh.hours)
     charted = dashboard.recent_orders(store, since, refresh.series_region)
     ranking = {"region": refresh.region, "days": refresh.days, "limit": refresh.limit}
@@ -108,13 +107,15 @@ def panel_documents(store: Store, refresh: Refresh) -> DataFrame:
 def export_panels(spark: SparkSession, store: Store, refresh: Refresh, path: str) -> DataFrame:
     """Replace the last refresh's documents, all six at once, and return the stored ones.
 
-    Every panel needs the current orders, so those are computed once and shared.
+    Every panel needs the current orders and two need the product sales, so those are shared.
     """
     used = ("id", "customer_id", "status", "total", "region", "created_at", "deleted")
     with cached(store.newest(ORDERS).select(*used)) as orders:
         shared = Store(lambda of: orders if of is ORDERS else store.newest(of), store.campaigns)
-        documents = panel_documents(shared, refresh)
-        return Table(spark, path, file_format="text").replace(documents, partition_by=["panel"])
+        since = refresh.as_of - timedelta(days=refresh.days)
+        with cached(dashboard.product_sales(shared, since, refresh.region)) as sales:
+            documents = panel_documents(shared, sales, refresh)
+            return Table(spark, path, file_format="text").replace(documents, partition_by=["panel"])
 
 
 def document_cells(documents: DataFrame) -> DataFrame:

@@ -177,7 +177,7 @@ def change_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     columns = ("id", "log_offset", "__op AS op", "__source_ts_ms AS version_ms")
-    logs = [rows.selectExpr(*columns).withColumn("table_name", F.lit(of)) for of, rows in feeds.items()]
+    logs = [rows.selectExpr(*columns, f"'{name}' AS table_name") for name, rows in feeds.items()]
     return (
         split_hot_keys(union_all(logs), "id", offset_span("log_offset"), counts_per_row)
         .groupBy("table_name", "op")

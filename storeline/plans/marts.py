@@ -14,63 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from storeline.functions.times import utc_date
-from storeline.operators.joins import lookup, skew_join
-from storeline.plans.campaigns import with_campaign
+from storeline.plans.campaigns import CAMPAIGN_COLUMNS
+from storeline.plans.sales import CUSTOMER, ENRICHED_COLUMNS, PRODUCT, enriched_lines
 from storeline.plans.store import Store
 from storeline.session import concurrently
 from storeline.sources.files import literal_rows
-from storeline.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-
-_CUSTOMER_COLUMNS = (
-    "id AS customer_id",
-    "email AS customer_email",
-    "name AS customer_name",
-    "region AS customer_region",
-    "country AS customer_country",
-)
-_PRODUCT_COLUMNS = (
-    "id AS product_id",
-    "sku AS product_sku",
-    "name AS product_name",
-    "category AS product_category",
-)
+from storeline.sources.schemas import ORDER_ITEMS, ORDERS
+
 _VIEW_FAILURES = (PySparkException, Py4JJavaError, OSError)
 
 
 def orders_enriched(store: Store) -> DataFrame:
     """One row per live order line, with its live order, product and customer or nulls."""
-    lines = store.live(ORDER_ITEMS).selectExpr(
-        "id AS order_item_id",
-        "order_id",
-        "product_id",
-        "quantity",
-        "unit_price AS unit_price_eur",
-        "unit_price * quantity AS line_total_eur",
-    )
-    orders = store.live(ORDERS).selectExpr(
-        "id AS order_id",
-        "customer_id",
-        "status AS order_status",
-        "region AS order_region",
-        "total AS order_total_eur",
-        "created_at AS order_created_at",
-    )
-    orders = orders.withColumn("order_created_date", utc_date("order_created_at"))
-    products = store.live(PRODUCTS).selectExpr(*_PRODUCT_COLUMNS, "price AS product_list_price_eur")
-    customers = store.live(CUSTOMERS).selectExpr(*_CUSTOMER_COLUMNS)
-    # Customers are joined at order grain, so the wide rows are never shuffled again.
-    placed = lookup(orders.dropDuplicates(["order_id"]), customers, "customer_id")
-    wide = skew_join(lookup(lines, products, "product_id"), placed, ["order_id"], "left")
-    parts = (lines, orders, products, customers)
-    return wide.selectExpr(*dict.fromkeys(name for part in parts for name in part.columns))
+    return enriched_lines(store, ENRICHED_COLUMNS).selectExpr(*ENRICHED_COLUMNS)
 
 
 def customers_clean(store: Store) -> DataFrame:
     """One row per live customer, with lifetime figures over their live orders."""
-    customers = (
-        store.live(CUSTOMERS)
-        .selectExpr(*_CUSTOMER_COLUMNS, "created_at AS account_created_at")
-        .withColumn("account_created_date", utc_date("account_created_at"))
+    customers = CUSTOMER.rows(store, "created_at AS account_created_at").withColumn(
+        "account_created_date", utc_date("account_created_at")
     )
     purchases = (
         store.live(ORDERS)
@@ -94,8 +56,8 @@ def customers_clean(store: Store) -> DataFrame:
 
 def products_catalog(store: Store) -> DataFrame:
     """One row per live product, with lifetime sales over its live order lines."""
-    products = store.live(PRODUCTS).selectExpr(
-        *_PRODUCT_COLUMNS, "price AS list_price_eur", "inventory AS inventory_units"
+    products = PRODUCT.rows(store, "inventory AS inventory_units").withColumnRenamed(
+        "product_list_price_eur", "list_price_eur"
     )
     sales = (
         store.live(ORDER_ITEMS)
@@ -116,8 +78,8 @@ def products_catalog(store: Store) -> DataFrame:
 
 def orders_with_campaign(store: Store) -> DataFrame:
     """``orders_enriched`` with each line attributed to at most one campaign."""
-    lines = orders_enriched(store)
-    return with_campaign(lines, store.campaigns(), "order_region", "order_created_date")
+    columns = (*ENRICHED_COLUMNS, *CAMPAIGN_COLUMNS)
+    return enriched_lines(store, columns).selectExpr(*columns)
 
 
 # In dependency order.

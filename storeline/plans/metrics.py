@@ -2,55 +2,72 @@
 
 An *explore* is a warehouse view. Its columns are its dimensions, each date or time column also by
 day, week, month, quarter and year (``order_created_date_month``). A field's id is the explore's
-name, an underscore and the field's name. Joins that a query doesn't need drop out of its plan.
+name, an underscore and the field's name. A query reads only the tables behind the fields it uses.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
-from storeline.functions.times import utc_date
+from storeline.functions.times import instant, utc_date
 from storeline.operators.keyed import first_per_key
 from storeline.operators.ranking import Sort, ordered
+from storeline.plans import sales
+from storeline.plans.campaigns import CAMPAIGN_COLUMNS
 from storeline.plans.marts import VIEWS
 from storeline.plans.store import Store
 
 DEFAULT_LIMIT = 500
 TIME_GRAINS = ("day", "week", "month", "quarter", "year")
 
-_ATTRIBUTED = "coalesce(sum(line_total_eur) FILTER (WHERE in_campaign), 0)"
+
+class Metric(NamedTuple):
+    """An aggregate in SQL. One over order lines names the columns it needs besides their sums."""
+
+    sql: str
+    needs: tuple[str, ...] = ()
+
+
+_ATTRIBUTED = "coalesce(sum(_revenue) FILTER (WHERE in_campaign), 0)"
+_ORGANIC = "coalesce(sum(_revenue) FILTER (WHERE NOT in_campaign), 0)"
 _LINE_METRICS = {
-    "order_count": "count(DISTINCT order_id)",
-    "unique_customers": "count(DISTINCT customer_id)",
-    "line_count": "count(*)",
-    "units_sold": "sum(quantity)",
-    "total_revenue": "sum(line_total_eur)",
-    "average_order_value": "try_divide(double(sum(line_total_eur)), count(DISTINCT order_id))",
+    "order_count": Metric("{orders}", ("order_id",)),
+    "unique_customers": Metric("count(DISTINCT customer_id)", ("customer_id",)),
+    "line_count": Metric("coalesce(sum(_lines), 0)"),
+    "units_sold": Metric("sum(_units)"),
+    "total_revenue": Metric("sum(_revenue)"),
+    "average_order_value": Metric("try_divide(double(sum(_revenue)), {orders})", ("order_id",)),
 }
 METRICS = {
     "orders_enriched": _LINE_METRICS,
     "customers_clean": {
-        "customer_count": "count(*)",
-        "buying_customers": "count_if(has_ordered = 1)",
-        "total_lifetime_revenue": "sum(lifetime_revenue_eur)",
+        "customer_count": Metric("count(*)"),
+        "buying_customers": Metric("count_if(has_ordered = 1)"),
+        "total_lifetime_revenue": Metric("sum(lifetime_revenue_eur)"),
     },
     "products_catalog": {
-        "product_count": "count(*)",
-        "total_inventory_units": "sum(inventory_units)",
-        "total_gross_revenue": "sum(gross_revenue_eur)",
+        "product_count": Metric("count(*)"),
+        "total_inventory_units": Metric("sum(inventory_units)"),
+        "total_gross_revenue": Metric("sum(gross_revenue_eur)"),
     },
     "orders_with_campaign": {
         **_LINE_METRICS,
-        "attributed_revenue_eur": _ATTRIBUTED,
-        "organic_revenue_eur": "coalesce(sum(line_total_eur) FILTER (WHERE NOT in_campaign), 0)",
-        "campaign_roi": f"try_divide(double({_ATTRIBUTED}), {{budget}})",
+        "attributed_revenue_eur": Metric(_ATTRIBUTED, ("in_campaign",)),
+        "organic_revenue_eur": Metric(_ORGANIC, ("in_campaign",)),
+        "campaign_roi": Metric(f"try_divide(double({_ATTRIBUTED}), {{budget}})", ("in_campaign",)),
     },
 }
+# The explores over order lines, with their columns.
+_LINE_EXPLORES = {
+    "orders_enriched": {*sales.ENRICHED_COLUMNS},
+    "orders_with_campaign": {*sales.ENRICHED_COLUMNS, *CAMPAIGN_COLUMNS},
+}
 # A budget repeats on every line of its campaign and must count once. A group that spans campaigns
 # gathers one entry per campaign; a group within one campaign needs no such set.
 _BUDGET_OF_ONE_CAMPAIGN = "max(campaign_budget_eur)"
@@ -87,10 +104,12 @@ class Filter:
     operator: str
     values: Sequence[object] = ()
 
-    def test(self, value: Column) -> Column:
+    def test(self, value: Column, is_time: bool = False) -> Column:
+        """Whether a value passes. Times are given as ISO text, which is UTC unless zoned."""
         if self.operator not in OPERATORS:
             raise ValueError(f"unknown filter operator {self.operator!r}")
-        return OPERATORS[self.operator](value, *self.values)
+        operands = map(instant, self.values) if is_time else self.values
+        return OPERATORS[self.operator](value, *operands)
 
 
 @dataclass(frozen=True)
@@ -149,8 +168,32 @@ class MetricQuery:
         )
 
     def field_id(self, name: str) -> str:
+        """A field's name as charts write it."""
         return f"{self.explore}_{name}"
 
+    @property
+    def row_filters(self) -> list[Filter]:
+        """The filters on dimensions."""
+        return [rule for rule in self.filters if rule.field not in METRICS[self.explore]]
+
+    @property
+    def group_filters(self) -> list[Filter]:
+        """The filters on metrics."""
+        return [rule for rule in self.filters if rule.field in METRICS[self.explore]]
+
+    @property
+    def used_metrics(self) -> dict[str, Metric]:
+        """The selected metrics and those that filters refer to."""
+        names = [*self.metrics, *[rule.field for rule in self.group_filters]]
+        return {name: METRICS[self.explore][name] for name in names}
+
+    @property
+    def used_columns(self) -> set[str]:
+        """The columns of the explore that dimensions, filters and metrics rest on."""
+        fields = [*self.dimensions, *[rule.field for rule in self.row_filters]]
+        needed = {column for metric in self.used_metrics.values() for column in metric.needs}
+        return needed | {_column_and_grain(name)[0] for name in fields}
+
 
 def answer(store: Store, query: MetricQuery) -> DataFrame:
     """The query's dimensions and metrics, with money still exact."""
@@ -200,44 +243,55 @@ def pivot(
     belongs = {name: value == wanted for wanted, name in series.items()}
     belongs[rest] = value.isNull() | ~value.isin(*series)
     cells = [
-        F.sum(F.when(test, F.col(metric)).otherwise(0)).alias(name) for name, test in belongs.items()
+        F.sum(F.when(test, F.col(metric)).otherwise(0)).alias(name)
+        for name, test in belongs.items()
     ]
     return result.groupBy(index).agg(*cells)
 
 
-def _dimension(view: DataFrame, query: MetricQuery, name: str) -> Column:
-    if name in view.columns:
-        return F.col(name)
-    column, _, grain = name.rpartition("_")
-    data_type = view.schema[column].dataType if column in view.columns else None
-    if grain not in TIME_GRAINS or not isinstance(data_type, DateType | TimestampType):
-        raise ValueError(f"unknown dimension {query.field_id(name)!r}")
-    day = F.col(column) if isinstance(data_type, DateType) else utc_date(column)
-    return day if grain == "day" else F.trunc(day, grain)
+def _column_and_grain(dimension: str) -> tuple[str, str | None]:
+    column, _, grain = dimension.rpartition("_")
+    return (column, grain) if grain in TIME_GRAINS else (dimension, None)
 
 
 def _filtered_rows(store: Store, query: MetricQuery) -> DataFrame:
-    rows = view = VIEWS[query.explore](store)
-    for rule in query.filters:
-        if rule.field not in METRICS[query.explore]:
-            rows = rows.where(rule.test(_dimension(view, query, rule.field)))
-    return rows.withColumns({name: _dimension(view, query, name) for name in query.dimensions})
+    if query.explore in _LINE_EXPLORES:
+        rows = sales.summed_lines(store, query.used_columns & _LINE_EXPLORES[query.explore])
+    else:
+        rows = VIEWS[query.explore](store)
+    types = {field.name: field.dataType for field in rows.schema if field.name[0] != "_"}
+
+    def dimension(name: str) -> Column:
+        if name in types:
+            return F.col(name)
+        column, grain = _column_and_grain(name)
+        if not isinstance(types.get(column), DateType | TimestampType):
+            raise ValueError(f"unknown dimension {query.field_id(name)!r}")
+        day = F.col(column) if isinstance(types[column], DateType) else utc_date(column)
+        return day if grain == "day" else F.trunc(day, grain)
+
+    for rule in query.row_filters:
+        is_time = isinstance(types.get(rule.field), TimestampType)
+        rows = rows.where(rule.test(dimension(rule.field), is_time))
+    derived = [name for name in query.dimensions if name not in types]
+    return rows.withColumns({name: dimension(name) for name in derived})
 
 
 def _metric_columns(query: MetricQuery, always_grouped_by: Sequence[str]) -> list[Column]:
-    """The selected metrics and those that filters refer to."""
-    registry = METRICS[query.explore]
-    filtered = [rule.field for rule in query.filters if rule.field in registry]
+    """Each used metric in the cheapest form that is exact for the rows and groups at hand."""
     per_campaign = {"campaign_id", "campaign_name"} & set(always_grouped_by)
-    budget = _BUDGET_OF_ONE_CAMPAIGN if per_campaign else _BUDGET_OF_CAMPAIGNS
-    names = dict.fromkeys([*query.metrics, *filtered])
-    return [F.expr(registry[name].format(budget=budget)).alias(name) for name in names]
+    per_order = sales.is_per_order(query.used_columns)
+    parts = {
+        "budget": _BUDGET_OF_ONE_CAMPAIGN if per_campaign else _BUDGET_OF_CAMPAIGNS,
+        "orders": "count(order_id)" if per_order else "count(DISTINCT order_id)",
+    }
+    used = query.used_metrics.items()
+    return [F.expr(f"{metric.sql.format(**parts)} AS {name}") for name, metric in used]
 
 
 def _filter_groups(groups: DataFrame, query: MetricQuery) -> DataFrame:
-    for rule in query.filters:
-        if rule.field in METRICS[query.explore]:
-            groups = groups.where(rule.test(F.col(rule.field)))
+    for rule in query.group_filters:
+        groups = groups.where(rule.test(F.col(rule.field)))
     return groups
 
 

@@ -11,7 +11,7 @@ from storeline.operators.keyed import last_per_key, union_all
 from storeline.operators.sequences import time_span, with_running_max
 from storeline.plans.campaigns import with_covering_campaigns
 from storeline.plans.history import LIFE_CYCLE, TERMINAL_STATUSES
-from storeline.plans.marts import orders_enriched
+from storeline.plans.sales import summed_lines
 from storeline.plans.store import Store, as_versions, live, newest, parsed_columns
 from storeline.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, StoreTable
 
@@ -146,16 +146,18 @@ def order_region_mismatches(store: Store, customer_changes: DataFrame) -> DataFr
 
 def campaign_overlaps(store: Store) -> DataFrame:
     """Order lines, orders and revenue per set of campaigns that cover them, also the empty set."""
-    lines = with_covering_campaigns(
-        orders_enriched(store), store.campaigns(), "order_region", "order_created_date"
-    )
-    return lines.groupBy(
-        F.array_join(F.sort_array("covering").cast("array<string>"), ",").alias("campaign_ids"),
-        F.size("covering").alias("campaign_count"),
-    ).agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.zeroifnull(F.sum("line_total_eur")).cast(MONEY_SUM).alias("revenue_eur"),
+    placed = ("order_region", "order_created_date")
+    orders = with_covering_campaigns(summed_lines(store, placed), store.campaigns(), *placed)
+    return (
+        orders.groupBy("covering")
+        .agg(
+            F.array_join(F.col("covering").cast("array<string>"), ",").alias("campaign_ids"),
+            F.size("covering").alias("campaign_count"),
+            F.sum("_lines").alias("line_count"),
+            F.count("order_id").alias("order_count"),
+            F.zeroifnull(F.sum("_revenue")).cast(MONEY_SUM).alias("revenue_eur"),
+        )
+        .drop("covering")
     )
 
 

@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
+from storeline.equivalent_sql import equivalent_sql
 from storeline.plans import jobs
 from tests.rows import campaign, change, line, order
-from tests.support import Inputs, tuples
+from tests.support import Inputs, assert_rows, data_folder, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -14,7 +15,8 @@ def ask(spark, tmp_path_factory):
     inputs = Inputs(tmp_path_factory.mktemp("metrics"))
     in_may = order(2, region="APAC", created_at="2025-05-31T23:30:00Z", status=None)
     inputs.add("order_changes", [order(1), in_may])
-    inputs.add("order_item_changes", [line(1), line(2, quantity=2), line(3, order_id=2, quantity=7)])
+    lines = [line(1), line(2, quantity=2), line(3, order_id=2, quantity=7)]
+    inputs.add("order_item_changes", lines)
     inputs.add("customer_changes", [change(1, country="FI"), change(2, country="FI")])
     inputs.add("product_changes", [change(1, category="Toys", inventory=3)])
     year = ("2025-01-01", "2025-12-31")
@@ -48,7 +50,8 @@ def test_without_metrics_rows_are_distinct(ask):
 
 
 def test_time_grains_are_utc_and_sort_and_limit_apply(ask):
-    months = ask("orders_enriched", "order_created_at_month", "units_sold", sort="units_sold", limit=1)
+    best = {"sort": "units_sold", "limit": 1}
+    months = ask("orders_enriched", "order_created_at_month", "units_sold", **best)
     assert months == [(date(2025, 5, 1), 7)]
 
 
@@ -66,6 +69,28 @@ def test_filters(ask, rule, orders):
     assert ask("orders_enriched", "order_id", filters=[rule]) == [(key,) for key in orders]
 
 
+@pytest.mark.parametrize("with_distinct_counts", [False, True])
+@pytest.mark.parametrize(
+    "dimensions",
+    ["customer_country campaign_channel", "product_category", "quantity", "in_campaign product_id"],
+)
+def test_summing_before_the_joins_equals_grouping_the_view(spark, dimensions, with_distinct_counts):
+    explore, folder, names = "orders_with_campaign", data_folder("sf0.001"), dimensions.split()
+    metrics = {"line_count": "count(*)", "units_sold": "sum(quantity)"}
+    if with_distinct_counts:
+        metrics["order_count"] = "count(DISTINCT order_id)"
+        metrics["unique_customers"] = "count(DISTINCT customer_id)"
+    spec = {
+        "exploreName": explore,
+        "dimensions": [f"{explore}_{name}" for name in names],
+        "metrics": [f"{explore}_{name}" for name in metrics],
+        "limit": None,
+    }
+    selected = ", ".join([*names, *metrics.values()])
+    expected = run_sql(f"SELECT {selected} FROM ({equivalent_sql(explore)}) GROUP BY ALL", folder)
+    assert_rows(jobs.metric_query(spark, folder, spec=spec), tuples(expected))
+
+
 def test_each_budget_counts_once_at_any_grain(ask):
     assert ask("orders_with_campaign", "campaign_id", "campaign_roi") == [(1, 1.2), (2, 2.8)]
     assert ask("orders_with_campaign", "campaign_channel", "campaign_roi") == [("email", 2.0)]
@@ -78,11 +103,17 @@ def test_each_budget_counts_once_at_any_grain(ask):
         {"explore": "orders_enriched"},
         {"explore": "orders_enriched", "dimensions": "colour"},
         {"explore": "orders_enriched", "dimensions": "quantity_month"},
+        {"explore": "orders_enriched", "dimensions": "campaign_name"},
+        {"explore": "orders_enriched", "dimensions": "_revenue"},
         {"explore": "orders_enriched", "metrics": "campaign_roi"},
         {"explore": "orders_enriched", "metrics": "order_count", "sort": "units_sold"},
         {"explore": "orders_enriched", "dimensions": "order_id", "filters": [("colour", "isNull")]},
         {"explore": "orders_enriched", "dimensions": "order_id", "filters": [("order_id", "near")]},
-        {"explore": "orders_enriched", "dimensions": "order_id", "sorts": [{"fieldId": "order_id"}]},
+        {
+            "explore": "orders_enriched",
+            "dimensions": "order_id",
+            "sorts": [{"fieldId": "order_id"}],
+        },
     ],
 )
 def test_bad_specifications_are_rejected(ask, spec):

@@ -11,7 +11,8 @@ from tests.support import data_folder, final_plan
 
 
 def scanned(plan: str) -> set[str]:
-    return {column for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan) for column in re.findall(r"(\w+)#", scan)}
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    return {column for scan in scans for column in re.findall(r"(\w+)#", scan)}
 
 
 @pytest.fixture
@@ -33,7 +34,8 @@ def eager_to_split(spark):
 def test_versions_are_reduced_before_the_shuffle_and_columns_are_pruned(spark):
     plan = final_plan(jobs.status_breakdown(spark, data_folder("sf0.001")))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
-    assert scanned(plan) == {"id", "log_offset", "__source_ts_ms", "__deleted", "status", "created_at"}
+    to_pick_versions = {"id", "log_offset", "__source_ts_ms", "__deleted"}
+    assert scanned(plan) == to_pick_versions | {"status", "created_at"}
 
 
 @pytest.mark.parametrize(
@@ -44,6 +46,12 @@ def test_charts_read_only_the_tables_they_need(spark, job, tables):
     assert final_plan(job(spark, data_folder("sf0.001"))).count("FileScan") == tables
 
 
+def test_orders_are_shuffled_only_to_pick_their_versions(eager_to_split):
+    plan = final_plan(jobs.daily_orders_revenue(eager_to_split, data_folder("sf0.001")))
+    shuffled_by = sorted(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
+    assert shuffled_by == ["id", "id", "order_created_date", "order_id"]
+
+
 def test_topic_is_pushed_into_the_scan_and_records_are_parsed_once(spark):
     plan = final_plan(topic_jobs.envelope_unwrap(spark, data_folder("sf0.001")))
     assert "EqualTo(topic,ecommerce.public.orders)" in plan
@@ -52,7 +60,8 @@ def test_topic_is_pushed_into_the_scan_and_records_are_parsed_once(spark):
 
 def test_a_hot_product_is_split_across_tasks(eager_to_split, inputs):
     inputs.add("product_changes", [change(key, category="Toys") for key in range(300)])
-    lines = [line(key, order_id=key, product_id=key % 299 if key % 3 else 0) for key in range(30_000)]
-    result = jobs.lifetime_category_revenue(eager_to_split, inputs.add("order_item_changes", lines).folder)
+    lines = [line(n, order_id=n, product_id=n % 299 if n % 3 else 0) for n in range(30_000)]
+    inputs.add("order_item_changes", lines)
+    result = jobs.lifetime_category_revenue(eager_to_split, inputs.folder)
     assert "skew=true" in final_plan(result)
     assert result.first().units_sold == 30_000

@@ -1,9 +1,11 @@
 """Views, dashboards, history and checks on a store small enough to work out by hand."""
 
+import itertools
 import json
+import random
 import statistics
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -12,9 +14,10 @@ from storeline.equivalent_sql import equivalent_sql
 from storeline.functions.times import instant
 from storeline.operators import sequences
 from storeline.plans import jobs, marts
+from storeline.plans.campaigns import with_covering_campaigns
 from storeline.plans.export import Refresh
 from storeline.plans.store import Store
-from storeline.sources.files import read_input
+from storeline.sources.files import literal_rows, read_input
 from storeline.sources.table import Table
 from tests.rows import NOON, campaign, change, line, millis, order
 from tests.support import (
@@ -90,6 +93,25 @@ def test_latest_start_then_smallest_id_gets_the_credit(spark, inputs):
     assert_rows(overlaps, [("1,9,10", 1), ("1", 1), ("", 3)], "campaign_ids", "line_count")
 
 
+def test_stretches_agree_with_trying_every_campaign(spark):
+    draw = random.Random(8)
+    days = [date(year, 1, 1) + timedelta(n) for year in (1970, 2025, 2100) for n in range(-40, 40)]
+    runs = [
+        (key, draw.choice(["GLOBAL", "EMEA", "MARS"]), draw.choice(days), draw.choice(days))
+        for key in range(40)
+    ]
+    placed = list(itertools.product(["EMEA-WEST", "APAC", "MARS", None], [*days, None]))
+
+    def covering(region: str | None, day: date | None) -> list[int]:
+        names = {"EMEA-WEST": ["EMEA", "GLOBAL"], "APAC": ["GLOBAL"]}.get(region, [region])
+        return [key for key, of, start, end in runs if of in names and day and start <= day <= end]
+
+    rows = literal_rows(spark, placed, "region string, day date")
+    campaigns = literal_rows(spark, runs, "id int, region string, start_date date, end_date date")
+    covered = with_covering_campaigns(rows, campaigns, "region", "day")
+    assert_rows(covered, [(*row, covering(*row)) for row in placed])
+
+
 def test_request_parameters_are_defaulted_and_clamped():
     request = {"days": "9000", "limit": "ten", "hours": 0, "bucket_seconds": "nan", "region": 5}
     as_of = instant(NOON)
@@ -104,7 +126,8 @@ def test_export_replaces_the_last_refresh_and_keeps_empty_panels(spark, shop, ou
     documents = {panel: json.loads(text) for panel, text in stored}
     assert len(stored) == len(documents) == 6
     ranking = documents["top_products_by_units"]
-    assert (ranking["parameters"], ranking["rows"]) == ({"region": "APAC", "days": 30, "limit": 100}, [])
+    assert ranking["parameters"] == {"region": "APAC", "days": 30, "limit": 100}
+    assert ranking["rows"] == []
     point = {"bucket_at": "2025-06-30 12:00:00", "orders": "1", "revenue_eur": "10.00"}
     assert documents["orders_timeseries"]["rows"] == [point]
 
@@ -113,7 +136,8 @@ def test_stock_stops_at_zero_and_restocks_come_first(spark, inputs):
     start = millis(NOON)
     levels = {0: 2, 2: 0, 3: 10, 9: 5}
     sales = {0: 50, 1: 3, 3: 4, 4: 9}
-    inputs.add("product_changes", [change(1, start + s * 1000, inventory=n) for s, n in levels.items()])
+    counts = [change(1, start + s * 1000, inventory=n) for s, n in levels.items()]
+    inputs.add("product_changes", counts)
     inputs.add("order_changes", [order(s, created_at=f"2025-06-30T12:00:0{s}Z") for s in sales])
     inputs.add("order_item_changes", [line(s, order_id=s, quantity=n) for s, n in sales.items()])
     assert_rows(jobs.inventory_replay(spark, inputs.folder), [(1, 2, 10, 16, 4, 0, 5)])
@@ -141,7 +165,13 @@ def test_region_is_judged_by_the_version_in_force(spark, inputs):
 
 @pytest.mark.parametrize(
     "name",
-    ["order_version_history", "status_transitions", "price_history", "inventory_replay", "change_counts"],
+    [
+        "order_version_history",
+        "status_transitions",
+        "price_history",
+        "inventory_replay",
+        "change_counts",
+    ],
 )
 def test_history_is_exact_when_one_key_has_a_third_of_the_rows(spark, inputs, monkeypatch, name):
     monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 100)
@@ -158,7 +188,8 @@ def test_history_is_exact_when_one_key_has_a_third_of_the_rows(spark, inputs, mo
 def test_loading_customers_again_inserts_nothing(spark, inputs, out):
     emails = [("r", "a@x.test"), ("r", "a@x.test"), ("c", "a@x.test"), ("c", "A@x.test")]
     emails += [("c", "A@x.test"), ("c", None)]
-    inputs.add("customer_changes", [change(n, 1, op, email=to) for n, (op, to) in enumerate(emails)])
+    changes = [change(n, 1, op, email=to) for n, (op, to) in enumerate(emails)]
+    inputs.add("customer_changes", changes)
     for _ in range(2):
         loaded = jobs.customer_insert_if_absent(spark, inputs.folder, out=out)
         assert_rows(loaded, [(0, False), (1, False), (3, True)], "id", "inserted")
@@ -173,7 +204,8 @@ def live_orders(size: str) -> list[dict]:
 def test_sample_is_fair_and_does_not_depend_on_layout(spark, inputs):
     open_statuses = ("pending", "processing", "shipped")
     eligible = {o["id"]: o["status"] for o in live_orders("sf0.01") if o["status"] in open_statuses}
-    sample = dict(tuples(jobs.open_orders_sample(spark, data_folder("sf0.01")), "order_id", "status"))
+    drawn = jobs.open_orders_sample(spark, data_folder("sf0.01"))
+    sample = dict(tuples(drawn, "order_id", "status"))
     assert len(sample) == 100 and sample.items() <= eligible.items()
     for status, count in Counter(eligible.values()).items():
         assert abs(Counter(sample.values())[status] / 100 - count / len(eligible)) < 0.2
