@@ -43,7 +43,7 @@ def latest_crawls(responses: DataFrame, count: int) -> list[int]:
 
 
 def judge(answers: DataFrame) -> DataFrame:
-    """Add each response's ``verdict``. If that is ``ok``, its parsed ``results`` replace its body."""
+    """Add each response's ``verdict``. If that is ``ok``, parsed ``results`` replace the body."""
     verdict = f"""CASE
         WHEN http_status IS NULL THEN 'no_response'
         WHEN http_status = 401 THEN 'unauthorized'
@@ -103,7 +103,7 @@ class Crawl:
         return Crawl(materialize(self.answers))
 
     def accepted(self, endpoint: str) -> DataFrame:
-        """An endpoint's accepted answers: ``project_uuid``, ``object_key`` and typed ``results``."""
+        """An endpoint's accepted answers: ``project_uuid``, ``object_key``, typed ``results``."""
         answers = self.answers.where(f"endpoint = '{endpoint}' AND verdict = 'ok'")
         typed = with_computed(answers, typed=f"try_cast(results AS {RESULT_TYPES[endpoint]})")
         return typed.selectExpr("project_uuid", "object_key", "typed AS results")

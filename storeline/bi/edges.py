@@ -1,6 +1,6 @@
 """What BI content reads: dashboards show charts, and charts query warehouse tables and columns.
 
-Many charts share an explore. Each explore is parsed once and joined to its charts.
+Many charts share an explore, so its fields are resolved to columns once and joined to the charts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +13,12 @@ from storeline.functions.text import entries, first_filled
 from storeline.functions.urns import dataset_urn
 from storeline.lineage.reach import edges_upstream, with_origin_flag
 from storeline.operators.graph import spread
-from storeline.operators.joins import skew_join
+from storeline.operators.joins import lookup, skew_join
 from storeline.operators.keyed import first_per_key
 from storeline.session import materialize
 
 CHART = ["project_uuid", "chart_uuid"]
+_EXPLORE = ["project_uuid", "explore"]
 
 # How a field's SQL names a column of its table: ${TABLE}.column, the column perhaps in quotes.
 _TABLE_COLUMN = r"""\$\{\s*TABLE\s*\}\s*\.\s*(["`]?)([\p{L}\p{N}_]+)\1"""
@@ -30,50 +31,30 @@ def explore_name() -> Column:
 
 def chart_dataset_edges(crawl: Crawl, config: IngestConfig) -> DataFrame:
     """Each chart with all tables of its explore, or its own table if the explore gives none."""
-    tables = _charts_with_explore(crawl, config).select("*", F.explode_outer("tables"))
-    table = F.coalesce("key", first_filled("table_name"))
+    explored = _explore_tables(crawl).select(*_EXPLORE, "table", "schema")
+    table = F.coalesce("table", first_filled("own_table"))
     return (
-        tables.where(table.isNotNull())
+        skew_join(_chart_queries(crawl, config), explored, _EXPLORE, "left")
+        .where(table.isNotNull())
         .select(
             *CHART,
-            _dataset(config, "value.schema", table).alias("dataset_urn"),
-            F.isnotnull("key").alias("from_explore"),
+            _dataset(config, table).alias("dataset_urn"),
+            F.isnotnull("table").alias("from_explore"),
         )
         .distinct()
     )
 
 
 def chart_column_edges(crawl: Crawl, config: IngestConfig) -> DataFrame:
-    """The warehouse columns behind each chart's fields, numbered in order of first use.
-
-    A field id is a table's name, an underscore and the field's. Table names may themselves hold
-    underscores, so the longest one that fits owns the field.
-    """
+    """The warehouse columns behind each chart's fields, numbered in order of first use."""
     field_ids = F.concat(entries("query.dimensions"), entries("query.metrics"))
-    owner = "array_max(filter(map_keys(tables), name -> startswith(field_id, name || '_')))"
-    definitions = (
-        _charts_with_explore(crawl, config)
-        .select("*", F.posexplode(field_ids).alias("field_no", "field_id"))
-        .withColumn("table", F.expr(owner))
-        .withColumn("field", F.expr("substr(field_id, length(table) + 2)"))
-        .selectExpr(
-            *CHART,
-            "platform",
-            "field_no",
-            "field_id",
-            "table",
-            "tables[table].schema AS schema",
-            "tables[table].dimensions[field] AS dimension",
-            "tables[table].metrics[field] AS metric",
-        )
+    fields = _chart_queries(crawl, config).select(
+        *CHART, "explore", "platform", F.posexplode(field_ids).alias("field_no", "field_id")
     )
-    sql = F.coalesce("dimension", "metric")["sql"]
-    in_sql = F.regexp_extract_all(sql, F.lit(_TABLE_COLUMN), 2)
-    columns = F.when(F.array_size(in_sql) > 0, in_sql).otherwise(entries("array(dimension.name)"))
-    uses = definitions.select(
+    uses = skew_join(fields, _explore_fields(crawl), [*_EXPLORE, "field_id"]).select(
         *CHART,
-        _dataset(config, "schema", F.col("table")).alias("dataset_urn"),
-        F.posexplode(columns).alias("column_no", "column_name"),
+        _dataset(config, F.col("table")).alias("dataset_urn"),
+        F.posexplode("columns").alias("column_no", "column_name"),
         "field_id",
         "field_no",
     )
@@ -109,7 +90,9 @@ def dashboard_chart_edges(crawl: Crawl) -> DataFrame:
     )
 
 
-def dashboard_source_datasets(crawl: Crawl, config: IngestConfig, proposals: DataFrame) -> DataFrame:
+def dashboard_source_datasets(
+    crawl: Crawl, config: IngestConfig, proposals: DataFrame
+) -> DataFrame:
     """All datasets that each dashboard depends on, through its charts and the catalog's lineage.
 
     Lineage is walked once per dataset that charts read, however many dashboards share it.
@@ -132,24 +115,53 @@ def dashboard_source_datasets(crawl: Crawl, config: IngestConfig, proposals: Dat
     )
 
 
-def _charts_with_explore(crawl: Crawl, config: IngestConfig) -> DataFrame:
+def _chart_queries(crawl: Crawl, config: IngestConfig) -> DataFrame:
     charts = crawl.accepted("chart").select(
         "project_uuid",
         F.expr("object_key AS chart_uuid"),
-        F.expr("results.tableName AS table_name"),
+        F.expr("results.tableName AS own_table"),
         F.expr("results.metricQuery AS query"),
         explore_name().alias("explore"),
     )
-    explores = crawl.accepted("explore").selectExpr(
-        "project_uuid", "object_key AS explore", "results.tables"
-    )
     platforms = projects(crawl, config).select("project_uuid", "platform")
-    charts = skew_join(charts, platforms, ["project_uuid"], "left")
-    return skew_join(charts, explores, ["project_uuid", "explore"], "left")
+    return lookup(charts, platforms, "project_uuid")
+
+
+def _explore_tables(crawl: Crawl) -> DataFrame:
+    """One row per table of an explore, with the ``longer`` table names that begin like its own."""
+    tables = crawl.accepted("explore").selectExpr(
+        "project_uuid",
+        "object_key AS explore",
+        "map_keys(results.tables) AS names",
+        "explode(results.tables) AS (table, definition)",
+    )
+    longer = "filter(names, name -> startswith(name, table || '_')) AS longer"
+    return tables.selectExpr(*_EXPLORE, "table", "definition.*", longer)
+
+
+def _explore_fields(crawl: Crawl) -> DataFrame:
+    """One row per field id of an explore, with its table and the ``columns`` it reads there.
+
+    A field id is a table's name, an underscore and the field's. Table names may themselves hold
+    underscores, so the longest one that fits owns the id. A dimension hides a metric of the same
+    name, and stands for the column of its own name if its SQL names none.
+    """
+    names = F.array_union(entries("map_keys(dimensions)"), entries("map_keys(metrics)"))
+    sql = F.expr("coalesce(dimensions[field], metrics[field]).sql")
+    in_sql = F.regexp_extract_all(sql, F.lit(_TABLE_COLUMN), 2)
+    own_name = entries("array(dimensions[field].name)")
+    columns = F.when(F.array_size(in_sql) > 0, in_sql).otherwise(own_name)
+    return (
+        _explore_tables(crawl)
+        .withColumn("field", F.explode(names))
+        .withColumn("field_id", F.expr("table || '_' || field"))
+        .where("NOT exists(longer, name -> startswith(field_id, name || '_'))")
+        .select(*_EXPLORE, "field_id", "table", "schema", columns.alias("columns"))
+    )
 
 
-def _dataset(config: IngestConfig, schema_column: str, table: Column) -> Column:
+def _dataset(config: IngestConfig, table: Column) -> Column:
     platform = F.coalesce("platform", F.lit(config.platform or OWN_PLATFORM))
     instance = f"{config.platform_instance}." if config.platform_instance else ""
-    schema = config.schema or first_filled(schema_column, "'default'")
+    schema = config.schema or first_filled("schema", "'default'")
     return dataset_urn(platform, instance, schema, ".", table, env=config.environment)

@@ -79,7 +79,7 @@ def remove_stale(responses: DataFrame, folder: str) -> DataFrame:
     if len(emitted) == 2:
         stale = absent_from(emitted[1], emitted[0], ENTITY)
     else:
-        stale = no_rows(spark, "project_uuid string, entity_type string, entity_id string, name string")
+        stale = no_rows(spark, ", ".join(f"{name} string" for name in (*ENTITY, "name")))
     stale = stale.selectExpr(*ENTITY, "name AS last_name")
     publish_proposals(folder, _statuses(stale, True))
     return stale
@@ -119,7 +119,9 @@ def _container_proposals(crawl: Crawl, config: IngestConfig, emitted: DataFrame)
     )
     containers = tree.join(wanted, wanted.columns)
     if config.include_organization:
-        containers = containers.unionByName(tree.where("subtype = 'Organization'"))
+        parents = containers.where("subtype = 'Project'").selectExpr("parent_id AS container_id")
+        organizations = tree.where("subtype = 'Organization'")
+        containers = containers.unionByName(organizations.join(parents.distinct(), "container_id"))
     within_project = F.expr("IF(subtype = 'Folder', project_uuid, NULL)")
     urn = _container_urn(within_project, "container_id")
     properties = record(
@@ -150,7 +152,9 @@ def _chart_proposals(crawl: Crawl, config: IngestConfig, emitted: DataFrame) ->
     used = record(fields=F.transform("fields", lambda use: record(schemaFieldUrn=use["urn"])))
     return lines(
         charts.join(datasets, edges.CHART, "left").join(fields, edges.CHART, "left"),
-        *_content_aspects("chart", urn, config, type=F.col("chart_type"), inputEdges=_edges("datasets")),
+        *_content_aspects(
+            "chart", urn, config, type=F.col("chart_type"), inputEdges=_edges("datasets")
+        ),
         F.when(F.isnotnull("fields"), proposal("chart", urn, "inputFields", used)),
     )
 

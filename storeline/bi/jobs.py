@@ -25,7 +25,11 @@ DEFAULT_SCOPE = {
 def bi_catalog_ingest(
     spark: SparkSession, data_dir: str, *, out: str | None = None, **options: object
 ) -> DataFrame:
-    """Propose the BI tool's content to the catalog, hide what has gone, and return the entities."""
+    """Propose the BI tool's content to the catalog, hide what has gone, and return the entities.
+
+    Projects, spaces, charts and dashboards within the name filters are proposed with their owners
+    and lineage. The run also stores its rejected responses and a report; see ``ingest.ingest``.
+    """
     config = IngestConfig.from_options({**DEFAULT_SCOPE, **options})
     return ingest.ingest(_newest(spark, data_dir), config, f"{output_folder(spark, out)}/bi_ingest")
 
@@ -33,7 +37,11 @@ def bi_catalog_ingest(
 def bi_ingest_report(
     spark: SparkSession, data_dir: str, *, out: str | None = None, **options: object
 ) -> DataFrame:
-    """Count what an ingestion run scans, filters and resolves, without proposing anything."""
+    """Count what an ingestion run scans, filters and resolves, without proposing anything.
+
+    A dry run, for trying out name filters. The explores that couldn't be fetched are stored in
+    ``failed_explores``.
+    """
     config = IngestConfig.from_options({**DEFAULT_SCOPE, **options})
     crawl = _newest(spark, data_dir).parsed_once()
     scanned = materialize(scope.scan(crawl, config))
@@ -41,7 +49,11 @@ def bi_ingest_report(
 
 
 def bi_stale_entities(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Propose to hide the entities that have gone since the previous crawl."""
+    """Propose to hide the entities that have gone since the previous crawl.
+
+    An entity has gone if the newest crawl doesn't list it or couldn't fetch it. Nothing is erased,
+    so notes on it are still there if it comes back.
+    """
     folder = f"{output_folder(spark, out)}/bi_stale"
     return ingest.remove_stale(read_input(spark, data_dir, "bi_responses"), folder)
 
@@ -49,44 +61,75 @@ def bi_stale_entities(spark: SparkSession, data_dir: str, *, out: str | None = N
 def bi_response_validation(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Judge the last response to every request of every crawl, and set rejected ones aside."""
+    """Judge the last response to every request of every crawl, and set rejected ones aside.
+
+    One row per request, with its attempts and its verdict: ``ok``, ``no_response``,
+    ``unauthorized``, ``http_error``, ``not_json`` or ``not_ok``.
+    """
     judged = materialize(validate(read_input(spark, data_dir, "bi_responses")))
     publish_table(rejected(judged), f"{output_folder(spark, out)}/rejected_responses")
     return judged.select(*REQUEST, "attempts", "response_id", "verdict", "result_count")
 
 
 def bi_container_tree(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
-    """Projects and spaces with their parent, link and warehouse platform."""
+    """Projects and spaces with their parent, link and warehouse platform.
+
+    These are the catalog's folders for charts and dashboards. ``platform_fallback`` flags a
+    warehouse type that isn't known, whose tables won't line up with the catalog's.
+    """
     return nodes.container_tree(_newest(spark, data_dir), IngestConfig.from_options(options))
 
 
 def bi_chart_nodes(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
-    """Saved charts with their kind, link, owner and last change."""
+    """Saved charts with their kind, link, owner and last change.
+
+    The BI tool's chart kinds are mapped to the catalog's chart types. The owner is whoever changed
+    the chart last.
+    """
     return nodes.chart_nodes(_newest(spark, data_dir), IngestConfig.from_options(options))
 
 
 def bi_dashboard_nodes(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
-    """Dashboards with their number of tiles, link, owner and last change."""
+    """Dashboards with their number of tiles, link, owner and last change.
+
+    Unlike ``bi_dashboard_chart_edges`` this also has dashboards that show no chart.
+    """
     return nodes.dashboard_nodes(_newest(spark, data_dir), IngestConfig.from_options(options))
 
 
 def bi_chart_dataset_edges(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
-    """The warehouse datasets that each chart queries."""
+    """The warehouse datasets that each chart queries.
+
+    A chart depends on all tables of its explore. If that couldn't be fetched, the chart's own table
+    stands in and ``from_explore`` is false.
+    """
     return edges.chart_dataset_edges(_newest(spark, data_dir), IngestConfig.from_options(options))
 
 
 def bi_chart_column_edges(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
-    """The warehouse columns that each chart's dimensions and metrics read."""
+    """The warehouse columns that each chart's dimensions and metrics read.
+
+    Each field is looked up in the chart's explore, and its columns are taken from its SQL. This
+    extends column lineage up to the chart.
+    """
     return edges.chart_column_edges(_newest(spark, data_dir), IngestConfig.from_options(options))
 
 
 def bi_dashboard_chart_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved charts on each dashboard's tiles."""
+    """The saved charts on each dashboard's tiles.
+
+    One row per dashboard and chart. An edge to a chart that couldn't be fetched stays, with
+    ``chart_known`` false.
+    """
     return edges.dashboard_chart_edges(_newest(spark, data_dir))
 
 
 def dashboard_source_datasets(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
-    """Every dataset that a dashboard depends on, directly or through lineage."""
+    """Every dataset that a dashboard depends on, directly or through lineage.
+
+    Answers which dashboards a broken dataset affects. ``hops`` is 0 for datasets that a chart reads
+    itself, and ``charts`` counts the charts that depend on the dataset.
+    """
     config = IngestConfig.from_options(options)
     proposals = read_input(spark, data_dir, "aspect_proposals")
     return edges.dashboard_source_datasets(_newest(spark, data_dir), config, proposals)

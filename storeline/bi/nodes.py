@@ -133,4 +133,5 @@ def _identity(uuid_column: str) -> list[Column]:
 
 
 def _url(config: IngestConfig, *below_project: Column | str) -> Column:
-    return urns.joined(config.base_url.rstrip("/"), "/projects/", F.col("project_uuid"), *below_project)
+    project = (config.base_url.rstrip("/"), "/projects/", F.col("project_uuid"))
+    return urns.joined(*project, *below_project)

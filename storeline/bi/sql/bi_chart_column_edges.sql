@@ -14,7 +14,8 @@ WITH fields AS (
         try_cast(definition -> 'metrics' AS MAP(TEXT, JSON))[field] AS metric
     FROM fields
     WHERE starts_with(field_id, table_key || '_')
-    QUALIFY len(table_key) = max(len(table_key)) OVER (PARTITION BY project_uuid, chart_uuid, field_no)
+    QUALIFY len(table_key)
+        = max(len(table_key)) OVER (PARTITION BY project_uuid, chart_uuid, field_no)
 ), named AS (
     SELECT *,
         regexp_extract_all(
@@ -26,7 +27,8 @@ WITH fields AS (
     FROM owned
 ), firsts AS (
     SELECT * FROM (
-        SELECT *, unnest(names) AS column_name, generate_subscripts(names, 1) AS column_no FROM named
+        SELECT *, unnest(names) AS column_name, generate_subscripts(names, 1) AS column_no
+        FROM named
     )
     WHERE column_name IS NOT NULL
     QUALIFY row_number() OVER (
@@ -35,6 +37,7 @@ WITH fields AS (
 )
 SELECT
     project_uuid, chart_uuid, dataset_urn, column_name, field_id,
-    (row_number() OVER (PARTITION BY project_uuid, chart_uuid ORDER BY field_no, column_no))::INTEGER
+    (row_number() OVER (PARTITION BY project_uuid, chart_uuid ORDER BY field_no,
+        column_no))::INTEGER
         AS position
 FROM firsts

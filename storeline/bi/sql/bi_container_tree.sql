@@ -1,7 +1,8 @@
 -- uses: project_platforms, listing_entries
 SELECT
     project_uuid, 'Project' AS subtype, project_uuid AS container_id, name, NULL AS parent_id,
-    'https://bi.example/projects/' || project_uuid AS url, warehouse_type, platform, platform_fallback
+    'https://bi.example/projects/' || project_uuid AS url, warehouse_type, platform,
+    platform_fallback
 FROM project_platforms
 UNION ALL
 SELECT

@@ -10,10 +10,12 @@ SELECT *,
             THEN make_timestamp(epoch_us(try_cast(changed AS TIMESTAMPTZ)))
     END AS updated_at,
     results -> 'updatedByUser' AS editor,
-    'urn:li:corpuser:' || coalesce(nullif(editor ->> 'email', ''), editor ->> 'userUuid') AS owner_urn,
+    'urn:li:corpuser:' || coalesce(nullif(editor ->> 'email', ''), editor ->> 'userUuid')
+        AS owner_urn,
     coalesce(
         nullif(
-            concat_ws(' ', nullif(editor ->> 'firstName', ''), nullif(editor ->> 'lastName', '')), ''
+            concat_ws(' ', nullif(editor ->> 'firstName', ''), nullif(editor ->> 'lastName', '')),
+            ''
         ),
         editor ->> 'userUuid'
     ) AS owner_name,

@@ -28,7 +28,8 @@ def removed_datasets(proposals: DataFrame) -> DataFrame:
 
 def field_entries(proposals: DataFrame, aspect: str) -> DataFrame:
     """One row per entry of a current schema aspect, with its ``position`` from 0."""
-    listed = current(proposals, aspect).select("entity_urn", F.posexplode(entries("fields", "name")))
+    fields = F.posexplode(entries("fields", "name"))
+    listed = current(proposals, aspect).select("entity_urn", fields)
     return listed.selectExpr(
         "entity_urn AS dataset_urn",
         "col.name AS field",

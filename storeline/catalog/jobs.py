@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeline.catalog import models, reports, store
+from storeline.catalog import models, reports, store, templates
 from storeline.session import output_folder
 from storeline.sources.files import read_input, stream_input
 from storeline.streaming.runner import UNTIL_CAUGHT_UP, Pace, run
@@ -11,7 +11,11 @@ from storeline.streaming.runner import UNTIL_CAUGHT_UP, Pace, run
 def catalog_aspect_upsert(
     spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Apply the stream of proposals to the stored catalog, the last write winning."""
+    """Apply the stream of proposals to the stored catalog, the last write winning.
+
+    A proposal replaces its aspect's whole value. The order is that of the proposal ids, since
+    producers' clocks can't be trusted. Returns a row per entity and aspect.
+    """
     folder = output_folder(spark, out)
     proposals = stream_input(spark, data_dir, "aspect_proposals", pace.max_files)
     run([store.upsert_aspects(proposals, folder, pace)])
@@ -21,31 +25,60 @@ def catalog_aspect_upsert(
 def catalog_aspect_patch(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Apply proposals as patches that never replace or remove, so that manual edits survive."""
+    """Apply proposals as patches that never replace or remove, so that manual edits survive.
+
+    Returns a row per entity with its first description and every upstream and term ever proposed.
+    ``rescued_upstreams`` counts those that the last write alone would have lost.
+    """
     return store.apply_patches(_proposals(spark, data_dir), output_folder(spark, out))
 
 
 def model_manifest_ingest(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Propose transformation models and sources, each paired with its warehouse dataset."""
+    """Propose transformation models and sources, each paired with its warehouse dataset.
+
+    The pairing lets lineage pass between a model and the table it builds. A description in the
+    catalog wins over the manifest's, and nodes that have left the manifest are marked removed.
+    """
     nodes = read_input(spark, data_dir, "model_nodes")
     folder = f"{output_folder(spark, out)}/model_manifest"
     return models.ingest_manifest(nodes, _proposals(spark, data_dir), folder)
 
 
+def model_compiled_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each transformation model's templated SQL without a warehouse connection.
+
+    Lineage can be read only from plain SQL. ``undeclared`` lists tables that a model reads without
+    depending on them, and ``unresolved`` the template code that kept it from being rendered.
+    """
+    return templates.compile_models(read_input(spark, data_dir, "model_nodes"))
+
+
 def lineage_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edge and field counts per dataset, to spot gaps in the catalog."""
+    """Edge and field counts per dataset, to spot gaps in the catalog.
+
+    A dataset that is only named as an upstream is listed too. Zeros show where lineage or a schema
+    has dropped out.
+    """
     return reports.lineage_health(_proposals(spark, data_dir))
 
 
 def dataset_search(spark: SparkSession, data_dir: str, *, text: str = "customers") -> DataFrame:
-    """Datasets whose name contains a text, with their fields."""
+    """Datasets whose name contains a text, with their fields.
+
+    The text is literal and ASCII case is ignored. Removed datasets are left out, and a match
+    without fields gives one row with nulls.
+    """
     return reports.dataset_search(_proposals(spark, data_dir), text)
 
 
 def catalog_column_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog's column lineage as a flat table of edges."""
+    """The catalog's column lineage as a flat table of edges.
+
+    One row per source and target column, saying whether values pass unchanged and how many inputs
+    the target has.
+    """
     return reports.column_edges(_proposals(spark, data_dir))
 
 

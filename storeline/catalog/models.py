@@ -4,7 +4,7 @@ Each model or source becomes a catalog entity of its own, the *sibling* of the w
 with the same name.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.catalog import aspects
@@ -19,7 +19,7 @@ from storeline.catalog.proposals import (
 )
 from storeline.functions.text import first_filled
 from storeline.functions.urns import dataset_urn
-from storeline.operators.joins import skew_join
+from storeline.operators.joins import lookup, skew_join
 from storeline.sources.table import Table
 
 MODEL_PLATFORM = "dbt"
@@ -27,9 +27,14 @@ WAREHOUSE_PLATFORM = "clickhouse"
 INGESTED_KINDS = ("model", "source")
 
 
+def node_schema() -> Column:
+    """The warehouse schema of a manifest node, which either of two columns may hold."""
+    return first_filled("schema_name", "database_name", "'default'")
+
+
 def describe_nodes(nodes: DataFrame, proposals: DataFrame) -> DataFrame:
     """Each model and source with its sibling and upstreams. The catalog's description wins."""
-    name = (first_filled("schema_name", "database_name", "'default'"), ".", F.col("name"))
+    name = (node_schema(), ".", F.col("name"))
     ingested = nodes.where(F.col("resource_type").isin(*INGESTED_KINDS)).withColumns(
         {
             "node_urn": dataset_urn(MODEL_PLATFORM, *name),
@@ -46,7 +51,7 @@ def describe_nodes(nodes: DataFrame, proposals: DataFrame) -> DataFrame:
     catalog = proposals.groupBy(F.col("entity_urn").alias("sibling_urn")).agg(
         F.max_by("description", last_edit).alias("edited"), F.lit(True).alias("known")
     )
-    return skew_join(ingested.join(upstreams, "node_id", "left"), catalog, ["sibling_urn"], "left").select(
+    return lookup(ingested.join(upstreams, "node_id", "left"), catalog, "sibling_urn").select(
         "node_id",
         "resource_type",
         "node_urn",
@@ -71,13 +76,14 @@ def ingest_manifest(nodes: DataFrame, proposals: DataFrame, folder: str) -> Data
 
 def _proposals(tracked: DataFrame) -> DataFrame:
     """Nodes that share a dataset name are one entity, which is removed when all of them are."""
+    present = "FILTER (WHERE NOT removed)"
     entities = (
         tracked.withColumn("upstream", F.explode_outer("upstream_urns"))
         .groupBy("node_urn", "sibling_urn")
         .agg(
             F.bool_and("removed").alias("gone"),
-            F.expr("min(struct(node_id, resource_type, description)) FILTER (WHERE NOT removed) node"),
-            F.expr("sort_array(collect_set(upstream) FILTER (WHERE NOT removed)) AS upstreams"),
+            F.expr(f"min(struct(node_id, resource_type, description)) {present} AS node"),
+            F.expr(f"sort_array(collect_set(upstream) {present}) AS upstreams"),
         )
     )
     urn, sibling = F.col("node_urn"), F.col("sibling_urn")

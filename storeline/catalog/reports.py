@@ -42,7 +42,7 @@ def lineage_health(proposals: DataFrame) -> DataFrame:
 
 
 def dataset_search(proposals: DataFrame, text: str) -> DataFrame:
-    """The fields of each dataset, unless removed, whose name contains the text in any ASCII case."""
+    """The fields of each dataset, unless removed, whose name has the text in any ASCII case."""
     name = urns.dataset_name(F.col("entity_urn"))
     matching = proposals.where(ascii_lower(name).contains(ascii_lower(F.lit(text))))
     found = matching.selectExpr("entity_urn AS dataset_urn").distinct()

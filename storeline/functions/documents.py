@@ -1,8 +1,8 @@
 """Strict JSON parsing on top of Spark's VARIANT type.
 
-VARIANT tells a missing member from a null one and ``"1"`` from ``1``, but its parser stops after
-the first value and ignores what follows. Text is therefore parsed as the first element of a
-two-element list, and is valid only if the parser arrives at the second.
+VARIANT tells a missing member from a null one and ``"1"`` from ``1``, but Spark's parsers stop
+after the first value and ignore what follows. Text is therefore parsed inside a list or an object
+with an end mark behind it, and is valid only if the parser arrives at the mark.
 
 The functions that look into a document return SQL, so that they can be nested freely.
 """
@@ -27,14 +27,25 @@ def with_computed(rows: DataFrame, **expressions: str) -> DataFrame:
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Parse a text column into the column ``document``."""
-    allow_repeated_members(rows)
+    _allow_repeated_members(rows)
     listed = f"""'[' || {text} || ',"{_END_MARK}"]'"""
     return with_computed(rows, document=f"try_parse_json({listed})")
 
 
-def allow_repeated_members(rows: DataFrame) -> None:
-    """A repeated member name is valid JSON (the last one counts); Spark rejects it by default."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def with_members(rows: DataFrame, text: str, wanted: str) -> DataFrame:
+    """Read the ``wanted`` members of a JSON object, given as in a schema, into ``members``.
+
+    That struct is null unless the text is one valid object whose members have the wanted types.
+    The rest of the text is checked but not built, which makes this faster than ``with_document``.
+    """
+    _allow_repeated_members(rows)
+    read = f"""from_json(
+        '{{"value":' || {text} || ',"{_END_MARK}":true}}',
+        'value struct<{wanted}>, `{_END_MARK}` boolean, fault string',
+        map('columnNameOfCorruptRecord', 'fault',
+            'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+    if_valid = f"IF(_read.fault IS NULL AND _read.`{_END_MARK}`, _read.value, NULL)"
+    return with_computed(rows, _read=read).selectExpr("* EXCEPT (_read)", f"{if_valid} AS members")
 
 
 def member(path: str, data_type: str = "variant") -> str:
@@ -50,3 +61,8 @@ def has_member(path: str) -> str:
 def if_json_type(value: str, json_type: str, data_type: str) -> str:
     """A variant as a column type if it is a JSON ``BIGINT``, ``STRING`` or ``BOOLEAN`` as given."""
     return f"IF(schema_of_variant({value}) = '{json_type}', try_cast({value} AS {data_type}), NULL)"
+
+
+def _allow_repeated_members(rows: DataFrame) -> None:
+    """A repeated member name is valid JSON (the last one counts); Spark rejects it by default."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

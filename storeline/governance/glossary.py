@@ -50,6 +50,6 @@ def glossary_proposals(tree: DataFrame) -> DataFrame:
 
 
 def term_targets(glossary: DataFrame) -> DataFrame:
-    """Each ``term``'s links. A null table name means every table, a null column the table itself."""
+    """Each ``term``'s links. A null table means every table, a null column the table itself."""
     terms = glossary.where("kind = 'term'")
     return terms.select(F.col("entry_id").alias("term"), F.inline(F.array_compact("links")))

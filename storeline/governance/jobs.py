@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storeline.bi import jobs as bi
 from storeline.catalog.proposals import publish_proposals
 from storeline.governance import glossary, masking, terms
 from storeline.plans.store import Store
@@ -12,14 +13,21 @@ from storeline.sources.table import publish_table
 
 
 def glossary_publish(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Propose the glossary's folders and terms, and return each with its place in the tree."""
+    """Propose the glossary's folders and terms, and return each with its place in the tree.
+
+    ``path`` lists the names from the root down to the entry. It ends early at an unknown parent or
+    a cycle.
+    """
     tree = glossary.glossary_tree(_glossary(spark, data_dir))
     publish_proposals(f"{output_folder(spark, out)}/glossary", glossary.glossary_proposals(tree))
     return tree
 
 
 def dataset_term_links(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Propose each source table's description and terms for all five of its copies."""
+    """Propose each source table's description and terms for all five of its copies.
+
+    Whoever finds the topic or a warehouse table then sees the same documentation as on the source.
+    """
     db_objects = read_input(spark, data_dir, "db_objects")
     links = terms.dataset_term_links(db_objects, _glossary(spark, data_dir))
     publish_proposals(f"{output_folder(spark, out)}/dataset_terms", terms.dataset_proposals(links))
@@ -27,20 +35,42 @@ def dataset_term_links(spark: SparkSession, data_dir: str, *, out: str | None =
 
 
 def column_term_links(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Propose each source column's description and terms for every copy of its table."""
+    """Propose each source column's description and terms for every copy of its table.
+
+    One row per copy and column, also for the columns that capture adds and those without terms.
+    """
     db_objects = read_input(spark, data_dir, "db_objects")
     links = terms.column_term_links(db_objects, _glossary(spark, data_dir))
-    publish_proposals(f"{output_folder(spark, out)}/column_terms", terms.column_proposals(links))
+    proposals = terms.column_proposals(db_objects, links)
+    publish_proposals(f"{output_folder(spark, out)}/column_terms", proposals)
     return links
 
 
 def term_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms, such as personal-data tags, that each column has or inherits as a copy."""
+    """The terms, such as personal-data tags, that each column has or inherits as a copy.
+
+    A column needs tagging only once: its terms reach every unchanged copy downstream, over any
+    number of hops. Calculated columns inherit nothing.
+    """
     return terms.term_propagation(read_input(spark, data_dir, "aspect_proposals"))
 
 
+def chart_term_exposure(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
+    """The glossary terms behind each BI chart, such as which charts show personal data.
+
+    One row per chart, column and term, with the column on which the term was set. ``options`` say
+    how the charts' datasets are named; see ``bi.config.IngestConfig``.
+    """
+    chart_columns = bi.bi_chart_column_edges(spark, data_dir, **options)
+    return terms.term_exposure(chart_columns, read_input(spark, data_dir, "aspect_proposals"))
+
+
 def undocumented_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog columns without a description or without a glossary term."""
+    """Catalog columns without a description or without a glossary term.
+
+    A work list for data stewards. Crawled and hand-written notes both count, blank text doesn't,
+    and removed datasets are left out.
+    """
     return terms.undocumented_columns(read_input(spark, data_dir, "aspect_proposals"))
 
 
@@ -51,7 +81,11 @@ def pii_masking(
     term: str = masking.PERSONAL_DATA_TERM,
     out: str | None = None,
 ) -> DataFrame:
-    """Store the live customers with every text column masked that the glossary term links to."""
+    """Store the live customers with every text column masked that the glossary term links to.
+
+    Equal values get equal tokens, so the table can still be joined and counted. Set
+    ``spark.storeline.masking.secret``, or a guessed value can be confirmed from its token.
+    """
     texts = [name for name, data_type in CUSTOMERS.columns.items() if data_type == "string"]
     tagged = masking.tagged_columns(_glossary(spark, data_dir), term, CUSTOMERS.name, texts)
     customers = Store.open(spark, data_dir).live(CUSTOMERS).select("id", *texts, "created_at")

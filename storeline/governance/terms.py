@@ -20,7 +20,8 @@ def dataset_term_links(db_objects: DataFrame, glossary: DataFrame) -> DataFrame:
     everywhere = links.where("table_name IS NULL").agg(F.collect_set("term")).scalar()
     tables = _with_terms(source_tables(db_objects, "cdc"), links, ["table_name"], "own")
     tables = tables.withColumn("terms", _merged(F.col("own"), everywhere))
-    return with_copies(tables, "cdc").select(*_TABLE, "copy_no", "dataset_urn", "description", "terms")
+    copies = with_copies(tables, "cdc")
+    return copies.select(*_TABLE, "copy_no", "dataset_urn", "description", "terms")
 
 
 def dataset_proposals(links: DataFrame) -> DataFrame:
@@ -56,14 +57,22 @@ def column_term_links(db_objects: DataFrame, glossary: DataFrame) -> DataFrame:
     )
 
 
-def column_proposals(links: DataFrame) -> DataFrame:
-    """One proposal per copy, with the notes on all its columns."""
+def column_proposals(db_objects: DataFrame, links: DataFrame) -> DataFrame:
+    """One proposal per copy, with the notes on all its columns.
+
+    A copy without columns gets an empty list, which clears the notes on those it once had.
+    """
     note = record(
         fieldPath=F.col("field"),
         description=F.col("description"),
         glossaryTerms=F.when(F.size("terms") > 0, term_links(F.col("terms"))),
     )
-    copies = links.groupBy("dataset_urn").agg(F.sort_array(F.collect_list(note)).alias("notes"))
+    bare = with_copies(source_tables(db_objects, "cdc").where("size(fields) = 0"), "cdc")
+    copies = (
+        union_all([links.select("dataset_urn", note.alias("note")), bare.select("dataset_urn")])
+        .groupBy("dataset_urn")
+        .agg(F.sort_array(F.collect_list("note")).alias("notes"))
+    )
     value = record(editableSchemaFieldInfo=F.col("notes"))
     return lines(copies, proposal("dataset", F.col("dataset_urn"), aspects.SCHEMA_NOTES, value))
 
@@ -90,11 +99,26 @@ def term_propagation(proposals: DataFrame) -> DataFrame:
     )
 
 
+def term_exposure(chart_columns: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Each column that a chart reads, with each term that the column owns or inherits."""
+    held = term_propagation(proposals).withColumnRenamed("field", "column_name")
+    return skew_join(chart_columns, held, ["dataset_urn", "column_name"]).selectExpr(
+        "project_uuid",
+        "chart_uuid",
+        "dataset_urn",
+        "column_name",
+        "term",
+        "hops > 0 AS inherited",
+        "origin_urn",
+        "origin_field",
+    )
+
+
 def undocumented_columns(proposals: DataFrame) -> DataFrame:
     """Crawled columns that have no description or no term, neither crawled nor hand-written."""
     mentions = [
-        aspects.field_entries(proposals, aspect).withColumn("crawled", F.lit(aspect == aspects.SCHEMA))
-        for aspect in (aspects.SCHEMA, aspects.SCHEMA_NOTES)
+        aspects.field_entries(proposals, aspect).withColumn("crawled", F.lit(is_crawled))
+        for aspect, is_crawled in ((aspects.SCHEMA, True), (aspects.SCHEMA_NOTES, False))
     ]
     is_described = F.coalesce(F.col("description").rlike(r"[^ \t\r\n]"), F.lit(False))
     return (

@@ -114,4 +114,5 @@ def _identity_columns() -> Column:
 
 def _name_based_uuid(name: Column) -> Column:
     """A version 5 UUID: the name's SHA-1 with the version and variant digits set."""
-    return F.regexp_replace(F.sha1(name), "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "$1-$2-5$3-8$4-$5")
+    groups = "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*"
+    return F.regexp_replace(F.sha1(name), groups, "$1-$2-5$3-8$4-$5")

@@ -52,27 +52,34 @@ def meta_fields() -> Column:
     return F.expr(f"array({', '.join(fields)})")
 
 
-def feed_hops(db_objects: DataFrame) -> DataFrame:
-    """One row per pair of consecutive copies, with the names of the fields ``carried`` across.
+def feed_copies(db_objects: DataFrame) -> DataFrame:
+    """Every copy of every source table, with the ``upstream_urn`` of the copy before it.
 
-    Capture adds its fields on the first hop, so they are carried only from the second on.
+    ``held`` names the copy's fields and ``carried`` those that come from the copy before. Capture
+    adds its fields on the first hop, so they are carried only from the second on.
     """
 
-    def hops(feed: str) -> DataFrame:
-        copy_no, own = F.col("copy_no"), F.col("fields.name")
-        with_meta = F.array_union(own, F.lit(list(META_FIELDS)))
+    def copies(feed: str) -> DataFrame:
+        own = "fields.name"
+        captured = f"array_union({own}, array{tuple(META_FIELDS)})" if feed == "cdc" else own
         return (
             with_copies(source_tables(db_objects, feed), feed)
-            .where(copy_no > 1)
-            .select(
-                F.get(_copy_urns(feed), copy_no - 2).alias("upstream_urn"),
-                F.col("dataset_urn").alias("downstream_urn"),
-                F.lit(EDGE_TYPES[feed]).alias("edge_type"),
-                F.when(copy_no > 2, with_meta).otherwise(own).alias("carried"),
+            .withColumn("upstream_urn", F.get(_copy_urns(feed), F.col("copy_no") - 2))
+            .selectExpr(
+                "* EXCEPT (description, fields)",
+                f"'{EDGE_TYPES[feed]}' AS edge_type",
+                f"IF(copy_no = 1, {own}, {captured}) AS held",
+                f"CASE copy_no WHEN 1 THEN array() WHEN 2 THEN {own} ELSE {captured} END carried",
             )
         )
 
-    return union_all([hops(feed) for feed in COPIES])
+    return union_all([copies(feed) for feed in COPIES])
+
+
+def feed_hops(db_objects: DataFrame) -> DataFrame:
+    """One row per pair of consecutive copies, with the names of the fields ``carried`` across."""
+    hops = feed_copies(db_objects).where("copy_no > 1")
+    return hops.selectExpr("upstream_urn", "dataset_urn AS downstream_urn", "edge_type", "carried")
 
 
 def hop_edges(hops: DataFrame) -> DataFrame:
@@ -112,7 +119,8 @@ def topic_schemas(db_objects: DataFrame) -> DataFrame:
 
     def on_the_wire(field: Column) -> Column:
         native = field["type"]
-        json_type = F.when(native.isin(*NUMBER_TYPES), "Number").when(native == "boolean", "Boolean")
+        is_number = native.isin(*NUMBER_TYPES)
+        json_type = F.when(is_number, "Number").when(native == "boolean", "Boolean")
         return record(
             field=field["name"],
             field_type=json_type.otherwise("String"),

@@ -76,6 +76,18 @@ DECLARED: dict[str, Lineage] = {
         "in_campaign": {"campaigns.id"},
     },
 }
+# The view columns that are calculated. All others are copies, which inherit glossary terms.
+CALCULATED = (
+    "line_total_eur",
+    "order_created_date",
+    "account_created_date",
+    "lifetime_revenue_eur",
+    "first_order_at",
+    "latest_order_at",
+    "units_sold",
+    "gross_revenue_eur",
+    "in_campaign",
+)
 
 _MARK = "base column "
 
@@ -145,7 +157,9 @@ def edge_proposals(edges: DataFrame) -> DataFrame:
     view = urns.dataset_urn(WAREHOUSE, f"{DEFAULT_SCHEMA}.", F.col("view_name"))
     table = urns.dataset_urn(WAREHOUSE, f"{DEFAULT_SCHEMA}.", F.col("source_table"))
     sources = F.sort_array(F.collect_set(urns.field_urn(table, F.col("source_column"))))
-    entry = column_lineage(sources, urns.field_urn(view, F.col("view_column")), "TRANSFORM")
+    column = F.col("view_column")
+    operation = F.when(column.isin(*CALCULATED), "TRANSFORM").otherwise("IDENTITY")
+    entry = column_lineage(sources, urns.field_urn(view, column), operation)
     views = (
         edges.groupBy("view_name", "view_column")
         .agg(entry.alias("entry"), F.collect_set(table).alias("tables"))

@@ -2,7 +2,8 @@
 -- uses: current_column_links
 WITH RECURSIVE links AS (
     SELECT DISTINCT
-        [upstream_urn, upstream_field] AS source, [downstream_urn, downstream_field] AS target, is_copy
+        [upstream_urn, upstream_field] AS source, [downstream_urn, downstream_field] AS target,
+        is_copy
     FROM current_column_links
     WHERE source <> target
 ), walk (source, target, pure, hops) USING KEY (source, target, pure) AS (

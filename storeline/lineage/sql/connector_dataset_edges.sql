@@ -8,7 +8,8 @@ WITH listed AS (
     SELECT *,
         'kafka://' || coalesce(bootstrap_servers, 'kafka:9092') AS broker,
         coalesce(
-            nullif(if(is_sink, sink_namespace, source_namespace), ''), job_namespace, 'kafka-connect'
+            nullif(if(is_sink, sink_namespace, source_namespace), ''), job_namespace,
+            'kafka-connect'
         ) AS far_namespace,
         coalesce(nullif(if(is_sink, sink_database, source_database), '') || '.', '') || CASE
             WHEN is_sink OR connector_class LIKE 'io.debezium.%'
@@ -22,6 +23,8 @@ WITH listed AS (
 )
 SELECT
     connector_name, topic, is_sink,
-    if(is_sink, broker, far_namespace) AS input_namespace, if(is_sink, topic, far_name) AS input_name,
-    if(is_sink, far_namespace, broker) AS output_namespace, if(is_sink, far_name, topic) AS output_name
+    if(is_sink, broker, far_namespace) AS input_namespace,
+    if(is_sink, topic, far_name) AS input_name,
+    if(is_sink, far_namespace, broker) AS output_namespace,
+    if(is_sink, far_name, topic) AS output_name
 FROM named

@@ -74,6 +74,13 @@ def daily_orders_region_pivot(store: Store) -> DataFrame:
     return pivot(days, "order_day", "order_region", "order_count", REGION_SERIES, "other_regions")
 
 
+def revenue_by_region(store: Store, limit: int) -> DataFrame:
+    """The regions with the most lifetime revenue, with their orders and distinct customers."""
+    metrics = ["total_revenue", "order_count", "unique_customers"]
+    sorts = [Sort("total_revenue", descending=True)]
+    return chart(store, MetricQuery(LINES, ["order_region"], metrics, sorts=sorts, limit=limit))
+
+
 def region_metrics_with_total(store: Store) -> DataFrame:
     """Lifetime figures per region, and a grand total."""
     metrics = ["order_count", "total_revenue", "unique_customers", "average_order_value"]

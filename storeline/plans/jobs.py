@@ -25,27 +25,48 @@ DEFAULT_AS_OF = "2025-06-30 15:00:00"
 
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the wide order-line fact: each live line with its order, product and customer."""
+    """Publish the wide order-line fact: each live line with its order, product and customer.
+
+    Sales charts query this view, so that none of them has to repeat the joins. A line stays, with
+    nulls, where its order, product or customer is missing or deleted.
+    """
     return marts.publish_view(Store.open(spark, data_dir), "orders_enriched")
 
 
 def customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the customer dimension with lifetime order figures."""
+    """Publish the customer dimension with lifetime order figures.
+
+    One row per live customer, with the number and total of their live orders and the times of the
+    first and the latest. Customers who never ordered stay, with zeros.
+    """
     return marts.publish_view(Store.open(spark, data_dir), "customers_clean")
 
 
 def products_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the product dimension with lifetime sales figures."""
+    """Publish the product dimension with lifetime sales figures.
+
+    One row per live product, with list price and stock beside the units, revenue and number of its
+    live order lines. Products that never sold stay, with zeros.
+    """
     return marts.publish_view(Store.open(spark, data_dir), "products_catalog")
 
 
 def orders_with_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the order-line fact with each line credited to at most one campaign."""
+    """Publish the order-line fact with each line credited to at most one campaign.
+
+    Of the campaigns that run in the order's market on its day, the one that started last gets the
+    credit, so overlapping campaigns never count revenue twice. Campaigns are read from their
+    source, not through change capture.
+    """
     return marts.publish_view(Store.open(spark, data_dir), "orders_with_campaign")
 
 
 def warehouse_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all four views and report each one's row count or failure."""
+    """Publish all four views and report each one's row count or failure.
+
+    This is the smoke test after a deployment. A view that fails doesn't keep the others from being
+    published, and running it again is safe.
+    """
     return marts.refresh_views(spark, Store.open(spark, data_dir))
 
 
@@ -58,7 +79,11 @@ def top_products_by_units(
     limit: int = 10,
     as_of: Moment = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """A region's best sellers of the last days, by units. An empty region means all."""
+    """A region's best sellers of the last days, by units. An empty region means all.
+
+    ``region`` is a literal prefix, so ``EMEA`` takes in ``EMEA-WEST``. Products with the same name
+    and category count as one, and ties go by name.
+    """
     sales = dashboard.product_sales(Store.open(spark, data_dir), _before(as_of, days=days), region)
     return ordered(sales, dashboard.BY_UNITS, limit)
 
@@ -72,7 +97,11 @@ def top_products_by_revenue(
     limit: int = 10,
     as_of: Moment = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """A region's best sellers of the last days, by revenue. An empty region means all."""
+    """A region's best sellers of the last days, by revenue. An empty region means all.
+
+    Revenue is quantity times the price on the line, not today's list price. In all else this is
+    ``top_products_by_units``.
+    """
     sales = dashboard.product_sales(Store.open(spark, data_dir), _before(as_of, days=days), region)
     return ordered(sales, dashboard.BY_REVENUE, limit)
 
@@ -85,7 +114,10 @@ def category_revenue(
     days: int = 30,
     as_of: Moment = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """A region's orders, units and revenue of the last days per product category."""
+    """A region's orders, units and revenue of the last days per product category.
+
+    An order counts once in each category in which it has a line, so the order counts don't add up.
+    """
     since = _before(as_of, days=days)
     return dashboard.category_revenue(Store.open(spark, data_dir), since, region)
 
@@ -99,7 +131,11 @@ def orders_timeseries(
     region: str = "",
     as_of: Moment = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Orders and revenue of the last hours per time bucket, oldest first."""
+    """Orders and revenue of the last hours per time bucket, oldest first.
+
+    Buckets are aligned to the epoch, so they stay put from one refresh to the next. A bucket
+    without orders is absent.
+    """
     orders = _orders_of_last_hours(spark, data_dir, hours, as_of, region)
     return ordered(dashboard.orders_timeseries(orders, bucket_seconds), dashboard.BY_BUCKET)
 
@@ -112,7 +148,10 @@ def orders_timeseries_by_region(
     bucket_seconds: int = 60,
     as_of: Moment = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Orders and revenue of the last hours per time bucket and region."""
+    """Orders and revenue of the last hours per time bucket and region.
+
+    This is ``orders_timeseries`` split up for a chart with a line per region.
+    """
     orders = _orders_of_last_hours(spark, data_dir, hours, as_of)
     return dashboard.orders_timeseries(orders, bucket_seconds, "region")
 
@@ -120,7 +159,10 @@ def orders_timeseries_by_region(
 def regions_summary(
     spark: SparkSession, data_dir: str, *, hours: int = 24, as_of: Moment = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Orders, revenue, customers and order value of the last hours per region, busiest first."""
+    """Orders, revenue, customers and order value of the last hours per region, busiest first.
+
+    Customers are counted exactly. The average leaves out orders whose total is unknown.
+    """
     orders = _orders_of_last_hours(spark, data_dir, hours, as_of)
     return ordered(dashboard.regions_summary(orders), dashboard.BUSIEST_REGION_FIRST)
 
@@ -128,47 +170,72 @@ def regions_summary(
 def status_breakdown(
     spark: SparkSession, data_dir: str, *, hours: int = 24, as_of: Moment = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The last hours' orders per current status."""
+    """The last hours' orders per current status.
+
+    Shows where recent orders stand in fulfilment. Unknown and missing statuses get rows of their
+    own.
+    """
     return dashboard.order_counts(_orders_of_last_hours(spark, data_dir, hours, as_of), "status")
 
 
 def macro_region_totals(
     spark: SparkSession, data_dir: str, *, hours: int = 24, as_of: Moment = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The last hours' orders and revenue per macro region and overall."""
+    """The last hours' orders and revenue per macro region and overall.
+
+    Regions fold into EMEA, AMER, APAC and OTHER. The row ALL is the dashboard's headline and is
+    there even without orders.
+    """
     return dashboard.macro_region_totals(_orders_of_last_hours(spark, data_dir, hours, as_of))
 
 
 def recent_orders_by_region(
     spark: SparkSession, data_dir: str, *, minutes: int = 5, as_of: Moment = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Orders per region that are less than a few minutes old."""
+    """Orders per region that are less than a few minutes old.
+
+    A quick sign that orders are flowing. An order exactly ``minutes`` old is left out.
+    """
     is_recent = F.col("created_at") > F.lit(_before(as_of, minutes=minutes))
     orders = Store.open(spark, data_dir).live(ORDERS).where(is_recent)
     return dashboard.order_counts(orders, "region")
 
 
 def live_orders(spark: SparkSession, data_dir: str, *, limit: int = 25) -> DataFrame:
-    """The newest orders with their customer's name and country."""
+    """The newest orders with their customer's name and country.
+
+    This is the dashboard's ticker. A deleted customer still shows under their last known name.
+    """
     return dashboard.live_orders(Store.open(spark, data_dir), limit)
 
 
 def table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of live customers, products, orders and order lines."""
+    """The number of live customers, products, orders and order lines.
+
+    One row, to compare with the counts in the source database.
+    """
     return dashboard.table_totals(Store.open(spark, data_dir))
 
 
 def open_orders_sample(
     spark: SparkSession, data_dir: str, *, size: int = 100, seed: int = 42
 ) -> DataFrame:
-    """A repeatable random sample of undelivered orders, for spot checks."""
+    """A repeatable random sample of undelivered orders, for spot checks.
+
+    Every open order is equally likely, and the same seed gives the same sample however the input is
+    laid out.
+    """
     return dashboard.open_orders_sample(Store.open(spark, data_dir), size, seed)
 
 
 def unique_customers_approx(
     spark: SparkSession, data_dir: str, *, as_of: Moment = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Estimated distinct buyers per region over the last 1, 7, 30 and 90 days."""
+    """Estimated distinct buyers per region over the last 1, 7, 30 and 90 days.
+
+    Order counts are exact and buyers within about two percent. Unlike an exact count, this shuffles
+    no customer ids. ``is_total`` marks each window's row over all regions.
+    """
     return dashboard.unique_customers_approx(Store.open(spark, data_dir), instant(as_of))
 
 
@@ -182,7 +249,9 @@ def dashboard_refresh_export(
 ) -> DataFrame:
     """Export the dashboard's six panels as JSON documents and return their cells.
 
-    ``request`` takes the fields of ``export.Refresh`` as a viewer sent them.
+    All panels come from one state of the store and replace the last refresh together, under
+    ``panels``. ``request`` takes the fields of ``export.Refresh`` as a viewer sent them: what is
+    unusable takes its default, and numbers are clamped to ``export.PARAMETER_RANGES``.
     """
     refresh = export.Refresh.from_request(instant(as_of), request)
     path = f"{output_folder(spark, out)}/panels"
@@ -193,89 +262,161 @@ def dashboard_refresh_export(
 def metric_query(
     spark: SparkSession, data_dir: str, *, spec: Mapping = charts.FULFILLED_SALES_SPEC
 ) -> DataFrame:
-    """Answer a chart specification; the columns are named by field id."""
+    """Answer a chart specification; the columns are named by field id.
+
+    ``spec`` names a view to explore and its dimensions, metrics, filters, sorts and limit. Metrics
+    come from ``metrics.METRICS``, so a figure means the same on every chart. An unknown name raises
+    ``ValueError``.
+    """
     query = MetricQuery.from_spec(spec)
     result = charts.chart(Store.open(spark, data_dir), query)
     return result.toDF(*map(query.field_id, result.columns))
 
 
 def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers, products, orders and revenue of all time, in one row."""
+    """Customers, products, orders and revenue of all time, in one row.
+
+    Orders and revenue come from the order lines, as on every chart, so an order without lines
+    doesn't count.
+    """
     return charts.kpi_tiles(Store.open(spark, data_dir))
 
 
 def daily_orders_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and revenue per day."""
+    """Orders and revenue per day.
+
+    Days are UTC dates of order creation. Lines whose order is missing or deleted fall under a null
+    day, so the rows add up to all revenue.
+    """
     return charts.daily_orders_revenue(Store.open(spark, data_dir))
 
 
 def daily_orders_region_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per day, with one column per region."""
+    """Orders per day, with one column per region.
+
+    The regions in ``charts.REGION_SERIES`` each get a line of the chart, and all others share
+    ``other_regions``.
+    """
     return charts.daily_orders_region_pivot(Store.open(spark, data_dir))
 
 
+def revenue_by_region(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
+    """The regions that have earned most, with their orders and distinct customers.
+
+    This ranks regions for a bar chart; ``region_metrics_with_total`` has the whole table.
+    """
+    return charts.revenue_by_region(Store.open(spark, data_dir), limit)
+
+
 def region_metrics_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime orders, revenue, customers and order value per region and overall."""
+    """Lifetime orders, revenue, customers and order value per region and overall.
+
+    The row with ``is_total`` counts a customer once, even if they ordered in several regions.
+    """
     return charts.region_metrics_with_total(Store.open(spark, data_dir))
 
 
 def lifetime_top_products(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
-    """The best sellers of all time, ranked by units and by revenue."""
+    """The best sellers of all time, ranked by units and by revenue.
+
+    ``ranking`` names the list and ``position`` the place in it. Lines of deleted products rank
+    together, without a name.
+    """
     return charts.lifetime_top_products(Store.open(spark, data_dir), limit)
 
 
 def order_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each status's number and percentage of all orders."""
+    """Each status's number and percentage of all orders.
+
+    The slices of a pie chart over the orders that have live lines.
+    """
     return charts.order_status_share(Store.open(spark, data_dir))
 
 
 def lifetime_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, units and orders of all time per product category."""
+    """Revenue, units and orders of all time per product category.
+
+    Lines of missing or deleted products fall under a null category, so no revenue is lost.
+    """
     return charts.lifetime_category_revenue(Store.open(spark, data_dir))
 
 
 def latest_orders_table(spark: SparkSession, data_dir: str, *, limit: int = 25) -> DataFrame:
-    """The newest orders of the order-line fact, one row each."""
+    """The newest orders of the order-line fact, one row each.
+
+    Unlike ``live_orders`` this goes through the metric layer, so it shows only orders with live
+    lines and no deleted customers.
+    """
     return charts.latest_orders_table(Store.open(spark, data_dir), limit)
 
 
 def revenue_by_campaign(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
-    """The campaigns that earned most, ranked together with the revenue outside any campaign."""
+    """The campaigns that earned most, ranked together with the revenue outside any campaign.
+
+    That revenue is the row without a name. It shows how much the campaigns weigh in all sales.
+    """
     return charts.revenue_by_campaign(Store.open(spark, data_dir), limit)
 
 
 def attributed_vs_organic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue inside and outside campaigns per region."""
+    """Revenue inside and outside campaigns per region.
+
+    A line counts once however many campaigns cover it, so the two add up to the region's revenue.
+    """
     return charts.attributed_vs_organic(Store.open(spark, data_dir))
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's revenue, orders and return on its budget."""
+    """Each campaign's revenue, orders and return on its budget.
+
+    The return is credited revenue over budget, null for a budget of zero. Orders outside any
+    campaign form one more row.
+    """
     return charts.campaign_performance(Store.open(spark, data_dir))
 
 
 def campaign_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per set of campaigns that could claim them, which attribution to one hides."""
+    """Sales per set of campaigns that could claim them, which attribution to one hides.
+
+    ``campaign_ids`` lists the set, and is empty for sales that no campaign covers. Large sets mean
+    that ``campaign_performance`` depends much on the rule for overlaps.
+    """
     return quality.campaign_overlaps(Store.open(spark, data_dir))
 
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every order, with when it held and what came before."""
+    """Every version of every order, with when it held and what came before.
+
+    An audit trail with one row per version, deletes included. A change that was delivered several
+    times is one version.
+    """
     return history.order_version_history(read_input(spark, data_dir, ORDERS.feed))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How orders moved between statuses, flagging steps outside the life cycle."""
+    """How orders moved between statuses, flagging steps outside the life cycle.
+
+    One row per pair of statuses. Skipped steps point to lost changes, and steps out of delivered or
+    cancelled to faults in the store.
+    """
     return history.status_transitions(read_input(spark, data_dir, ORDERS.feed))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price that a product has had, and how far each step moved it."""
+    """Every price that a product has had, and how far each step moved it.
+
+    One row per step, with the period in which it held. Stock updates at the same price are no
+    steps.
+    """
     return history.price_history(read_input(spark, data_dir, PRODUCTS.feed))
 
 
 def inventory_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's stock as replayed from restocks and sales, beside the recorded stock."""
+    """Each product's stock as replayed from restocks and sales, beside the recorded stock.
+
+    A gap between the two points to lost changes. ``short_units`` is what was sold while the
+    replayed stock stood at zero.
+    """
     product_changes = read_input(spark, data_dir, PRODUCTS.feed)
     return history.inventory_replay(product_changes, Store.open(spark, data_dir))
 
@@ -288,41 +429,69 @@ def snapshot_diff_changes(
     days: int = 7,
     as_of: Moment = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """The creates, updates and deletes that separate a table from its state some days earlier."""
+    """The creates, updates and deletes that separate a table from its state some days earlier.
+
+    This is change capture for a consumer that syncs now and then: applying the rows to the earlier
+    state gives the later. ``changed_columns`` says what an update changed.
+    """
     source = store_table(table)
     changes = read_input(spark, data_dir, source.feed)
     return history.changes_between(changes, source, _before(as_of, days=days), instant(as_of))
 
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, repeats and late arrivals of the four change feeds, per operation."""
+    """Volume, repeats and late arrivals of the four change feeds, per operation.
+
+    For monitoring the capture: ``records`` above ``changes`` means repeated deliveries, and
+    ``late_changes`` arrived after a newer change of their row.
+    """
     feeds = {table.name: read_input(spark, data_dir, table.feed) for table in STORE_TABLES}
     return history.change_counts(feeds)
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose total doesn't agree with their lines."""
+    """Orders whose total doesn't agree with their lines.
+
+    ``problem`` is the first that applies of ``no_total``, ``no_lines``, ``bad_line`` and
+    ``mismatch``. Amounts are exact, so a single cent counts.
+    """
     return quality.order_total_reconciliation(Store.open(spark, data_dir))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and order lines that point to no live customer, order or product."""
+    """Orders and order lines that point to no live customer, order or product.
+
+    The source enforces these references, so an orphan points to a lost or late change. ``reason``
+    is ``null_reference``, ``deleted`` or ``missing``.
+    """
     return quality.orphan_rows(Store.open(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emails, SKUs and campaign names held by more than one row."""
+    """Emails, SKUs and campaign names held by more than one row.
+
+    The sources keep these unique, so a duplicate among live rows points to a lost update or delete.
+    Values compare exactly.
+    """
     return quality.duplicate_keys(Store.open(spark, data_dir))
 
 
 def required_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and invalid values in each mandatory column."""
+    """Missing and invalid values in each mandatory column.
+
+    One row per column, over the live rows. Unreadable money or times and unknown order statuses are
+    invalid. ``first_bad_id`` is a row to start looking at.
+    """
     feeds = {table: read_input(spark, data_dir, table.feed) for table in STORE_TABLES}
     return quality.required_value_violations(feeds)
 
 
 def order_region_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders booked to another region than their customer's at the time."""
+    """Orders booked to another region than their customer's at the time.
+
+    An order should take the region that its customer has when it is placed. A later move of the
+    customer is no fault, and shows only in ``region_now``.
+    """
     customer_changes = read_input(spark, data_dir, CUSTOMERS.feed)
     return quality.order_region_mismatches(Store.open(spark, data_dir), customer_changes)
 
@@ -332,7 +501,9 @@ def version_table_compaction(
 ) -> DataFrame:
     """Cut a version table under ``out`` down to each id's newest version.
 
-    If ``change_stream_ingest`` hasn't landed the table there, it is first loaded from its log.
+    Readers then needn't pick versions. Deletes stay, so that a late change can't revive a row, and
+    the earlier table is readable until the new one is whole. If ``change_stream_ingest`` hasn't
+    landed the table there, it is first loaded from its log.
     """
     source, folder = store_table(table), output_folder(spark, out)
     versions = loading.version_table(spark, folder, source)
@@ -345,7 +516,11 @@ def version_table_compaction(
 def customer_insert_if_absent(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Add newly created customers to the stored table unless their email is taken."""
+    """Add newly created customers to the stored table unless their email is taken.
+
+    The table starts from the feed's initial snapshot, and its rows never change. Of several
+    newcomers with one email the first wins, so loading again adds nothing.
+    """
     customer_changes = read_input(spark, data_dir, CUSTOMERS.feed)
     return loading.load_customers(spark, customer_changes, output_folder(spark, out))
 

@@ -12,6 +12,7 @@ WITH records AS (
 SELECT
     table_name, __op AS op, count(*) AS records, count(DISTINCT log_offset) AS changes,
     count(DISTINCT id) AS distinct_ids, count(DISTINCT log_offset) FILTER (late) AS late_changes,
-    epoch_ms(min(__source_ts_ms)) AS first_commit_at, epoch_ms(max(__source_ts_ms)) AS last_commit_at
+    epoch_ms(min(__source_ts_ms)) AS first_commit_at,
+    epoch_ms(max(__source_ts_ms)) AS last_commit_at
 FROM judged
 GROUP BY ALL

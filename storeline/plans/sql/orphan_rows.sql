@@ -1,6 +1,7 @@
 -- uses: newest_customers, newest_products, newest_orders, newest_order_items
 WITH links AS (
-    SELECT 'orders.customer_id' AS reference, c.id AS child_id, c.customer_id AS parent_id, p.deleted
+    SELECT 'orders.customer_id' AS reference, c.id AS child_id, c.customer_id AS parent_id,
+        p.deleted
     FROM newest_orders c LEFT JOIN newest_customers p ON p.id = c.customer_id
     WHERE NOT c.deleted
     UNION ALL

@@ -5,7 +5,8 @@ WITH mandatory (table_name, column_name) AS (
     SELECT 'products',
         unnest(['sku', 'name', 'category', 'price', 'inventory', 'created_at', 'updated_at'])
     UNION ALL
-    SELECT 'orders', unnest(['customer_id', 'status', 'total', 'region', 'created_at', 'updated_at'])
+    SELECT 'orders',
+        unnest(['customer_id', 'status', 'total', 'region', 'created_at', 'updated_at'])
     UNION ALL
     SELECT 'order_items', unnest(['order_id', 'product_id', 'quantity', 'unit_price'])
 ), live (table_name, id, sent, typed) AS (

@@ -15,13 +15,25 @@ from storeline.settings import SHARED_FOLDER, setting
 
 T = TypeVar("T")
 
+# What the command line runs with. No result depends on any of these.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A small cached batch becomes few partitions, and so few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A streaming batch runs dozens of plans, which shouldn't be compiled anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A UTC session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("storeline").config("spark.sql.session.timeZone", "UTC")
+    """A session with ``conf`` over the defaults. Without ``master``, spark-submit's applies."""
+    builder = SparkSession.builder.appName("storeline")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(conf or {})).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 from storeline.sources.filesystem import FileSystem
 from storeline.sources.schemas import SCHEMAS
 
+# A stream works off a backlog in batches of this size per core, so that a batch can be cached
+# and a stop loses little work.
+BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input as a table. Its files are listed now, so all uses of it see the same rows."""
@@ -25,10 +29,9 @@ def stream_input(
     if not FileSystem(spark, path).is_folder(path):
         # A file stream watches a folder or a pattern; this pattern matches just the one file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    max_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_bytes}
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -27,10 +27,6 @@ class FileSystem:
         found = self._glob(pattern)
         return found[-1].getPath().getName() if found else None
 
-    def size(self, path: str) -> int:
-        """Bytes under a path."""
-        return self._files.getContentSummary(self._path(path)).getLength()
-
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))

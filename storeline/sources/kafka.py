@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Room for the partition number in the low bits of ``log_offset``.
 _PARTITION_BITS = 16
+# A stream works off a backlog in batches of this many records per core.
+BATCH_RECORDS_PER_CORE = 1_000_000
 
 
 def stream_topics(spark: SparkSession, servers: str, pattern: str) -> DataFrame:
@@ -13,6 +15,7 @@ def stream_topics(spark: SparkSession, servers: str, pattern: str) -> DataFrame:
         "kafka.bootstrap.servers": servers,
         "subscribePattern": pattern,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism,
     }
     return as_topic_records(spark.readStream.format("kafka").options(**options).load())
 

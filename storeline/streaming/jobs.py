@@ -22,7 +22,11 @@ from storeline.streaming.runner import UNTIL_CAUGHT_UP, Pace, run, stream_change
 def change_stream_ingest(
     spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Land the four change feeds as typed, append-only version tables."""
+    """Land the four change feeds as typed, append-only version tables.
+
+    Each log offset lands once. Unreadable money or time becomes null and doesn't hold up the
+    stream; the change is also kept raw under ``unreadable``. Returns the four tables as one log.
+    """
     folder = output_folder(spark, out)
     run(
         landing.land_versions(stream_changes(spark, data_dir, table, pace), table, folder, pace)
@@ -34,7 +38,11 @@ def change_stream_ingest(
 def current_state_upsert(
     spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep a keyed current-state table per change feed, and return the live orders."""
+    """Keep a keyed current-state table per change feed, and return the live orders.
+
+    The newest change of an id wins, whenever it arrives. Point ``spark.storeline.state.dir`` at
+    ``out`` to have reports read these tables instead of the whole logs.
+    """
     folder = output_folder(spark, out)
     run(
         landing.upsert_state(stream_changes(spark, data_dir, table, pace), table, folder, pace)
@@ -52,7 +60,11 @@ def stream_redelivery_dedup(
     out: str | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Pass each change of a feed on once, however often and however late it is sent again."""
+    """Pass each change of a feed on once, however often and however late it is sent again.
+
+    A connector that restarts sends changes again under new offsets. Rows that agree in all but the
+    offset are one change, and the first delivery is kept.
+    """
     source, folder = store_table(table), output_folder(spark, out)
     changes = stream_changes(spark, data_dir, source, pace)
     run([landing.drop_redeliveries(changes, source, folder, pace)])
@@ -62,7 +74,11 @@ def stream_redelivery_dedup(
 def stream_campaign_enrichment(
     spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Tag each arriving order change with the campaign that covers it at that moment."""
+    """Tag each arriving order change with the campaign that covers it at that moment.
+
+    Campaigns are read anew for each batch, so an edit applies to later changes without a restart.
+    Deletes aren't tagged, and tags are never revised.
+    """
     folder = output_folder(spark, out)
     changes = stream_changes(spark, data_dir, ORDERS, pace)
     run([landing.tag_with_campaign(changes, lambda: read_campaigns(spark, data_dir), folder, pace)])
@@ -77,7 +93,11 @@ def stream_orders_timeseries(
     out: str | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Keep orders and revenue per time bucket up to date through updates and deletes."""
+    """Keep orders and revenue per time bucket up to date through updates and deletes.
+
+    Each live order counts once with its newest values. A bucket is corrected however late a change
+    comes, and disappears when it is emptied.
+    """
     totals = _maintained(spark, data_dir, series.revenue_per_bucket(bucket_seconds), out, pace)
     return totals.selectExpr("bucket_at", "orders", "IF(priced > 0, revenue, NULL) AS revenue_eur")
 
@@ -90,7 +110,11 @@ def stream_recent_by_region(
     out: str | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Keep order counts per region for a window that slides by the minute."""
+    """Keep order counts per region for a window that slides by the minute.
+
+    A window holds the live orders of the ``minutes`` up to and including its ``window_end``. An
+    order that changes region or is deleted is taken out again.
+    """
     return _maintained(spark, data_dir, series.sliding_region_counts(minutes), out, pace)
 
 
@@ -102,7 +126,10 @@ def stream_live_feed(
     out: str | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Keep the numbered feed of the newest orders, with their customers, current."""
+    """Keep the numbered feed of the newest orders, with their customers, current.
+
+    When an order in the feed is deleted the next one moves up, however long ago it arrived.
+    """
     folder = output_folder(spark, out)
     orders, customers = (stream_changes(spark, data_dir, of, pace) for of in (ORDERS, CUSTOMERS))
     run([feed.maintain_feed(orders, customers, size, folder, pace)])
@@ -112,7 +139,11 @@ def stream_live_feed(
 def changes_to_campaign_revenue(
     spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Carry row changes through to stored revenue per day, campaign and product category."""
+    """Carry row changes through to stored revenue per day, campaign and product category.
+
+    The whole chain in one query: current state, joins, attribution and totals. Lines may arrive
+    before their order, and updates and deletes take back what a row added earlier.
+    """
     folder = output_folder(spark, out)
     feeds = {table: stream_changes(spark, data_dir, table, pace) for table in revenue.SOURCES}
 
@@ -126,7 +157,11 @@ def changes_to_campaign_revenue(
 def record_validation(
     spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Pass usable broker records on, quarantine bad ones, and count both per topic."""
+    """Pass usable broker records on, quarantine bad ones, and count both per topic.
+
+    Every record lands unchanged in ``passed`` or ``quarantine``, so a bad one neither stops the
+    stream nor vanishes. See ``topics.records.classify`` for the kinds.
+    """
     folder = output_folder(spark, out)
     run([validation.validate_records(stream_records(spark, data_dir, pace), folder, pace)])
     return validation.validation_summary(spark, folder)
@@ -142,7 +177,11 @@ def staging_sink_replication(
     out: str | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Replicate change topics into append-only tables, and return a digest of their rows."""
+    """Replicate change topics into append-only tables, and return a digest of their rows.
+
+    A topic that matches ``pattern`` goes to the table named by ``replacement``. Every create and
+    update adds a typed row, a new member adds a column, and bad records are quarantined.
+    """
     staging = Database(spark, output_folder(spark, out), Routing(topics, pattern, replacement))
     run([replication.replicate(stream_records(spark, data_dir, pace), staging, pace)])
     return union_all([staging.row_digest(name) for name in staging.tables])

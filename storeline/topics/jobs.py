@@ -1,10 +1,8 @@
 """Entry points of the batch jobs over broker records. Views are stored under ``out``."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from storeline.session import concurrently, materialize, output_folder
+from storeline.session import output_folder
 from storeline.sources.files import read_input
 from storeline.sources.table import publish_table
 from storeline.topics import schemas, shop
@@ -12,48 +10,77 @@ from storeline.topics.records import unwrap_envelopes
 
 
 def envelope_unwrap(spark: SparkSession, data_dir: str, *, table: str = "orders") -> DataFrame:
-    """A shop table's enveloped changes as flat typed rows."""
+    """A shop table's enveloped changes as flat typed rows.
+
+    One row per log offset: the row after the change, or before it for a delete, with ``__op``,
+    ``__source_ts_ms`` and ``__deleted``. This is the form that warehouse tables take.
+    """
     source = shop.shop_table(table)
     return unwrap_envelopes(_records(spark, data_dir), source.topic, source.all_columns)
 
 
 def topic_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's fields and their type labels, from the first schema sent on it."""
+    """Each topic's fields and their type labels, from the first schema sent on it.
+
+    An envelope is opened, so a change topic shows its table's columns. A logical type, such as a
+    decimal, wins over the type it travels as.
+    """
     return schemas.schema_fields(schemas.first_schemas(_records(spark, data_dir)))
 
 
 def sink_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that each topic's sink table has gained, and which are no longer sent."""
+    """The columns that each topic's sink table has gained, and which are no longer sent.
+
+    A sink adds columns and never drops one. The flags ``added_later`` and ``missing_now`` explain
+    why its older or newer rows are null there.
+    """
     return schemas.schema_evolution(_records(spark, data_dir))
 
 
 def customer_360(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Store the shop's users with their orders, spend and items."""
+    """Store the shop's users with their orders, spend and items.
+
+    One row per current user, from the replicated topics. An order's amount counts once however many
+    items it has.
+    """
     tables = _current(spark, data_dir, shop.USERS, shop.ORDERS, shop.ORDER_ITEMS)
     return _publish(shop.customer_360(*tables), "customer_360", out)
 
 
 def product_performance(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Store the shop's products with their units and revenue."""
+    """Store the shop's products with their units and revenue.
+
+    One row per current product, with zeros if it never sold. Revenue is before discounts.
+    """
     tables = _current(spark, data_dir, shop.PRODUCTS, shop.ORDER_ITEMS)
     return _publish(shop.product_performance(*tables), "product_performance", out)
 
 
 def fulfillment_metrics(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Store the shop's orders with their shipments and days to delivery."""
-    tables = _decoded_once(spark, _current(spark, data_dir, shop.ORDERS, shop.SHIPMENTS))
+    """Store the shop's orders with their shipments and days to delivery.
+
+    One row per order and shipment, or one with nulls if it has none. Days are UTC calendar days.
+    """
+    tables = shop.current_tables(_records(spark, data_dir), [shop.ORDERS, shop.SHIPMENTS])
     return _publish(shop.fulfillment_metrics(*tables), "fulfillment_metrics", out)
 
 
 def revenue_summary(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Store the shop's customers, orders and revenue per country."""
+    """Store the shop's customers, orders and revenue per country.
+
+    The country is the customer's, not the one shipped to. Customers without orders count too.
+    """
     tables = _current(spark, data_dir, shop.USERS, shop.ORDERS)
     return _publish(shop.revenue_summary(*tables), "revenue_summary", out)
 
 
 def executive_dashboard(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Store the shop's headline figures, all from one state of its topics."""
-    tables = _decoded_once(spark, _current(spark, data_dir, *shop.SHOP_TABLES))
+    """Store the shop's headline figures, all from one state of its topics.
+
+    One row drawn from the four views above, so that it agrees with them: customers, revenue, order
+    value, best category, delivery time and the share delivered.
+    """
+    tables = shop.current_tables(_records(spark, data_dir), shop.SHOP_TABLES)
     views = shop.derived_views(dict(zip(shop.SHOP_TABLES, tables, strict=True)))
     return _publish(views["executive_dashboard"], "executive_dashboard", out)
 
@@ -67,10 +94,5 @@ def _current(spark: SparkSession, data_dir: str, *tables: shop.ShopTable) -> lis
     return [shop.current_rows(records, table) for table in tables]
 
 
-def _decoded_once(spark: SparkSession, tables: list[DataFrame]) -> list[DataFrame]:
-    """Decoding is the costly part, so tables that a view reads twice are checkpointed."""
-    return concurrently(spark, *[partial(materialize, rows) for rows in tables])
-
-
 def _publish(view: DataFrame, name: str, out: str | None) -> DataFrame:
     return publish_table(view, f"{output_folder(view.sparkSession, out)}/{name}")

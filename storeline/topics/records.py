@@ -17,6 +17,7 @@ from storeline.functions.documents import (
     member,
     with_computed,
     with_document,
+    with_members,
 )
 from storeline.functions.money import decode_cents
 from storeline.functions.text import quoted
@@ -33,6 +34,24 @@ _ENVELOPE = "struct<before: variant, after: variant, source: variant, op: varian
 _FIRST_MICROS, _LAST_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
 
 
+def with_payload(records: DataFrame) -> DataFrame:
+    """Add ``wrapped`` and the ``payload``, which is null unless the value is valid JSON.
+
+    Most of the usual record's text is its schema, so that is skipped. Only the records that aren't
+    an object with a schema object and a payload are parsed whole.
+    """
+    usual = "(members.schema IS NOT NULL AND members.payload IS NOT NULL)"
+    skimmed = with_members(records, "record_value", "schema: struct<>, payload: variant")
+    payload = f"""CASE
+        WHEN {usual} THEN members.payload
+        WHEN {_IS_WRAPPED} THEN {member(".payload")}
+        WHEN {IS_VALID_JSON} THEN {member("")}
+    END"""
+    parsed = with_document(skimmed, f"IF({usual}, NULL, record_value)")
+    opened = with_computed(parsed, wrapped=f"{usual} OR {_IS_WRAPPED}", payload=payload)
+    return opened.drop("members", "document")
+
+
 def classify(records: DataFrame) -> DataFrame:
     """Add each record's ``kind`` and ``wrapped``, and a change's ``op``, ``version_ms``, ``image``.
 
@@ -40,36 +59,32 @@ def classify(records: DataFrame) -> DataFrame:
     ``bad_envelope`` (unknown operation, no commit time or no row image) and ``plain``. The image
     is the row after the change, or before it for a delete, as a map of JSON values.
     """
-    parsed = with_computed(
-        with_document(on_all_cores(records, "log_offset"), "record_value"),
-        valid=IS_VALID_JSON,
-        wrapped=_IS_WRAPPED,
-        envelope=_payload(_ENVELOPE),
-    )
     op = "try_cast(envelope.op AS string)"
     opened = with_computed(
-        parsed,
+        with_computed(
+            with_payload(on_all_cores(records, "log_offset")),
+            envelope=f"try_cast(payload AS {_ENVELOPE})",
+        ),
         op=op,
         version_ms=if_json_type("try_variant_get(envelope.source, '$.ts_ms')", "BIGINT", "bigint"),
         image=f"try_cast(IF({op} = 'd', envelope.before, envelope.after) AS map<string, variant>)",
     )
     kind = F.expr(
         f"""CASE
-            WHEN record_value IS NULL THEN 'tombstone'
-            WHEN NOT valid THEN 'malformed'
-            WHEN envelope IS NULL AND is_variant_null({_payload("variant")}) THEN 'tombstone'
+            WHEN record_value IS NULL OR is_variant_null(payload) THEN 'tombstone'
+            WHEN payload IS NULL THEN 'malformed'
             WHEN envelope.before IS NULL OR envelope.after IS NULL THEN 'plain'
             WHEN envelope.source IS NULL OR envelope.op IS NULL THEN 'plain'
             WHEN op IN {OPERATIONS} AND version_ms IS NOT NULL AND image IS NOT NULL THEN 'change'
             ELSE 'bad_envelope'
         END"""
     )
-    return opened.withColumn("kind", kind).drop("document", "valid", "envelope")
+    return opened.withColumn("kind", kind).drop("payload", "envelope")
 
 
-def changes_of(records: DataFrame, topic: str) -> DataFrame:
-    """The usable changes of one topic. Records of other topics are never parsed."""
-    return classify(records.where(F.col("topic") == topic)).where("kind = 'change'")
+def changes_of(records: DataFrame, *topics: str) -> DataFrame:
+    """The usable changes of the given topics. Records of other topics are never parsed."""
+    return classify(records.where(F.col("topic").isin(*topics))).where("kind = 'change'")
 
 
 def decode_value(value: str, data_type: str) -> Column:
@@ -115,11 +130,7 @@ def flat_changes(records: DataFrame, table: StoreTable) -> DataFrame:
     """
     declared = StructType.fromDDL(table.change_schema)
     sent = StructType([field for field in declared if field.name != "log_offset"])
-    row = f"IF({IS_VALID_JSON}, {_payload(sent.simpleString())}, NULL)"
-    decoded = with_computed(with_document(records, "record_value"), row=row)
+    row = f"try_cast(payload AS {sent.simpleString()})"
+    decoded = with_computed(with_payload(records), row=row)
     mandatory = ["id", "__op", "__source_ts_ms", "__deleted"]
     return decoded.select("log_offset", "row.*").dropna(subset=mandatory)
-
-
-def _payload(data_type: str) -> str:
-    return f"IF({_IS_WRAPPED}, {member('.payload', data_type)}, {member('', data_type)})"

@@ -1,9 +1,12 @@
-"""The schemas that records carry: each topic's fields, and how they changed over time."""
+"""The schemas that records carry: each topic's fields, and how they changed over time.
 
-from pyspark.sql import Column, DataFrame, Window
+Records are grouped by their schema's text first, so only those few texts are taken apart.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeline.functions.documents import allow_repeated_members, with_computed
+from storeline.functions.documents import with_computed, with_members
 from storeline.functions.text import entries, translate_value
 from storeline.operators.keyed import first_per_key
 from storeline.session import on_all_cores
@@ -34,21 +37,17 @@ PHYSICAL_TYPE_LABELS = {
 _FIELD = "field: string, type: string, name: string"
 _SCHEMA = f"struct<{_FIELD}, fields: array<struct<{_FIELD}, fields: array<struct<{_FIELD}>>>>>"
 
-# Takes a record's schema as text, without building it. A value that isn't one JSON object either
-# fills the column of faults or never lets the parser reach the member after it.
-_WRAPPER = """from_json(
-    '{"value":' || record_value || ',"value has ended":true}',
-    'value struct<schema: string, payload: variant>, `value has ended` boolean, fault string',
-    map('columnNameOfCorruptRecord', 'fault',
-        'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-
 
 def first_schemas(records: DataFrame) -> DataFrame:
     """Per topic, the ``fields`` (name and type label) of the first schema seen, and when that was.
 
     An envelope is opened; a schema that is no struct has the single field ``value``.
     """
-    first = first_per_key(_distinct_schemas(records), ["topic"], "first_offset")
+    texts = _schema_texts(records).groupBy("topic", "text").agg(
+        F.expr("min(log_offset) AS first_offset"),
+        F.expr("min_by(received_at, log_offset) AS received_at"),
+    )
+    first = _with_schema(first_per_key(texts, ["topic"], "first_offset"))
     single = F.expr("array(struct('value' AS field, schema.type, schema.name))")
     fields = F.when(F.col("schema.type") == "struct", _row_fields()).otherwise(single)
     labelled = F.transform(
@@ -65,45 +64,64 @@ def schema_fields(schemas: DataFrame) -> DataFrame:
 
 
 def schema_evolution(records: DataFrame) -> DataFrame:
-    """Every column that an add-only sink table would have per topic, and when it came and went."""
-    schemas = _distinct_schemas(records).where("schema.type = 'struct'")
-    topic = Window.partitionBy("topic")
+    """Every column that an add-only sink table would have per topic, and when it came and went.
+
+    A schema without fields takes part under a null field, as it still dates its topic. The window
+    over a topic sees one row per field, however many records and schemas the topic has.
+    """
     mentions = (
-        schemas.withColumn("topic_first", F.min("first_offset").over(topic))
-        .withColumn("topic_last", F.max("last_offset").over(topic))
+        _distinct_schemas(records)
+        .where("schema.type = 'struct'")
         .withColumn("fields", _row_fields())
-        .select("*", F.posexplode("fields"))
-        .where("array_position(fields.field, col.field) = pos + 1")
+        .select("*", F.posexplode_outer("fields"))
+        .where("pos IS NULL OR array_position(fields.field, col.field) = pos + 1")
     )
-    return mentions.groupBy("topic", F.expr("col.field AS field")).agg(
+    fields = mentions.groupBy("topic", F.expr("col.field AS field")).agg(
         F.min_by("col.type", "first_offset").alias("wire_type"),
         F.min("first_offset").alias("first_offset"),
         F.max("last_offset").alias("last_offset"),
         F.sum("records").alias("records"),
-        F.expr("min(first_offset) > min(topic_first)").alias("added_later"),
-        F.expr("max(last_offset) < max(topic_last)").alias("missing_now"),
     )
+    return fields.selectExpr(
+        "*",
+        "first_offset > min(first_offset) OVER (PARTITION BY topic) AS added_later",
+        "last_offset < max(last_offset) OVER (PARTITION BY topic) AS missing_now",
+    ).where("field IS NOT NULL")
+
+
+def _schema_texts(records: DataFrame) -> DataFrame:
+    """The wrapped records that have a schema, with that schema as ``text``."""
+    wanted = "schema: string, payload: variant"
+    return (
+        with_members(on_all_cores(records, "log_offset"), "record_value", wanted)
+        .where("members.schema IS NOT NULL AND members.payload IS NOT NULL")
+        .selectExpr("topic", "log_offset", "received_at", "members.schema AS text")
+    )
+
+
+def _with_schema(texts: DataFrame) -> DataFrame:
+    return with_computed(texts, schema=f"try_cast(try_parse_json(text) AS {_SCHEMA})")
 
 
 def _distinct_schemas(records: DataFrame) -> DataFrame:
-    """Each non-null schema that a topic's wrapped records carry, with its span of offsets.
+    """Each topic's schemas, with the span and number of the distinct offsets that carry them.
 
-    Records are grouped by the schema's text first, so only those few texts are taken apart.
+    Offsets are shuffled with a digest of their schema. Its text travels once per task.
     """
-    allow_repeated_members(records)
-    sent = (
-        with_computed(on_all_cores(records, "log_offset"), wrapper=_WRAPPER)
-        .where("wrapper.fault IS NULL AND wrapper.`value has ended`")
-        .where("wrapper.value.schema IS NOT NULL AND wrapper.value.payload IS NOT NULL")
-        .groupBy("topic", F.expr("wrapper.value.schema AS text"))
-        .agg(
-            F.expr("min(log_offset) AS first_offset"),
-            F.expr("max(log_offset) AS last_offset"),
-            F.expr("count(DISTINCT log_offset) AS records"),
-            F.expr("min_by(received_at, log_offset) AS received_at"),
-        )
+    schema = ["topic", "digest"]
+    texts_and_offsets = (
+        _schema_texts(records)
+        .withColumn("digest", F.unhex(F.sha2("text", 256)))
+        .selectExpr(*schema, "stack(2, text, NULL, NULL, log_offset) AS (text, log_offset)")
+        .distinct()
+    )
+    spans = texts_and_offsets.groupBy(*schema).agg(
+        F.expr("max(text) AS text"),
+        F.expr("min(log_offset) AS first_offset"),
+        F.expr("max(log_offset) AS last_offset"),
+        F.expr("count(log_offset) AS records"),
     )
-    return with_computed(sent, schema=f"try_cast(try_parse_json(text) AS {_SCHEMA})")
+    return _with_schema(spans)
 
 
 def _row_fields() -> Column:

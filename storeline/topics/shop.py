@@ -4,17 +4,19 @@ Every child table is summed per parent before it is joined, so an order's amount
 however many items it has, and a very busy customer or product reaches the join as one row.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.functions.money import MONEY_SUM, exact_ratio
+from storeline.functions.text import translate_value
 from storeline.functions.times import utc_date
 from storeline.operators.joins import skew_join
 from storeline.operators.keyed import absent_from, last_per_key, union_all
-from storeline.topics.records import changes_of, image_columns
+from storeline.session import materialize
+from storeline.topics.records import changes_of, decode_value, image_columns
 
 TOPIC_PREFIX = "ecommerce.public."
 _MONEY = "decimal(12,2)"
@@ -128,6 +130,26 @@ def current_rows(records: DataFrame, table: ShopTable) -> DataFrame:
     return newest.where("op != 'd'").select(*table.all_columns)
 
 
+def current_tables(records: DataFrame, tables: Sequence[ShopTable]) -> list[DataFrame]:
+    """``current_rows`` of several tables, for jobs that read them more than once.
+
+    The records are scanned and parsed in a single pass, and the winning images are checkpointed.
+    """
+    keys = {table.topic: table.key for table in tables}
+    versions = (
+        changes_of(records, *keys)
+        .withColumn("key_member", translate_value(F.col("topic"), keys))
+        .withColumn("key", decode_value("image[key_member]", "bigint"))
+        .where("key IS NOT NULL")
+    )
+    newest = last_per_key(versions, ["key", "topic"], "version_ms", "log_offset")
+    images = materialize(newest.where("op != 'd'").select("topic", "image"))
+    return [
+        images.where(F.col("topic") == table.topic).select(image_columns(table.all_columns))
+        for table in tables
+    ]
+
+
 def customer_360(users: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each user with their number of orders, spend, average order value and items bought."""
     per_order = items.groupBy("order_id").agg(F.sum("quantity").alias("items"))

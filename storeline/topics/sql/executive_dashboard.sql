@@ -3,7 +3,8 @@ SELECT
     (SELECT count(*) FROM customer_360) AS total_customers,
     (SELECT coalesce(sum(total_revenue), 0) FROM revenue_summary) AS total_revenue,
     (
-        SELECT round((sum(total_revenue) * 1000)::HUGEINT // nullif(sum(total_orders), 0) * 0.001, 2)
+        SELECT round((sum(total_revenue) * 1000)::HUGEINT // nullif(sum(total_orders), 0) * 0.001,
+            2)
         FROM revenue_summary
     )::DECIMAL(12, 2) AS avg_order_value,
     (

@@ -18,7 +18,8 @@ SELECT
         WHEN name = 'io.debezium.data.VariableScaleDecimal' THEN 'DECIMAL'
         WHEN type = 'float' THEN 'FLOAT32'
         WHEN type = 'double' THEN 'FLOAT64'
-        WHEN type SIMILAR TO 'int(8|16|32|64)|boolean|string|bytes|array|map|struct' THEN upper(type)
+        WHEN type SIMILAR TO 'int(8|16|32|64)|boolean|string|bytes|array|map|struct'
+            THEN upper(type)
         ELSE 'UNKNOWN'
     END AS type_label
 FROM fields

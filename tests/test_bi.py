@@ -3,8 +3,9 @@
 import pytest
 
 from storeline.bi import jobs
+from storeline.governance.jobs import chart_term_exposure
 from storeline.sources.table import Table
-from tests.rows import response, urn
+from tests.rows import aspect, fed_by, response, urn
 from tests.support import Inputs, assert_matches_sql, assert_rows, published, tuples
 
 SALES, BOARD = "urn:li:chart:(bi,p.sales)", "urn:li:dashboard:(bi,p.board)"
@@ -52,7 +53,11 @@ def crawl(number: int, without: str = "") -> list[dict]:
         ("dashboard", "board", {"name": "Board", "tiles": tiles}),
         ("explore", "orders", {"tables": tables}),
     ]
-    sandbox = {"name": "Sandbox 1", "warehouseConnection": {"type": "abacus"}}
+    sandbox = {
+        "name": "Sandbox 1",
+        "organizationUuid": "org",
+        "warehouseConnection": {"type": "abacus"},
+    }
     return [
         *[response(*answer, crawl=number) for answer in answers if answer[1] != without],
         response("chart", "broken", None, crawl=number, http_status=503),
@@ -86,11 +91,21 @@ def test_only_the_last_response_is_judged(spark, inputs, out):
 
 def test_longest_table_name_owns_a_field_and_first_use_counts(spark, crawled):
     orders, items = urn("dw.orders", "trino"), urn("default.orders_items", "trino")
-    expected = [(1, orders, "id"), (2, items, "item"), (3, orders, "plain_column"), (4, orders, "größe")]
+    used = [(orders, "id"), (items, "item"), (orders, "plain_column"), (orders, "größe")]
+    expected = [(position, *column) for position, column in enumerate(used, 1)]
     edges = jobs.bi_chart_column_edges(spark, crawled)
     assert_rows(edges, expected, "position", "dataset_urn", "column_name")
 
 
+def test_a_chart_exposes_the_terms_that_its_columns_inherit(spark, inputs):
+    tagged = aspect("raw", "editableSchemaMetadata", fields=[{"name": "key", "terms": ["PII"]}])
+    columns = {"id": ("IDENTITY", "raw", "key"), "größe": ("TRANSFORM", "raw", "key")}
+    inputs.add("aspect_proposals", [tagged, fed_by("dw.orders", **columns)])
+    inputs.add("bi_responses", crawl(1))
+    exposed = chart_term_exposure(spark, inputs.folder, platform="clickhouse")
+    assert_rows(exposed, [("p", "sales", urn("dw.orders"), "id", "PII", True, urn("raw"), "key")])
+
+
 def test_dataset_names_can_be_overridden(spark, crawled):
     overrides = {"platform": "eu", "schema": "s", "platform_instance": "i", "environment": "DEV"}
     edges = jobs.bi_chart_dataset_edges(spark, crawled, **overrides).where("NOT from_explore")
@@ -147,7 +162,8 @@ def test_ingestion_proposes_reports_and_later_removes(spark, inputs, out):
 
 
 def test_stale_entities_are_judged_against_the_stored_set(spark, inputs, out):
-    assert jobs.bi_stale_entities(spark, inputs.add("bi_responses", crawl(1)).folder, out=out).isEmpty()
+    inputs.add("bi_responses", crawl(1))
+    assert jobs.bi_stale_entities(spark, inputs.folder, out=out).isEmpty()
     inputs.add("bi_responses", crawl(5, without="sales"))
     stale = jobs.bi_stale_entities(spark, inputs.folder, out=out)
     assert_rows(stale, [("p", "chart", "sales", "Sales")])

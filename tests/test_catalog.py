@@ -24,7 +24,8 @@ def tagged(name: str, **terms: list) -> dict:
 
 
 def test_patches_only_add_and_a_rerun_changes_nothing(spark, inputs, out):
-    notes = [aspect("t", "editableDatasetProperties", description=text) for text in ("", "1st", "2nd")]
+    texts = ("", "1st", "2nd")
+    notes = [aspect("t", "editableDatasetProperties", description=text) for text in texts]
     inputs.add("aspect_proposals", [*notes, fed_by("t", "a", "b"), tagged("t", id=["Key", None])])
     catalog.catalog_aspect_patch(spark, inputs.folder, out=out)
     inputs.add("aspect_proposals", [fed_by("t", "b"), tagged("t", id=None)])
@@ -40,7 +41,8 @@ def test_manifest_keeps_catalog_descriptions_and_removes_what_is_gone(spark, inp
     report = node("report", description="generated", depends_on=["raw", "raw", "check", "unknown"])
     inputs.add("model_nodes", [report, node("raw", "source"), node("check", "test")])
     edited = aspect("default.report", "editableDatasetProperties", description="by hand")
-    nodes = catalog.model_manifest_ingest(spark, inputs.add("aspect_proposals", [edited]).folder, out=out)
+    inputs.add("aspect_proposals", [edited])
+    nodes = catalog.model_manifest_ingest(spark, inputs.folder, out=out)
     raw, model = urn("default.raw", "dbt"), urn("default.report", "dbt")
     expected = [("report", True, "by hand", [raw]), ("raw", False, None, [])]
     assert_rows(nodes, expected, "node_id", "sibling_known", "description", "upstream_urns")
@@ -110,10 +112,30 @@ def test_capture_fields_have_no_source_ancestor(spark, sources, out):
     assert proposals[urn("remote_s.ads")]["upstreams"] == [copied]
 
 
+def test_audit_finds_what_a_crawl_wiped_out(spark, inputs):
+    source, remote = urn("defaultdb.s.ads", "postgres"), "remote_s.ads"
+    edges = [{"field": name, "sources": [{"dataset": source, "field": name}]} for name in "ab"]
+    whole = [
+        aspect(remote, "schemaMetadata", fields=[{"name": "b"}, None, {"name": "a"}]),
+        aspect(remote, "upstreamLineage", upstreams=[{"dataset": source}], field_lineage=edges),
+    ]
+    crawled = aspect(remote, "upstreamLineage", upstreams=[None], field_lineage=[None, edges[1]])
+    inputs.add("db_objects", [db_object("s.ads", "a b", platform="postgres", feed="federated")])
+    never_crawled = (1, ["a", "b"], False, [], False)
+    columns = ("copy_no", "missing_fields", "missing_edge", "unlinked_fields", "complete")
+
+    audit = lineage.feed_lineage_audit(spark, inputs.add("aspect_proposals", whole).folder)
+    assert_rows(audit, [never_crawled, (2, [], False, [], True)], *columns)
+    audit = lineage.feed_lineage_audit(spark, inputs.add("aspect_proposals", [crawled]).folder)
+    assert_rows(audit, [never_crawled, (2, [], True, ["a"], False)], *columns)
+
+
 def test_a_table_without_fields_still_has_a_topic_schema(spark, sources, out):
     lineage.topic_schema_publish(spark, sources, out=out)
-    schema = published(spark, f"{out}/topic_schemas")[urn("store.s.bare", "kafka"), "schemaMetadata"]
-    assert [field["fieldPath"] for field in schema["fields"]] == ["__op", "__source_ts_ms", "__deleted"]
+    proposals = published(spark, f"{out}/topic_schemas")
+    schema = proposals[urn("store.s.bare", "kafka"), "schemaMetadata"]
+    names = [field["fieldPath"] for field in schema["fields"]]
+    assert names == ["__op", "__source_ts_ms", "__deleted"]
     assert schema["fields"][1]["type"] == {"type": {"com.linkedin.schema.NumberType": {}}}
 
 
@@ -131,7 +153,8 @@ def test_terms_reach_every_copy(spark, sources, out):
 def test_glossary_paths_stop_at_cycles_and_unknown_parents(spark, inputs, out):
     folders = [term("a", parent="b", kind="node"), term("b", parent="a", kind="node")]
     terms = [term("t", parent="a"), term("lost", parent="unknown"), term("root", parent="")]
-    tree = governance.glossary_publish(spark, inputs.add("glossary_entries", folders + terms).folder, out=out)
+    inputs.add("glossary_entries", folders + terms)
+    tree = governance.glossary_publish(spark, inputs.folder, out=out)
     paths = [["B", "A"], ["A", "B"], ["B", "A", "T"], ["LOST"], ["ROOT"]]
     assert_rows(tree, [(len(path) - 1, path) for path in paths], "depth", "path")
     info = published(spark, f"{out}/glossary")["urn:li:glossaryTerm:t", "glossaryTermInfo"]
@@ -170,7 +193,14 @@ def test_mart_lineage_leaves_out_keys_filters_and_row_counts(spark, inputs, out)
     assert sources_of("line_total_eur") == {"order_items.quantity", "order_items.unit_price"}
     assert sources_of("in_campaign") == {"campaigns.id"}
     assert sources_of("has_ordered") == sources_of("line_count") == set()
-    assert len(published(spark, f"{out}/mart_lineage")) == 4
+    proposals = published(spark, f"{out}/mart_lineage")
+    assert len(proposals) == 4
+    operations = {
+        entry["downstreams"][0].rpartition(",")[2].rstrip(")"): entry["transformOperation"]
+        for proposed in proposals.values()
+        for entry in proposed["fineGrainedLineages"]
+    }
+    assert (operations["customer_email"], operations["units_sold"]) == ("IDENTITY", "TRANSFORM")
 
 
 def test_lineage_that_has_drifted_from_a_view_is_refused(spark, inputs, monkeypatch):

@@ -18,7 +18,8 @@ def run(spark, monkeypatch):
 
 
 def test_parameters_reach_the_job_and_rows_are_saved_as_json(run, out):
-    run("top_products_by_units", "--set", "limit=3", "--set", "region=", "--save", out, "--format", "json")
+    parameters = ["--set", "limit=3", "--set", "region="]
+    run("top_products_by_units", *parameters, "--save", out, "--format", "json")
     lines = [line for part in Path(out).glob("*.json") for line in part.read_text().splitlines()]
     assert len(lines) == 3 and "units_sold" in json.loads(lines[0])
 

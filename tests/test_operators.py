@@ -45,7 +45,10 @@ def test_last_row_is_taken_whole(spark):
 def test_applying_a_difference_gives_the_later_snapshot(spark):
     draw = random.Random(2)
     earlier, later = (
-        {key: (draw.choice([None, 1]), draw.choice([None, 1])) for key in draw.sample(range(60), 40)}
+        {
+            key: (draw.choice([None, 1]), draw.choice([None, 1]))
+            for key in draw.sample(range(60), 40)
+        }
         for _ in range(2)
     )
     tables = [

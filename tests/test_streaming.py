@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from storeline.cli import all_jobs
 from storeline.plans import jobs as plans
 from storeline.settings import STATE_FOLDER
+from storeline.sources import files
 from storeline.sources import table as tables
 from storeline.sources.schemas import ORDERS, STORE_TABLES
 from storeline.sources.table import Table
 from storeline.streaming import jobs, landing, series
-from storeline.streaming.runner import Pace, stream_changes
+from storeline.streaming.runner import Pace, run, start_batches, stream_changes
 from tests.rows import campaign, change, line, order
 from tests.support import assert_matches_sql, assert_rows, given_table, run_sql, tuples
 
@@ -85,6 +86,15 @@ def test_redeliveries_are_recognised_across_batches_and_restarts(spark, inputs,
     assert_rows(passed.drop("log_offset"), {row[1:] for row in delivered})
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, inputs, out, monkeypatch):
+    monkeypatch.setattr(files, "BATCH_BYTES_PER_CORE", 1)
+    inputs.add("order_changes", [order(1), order(2)]).add("order_changes", [order(3)])
+    sizes = []
+    changes = stream_changes(spark, inputs.folder, ORDERS, Pace())
+    run([start_batches(changes, lambda batch, _: sizes.append(batch.count()), out, Pace())])
+    assert sizes == [0, 2, 1]
+
+
 def test_unreadable_values_land_as_null_and_are_kept_raw(spark, inputs, out):
     faulty = order(1, total="12,50", updated_at="soon")
     inputs.add("order_changes", [faulty, faulty, order(2, total=None)])
@@ -107,7 +117,8 @@ def test_only_a_newer_change_revives_a_deleted_row(spark, inputs, out):
     inputs.add("order_changes", [order(1, 5, "d"), order(2, 5, "d")])
     jobs.current_state_upsert(spark, inputs.folder, out=out)
     inputs.add("order_changes", [order(1, 4, "u"), order(2, 6, "u", status=None)])
-    assert_rows(jobs.current_state_upsert(spark, inputs.folder, out=out), [(2, None)], "id", "status")
+    state = jobs.current_state_upsert(spark, inputs.folder, out=out)
+    assert_rows(state, [(2, None)], "id", "status")
 
     spark.conf.set(STATE_FOLDER, out)
     try:
@@ -176,12 +187,16 @@ def test_campaign_edits_apply_to_later_changes_without_a_restart(spark, inputs,
     assert_rows(tagged, [(1, None), (2, 7)], "order_id", "campaign_id")
 
 
-def test_replaying_everything_under_a_new_checkpoint_changes_nothing(spark, inputs, out, monkeypatch):
+def test_replaying_everything_under_a_new_checkpoint_changes_nothing(
+    spark, inputs, out, monkeypatch
+):
     inputs.add("order_changes", given_table("order_changes"))
     jobs.stream_orders_timeseries(spark, inputs.folder, out=out)
     start = series.start_batches
     monkeypatch.setattr(
-        series, "start_batches", lambda rows, apply, path, pace: start(rows, apply, f"{path}2", pace)
+        series,
+        "start_batches",
+        lambda rows, apply, path, pace: start(rows, apply, f"{path}2", pace),
     )
     again = jobs.stream_orders_timeseries(spark, inputs.folder, out=out)
     assert_matches_sql(again, "stream_orders_timeseries", inputs.folder)

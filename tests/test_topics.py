@@ -113,7 +113,8 @@ def test_first_schema_and_its_evolution(spark, inputs):
     ]
     folder = inputs.add("topic_records", records + records).folder
     labels = [("t", 1, "id", "INT32"), ("t", 2, "price", "DECIMAL"), ("t", 3, "odd", "UNKNOWN")]
-    assert_rows(jobs.topic_schema_fields(spark, folder), [*labels, ("single", 1, "value", "FLOAT64")])
+    labels.append(("single", 1, "value", "FLOAT64"))
+    assert_rows(jobs.topic_schema_fields(spark, folder), labels)
     expected = [
         ("id", "int32", 2, False, False),
         ("price", "bytes", 1, False, True),
@@ -134,8 +135,10 @@ def test_columns_that_appear_later_reach_the_warehouse(spark, inputs, out):
     inputs.add("topic_records", [shop_change("orders", order_id=2, **extras), cut_off])
     streaming.two_stage_replication(spark, inputs.folder, out=out)
     expected = [(1, *[None] * 4), (2, True, 5, datetime(1970, 1, 2), '{"STATUS":"x","a.b":1}')]
-    assert_rows(warehouse.read(), expected, "order_id", "gift", "coupon", "paid_at", "_other_members")
-    assert_rows(quarantine_table(spark, f"{out}/analytics_staging").read(), [("malformed",)], "kind")
+    columns = ("order_id", "gift", "coupon", "paid_at", "_other_members")
+    assert_rows(warehouse.read(), expected, *columns)
+    quarantined = quarantine_table(spark, f"{out}/analytics_staging").read()
+    assert_rows(quarantined, [("malformed",)], "kind")
 
 
 def test_other_topics_are_routed_by_the_given_rule(spark, inputs, out):
@@ -151,7 +154,10 @@ def test_broker_messages_become_change_rows(spark):
     values = [json.dumps(sent), json.dumps(wrapped({}, sent)), json.dumps({"id": 8}), "{", None]
     messages = literal_rows(
         spark,
-        [(None, text and text.encode(), "t", n % 2, n // 2, SOME_TIME) for n, text in enumerate(values)],
+        [
+            (None, text and text.encode(), "t", n % 2, n // 2, SOME_TIME)
+            for n, text in enumerate(values)
+        ],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
     )
     changes = flat_changes(as_topic_records(messages), ORDERS)
@@ -184,12 +190,14 @@ def test_connectors_name_the_table_behind_a_topic(spark, inputs):
 def test_lineage_events_are_emitted_once_per_connector_and_topic(spark, inputs, out):
     connector = {"connector_name": "c", "connector_class": "x.y.Tail", "topics": ["a", "b"]}
     inputs.add("connectors", [connector])
-    inputs.add("topic_records", [raw_record("a", "{"), record("a", wrapped(struct_schema(id="int8")))])
+    first = [raw_record("a", "{"), record("a", wrapped(struct_schema(id="int8")))]
+    inputs.add("topic_records", first)
     lineage.connector_lineage_events(spark, inputs.folder, out=out)
     inputs.add("topic_records", [record(t, wrapped(struct_schema(later="int8"))) for t in "ab"])
     emitted = lineage.connector_lineage_events(spark, inputs.folder, out=out)
 
-    expected = [(f"Tail.{topic}", kind) for topic in "ab" for kind in ("START", "RUNNING", "COMPLETE")]
+    kinds = ("START", "RUNNING", "COMPLETE")
+    expected = [(f"Tail.{topic}", kind) for topic in "ab" for kind in kinds]
     assert_rows(emitted, expected, "job_name", "event_type")
     assert len(set(tuples(emitted, "run_id"))) == len(set(tuples(emitted, "topic", "run_id"))) == 2
     assert_rows(events.event_lines_table(spark, out).read(), tuples(emitted, "event_json"))
