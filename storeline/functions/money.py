@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 MONEY_SUM = "decimal(38,2)"
 
 _MONEY_TEXT = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
+_BASE64 = r"\A[A-Za-z0-9+/]+={0,2}\z"
 
 
 def parse_money(text: str, data_type: str) -> Column:
@@ -18,13 +19,15 @@ def parse_money(text: str, data_type: str) -> Column:
 def decode_cents(text: str, data_type: str) -> Column:
     """Base64 of big-endian two's-complement cents; null if it doesn't decode or fit.
 
-    The bytes are sign-extended to the 16 hexadecimal digits that ``conv`` reads as a signed long.
+    The text must be padded and without blanks; Spark alone would also decode ``n/a``. The bytes
+    are sign-extended to the 16 hexadecimal digits that ``conv`` reads as a signed long.
     """
+    is_base64 = f"{text} RLIKE r'{_BASE64}' AND length({text}) % 4 = 0"
     digits = f"hex(try_to_binary({text}, 'base64'))"
     sign = f"IF({digits} >= '8', 'F', '0')"
     significant = f"trim(LEADING {sign} FROM {digits})"
     cents = f"try_cast(conv(lpad({significant}, 16, {sign}), 16, -10) AS decimal(19,0))"
-    fits = f"length({significant}) < 16 AND {digits} != ''"
+    fits = f"{is_base64} AND length({significant}) < 16"
     return F.expr(f"IF({fits}, try_cast({cents} * 0.01 AS {data_type}), NULL)")
 
 

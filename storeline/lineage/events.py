@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storeline.catalog.proposals import record
 from storeline.lineage.connectors import connector_flows
+from storeline.operators.joins import restrict_to
 from storeline.operators.keyed import absent_from
 from storeline.session import cached
 from storeline.sources.table import Table
@@ -22,6 +23,8 @@ EVENT_SPEC = "https://openlineage.io/spec/2-0-2/OpenLineage.json#/$defs/RunEvent
 SCHEMA_FACET_SPEC = "https://openlineage.io/spec/facets/1-1-1/SchemaDatasetFacet.json"
 COLUMN_FACET_SPEC = "https://openlineage.io/spec/facets/1-2-0/ColumnLineageDatasetFacet.json"
 
+_FLOW = ["connector_name", "topic"]
+
 
 def run_events(flows: DataFrame) -> DataFrame:
     """Three events per flow. START names no datasets; the other two name both, with facets.
@@ -85,8 +88,10 @@ def emit_events(
     emitted, event_lines = events_table(spark, folder), event_lines_table(spark, folder)
 
     def apply(batch: DataFrame, name: str) -> None:
-        flows = connector_flows(connectors(), first_schemas(batch))
-        unreported = absent_from(flows, emitted.read(), ["connector_name", "topic"])
+        current, reported = connectors(), emitted.read()
+        awaited = _of_awaited_topics(batch, current, reported) if emitted.exists() else batch
+        flows = connector_flows(current, first_schemas(awaited, in_one_pass=True))
+        unreported = absent_from(flows, reported, _FLOW)
         with cached(run_events(unreported)) as events:
             # The table of emitted events goes last, because it decides what a replay emits.
             event_lines.append(events.selectExpr("event_json AS value"), name)
@@ -95,6 +100,14 @@ def emit_events(
     return start_batches(records, apply, f"{folder}/checkpoints/lineage_events", pace)
 
 
+def _of_awaited_topics(records: DataFrame, connectors: DataFrame, reported: DataFrame) -> DataFrame:
+    """Leave out topics whose flows are all reported, so that a settled stream parses little."""
+    listed = connectors.selectExpr("connector_name", "explode(array_distinct(topics)) AS topic")
+    key = "xxhash64(topic) AS topic_key"
+    awaited = absent_from(listed, reported, _FLOW).selectExpr(key)
+    return restrict_to(records.selectExpr("*", key), awaited)
+
+
 def _facet(spec: str, **members: Column) -> Column:
     return record(_producer=PRODUCER, _schemaURL=spec, **members)
 

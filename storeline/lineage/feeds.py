@@ -83,10 +83,14 @@ def feed_hops(db_objects: DataFrame) -> DataFrame:
 
 
 def hop_edges(hops: DataFrame) -> DataFrame:
-    """Each hop as one dataset edge, which has no field, and an edge per carried field."""
+    """Each hop as one dataset edge, which has no field, and an edge per carried field.
+
+    Hops of tables whose names collide are merged first, so that no edge has to be shuffled.
+    """
     return (
-        hops.selectExpr("* EXCEPT (carried)", "explode(array_prepend(carried, NULL)) AS field")
-        .distinct()
+        hops.groupBy("upstream_urn", "downstream_urn", "edge_type")
+        .agg(F.expr("array_distinct(flatten(collect_list(carried))) AS carried"))
+        .selectExpr("* EXCEPT (carried)", "explode(array_prepend(carried, NULL)) AS field")
         .withColumn("operation", F.when(F.isnotnull("field"), "IDENTITY"))
     )
 

@@ -7,12 +7,12 @@ parallel paths don't multiply. Progress is checkpointed to shared storage after
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.operators.joins import skew_join
 from storeline.operators.keyed import first_per_key
-from storeline.session import concurrently, materialize
+from storeline.session import concurrently, materialize, measured
 
 # How many times the number of edges a table of longer jumps may take to compute.
 _JUMP_BUDGET = 4
@@ -66,7 +66,7 @@ def spread(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> D
     known, (jumps, edge_count) = concurrently(
         spark,
         partial(nearest, seeds.selectExpr("*", "0 AS hops")),
-        partial(_measured, steps, "count(*)"),
+        partial(measured, steps, "count(*)"),
     )
     stride, covered, may_double = 1, 0, True
     while known.farthest == covered and covered != max_hops:
@@ -87,15 +87,8 @@ def spread(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> D
     return known.rows
 
 
-def _measured(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
-    """Checkpoint rows and compute an aggregate over them in the same job."""
-    observation = Observation()
-    saved = materialize(rows.observe(observation, F.expr(f"{aggregate} AS value")))
-    return saved, observation.get["value"]
-
-
 def _saved(rows: DataFrame) -> _Progress:
-    return _Progress(*_measured(rows, "coalesce(max(hops), -1)"))
+    return _Progress(*measured(rows, "coalesce(max(hops), -1)"))
 
 
 def _doubled(jumps: DataFrame, budget: int) -> DataFrame | None:

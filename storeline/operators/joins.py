@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 64 MB once the 64-bit keys are in a hash table.
+# What a 64-bit key takes in a hash table. No broadcast takes more than this many of them: 64 MB.
+BYTES_PER_KEY = 32
 MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -31,6 +32,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
     return skew_join(facts, dimension, keys, "left")
 
 
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Mark rows for broadcast if their measured ``size`` in bytes allows it."""
+    return F.broadcast(rows) if size <= MAX_BROADCAST_KEYS * BYTES_PER_KEY else rows
+
+
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large stored table that have one of a batch's integer keys.
 
@@ -42,5 +48,5 @@ def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     count, low, high = keys.agg(F.count(key), F.min(key), F.max(key)).first()
     if count == 0:
         return rows.limit(0)
-    wanted = F.broadcast(keys.distinct()) if count <= MAX_BROADCAST_KEYS else keys.distinct()
+    wanted = broadcast_if_small(keys.distinct(), count * BYTES_PER_KEY)
     return skew_join(rows.where(F.col(key).between(low, high)), wanted, [key], "left_semi")

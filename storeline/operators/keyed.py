@@ -54,6 +54,12 @@ def diff_snapshots(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
     paired = earlier.select(key, F.struct(*values).alias("before")).join(
         later.select(key, F.struct(*values).alias("after")), key, "full"
     )
+    return diff_pairs(paired, key)
+
+
+def diff_pairs(paired: DataFrame, key: str) -> DataFrame:
+    """``diff_snapshots`` of rows already paired as the structs ``before`` and ``after``."""
+    values = paired.schema["after"].dataType.names
     before, after = F.col("before"), F.col("after")
     op = F.when(before.isNull(), "c").when(after.isNull(), "d").otherwise("u")
     changed = [F.when(~before[name].eqNullSafe(after[name]), name) for name in sorted(values)]

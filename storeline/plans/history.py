@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.functions.money import exact_ratio
 from storeline.functions.times import from_millis
 from storeline.operators.joins import skew_join
-from storeline.operators.keyed import diff_snapshots, union_all
+from storeline.operators.keyed import diff_pairs, union_all
 from storeline.operators.sequences import (
     floored_balance,
     offset_span,
@@ -21,9 +21,10 @@ from storeline.operators.sequences import (
 from storeline.plans.store import (
     VERSION_ORDER,
     Store,
+    as_versions,
     distinct_versions,
     live,
-    newest_typed,
+    parsed_columns,
     typed,
 )
 from storeline.session import materialize
@@ -142,17 +143,35 @@ def inventory_replay(product_changes: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def snapshot(changes: DataFrame, table: StoreTable, at: datetime) -> DataFrame:
-    """A source table as it stood at a time: the live rows of what was committed by then."""
-    committed = changes.where(F.col("__source_ts_ms") <= F.unix_millis(F.lit(at)))
-    return live(newest_typed(committed, table)).select("id", *table.columns)
-
-
 def changes_between(
     changes: DataFrame, table: StoreTable, earlier: datetime, later: datetime
 ) -> DataFrame:
-    """The net creates, updates and deletes between two snapshots of a table."""
-    return diff_snapshots(snapshot(changes, table, earlier), snapshot(changes, table, later), "id")
+    """The net creates, updates and deletes between a table's snapshots at two times.
+
+    One pass finds each id's last version up to the earlier time and its last one since. An id
+    without the latter is the same in both snapshots, and is dropped before anything is parsed.
+    """
+    if earlier > later:
+        raise ValueError("the earlier snapshot can't be after the later one")
+    start, end = (F.unix_millis(F.lit(moment)) for moment in (earlier, later))
+    at, version = F.col("version_ms"), F.struct(*VERSION_ORDER, "deleted", *table.columns)
+
+    def live_row(side: str) -> Column:
+        parsed = parsed_columns(table, f"{side}.")
+        values = [parsed.get(name, F.col(side)[name]).alias(name) for name in table.columns]
+        return F.when(~F.col(side)["deleted"], F.struct(*values)).alias(side)
+
+    paired = (
+        as_versions(changes)
+        .where(at <= end)
+        .groupBy("id")
+        .agg(
+            F.max(F.when(at <= start, version)).alias("before"),
+            F.max(F.when(at > start, version)).alias("after"),
+        )
+        .where("after IS NOT NULL")
+    )
+    return diff_pairs(paired.select("id", live_row("before"), live_row("after")), "id")
 
 
 def change_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,21 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.functions.money import MONEY_SUM
-from storeline.operators.joins import skew_join
+from storeline.operators.joins import lookup
 from storeline.operators.keyed import last_per_key, union_all
 from storeline.operators.sequences import time_span, with_running_max
 from storeline.plans.campaigns import with_covering_campaigns
 from storeline.plans.history import LIFE_CYCLE, TERMINAL_STATUSES
 from storeline.plans.sales import summed_lines
 from storeline.plans.store import Store, as_versions, live, newest, parsed_columns
+from storeline.session import materialize
 from storeline.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, StoreTable
 
-# Child table, its column, and the table that the column points to.
-FOREIGN_KEYS = (
-    (ORDERS, "customer_id", CUSTOMERS),
-    (ORDER_ITEMS, "order_id", ORDERS),
-    (ORDER_ITEMS, "product_id", PRODUCTS),
-)
+# Per child table, each referring column and the table that it points to.
+FOREIGN_KEYS = {
+    ORDERS: {"customer_id": CUSTOMERS},
+    ORDER_ITEMS: {"order_id": ORDERS, "product_id": PRODUCTS},
+}
 
 
 def order_total_reconciliation(store: Store) -> DataFrame:
@@ -63,21 +63,24 @@ def orphan_rows(store: Store) -> DataFrame:
     """Live rows whose foreign key is null or leads to a deleted or unknown row."""
     reason = (
         F.when(F.isnull("parent_id"), "null_reference")
-        .when(F.col("parent_deleted"), "deleted")
+        .when(F.col("deleted"), "deleted")
         .otherwise("missing")
     )
-
-    def orphans(child: StoreTable, column: str, parent: StoreTable) -> DataFrame:
-        children = store.live(child).selectExpr("id AS child_id", f"{column} AS parent_id")
-        parents = store.newest(parent).selectExpr("id AS parent_id", "deleted AS parent_deleted")
-        name = F.lit(f"{child.name}.{column}")
-        return (
-            skew_join(children, parents, ["parent_id"], "left")
-            .where("parent_deleted IS NOT FALSE")
-            .select(name.alias("reference"), "child_id", "parent_id", reason.alias("reason"))
-        )
-
-    return union_all([orphans(*foreign_key) for foreign_key in FOREIGN_KEYS])
+    children, parents = [], []
+    for child, columns in FOREIGN_KEYS.items():
+        names = {column: f"'{child.name}.{column}'" for column in columns}
+        pairs = ", ".join(f"{name}, {column}" for column, name in names.items())
+        stacked = f"stack({len(columns)}, {pairs}) AS (reference, parent_id)"
+        children.append(store.live(child).selectExpr("id AS child_id", stacked))
+        parents += [
+            store.newest(parent).selectExpr(f"{names[column]} reference", "id parent_id", "deleted")
+            for column, parent in columns.items()
+        ]
+    return (
+        lookup(union_all(children), union_all(parents), "parent_id", "reference")
+        .where("deleted IS NOT FALSE")
+        .select("reference", "child_id", "parent_id", reason.alias("reason"))
+    )
 
 
 def duplicate_keys(store: Store) -> DataFrame:
@@ -128,7 +131,7 @@ def order_region_mismatches(store: Store, customer_changes: DataFrame) -> DataFr
     )
     # A version has a null order_id, which sorts it before the orders of its millisecond.
     timeline = with_running_max(
-        union_all([orders, moves]),
+        materialize(union_all([orders, moves])),
         ["customer_id"],
         ["at_ms", "order_id"],
         time_span("at_ms"),
@@ -141,7 +144,7 @@ def order_region_mismatches(store: Store, customer_changes: DataFrame) -> DataFr
         "order_id", "customer_id", "created_at", "order_region", "in_force.region AS region_then"
     )
     now = store.newest(CUSTOMERS).selectExpr("id AS customer_id", "region AS region_now")
-    return skew_join(mismatches, now, ["customer_id"], "left")
+    return lookup(mismatches, now, "customer_id")
 
 
 def campaign_overlaps(store: Store) -> DataFrame:

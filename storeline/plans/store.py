@@ -34,10 +34,13 @@ def as_versions(changes: DataFrame) -> DataFrame:
     )
 
 
-def parsed_columns(table: StoreTable) -> dict[str, Column]:
-    """The typed value of each money and time column; null where the text is unreadable."""
+def parsed_columns(table: StoreTable, prefix: str = "") -> dict[str, Column]:
+    """The typed value of each money and time column; null where the text is unreadable.
+
+    ``prefix`` leads to the columns if they lie in a struct.
+    """
     return {
-        name: parse_time(name) if kind == "timestamp" else parse_money(name, kind)
+        name: parse_time(prefix + name) if kind == "timestamp" else parse_money(prefix + name, kind)
         for name, kind in table.text_coded.items()
     }
 

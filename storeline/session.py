@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from storeline.settings import SHARED_FOLDER, setting
 
@@ -19,6 +20,9 @@ T = TypeVar("T")
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Unlike the legacy type, this one has statistics, so filters on times can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A small cached batch becomes few partitions, and so few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A streaming batch runs dozens of plans, which shouldn't be compiled anew each time.
@@ -60,16 +64,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
+    """``materialize`` rows and compute an aggregate over them in the same job."""
+    observation = Observation()
+    saved = materialize(rows.observe(observation, F.expr(f"{aggregate} AS value")))
+    return saved, observation.get["value"]
+
+
+def has_few_splits(scanned: DataFrame) -> bool:
+    """Whether reading freshly scanned rows would leave half of the cores idle."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.rdd.getNumPartitions() * 2 <= cores
+
+
 def on_all_cores(scanned: DataFrame, *by: str) -> DataFrame:
     """Prepare freshly scanned rows for costly work, such as parsing, on each of them.
 
     Text compresses so well that an input may have fewer splits than there are cores. Only then
     is it shuffled.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if scanned.isStreaming or scanned.rdd.getNumPartitions() * 2 > cores:
+    if scanned.isStreaming or not has_few_splits(scanned):
         return scanned
-    return scanned.repartition(cores, *by)
+    return scanned.repartition(scanned.sparkSession.sparkContext.defaultParallelism, *by)
 
 
 @contextmanager

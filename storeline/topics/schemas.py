@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from storeline.functions.documents import with_computed, with_members
 from storeline.functions.text import entries, translate_value
-from storeline.operators.keyed import first_per_key
-from storeline.session import on_all_cores
+from storeline.operators.joins import BYTES_PER_KEY, broadcast_if_small, skew_join
+from storeline.operators.keyed import absent_from, first_per_key
+from storeline.session import has_few_splits, materialize, measured, on_all_cores
 
 # Catalog labels of the wire format's logical types, and of its physical types.
 LOGICAL_TYPE_LABELS = {
@@ -34,20 +35,23 @@ PHYSICAL_TYPE_LABELS = {
     "struct": "STRUCT",
 }
 
+# How many of each topic's records are searched for a schema before all the others are.
+PROBED_RECORDS = 64
+
 _FIELD = "field: string, type: string, name: string"
 _SCHEMA = f"struct<{_FIELD}, fields: array<struct<{_FIELD}, fields: array<struct<{_FIELD}>>>>>"
 
 
-def first_schemas(records: DataFrame) -> DataFrame:
+def first_schemas(records: DataFrame, in_one_pass: bool = False) -> DataFrame:
     """Per topic, the ``fields`` (name and type label) of the first schema seen, and when that was.
 
-    An envelope is opened; a schema that is no struct has the single field ``value``.
+    An envelope is opened; a schema that is no struct has the single field ``value``. A large input
+    is read several times in order to parse less of it, unless ``in_one_pass`` is set.
     """
-    texts = _schema_texts(records).groupBy("topic", "text").agg(
-        F.expr("min(log_offset) AS first_offset"),
-        F.expr("min_by(received_at, log_offset) AS received_at"),
-    )
-    first = _with_schema(first_per_key(texts, ["topic"], "first_offset"))
+    if in_one_pass or has_few_splits(records):
+        first = _with_schema(_first_texts(on_all_cores(records, "log_offset")))
+    else:
+        first = _with_schema(_probed(records))
     single = F.expr("array(struct('value' AS field, schema.type, schema.name))")
     fields = F.when(F.col("schema.type") == "struct", _row_fields()).otherwise(single)
     labelled = F.transform(
@@ -93,12 +97,44 @@ def _schema_texts(records: DataFrame) -> DataFrame:
     """The wrapped records that have a schema, with that schema as ``text``."""
     wanted = "schema: string, payload: variant"
     return (
-        with_members(on_all_cores(records, "log_offset"), "record_value", wanted)
+        with_members(records, "record_value", wanted)
         .where("members.schema IS NOT NULL AND members.payload IS NOT NULL")
         .selectExpr("topic", "log_offset", "received_at", "members.schema AS text")
     )
 
 
+def _first_texts(records: DataFrame) -> DataFrame:
+    texts = _schema_texts(records).groupBy("topic", "text").agg(
+        F.expr("min(log_offset) AS first_offset"),
+        F.expr("min_by(received_at, log_offset) AS received_at"),
+    )
+    return first_per_key(texts, ["topic"], "first_offset")
+
+
+def _probed(records: DataFrame) -> DataFrame:
+    """``_first_texts`` of a large input, without parsing most of it.
+
+    A topic's first schema is nearly always among its first few records, so those are tried first.
+    Its later records are parsed only if that finds none.
+    """
+    rank = F.expr("row_number() OVER (PARTITION BY topic ORDER BY log_offset)")
+    probes, size = measured(
+        records.withColumn("rank", rank)
+        .where(f"rank <= {PROBED_RECORDS}")
+        .groupBy("topic")
+        .agg(F.expr("max(log_offset) AS probed_until")),
+        f"coalesce(sum(octet_length(topic) + {2 * BYTES_PER_KEY}), 0)",
+    )
+
+    def among(topics: DataFrame, offsets: str) -> DataFrame:
+        wanted = broadcast_if_small(topics, size)
+        return _first_texts(skew_join(records, wanted, ["topic"], "left_semi", also=offsets))
+
+    early = materialize(among(probes, "log_offset <= probed_until"))
+    unanswered = absent_from(probes, early, ["topic"])
+    return early.unionByName(among(unanswered, "log_offset > probed_until"))
+
+
 def _with_schema(texts: DataFrame) -> DataFrame:
     return with_computed(texts, schema=f"try_cast(try_parse_json(text) AS {_SCHEMA})")
 
@@ -110,7 +146,7 @@ def _distinct_schemas(records: DataFrame) -> DataFrame:
     """
     schema = ["topic", "digest"]
     texts_and_offsets = (
-        _schema_texts(records)
+        _schema_texts(on_all_cores(records, "log_offset"))
         .withColumn("digest", F.unhex(F.sha2("text", 256)))
         .selectExpr(*schema, "stack(2, text, NULL, NULL, log_offset) AS (text, log_offset)")
         .distinct()

@@ -72,6 +72,7 @@ def test_cents_survive_encoding_and_decoding(spark):
         cents(amount, size): Decimal(amount) / 100 for amount in amounts for size in (None, 8, 20)
     }
     undecodable = [None, "", "not base64!", cents(10**12), cents(2**64 + 5), cents(-(2**70))]
+    undecodable += ["n/a", "+1", "AA=", "A===", "AA A", "AAAA\n"]
     assert_maps(spark, decode_cents("text", "decimal(12,2)"), expected | dict.fromkeys(undecodable))
 
 

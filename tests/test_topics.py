@@ -4,15 +4,18 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from storeline.lineage import events
 from storeline.lineage import jobs as lineage
+from storeline.operators import joins
 from storeline.sources.files import literal_rows, read_input
 from storeline.sources.kafka import as_topic_records
 from storeline.sources.schemas import ORDERS
 from storeline.sources.table import Table
 from storeline.streaming import jobs as streaming
 from storeline.streaming.validation import passed_table, quarantine_table
-from storeline.topics import jobs
+from storeline.topics import jobs, schemas
 from storeline.topics.records import flat_changes
 from tests.rows import (
     SOME_TIME,
@@ -125,6 +128,18 @@ def test_first_schema_and_its_evolution(spark, inputs):
     assert_rows(jobs.sink_schema_evolution(spark, folder), expected, *columns)
 
 
+@pytest.mark.parametrize("most_keys", [0, 100])
+def test_probing_a_large_input_misses_no_late_schema(spark, inputs, monkeypatch, most_keys):
+    monkeypatch.setattr(schemas, "has_few_splits", lambda records: False)
+    monkeypatch.setattr(schemas, "PROBED_RECORDS", 3)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_keys)
+    first, second = (wrapped(struct_schema(**{name: "int8"})) for name in ("first", "second"))
+    values = {f"after_{n}": [7] * n + [first, second] for n in (0, 1, 2, 9)} | {"never": [7] * 9}
+    records = [record(topic, value) for topic in values for value in values[topic]]
+    fields = jobs.topic_schema_fields(spark, inputs.add("topic_records", records[::-1] * 2).folder)
+    assert_rows(fields, [(topic, "first") for topic in values.keys() - {"never"}], "topic", "field")
+
+
 def test_columns_that_appear_later_reach_the_warehouse(spark, inputs, out):
     inputs.add("topic_records", [shop_change("orders", order_id=1, coupon=None)])
     streaming.two_stage_replication(spark, inputs.folder, out=out)
