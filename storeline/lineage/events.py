@@ -10,7 +10,6 @@ from storeline.catalog.proposals import record
 from storeline.lineage.connectors import connector_flows
 from storeline.operators.joins import restrict_to
 from storeline.operators.keyed import absent_from
-from storeline.session import cached
 from storeline.sources.table import Table
 from storeline.streaming.runner import Pace, start_batches
 from storeline.topics.schemas import first_schemas
@@ -88,14 +87,15 @@ def emit_events(
     emitted, event_lines = events_table(spark, folder), event_lines_table(spark, folder)
 
     def apply(batch: DataFrame, name: str) -> None:
+        if emitted.holds(name):
+            return
         current, reported = connectors(), emitted.read()
         awaited = _of_awaited_topics(batch, current, reported) if emitted.exists() else batch
         flows = connector_flows(current, first_schemas(awaited, in_one_pass=True))
         unreported = absent_from(flows, reported, _FLOW)
-        with cached(run_events(unreported)) as events:
-            # The table of emitted events goes last, because it decides what a replay emits.
+        # The table of emitted events is committed last, because it decides what a replay emits.
+        with emitted.appending(run_events(unreported), name) as events:
             event_lines.append(events.selectExpr("event_json AS value"), name)
-            emitted.append(events, name)
 
     return start_batches(records, apply, f"{folder}/checkpoints/lineage_events", pace)
 

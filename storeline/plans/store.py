@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storeline.functions.money import parse_money
 from storeline.functions.times import parse_time
+from storeline.operators.joins import restrict_to
 from storeline.operators.keyed import last_per_key
 from storeline.settings import STATE_FOLDER, setting
 from storeline.sources.federated import read_campaigns
@@ -90,6 +91,22 @@ def state_table(spark: SparkSession, folder: str, table: StoreTable) -> Table:
     return Table(spark, path, schema=table.version_schema, fold=newest, sort_by="id")
 
 
+def stored_versions(state: Table, ids: DataFrame) -> DataFrame:
+    """A state table's versions of the ids in a table of one column."""
+    return state.read(lambda rows: restrict_to(rows, ids.toDF("id")))
+
+
+def updated(versions: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The newest versions once more have arrived."""
+    return newest(versions.unionByName(arrived))
+
+
+def transition(state: Table, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions of a batch's ids, of which it has one each, before and after the batch."""
+    before = stored_versions(state, arrived.select("id"))
+    return before, (updated(before, arrived) if state.exists() else arrived)
+
+
 class Store:
     """One state of the store: each table is opened once, when it is first used.
 

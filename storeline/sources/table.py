@@ -9,7 +9,8 @@ writer at a time and any number of readers.
 import json
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,15 +103,18 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, unless their batch is already there. New columns are null in older rows."""
-        head = self._head()
-        if batch and head.batch == batch:
-            return
+        if not (batch and self.holds(batch)):
+            self._add(self._write(rows), rows.schema, batch)
+
+    @contextmanager
+    def appending(self, rows: DataFrame, batch: str) -> Iterator[DataFrame]:
+        """Write a new batch's rows, lend them to the block, and add them once it has ended.
+
+        Within the block the table is still as it was before the batch.
+        """
         part = self._write(rows)
-        schema = _with_new_columns(head.schema, rows.schema)
-        parts = {**head.parts, part: 0}
-        commit = Commit(head.number + 1, schema, parts, appended=part, batch=batch or head.batch)
-        self._commit(commit)
-        self._merge_small_parts(commit)
+        yield self._load(Commit(schema=rows.schema.json()), [part])
+        self._add(part, rows.schema, batch)
 
     def compact(self) -> None:
         """Rewrite the table as a single folded part."""
@@ -150,6 +154,13 @@ class Table:
         self._own_in_use.add(self._part_path(part))
         return part
 
+    def _add(self, part: str, columns: StructType, batch: str | None) -> None:
+        head = self._head()
+        schema, parts = _with_new_columns(head.schema, columns), {**head.parts, part: 0}
+        commit = Commit(head.number + 1, schema, parts, appended=part, batch=batch or head.batch)
+        self._commit(commit)
+        self._merge_small_parts(commit)
+
     def _merge_small_parts(self, head: Commit) -> None:
         for generation in range(max(head.parts.values()) + 1):
             peers = [part for part, merges in head.parts.items() if merges == generation]

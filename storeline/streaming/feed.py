@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storeline.operators.joins import restrict_to
 from storeline.operators.ranking import top_positions
 from storeline.plans.dashboard import NEWEST_ORDER_FIRST, feed_entries, with_customer
-from storeline.plans.store import live, state_table
+from storeline.plans.store import live, state_table, stored_versions
 from storeline.session import cached, concurrently
 from storeline.sources.schemas import CUSTOMERS, ORDERS
 from storeline.sources.table import Table
@@ -36,8 +35,7 @@ def maintain_feed(
             concurrently(spark, *[partial(state[of].append, arrived[of], name) for of in state])
             contenders = _contenders(state[ORDERS], feed.read(), arrived[ORDERS].select("id"), size)
             with cached(top_positions(contenders, NEWEST_ORDER_FIRST, size)) as entries:
-                buyers = entries.selectExpr("customer_id AS id")
-                customers = state[CUSTOMERS].read(lambda rows: restrict_to(rows, buyers))
+                customers = stored_versions(state[CUSTOMERS], entries.select("customer_id"))
                 feed.replace(with_customer(entries, customers))
 
     both = multiplex({ORDERS: order_changes, CUSTOMERS: customer_changes})
@@ -53,7 +51,7 @@ def _contenders(orders: Table, previous: DataFrame, changed: DataFrame, size: in
     """
     if not previous.isEmpty():
         ids = changed.unionByName(previous.selectExpr("order_id AS id"))
-        known = feed_entries(live(orders.read(lambda rows: restrict_to(rows, ids))))
+        known = feed_entries(live(stored_versions(orders, ids)))
         rank = F.struct("created_at", "order_id")
         ahead = known.where(rank >= previous.agg(F.min(rank)).scalar())
         if ahead.count() >= size:

@@ -1,10 +1,16 @@
 """From three change streams to stored revenue per day, campaign and product category.
 
-The job keeps the state of orders, lines and products, and running totals per day, market and
-category. A batch recomputes only the orders it affects, once as they were and once as they are,
-and adds the difference. All lines of an order share its day and market, so even the count of
-distinct orders adds up this way. The campaign follows from day and market and is looked up last,
-on the small totals, which is why a campaign edit shows in the next result.
+Besides the state of orders, lines and products, the job keeps two levels of running sums, and a
+batch adds only its difference to each:
+
+- *Baskets* sum the lines per order and product. A changed line alters them without any other line
+  being read, however many its order has.
+- *Totals* sum the baskets per day, market and category. The affected orders are summed once as
+  they were and once as they are. An order has one day and market, so even the count of distinct
+  orders adds up this way.
+
+The campaign follows from day and market and is looked up last, on the small totals, which is why a
+campaign edit shows in the next result.
 """
 
 from collections.abc import Callable, Mapping
@@ -16,11 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storeline.functions.money import MONEY_SUM
 from storeline.functions.times import utc_date
-from storeline.operators.joins import restrict_to, skew_join
+from storeline.operators.joins import lookup, restrict_to
 from storeline.operators.keyed import diff_snapshots, net_change, net_totals, union_all
 from storeline.plans.campaigns import market_of, with_campaign
-from storeline.plans.store import live, newest, state_table
-from storeline.session import cached, concurrently
+from storeline.plans.store import live, state_table, stored_versions, transition, updated
+from storeline.session import concurrently
 from storeline.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, StoreTable
 from storeline.sources.table import Table
 from storeline.streaming.runner import Pace, multiplex, newest_arrivals, start_batches
@@ -29,7 +35,16 @@ SOURCES = (ORDERS, ORDER_ITEMS, PRODUCTS)
 
 Versions = Mapping[StoreTable, DataFrame]
 
-_KEYS = ("order_date", "market", "product_category")
+_BASKET = ("order_id", "product_id")
+_TOTAL = ("order_date", "market", "product_category")
+# What a line adds to its basket. Sums come with their number of terms, to tell none from zero.
+_AMOUNTS = {
+    "lines": "1L",
+    "counted_lines": "bigint(quantity IS NOT NULL)",
+    "units": "coalesce(quantity, 0L)",
+    "priced_lines": "bigint(quantity * unit_price IS NOT NULL)",
+    "revenue": f"CAST(coalesce(quantity * unit_price, 0) AS {MONEY_SUM})",
+}
 
 
 def revenue_table(spark: SparkSession, folder: str) -> Table:
@@ -45,76 +60,89 @@ def maintain_campaign_revenue(
     folder: str,
     pace: Pace,
 ) -> StreamingQuery:
-    """Bring the state tables, the totals and the result under ``folder`` up to date per batch."""
+    """Bring the state, the running sums and the result under ``folder`` up to date per batch."""
     spark = feeds[ORDERS].sparkSession
-    home = f"{folder}/campaign_revenue"
-    state = {table: state_table(spark, home, table) for table in SOURCES}
-    totals = Table(spark, f"{home}/totals", fold=partial(net_totals, keys=_KEYS))
+    ledger = _Ledger(spark, f"{folder}/campaign_revenue")
     result = revenue_table(spark, folder)
-    scratch = cache(lambda name: Table(spark, f"{home}/scratch/{name}"))
 
     def publish() -> None:
-        result.replace(_per_campaign(totals.read(), campaigns()))
+        result.replace(_per_campaign(ledger.totals.read(), campaigns()))
 
     def apply(batch: DataFrame, name: str) -> None:
         with newest_arrivals(batch, SOURCES) as arrived:
-            # The totals go first: their difference is taken against the state before this batch.
-            if not totals.exists():
-                totals.append(_totals(arrived), name)
-            elif not totals.holds(name):
-                totals.append(_difference(state, arrived, scratch), name)
-            store = [partial(state[table].append, arrived[table], name) for table in SOURCES]
+            ledger.add_to_sums(arrived, name)
+            store = [partial(ledger.state[of].append, arrived[of], name) for of in SOURCES]
             concurrently(spark, publish, *store)
 
     return start_batches(multiplex(feeds), apply, f"{folder}/checkpoints/campaign_revenue", pace)
 
 
-def _difference(
-    state: Mapping[StoreTable, Table], arrived: Versions, scratch: Callable[[str], Table]
-) -> DataFrame:
-    """How the totals change through the arrived versions.
+class _Ledger:
+    """The job's tables.
 
-    Each lookup feeds several later steps, so it is written to a ``scratch`` table first.
+    Each level's difference is taken against the level below as it was before the batch. Totals are
+    therefore committed first, then baskets, then state, and a replay finds what it still needs.
     """
-    spark = arrived[ORDERS].sparkSession
-
-    def stored(table: StoreTable, ids: DataFrame) -> DataFrame:
-        return state[table].read(lambda rows: restrict_to(rows, ids.toDF("id")))
 
-    def altered(table: StoreTable, relevant: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Keys of the rows whose relevant values change; most updates touch only other columns."""
-        old = stored(table, arrived[table].select("id"))
-        was, now = relevant(old), relevant(newest(old.unionByName(arrived[table])))
-        key = now.columns[0]
-        return scratch(f"altered_{table.name}").replace(diff_snapshots(was, now, key).select(key))
+    def __init__(self, spark: SparkSession, home: str):
+        self.state = {table: state_table(spark, home, table) for table in SOURCES}
+        self.totals = Table(spark, f"{home}/totals", fold=partial(net_totals, keys=_TOTAL))
+        self._baskets = Table(
+            spark, f"{home}/baskets", fold=partial(net_totals, keys=_BASKET), sort_by="order_id"
+        )
+        self._scratch = cache(lambda name: Table(spark, f"{home}/scratch/{name}"))
+
+    def add_to_sums(self, arrived: Versions, batch: str) -> None:
+        """Apply a batch to baskets and totals. The state must not have it yet."""
+        if self._baskets.holds(batch):
+            return
+        was, now = map(_sold, transition(self.state[ORDER_ITEMS], arrived[ORDER_ITEMS]))
+        with self._baskets.appending(net_change(was, now, _BASKET), batch) as sold:
+            if not self.totals.exists():
+                self.totals.append(_totals(sold, arrived), batch)
+            elif not self.totals.holds(batch):
+                self.totals.append(self._difference(sold, arrived), batch)
+
+    def _difference(self, sold: DataFrame, arrived: Versions) -> DataFrame:
+        """How the totals change through basket changes and new versions of orders and products."""
+        before = self._scratch("baskets").replace(self._affected_baskets(sold, arrived))
+        involved = before.unionByName(sold)
+
+        def looked_up(table: StoreTable, key: str) -> DataFrame:
+            versions = stored_versions(self.state[table], involved.select(key))
+            return self._scratch(table.name).replace(versions)
+
+        orders, products = concurrently(
+            sold.sparkSession,
+            partial(looked_up, ORDERS, "order_id"),
+            partial(looked_up, PRODUCTS, "product_id"),
+        )
+        old = {ORDERS: orders, PRODUCTS: products}
+        new = {table: updated(old[table], arrived[table]) for table in old}
+        return net_change(_totals(before, old), _totals(net_totals(involved, _BASKET), new), _TOTAL)
+
+    def _affected_baskets(self, sold: DataFrame, arrived: Versions) -> DataFrame:
+        """All stored baskets of the orders whose share in the totals may change.
+
+        Most product changes concern stock or price, so only a new category counts. Baskets without
+        an order can't be looked up and are always taken; those that don't change cancel out.
+        """
+        was, now = map(_categories, transition(self.state[PRODUCTS], arrived[PRODUCTS]))
+        refiled = diff_snapshots(was, now, "product_id").select("product_id")
+        touched = [
+            sold,
+            arrived[ORDERS].selectExpr("id AS order_id"),
+            restrict_to(self._baskets.read_parts(), refiled),
+        ]
+        orders = union_all([rows.select("order_id") for rows in touched])
+        return self._baskets.read(
+            lambda rows: restrict_to(rows, orders).union(rows.where("order_id IS NULL"))
+        )
 
-    def affected(table: StoreTable, ids: DataFrame) -> DataFrame:
-        return scratch(f"affected_{table.name}").replace(stored(table, ids))
 
-    moved_orders, refiled_products = concurrently(
-        spark, partial(altered, ORDERS, _placements), partial(altered, PRODUCTS, _categories)
-    )
-    # Superseded versions may bring in lines that aren't affected. Those cancel out.
-    line_versions = state[ORDER_ITEMS].read_parts()
-    touched_lines = [
-        arrived[ORDER_ITEMS],
-        restrict_to(line_versions, arrived[ORDER_ITEMS].select("id")),
-        restrict_to(line_versions, refiled_products),
-    ]
-    touched = scratch("touched_lines").replace(union_all(touched_lines).select("id", "order_id"))
-    siblings = restrict_to(line_versions, touched.select("order_id").union(moved_orders))
-    line_ids = scratch("line_ids").replace(touched.select("id").union(siblings.select("id")))
-    lines = affected(ORDER_ITEMS, line_ids)
-
-    involved = lines.unionByName(arrived[ORDER_ITEMS])
-    orders, products = concurrently(
-        spark,
-        partial(affected, ORDERS, involved.select("order_id")),
-        partial(affected, PRODUCTS, involved.select("product_id")),
-    )
-    before = {ORDER_ITEMS: lines, ORDERS: orders, PRODUCTS: products}
-    after = {table: newest(before[table].unionByName(arrived[table])) for table in SOURCES}
-    return net_change(_totals(before), _totals(after), _KEYS)
+def _sold(lines: DataFrame) -> DataFrame:
+    amounts = [f"{amount} AS {name}" for name, amount in _AMOUNTS.items()]
+    return live(lines).selectExpr(*_BASKET, *amounts)
 
 
 def _placements(orders: DataFrame) -> DataFrame:
@@ -129,18 +157,13 @@ def _categories(products: DataFrame) -> DataFrame:
     return live(products).selectExpr("id AS product_id", "category AS product_category")
 
 
-def _totals(versions: Versions) -> DataFrame:
-    """Additive totals. Sums come with their number of terms, to tell "none" from zero."""
-    lines = live(versions[ORDER_ITEMS])
-    lines = skew_join(lines, _placements(versions[ORDERS]), ["order_id"], "left")
-    lines = skew_join(lines, _categories(versions[PRODUCTS]), ["product_id"], "left")
-    return lines.groupBy(*_KEYS).agg(
-        F.expr("count(*) AS lines"),
-        F.expr("count(DISTINCT order_id) AS orders"),
-        F.expr("count(quantity) AS counted_lines"),
-        F.expr("coalesce(sum(quantity), 0) AS units"),
-        F.expr("count(quantity * unit_price) AS priced_lines"),
-        F.expr(f"CAST(coalesce(sum(quantity * unit_price), 0) AS {MONEY_SUM}) AS revenue"),
+def _totals(baskets: DataFrame, versions: Versions) -> DataFrame:
+    placed = lookup(baskets, _placements(versions[ORDERS]), "order_id")
+    sums = [F.expr(f"sum({name}) AS {name}") for name in _AMOUNTS]
+    return (
+        lookup(placed, _categories(versions[PRODUCTS]), "product_id")
+        .groupBy(*_TOTAL)
+        .agg(F.expr("count(DISTINCT order_id) AS orders"), *sums)
     )
 
 

@@ -14,10 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storeline.functions.money import MONEY_SUM
 from storeline.functions.times import bucket_start, sliding_window_ends
-from storeline.operators.joins import restrict_to
 from storeline.operators.keyed import net_change, net_totals
-from storeline.plans.store import live, newest, newest_typed, state_table
-from storeline.session import cached
+from storeline.plans.store import live, newest_typed, state_table, transition
 from storeline.sources.schemas import ORDERS
 from storeline.sources.table import Table
 from storeline.streaming.runner import Pace, start_batches
@@ -75,11 +73,11 @@ def maintain_series(
         return series.amounts(live(versions).where("created_at IS NOT NULL"))
 
     def apply(batch: DataFrame, name: str) -> None:
-        with cached(newest_typed(batch, ORDERS)) as arrived:
-            before = state.read(lambda rows: restrict_to(rows, arrived.select("id")))
-            after = newest(before.unionByName(arrived))
-            # The state goes last, so that a replay of this batch still finds the earlier values.
+        if state.holds(name):
+            return
+        # The state is committed last, so that a replay of this batch finds the earlier values.
+        with state.appending(newest_typed(batch, ORDERS), name) as arrived:
+            before, after = transition(state, arrived)
             totals.append(net_change(amounts(before), amounts(after), series.keys), name)
-            state.append(arrived, name)
 
     return start_batches(order_changes, apply, f"{folder}/checkpoints/{series.name}", pace)

@@ -168,6 +168,21 @@ def test_revenue_follows_lines_orders_and_products_as_they_change(spark, inputs,
     assert_rows(result.drop("order_date", "units_sold"), expected)
 
 
+@pytest.mark.parametrize("interrupted", ["revenue/totals", "revenue/baskets"])
+def test_revenue_counts_an_interrupted_batch_once(spark, inputs, out, monkeypatch, interrupted):
+    inputs.add("product_changes", [change(1, category="Toys")]).add("order_changes", [order(1)])
+    inputs.add("order_item_changes", [line(1), line(2, order_id=None)])
+    jobs.changes_to_campaign_revenue(spark, inputs.folder, out=out)
+    inputs.add("product_changes", [change(1, 2, "u", category="Books")])
+    inputs.add("order_item_changes", [line(3)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        fail_before_committing(patch, interrupted)
+        jobs.changes_to_campaign_revenue(spark, inputs.folder, out=out)
+    inputs.add("order_changes", [order(1, 2, "d")])
+    result = jobs.changes_to_campaign_revenue(spark, inputs.folder, out=out)
+    assert_rows(result, [(None, None, "Books", 3, 1, 3, 30.0)])
+
+
 def test_campaign_edits_apply_to_later_changes_without_a_restart(spark, inputs, out):
     pace = Pace(every_seconds=1)
     changes = stream_changes(spark, inputs.add("order_changes", [order(1)]).folder, ORDERS, pace)

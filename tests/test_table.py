@@ -35,6 +35,15 @@ def test_replayed_batch_is_written_once_even_after_compaction(spark, out):
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_lent_rows_are_added_only_if_the_block_succeeds(spark, out):
+    table = Table(spark, out, schema="id bigint")
+    with pytest.raises(OSError), table.appending(spark.range(5), "query/0"):
+        raise OSError("stopped before the commit")
+    with table.appending(spark.range(2), "query/0") as lent:
+        assert (lent.count(), table.read().count()) == (2, 0)
+    assert_rows(table.read(), [(0,), (1,)])
+
+
 def test_new_columns_are_null_in_older_rows(spark, out):
     table = Table(spark, out)
     table.append(spark.sql("SELECT 1 AS id, 'x' AS old"))
