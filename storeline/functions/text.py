@@ -2,7 +2,7 @@
 
 import re
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -16,6 +16,11 @@ def quoted(text: str) -> str:
     return "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
+def is_among(value: str, texts: Collection[str]) -> str:
+    """SQL for whether a value is one of the given texts, of which there may be none."""
+    return f"({value} IN ({', '.join(map(quoted, texts))}))" if texts else "false"
+
+
 def first_filled(*texts: str) -> Column:
     """The first value that is neither null nor empty."""
     filled = ", ".join(f"nullif({text}, '')" for text in texts)

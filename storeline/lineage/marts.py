@@ -1,7 +1,7 @@
 """Column lineage of the views that this library defines itself.
 
-The lineage of the warehouse views is declared below, where a reader can check it and a change to
-it shows up in review. Before it is published it is held against the views' actual plans.
+The lineage of the warehouse views is declared below, where it is easy to read. Before it is
+published it is held against the views' actual plans.
 """
 
 import json

@@ -5,42 +5,33 @@ parallel paths don't multiply. Progress is checkpointed to shared storage after
 """
 
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.operators.joins import skew_join
 from storeline.operators.keyed import first_per_key
-from storeline.session import concurrently, materialize, measured
+from storeline.session import concurrently, materialize
 
 # How many times the number of edges a table of longer jumps may take to compute.
 _JUMP_BUDGET = 4
 
 
-class _Progress(NamedTuple):
-    """Checkpointed rows with ``hops``, and the greatest of those; -1 if there are no rows."""
-
-    rows: DataFrame
-    farthest: int
-
-
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes with a path from ``src`` to ``dst``, and its fewest ``hops``.
 
     Each pass extends the pairs at the greatest distance so far by all known pairs. That doubles
     the distance covered, so a chain of a thousand edges takes ten passes.
     """
-    known = _saved(edges.where("src != dst").selectExpr("src", "dst", "1 AS hops").distinct())
+    known = materialize(edges.where("src != dst").selectExpr("src", "dst", "1 AS hops").distinct())
     covered = 1
-    while known.farthest == covered:
-        ends = known.rows.where(f"hops = {covered}").selectExpr("src", "dst AS via")
-        onward = known.rows.selectExpr("src AS via", "dst", f"hops + {covered} AS hops")
-        longer = skew_join(ends, onward, ["via"]).where("src != dst").drop("via")
-        pairs = known.rows.unionByName(longer).groupBy("src", "dst")
-        known = _saved(pairs.agg(F.expr("min(hops) AS hops")))
+    while not (farthest := known.where(f"hops = {covered}")).isEmpty():
+        onward = known.selectExpr("src AS via", "dst", f"hops + {covered} AS hops")
+        longer = skew_join(farthest.selectExpr("src", "dst AS via"), onward, ["via"])
+        pairs = known.unionByName(longer.where("src != dst").drop("via"))
+        known = materialize(pairs.groupBy("src", "dst").agg(F.expr("min(hops) AS hops")))
         covered *= 2
-    return known.rows
+    return known
 
 
 def spread(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -57,38 +48,34 @@ def spread(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> D
     spark = seeds.sparkSession
     carried = [name for name in seeds.columns if name not in ("node", "label")]
 
-    def nearest(arrivals: DataFrame) -> _Progress:
+    def nearest(arrivals: DataFrame) -> DataFrame:
         if carried:
-            return _saved(first_per_key(arrivals, ["node", "label"], "hops", *carried))
-        return _saved(arrivals.groupBy("node", "label").agg(F.expr("min(hops) AS hops")))
+            return materialize(first_per_key(arrivals, ["node", "label"], "hops", *carried))
+        return materialize(arrivals.groupBy("node", "label").agg(F.expr("min(hops) AS hops")))
 
-    steps = edges.where("src != dst").selectExpr("src AS node", "dst").distinct()
-    known, (jumps, edge_count) = concurrently(
+    known, jumps = concurrently(
         spark,
         partial(nearest, seeds.selectExpr("*", "0 AS hops")),
-        partial(measured, steps, "count(*)"),
+        partial(materialize, edges.where("src != dst").selectExpr("src AS node", "dst").distinct()),
     )
+    budget = _JUMP_BUDGET * jumps.count()
     stride, covered, may_double = 1, 0, True
-    while known.farthest == covered and covered != max_hops:
+    while covered != max_hops and not known.where(f"hops = {covered}").isEmpty():
         goal = covered + stride if max_hops is None else min(covered + stride, max_hops)
-        frontier = known.rows.where(f"hops > {covered - stride} AND hops <= {goal - stride}")
+        frontier = known.where(f"hops > {covered - stride} AND hops <= {goal - stride}")
         arrivals = skew_join(frontier, jumps, ["node"]).selectExpr(
             "dst AS node", "label", *carried, f"hops + {stride} AS hops"
         )
-        advance = partial(nearest, known.rows.unionByName(arrivals))
+        advance = partial(nearest, known.unionByName(arrivals))
         if may_double and goal != max_hops:
-            double = partial(_doubled, jumps, _JUMP_BUDGET * edge_count)
-            known, longer = concurrently(spark, advance, double)
-            if may_double := longer is not None:
+            known, longer = concurrently(spark, advance, partial(_doubled, jumps, budget))
+            may_double = longer is not None
+            if may_double:
                 jumps, stride = longer, stride * 2
         else:
             known = advance()
         covered = goal
-    return known.rows
-
-
-def _saved(rows: DataFrame) -> _Progress:
-    return _Progress(*measured(rows, "coalesce(max(hops), -1)"))
+    return known
 
 
 def _doubled(jumps: DataFrame, budget: int) -> DataFrame | None:

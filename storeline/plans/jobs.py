@@ -56,7 +56,8 @@ def orders_with_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Of the campaigns that run in the order's market on its day, the one that started last gets the
     credit, so overlapping campaigns never count revenue twice. Campaigns are read from their
-    source, not through change capture.
+    source, not through change capture: over JDBC an edit shows in the next query, and from
+    files after ``REFRESH TABLE``.
     """
     return marts.publish_view(Store.open(spark, data_dir), "orders_with_campaign")
 

@@ -9,8 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from storeline.settings import SHARED_FOLDER, setting
 
@@ -23,8 +22,6 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the legacy type, this one has statistics, so filters on times can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A small cached batch becomes few partitions, and so few files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A streaming batch runs dozens of plans, which shouldn't be compiled anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
@@ -64,13 +61,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
-    """``materialize`` rows and compute an aggregate over them in the same job."""
-    observation = Observation()
-    saved = materialize(rows.observe(observation, F.expr(f"{aggregate} AS value")))
-    return saved, observation.get["value"]
-
-
 def has_few_splits(scanned: DataFrame) -> bool:
     """Whether reading freshly scanned rows would leave half of the cores idle."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
@@ -88,6 +78,11 @@ def on_all_cores(scanned: DataFrame, *by: str) -> DataFrame:
     return scanned.repartition(scanned.sparkSession.sparkContext.defaultParallelism, *by)
 
 
+def in_splits_of(rows: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Undo ``on_all_cores`` on cached results, so that a small input is written as few files."""
+    return rows.coalesce(max(scanned.rdd.getNumPartitions(), 1))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the block. Lost partitions are recomputed from their source."""

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storeline.functions.money import MONEY_SUM
-from storeline.functions.text import translate_value
+from storeline.functions.text import is_among, translate_value
 from storeline.operators.keyed import union_all
-from storeline.session import cached, concurrently
+from storeline.session import cached, concurrently, in_splits_of
 from storeline.sources.files import literal_rows
 from storeline.sources.table import Table, stream_appended_parts
 from storeline.streaming.runner import Pace, start_batches
@@ -110,17 +110,17 @@ def replicate(records: DataFrame, target: Database, pace: Pace) -> StreamingQuer
             F.expr("map_filter(image, (name, value) -> NOT is_variant_null(value)) AS image"),
             F.when(is_bad, F.struct(*batch.columns, "kind", "wrapped")).alias("bad"),
         )
+        with cached(decoded):
+            schemas, gathered = _evolved_columns(decoded, target), in_splits_of(decoded, batch)
 
-        def append(table: str, columns: Mapping[str, str]) -> None:
-            images = decoded.where(F.col("table") == table)
-            target.tables[table].append(images.select(_row_columns(columns)), name)
+            def append(table: str) -> None:
+                images = gathered.where(F.col("table") == table)
+                target.tables[table].append(images.select(_row_columns(schemas[table])), name)
 
-        with cached(decoded):
-            schemas = _evolved_columns(decoded, target)
             concurrently(
                 spark,
-                partial(quarantine.append, decoded.where("bad IS NOT NULL").select("bad.*"), name),
-                *[partial(append, table, columns) for table, columns in schemas.items()],
+                partial(quarantine.append, gathered.where("bad IS NOT NULL").select("bad.*"), name),
+                *[partial(append, table) for table in schemas],
             )
 
     routed = records.where(F.col("topic").isin(*target.routing.topics))
@@ -173,7 +173,7 @@ def _evolved_columns(decoded: DataFrame, target: Database) -> dict[str, dict[str
     new_members = (
         decoded.where("table IS NOT NULL")
         .select("table", F.explode("image"))
-        .where(~F.concat_ws("/", "table", F.lower("key")).isin(known))
+        .where("NOT " + is_among("table || '/' || lower(key)", known))
         .where(F.col("key").rlike(_COLUMN_NAME))
         .groupBy("table", "key")
         .agg(F.schema_of_variant_agg("value").alias("json_type"))
@@ -196,10 +196,10 @@ def _column_type(member: str, json_type: str) -> str:
 
 
 def _row_columns(columns: Mapping[str, str]) -> list[Column]:
-    others = F.map_filter("image", lambda member, _: ~member.isin(list(columns)))
+    others = f"map_filter(image, (member, value) -> NOT {is_among('member', columns)})"
     return [
         *image_columns(columns),
-        F.col("log_offset").alias("_log_offset"),
-        F.size("image").alias("_filled_columns"),
-        F.when(F.size(others) > 0, F.to_json(others)).alias("_other_members"),
+        F.expr("log_offset AS _log_offset"),
+        F.expr("size(image) AS _filled_columns"),
+        F.expr(f"IF(size({others}) > 0, to_json({others}), NULL) AS _other_members"),
     ]

@@ -77,7 +77,10 @@ def start_batches(
     """Call ``apply`` with each batch and a name for it that stays the same when it is replayed."""
 
     def apply_named(batch: DataFrame, number: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # The session is the query's own. In it a small cached batch gets few partitions and files.
+        spark = batch.sparkSession
+        spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(batch, f"{query_id}/{number}")
 
     return _start(stream.writeStream.foreachBatch(apply_named), checkpoint, pace)

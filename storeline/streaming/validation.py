@@ -1,12 +1,10 @@
 """Sorting raw records into usable and bad ones, so that bad ones neither stop a job nor vanish."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storeline.session import cached, concurrently
+from storeline.session import cached, in_splits_of
 from storeline.sources.schemas import SCHEMAS
 from storeline.sources.table import Table
 from storeline.streaming.runner import Pace, start_batches
@@ -33,11 +31,8 @@ def validate_records(records: DataFrame, folder: str, pace: Pace) -> StreamingQu
     def apply(batch: DataFrame, name: str) -> None:
         is_bad = F.col("kind").isin(*BAD_KINDS)
         with cached(classify(batch).select(*batch.columns, "kind", "wrapped")) as labelled:
-            concurrently(
-                spark,
-                partial(quarantine.append, labelled.where(is_bad), name),
-                partial(passed.append, labelled.where(~is_bad), name),
-            )
+            passed.append(labelled.where(~is_bad), name)
+            quarantine.append(in_splits_of(labelled, batch).where(is_bad), name)
 
     return start_batches(records, apply, f"{folder}/checkpoints/validation", pace)
 

@@ -10,7 +10,7 @@ from storeline.functions.documents import with_computed, with_members
 from storeline.functions.text import entries, translate_value
 from storeline.operators.joins import BYTES_PER_KEY, broadcast_if_small, skew_join
 from storeline.operators.keyed import absent_from, first_per_key
-from storeline.session import has_few_splits, materialize, measured, on_all_cores
+from storeline.session import has_few_splits, materialize, on_all_cores
 
 # Catalog labels of the wire format's logical types, and of its physical types.
 LOGICAL_TYPE_LABELS = {
@@ -118,13 +118,13 @@ def _probed(records: DataFrame) -> DataFrame:
     Its later records are parsed only if that finds none.
     """
     rank = F.expr("row_number() OVER (PARTITION BY topic ORDER BY log_offset)")
-    probes, size = measured(
+    probes = materialize(
         records.withColumn("rank", rank)
         .where(f"rank <= {PROBED_RECORDS}")
         .groupBy("topic")
-        .agg(F.expr("max(log_offset) AS probed_until")),
-        f"coalesce(sum(octet_length(topic) + {2 * BYTES_PER_KEY}), 0)",
+        .agg(F.expr("max(log_offset) AS probed_until"))
     )
+    size = probes.agg(F.sum(F.octet_length("topic") + 2 * BYTES_PER_KEY)).first()[0] or 0
 
     def among(topics: DataFrame, offsets: str) -> DataFrame:
         wanted = broadcast_if_small(topics, size)

@@ -93,6 +93,14 @@ def test_latest_start_then_smallest_id_gets_the_credit(spark, inputs):
     assert_rows(overlaps, [("1,9,10", 1), ("1", 1), ("", 3)], "campaign_ids", "line_count")
 
 
+def test_a_published_view_shows_campaign_edits(spark, inputs):
+    inputs.add("order_changes", [order(1)]).add("order_item_changes", [line(1)])
+    assert_rows(jobs.orders_with_campaign(spark, inputs.folder), [(None,)], "campaign_id")
+    inputs.add("campaigns", [campaign(7, "EMEA", "2025-06-01", "2025-06-30")])
+    spark.sql("REFRESH TABLE orders_with_campaign")
+    assert_rows(spark.table("orders_with_campaign"), [(7,)], "campaign_id")
+
+
 def test_stretches_agree_with_trying_every_campaign(spark):
     draw = random.Random(8)
     days = [date(year, 1, 1) + timedelta(n) for year in (1970, 2025, 2100) for n in range(-40, 40)]
