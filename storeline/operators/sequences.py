@@ -1,9 +1,9 @@
 """Ordered computations per key that never put a hot key into one task.
 
-A plain window sorts all of a key's rows in a single task. These operators cut a key's sequence
-into *spans*, given by an expression that never decreases along the order (a minute of commit
-time, a block of offsets). They work on all spans in parallel and then pass only one or two rows
-per span through a second window to connect them. That costs further shuffles, so
+A plain window sorts all of a key's rows in a single task. Told that their keys are ``hot``, these
+operators first cut the sequences into *spans* of about equal size by range partitioning, however
+the rows are spread over time. They work on all spans in parallel and pass only one summary per span
+through a second window to connect them. That costs a checkpoint and further shuffles, so
 ``split_hot_keys`` reserves it for the keys that need it.
 """
 
@@ -12,29 +12,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeline.session import materialize
+
 # A key is hot from this many rows on.
 HOT_KEY_ROWS = 20_000
 # Only the largest keys are singled out. Each of the others then has under 0.01% of all rows.
 _MAX_HOT_KEYS = 10_000
 
+# How a running aggregate within a span combines with that of all the spans before it.
+_WITH_CARRIED = {"max": "greatest(_within, _carried)", "sum": "_within + coalesce(_carried, 0)"}
 _ALL_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
-def time_span(millis: str) -> str:
-    """Spans of about a minute of epoch milliseconds."""
-    return f"shiftright({millis}, 16)"
-
-
-def offset_span(offset: str) -> str:
-    """Spans of about a quarter of a million log positions."""
-    return f"shiftright({offset}, 18)"
-
-
 def split_hot_keys(
-    rows: DataFrame, key: str, span: str, compute: Callable[[DataFrame, str | None], DataFrame]
+    rows: DataFrame, key: str, compute: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:
-    """Apply a per-key computation: with the span to hot integer keys, with None to all others.
+    """Apply a per-key computation to the hot integer keys and to the rest, telling it which.
 
     Finding the hot keys reads one column. The others are shuffled by key once, and everything in
     ``compute`` that groups by the key shares that shuffle. Both ways give the same result.
@@ -42,17 +36,17 @@ def split_hot_keys(
     sizes = rows.groupBy(key).count().where(f"count >= {HOT_KEY_ROWS} AND {key} IS NOT NULL")
     hot = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
     if not hot:
-        return compute(rows.repartition(key), None)
+        return compute(rows.repartition(key), False)
     is_hot = f"({key} IN ({', '.join(f'{row[key]:d}' for row in hot)}))"
-    ordinary = compute(rows.where(f"{is_hot} IS NOT TRUE").repartition(key), None)
-    return ordinary.unionByName(compute(rows.where(is_hot), span))
+    ordinary = compute(rows.where(f"{is_hot} IS NOT TRUE").repartition(key), False)
+    return ordinary.unionByName(compute(rows.where(is_hot), True))
 
 
 def with_neighbours(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    span: str | None,
+    hot: bool,
     columns: Sequence[str],
     number_as: str | None = None,
 ) -> DataFrame:
@@ -61,73 +55,36 @@ def with_neighbours(
     They are null at the ends of the sequence. ``number_as`` names a further column that counts
     each key's rows from 1. The order must be unique within a key, and the key not null.
     """
-    values = f"struct({', '.join(columns)})"
-    in_key = _over([key], order)
-
-    def within(window: str, source: DataFrame) -> DataFrame:
-        return source.selectExpr(
-            "*",
-            f"lag({values}) {window} AS previous",
-            f"lead({values}) {window} AS next",
-            f"row_number() {window} AS _place",
-        )
-
-    if span is None:
-        placed = within(in_key, rows)
-    else:
-        local = within(_over([key, "_span"], order), rows.withColumn("_span", F.expr(span)))
-        inner = local.where("previous IS NOT NULL AND next IS NOT NULL")
-        borders = local.where("previous IS NULL OR next IS NULL").withColumns(
-            {
-                "previous": F.expr(f"coalesce(previous, lag({values}) {in_key})"),
-                "next": F.expr(f"coalesce(next, lead({values}) {in_key})"),
-                "_before": F.expr(
-                    f"sum(IF(next IS NULL, _place, 0)) {_over([key], order, _ALL_BEFORE)}"
-                ),
-            }
-        )
-        if number_as:
-            # The last row of a span that has inner rows tells them how many rows came before.
-            counted = borders.where("_place > 2").select(key, "_span", "_before")
-            inner = inner.join(counted, [key, "_span"])
-        placed = (
-            borders.unionByName(inner, allowMissingColumns=True)
-            .withColumn("_place", F.expr("int(coalesce(_before, 0) + _place)"))
-            .drop("_span", "_before")
-        )
-    return placed.withColumnRenamed("_place", number_as) if number_as else placed.drop("_place")
+    values, place = (f"struct({', '.join(names)})" for names in (columns, order))
+    window = _over([key, "_span"] if hot else [key], order)
+    added = [f"lag({values}) {window} AS previous", f"lead({values}) {window} AS next"]
+    added += [f"row_number() {window} AS {number_as}"] if number_as else []
+    if not hot:
+        return rows.selectExpr("*", *added)
+    across_spans = [
+        f"lag(max_by({values}, {place})) {_over([key], ['_span'])} AS _last_before",
+        f"lead(min_by({values}, {place})) {_over([key], ['_span'])} AS _first_after",
+        f"sum(count(*)) {_over([key], ['_span'], _ALL_BEFORE)} AS _before",
+    ]
+    connected = ["coalesce(previous, _last_before) previous", "coalesce(next, _first_after) next"]
+    connected += [f"int({number_as} + coalesce(_before, 0)) AS {number_as}"] if number_as else []
+    return _by_span(rows, [key], order, added, across_spans).selectExpr(*rows.columns, *connected)
 
 
 def with_running_max(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    span: str | None,
-    value: str,
-    name: str,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: bool, value: str, name: str
 ) -> DataFrame:
     """Add the greatest ``value`` among the key's rows up to and including each row.
 
     With a struct that starts with the order columns as the value, this is an as-of lookup. Keys
-    and spans must not be null.
+    must not be null.
     """
-    if span is None:
-        return rows.withColumn(name, F.expr(f"max({value}) {_over(keys, order, _UP_TO_HERE)}"))
-    spanned, span_keys = rows.withColumn("_span", F.expr(span)), [*keys, "_span"]
-    carried = (
-        spanned.groupBy(span_keys)
-        .agg(F.max(value).alias("_max"))
-        .selectExpr(*span_keys, f"max(_max) {_over(keys, ['_span'], _ALL_BEFORE)} AS _carried")
-        .where("_carried IS NOT NULL")
-    )
-    return (
-        with_running_max(spanned, span_keys, order, None, value, name)
-        .join(carried, span_keys, "left")
-        .selectExpr(*rows.columns, f"greatest({name}, _carried) AS {name}")
-    )
+    return _with_running(rows, keys, order, hot, "max", value, name)
 
 
-def floored_balance(movements: DataFrame, key: str, millis: str, amount: str) -> DataFrame:
+def floored_balance(
+    movements: DataFrame, key: str, millis: str, hot: bool, amount: str
+) -> DataFrame:
     """Per key, the final ``balance`` of signed amounts applied in time order, never below zero.
 
     ``shortfall`` is what the floor absorbed, which equals the lowest point of the plain running
@@ -138,20 +95,55 @@ def floored_balance(movements: DataFrame, key: str, millis: str, amount: str) ->
         F.expr(f"sum(greatest({amount}, 0)) AS added"),
         F.expr(f"-sum(least({amount}, 0)) AS taken"),
     )
-    totals = [F.expr("sum(added) AS added"), F.expr("sum(taken) AS taken")]
-    level_in_span = f"sum(added - taken) {_over([key, '_span'], [millis], _UP_TO_HERE)}"
-    level_before_span = f"sum(added - taken) {_over([key], ['_span'], _ALL_BEFORE)}"
     return (
-        moments.withColumn("_span", F.expr(time_span(millis)))
-        .withColumn("_level", F.expr(level_in_span))
-        .groupBy(key, "_span")
-        .agg(*totals, F.expr("min(_level) AS _lowest"))
-        .withColumn("_lowest", F.expr(f"_lowest + coalesce({level_before_span}, 0)"))
+        _with_running(moments, [key], [millis], hot, "sum", "added - taken", "_level")
         .groupBy(key)
-        .agg(*totals, F.expr("greatest(-min(_lowest), 0) AS shortfall"))
+        .agg(
+            F.expr("sum(added) AS added"),
+            F.expr("sum(taken) AS taken"),
+            F.expr("greatest(-min(_level), 0) AS shortfall"),
+        )
         .withColumn("balance", F.expr("added - taken + shortfall"))
     )
 
 
+def _with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    hot: bool,
+    function: str,
+    value: str,
+    name: str,
+) -> DataFrame:
+    aggregate = f"{function}({value})"
+    if not hot:
+        return rows.selectExpr("*", f"{aggregate} {_over(keys, order, _UP_TO_HERE)} AS {name}")
+    carried = f"{function}({aggregate}) {_over(keys, ['_span'], _ALL_BEFORE)} AS _carried"
+    within = f"{aggregate} {_over([*keys, '_span'], order, _UP_TO_HERE)} AS _within"
+    spanned = _by_span(rows, keys, order, [within], [carried])
+    return spanned.selectExpr(*rows.columns, f"{_WITH_CARRIED[function]} AS {name}")
+
+
+def _by_span(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    within: Sequence[str],
+    across: Sequence[str],
+) -> DataFrame:
+    """Add windows ``within`` each row's ``_span``, and ones ``across`` the spans' aggregates.
+
+    The ranges come from a sample, so the checkpoint is what makes both kinds agree on them. The
+    number of partitions is stated, so that adaptive execution doesn't merge the spans again.
+    """
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_ranges = rows.repartitionByRange(count, *keys, *order)
+    spanned = materialize(in_ranges.withColumn("_span", F.spark_partition_id()))
+    span = [*keys, "_span"]
+    summaries = spanned.groupBy(span).agg(*map(F.expr, across))
+    return spanned.repartition(count, *span).selectExpr("*", *within).join(summaries, span)
+
+
 def _over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"

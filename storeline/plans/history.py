@@ -12,9 +12,7 @@ from storeline.operators.joins import skew_join
 from storeline.operators.keyed import diff_pairs, union_all
 from storeline.operators.sequences import (
     floored_balance,
-    offset_span,
     split_hot_keys,
-    time_span,
     with_neighbours,
     with_running_max,
 )
@@ -34,17 +32,15 @@ from storeline.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, StoreTable
 LIFE_CYCLE = ("pending", "processing", "shipped", "delivered")
 TERMINAL_STATUSES = ("delivered", "cancelled")
 
-_COMMIT_SPAN = time_span("version_ms")
-
 
 def order_version_history(order_changes: DataFrame) -> DataFrame:
     """Every version of every order, with its period of validity and the values before it."""
 
-    def in_sequence(changes: DataFrame, span: str | None) -> DataFrame:
+    def in_sequence(changes: DataFrame, hot: bool) -> DataFrame:
         versions = typed(distinct_versions(changes), ORDERS)
-        return _with_neighbours(versions, span, "status", "total", "version_ms", number_as="number")
+        return _with_neighbours(versions, hot, "status", "total", "version_ms", number_as="number")
 
-    return split_hot_keys(order_changes, "id", _COMMIT_SPAN, in_sequence).select(
+    return split_hot_keys(order_changes, "id", in_sequence).select(
         F.expr("id AS order_id"),
         F.expr("number AS version_no"),
         "op",
@@ -61,10 +57,10 @@ def order_version_history(order_changes: DataFrame) -> DataFrame:
 def status_transitions(order_changes: DataFrame) -> DataFrame:
     """How often orders went from one status to another, and whether that step is regular."""
 
-    def steps_per_order(changes: DataFrame, span: str | None) -> DataFrame:
+    def steps_per_order(changes: DataFrame, hot: bool) -> DataFrame:
         versions = live(distinct_versions(changes)).where("status IS NOT NULL")
         return (
-            _with_neighbours(versions, span, "status")
+            _with_neighbours(versions, hot, "status")
             .where("status != previous.status")
             .groupBy("id", F.expr("previous.status AS from_status"), F.expr("status AS to_status"))
             .count()
@@ -73,7 +69,7 @@ def status_transitions(order_changes: DataFrame) -> DataFrame:
     cycle = F.lit(list(LIFE_CYCLE))
     from_step, to_step = (F.array_position(cycle, F.col(c)) for c in ("from_status", "to_status"))
     return (
-        split_hot_keys(order_changes, "id", _COMMIT_SPAN, steps_per_order)
+        split_hot_keys(order_changes, "id", steps_per_order)
         .groupBy("from_status", "to_status")
         .agg(F.sum("count").alias("transitions"), F.count("*").alias("orders"))
         .withColumn("regular", (from_step > 0) & (to_step == from_step + 1))
@@ -84,13 +80,13 @@ def status_transitions(order_changes: DataFrame) -> DataFrame:
 def price_history(product_changes: DataFrame) -> DataFrame:
     """Each product's first price and every change of it, with the change's relative size."""
 
-    def price_steps(changes: DataFrame, span: str | None) -> DataFrame:
+    def price_steps(changes: DataFrame, hot: bool) -> DataFrame:
         prices = typed(live(distinct_versions(changes)), PRODUCTS).where("price IS NOT NULL")
-        steps = _with_neighbours(prices, span, "price").where("NOT price <=> previous.price")
+        steps = _with_neighbours(prices, hot, "price").where("NOT price <=> previous.price")
         steps = steps.select("id", *VERSION_ORDER, "price")
-        return _with_neighbours(steps, span, "price", "version_ms", number_as="step_no")
+        return _with_neighbours(steps, hot, "price", "version_ms", number_as="step_no")
 
-    return split_hot_keys(product_changes, "id", _COMMIT_SPAN, price_steps).select(
+    return split_hot_keys(product_changes, "id", price_steps).select(
         F.expr("id AS product_id"),
         "step_no",
         from_millis("version_ms").alias("valid_from"),
@@ -108,10 +104,10 @@ def inventory_replay(product_changes: DataFrame, store: Store) -> DataFrame:
     take the stock below zero; what it couldn't take is ``short_units``.
     """
 
-    def notable_levels(changes: DataFrame, span: str | None) -> DataFrame:
+    def notable_levels(changes: DataFrame, hot: bool) -> DataFrame:
         levels = distinct_versions(changes).withColumn("stock", F.expr("bigint(inventory)"))
         return (
-            _with_neighbours(levels, span, "stock")
+            _with_neighbours(levels, hot, "stock")
             .where("previous IS NULL OR next IS NULL OR stock > previous.stock")
             .selectExpr(
                 "id",
@@ -122,13 +118,16 @@ def inventory_replay(product_changes: DataFrame, store: Store) -> DataFrame:
             )
         )
 
+    def balances(movements: DataFrame, hot: bool) -> DataFrame:
+        return floored_balance(movements, "id", "at_ms", hot, "units")
+
     counted = product_changes.where("inventory IS NOT NULL")
-    levels = materialize(split_hot_keys(counted, "id", _COMMIT_SPAN, notable_levels))
+    levels = materialize(split_hot_keys(counted, "id", notable_levels))
     openings = levels.where("is_opening").selectExpr("id", "at_ms AS start_ms", "units start_units")
     sales = skew_join(_sales(store), openings, ["id"]).where("at_ms > start_ms")
     movements = union_all([rows.select("id", "at_ms", "units") for rows in (levels, sales)])
     return (
-        floored_balance(movements, "id", "at_ms", "units")
+        split_hot_keys(materialize(movements), "id", balances)
         .join(openings, "id")
         .join(levels.where("closing IS NOT NULL").select("id", "closing"), "id")
         .selectExpr(
@@ -180,11 +179,11 @@ def change_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
     A change is late if a change of the same row with a later commit time arrived before it.
     """
 
-    def counts_per_row(records: DataFrame, span: str | None) -> DataFrame:
+    def counts_per_row(records: DataFrame, hot: bool) -> DataFrame:
         changes = records.groupBy(records.columns).count()
         row = ["id", "table_name"]
         return (
-            with_running_max(changes, row, ["log_offset"], span, "version_ms", "latest_ms")
+            with_running_max(changes, row, ["log_offset"], hot, "version_ms", "latest_ms")
             .groupBy(*row, "op")
             .agg(
                 F.expr("sum(count) AS records"),
@@ -198,7 +197,7 @@ def change_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
     columns = ("id", "log_offset", "__op AS op", "__source_ts_ms AS version_ms")
     logs = [rows.selectExpr(*columns, f"'{name}' AS table_name") for name, rows in feeds.items()]
     return (
-        split_hot_keys(union_all(logs), "id", offset_span("log_offset"), counts_per_row)
+        split_hot_keys(union_all(logs), "id", counts_per_row)
         .groupBy("table_name", "op")
         .agg(
             F.expr("sum(records) AS records"),
@@ -212,9 +211,9 @@ def change_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _with_neighbours(
-    versions: DataFrame, span: str | None, *columns: str, number_as: str | None = None
+    versions: DataFrame, hot: bool, *columns: str, number_as: str | None = None
 ) -> DataFrame:
-    return with_neighbours(versions, "id", VERSION_ORDER, span, columns, number_as)
+    return with_neighbours(versions, "id", VERSION_ORDER, hot, columns, number_as)
 
 
 def _sales(store: Store) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storeline.functions.money import MONEY_SUM
 from storeline.operators.joins import lookup
 from storeline.operators.keyed import last_per_key, union_all
-from storeline.operators.sequences import time_span, with_running_max
+from storeline.operators.sequences import split_hot_keys, with_running_max
 from storeline.plans.campaigns import with_covering_campaigns
 from storeline.plans.history import LIFE_CYCLE, TERMINAL_STATUSES
 from storeline.plans.sales import summed_lines
@@ -129,15 +129,13 @@ def order_region_mismatches(store: Store, customer_changes: DataFrame) -> DataFr
             "unix_millis(created_at) AS at_ms",
         )
     )
-    # A version has a null order_id, which sorts it before the orders of its millisecond.
-    timeline = with_running_max(
-        materialize(union_all([orders, moves])),
-        ["customer_id"],
-        ["at_ms", "order_id"],
-        time_span("at_ms"),
-        "residence",
-        "in_force",
-    )
+
+    def in_force(events: DataFrame, hot: bool) -> DataFrame:
+        # A version has a null order_id, which sorts it before the orders of its millisecond.
+        order = ["at_ms", "order_id"]
+        return with_running_max(events, ["customer_id"], order, hot, "residence", "in_force")
+
+    timeline = split_hot_keys(materialize(union_all([orders, moves])), "customer_id", in_force)
     mismatches = timeline.where(
         "order_id IS NOT NULL AND in_force IS NOT NULL AND NOT order_region <=> in_force.region"
     ).selectExpr(

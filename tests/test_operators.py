@@ -72,8 +72,17 @@ def test_net_change_leaves_out_what_cancels(spark):
     assert_rows(net_change(before, after, ["key"]), [(2, 0, 2), (3, 1, 0), (None, -1, -1)])
 
 
-@pytest.mark.parametrize("span", [None, "at", "shiftright(at, 2)", "shiftright(at, 5)"])
-def test_neighbours_and_running_max_do_not_depend_on_the_spans(spark, span):
+@pytest.fixture(params=[0, 1, 7, 100], ids=lambda spans: f"{spans} spans")
+def spanning(request, spark):
+    """A session that cuts hot keys into that many spans, and whether keys count as hot at all."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", max(request.param, 1))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session, request.param > 0
+
+
+def test_neighbours_and_running_max_do_not_depend_on_the_spans(spanning):
+    spark, hot = spanning
     events = random_events(3)
     rows = literal_rows(spark, events, EVENT)
     neighbours, maxima = [], []
@@ -83,11 +92,11 @@ def test_neighbours_and_running_max_do_not_depend_on_the_spans(spark, span):
             neighbours.append((*event, padded[place - 1], padded[place + 1], place))
             so_far = [value for *_, value in sequence[:place] if value is not None]
             maxima.append((*event, max(so_far, default=None)))
-    numbered = sequences.with_neighbours(rows, "key", ["at"], span, ["value"], "place")
+    numbered = sequences.with_neighbours(rows, "key", ["at"], hot, ["value"], "place")
     assert_rows(numbered, neighbours)
-    unnumbered = sequences.with_neighbours(rows, "key", ["at"], span, ["value"])
+    unnumbered = sequences.with_neighbours(rows, "key", ["at"], hot, ["value"])
     assert_rows(unnumbered, [row[:-1] for row in neighbours])
-    assert_rows(sequences.with_running_max(rows, ["key"], ["at"], span, "value", "max"), maxima)
+    assert_rows(sequences.with_running_max(rows, ["key"], ["at"], hot, "value", "max"), maxima)
 
 
 def test_only_hot_keys_get_spans(spark, monkeypatch):
@@ -96,13 +105,21 @@ def test_only_hot_keys_get_spans(spark, monkeypatch):
     marked = sequences.split_hot_keys(
         literal_rows(spark, events, EVENT),
         "key",
-        "at",
-        lambda rows, span: rows.selectExpr("*", f"{span is not None} AS spanned"),
+        lambda rows, hot: rows.selectExpr("*", f"{hot} AS spanned"),
     )
     assert_rows(marked, [(*event, event[0] == 0) for event in events])
 
 
-def test_floored_balance_equals_a_step_by_step_loop(spark):
+@pytest.mark.parametrize("spanning", [7], indirect=True)
+@pytest.mark.parametrize("at", ["0", "id * id * id", "IF(id = 0, -9e18, 1)"])
+def test_spans_are_even_however_a_hot_key_is_spread_over_time(spanning, at):
+    rows = spanning[0].range(7000).selectExpr("0 AS key", f"bigint({at}) AS at", "id")
+    spanned = sequences._by_span(rows, ["key"], ["at", "id"], [], ["count(*) AS size"])
+    assert spanned.selectExpr("max(size)").first()[0] < 2000
+
+
+def test_floored_balance_equals_a_step_by_step_loop(spanning):
+    spark, hot = spanning
     movements = [(key, at // 4 * 20_000, value or 0) for key, at, value in random_events(5)]
     ledger = defaultdict(lambda: [0, 0, 0, 0])
     for key, _, amount in sorted(movements, key=lambda movement: (movement[1], movement[2] < 0)):
@@ -110,7 +127,8 @@ def test_floored_balance_equals_a_step_by_step_loop(spark):
         short += max(-amount - balance, 0)
         balance = max(balance + amount, 0)
         ledger[key] = [added + max(amount, 0), taken + max(-amount, 0), short, balance]
-    result = sequences.floored_balance(literal_rows(spark, movements, EVENT), "key", "at", "value")
+    rows = literal_rows(spark, movements, EVENT)
+    result = sequences.floored_balance(rows, "key", "at", hot, "value")
     assert_rows(result, [(key, *figures) for key, figures in ledger.items()])
 
 

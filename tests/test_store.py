@@ -179,11 +179,12 @@ def test_region_is_judged_by_the_version_in_force(spark, inputs):
         "price_history",
         "inventory_replay",
         "change_counts",
+        "order_region_mismatches",
     ],
 )
 def test_history_is_exact_when_one_key_has_a_third_of_the_rows(spark, inputs, monkeypatch, name):
     monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 100)
-    for feed in ("order_changes", "product_changes", "order_item_changes"):
+    for feed in ("customer_changes", "order_changes", "product_changes", "order_item_changes"):
         rows = given_table(feed).to_pylist()
         for row in rows:
             if row["log_offset"] % 3 == 0:
