@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from storeline.session import materialize
 
-# A key is hot from this many rows on.
-HOT_KEY_ROWS = 20_000
+# A key is hot from this many rows on. One task sorts fewer sooner than they could be split up.
+HOT_KEY_ROWS = 200_000
 # Only the largest keys are singled out. Each of the others then has under 0.01% of all rows.
 _MAX_HOT_KEYS = 10_000
 

@@ -56,8 +56,8 @@ def orders_with_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Of the campaigns that run in the order's market on its day, the one that started last gets the
     credit, so overlapping campaigns never count revenue twice. Campaigns are read from their
-    source, not through change capture: over JDBC an edit shows in the next query, and from
-    files after ``REFRESH TABLE``.
+    source, not through change capture: over JDBC an edit shows in the next query, and from files
+    after ``REFRESH TABLE``.
     """
     return marts.publish_view(Store.open(spark, data_dir), "orders_with_campaign")
 
@@ -504,7 +504,8 @@ def version_table_compaction(
 
     Readers then needn't pick versions. Deletes stay, so that a late change can't revive a row, and
     the earlier table is readable until the new one is whole. If ``change_stream_ingest`` hasn't
-    landed the table there, it is first loaded from its log.
+    landed the table there, it is first loaded from its log. A table has one writer, so stop that
+    stream meanwhile.
     """
     source, folder = store_table(table), output_folder(spark, out)
     versions = loading.version_table(spark, folder, source)

@@ -28,7 +28,12 @@ TIME_GRAINS = ("day", "week", "month", "quarter", "year")
 
 
 class Metric(NamedTuple):
-    """An aggregate in SQL. One over order lines names the columns it needs besides their sums."""
+    """An aggregate in SQL.
+
+    One over order lines reads the sums of ``sales.summed_lines`` and names the other columns that
+    it ``needs``. In it ``{orders}`` stands for the number of distinct orders and ``{budget}`` for
+    the budgets of the group's campaigns.
+    """
 
     sql: str
     needs: tuple[str, ...] = ()

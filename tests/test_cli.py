@@ -36,6 +36,11 @@ def test_mistakes_are_reported_before_spark_starts(run, arguments):
         run(*arguments)
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_runs_get_their_own_folder_in_shared_storage(spark):
     first, second = output_folder(spark, None), output_folder(spark, None)
     assert first != second and first.startswith(shared_folder(spark))
