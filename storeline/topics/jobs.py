@@ -61,7 +61,7 @@ def fulfillment_metrics(spark: SparkSession, data_dir: str, *, out: str | None =
 
     One row per order and shipment, or one with nulls if it has none. Days are UTC calendar days.
     """
-    tables = shop.current_tables(_records(spark, data_dir), [shop.ORDERS, shop.SHIPMENTS])
+    tables = _current(spark, data_dir, shop.ORDERS, shop.SHIPMENTS)
     return _publish(shop.fulfillment_metrics(*tables), "fulfillment_metrics", out)
 
 
@@ -80,7 +80,7 @@ def executive_dashboard(spark: SparkSession, data_dir: str, *, out: str | None =
     One row drawn from the four views above, so that it agrees with them: customers, revenue, order
     value, best category, delivery time and the share delivered.
     """
-    tables = shop.current_tables(_records(spark, data_dir), shop.SHOP_TABLES)
+    tables = _current(spark, data_dir, *shop.SHOP_TABLES)
     views = shop.derived_views(dict(zip(shop.SHOP_TABLES, tables, strict=True)))
     return _publish(views["executive_dashboard"], "executive_dashboard", out)
 
@@ -90,8 +90,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, data_dir: str, *tables: shop.ShopTable) -> list[DataFrame]:
-    records = _records(spark, data_dir)
-    return [shop.current_rows(records, table) for table in tables]
+    return shop.current_tables(_records(spark, data_dir), tables)
 
 
 def _publish(view: DataFrame, name: str, out: str | None) -> DataFrame:

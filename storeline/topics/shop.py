@@ -120,20 +120,11 @@ def shop_table(name: str) -> ShopTable:
     return known[name]
 
 
-def current_rows(records: DataFrame, table: ShopTable) -> DataFrame:
-    """Per key the row image of its last change, unless that change is a delete."""
-    versions = changes_of(records, table.topic).select(
-        *image_columns(table.all_columns), "op", "version_ms", "log_offset"
-    )
-    keyed = versions.where(F.isnotnull(table.key))
-    newest = last_per_key(keyed, [table.key], "version_ms", "log_offset")
-    return newest.where("op != 'd'").select(*table.all_columns)
-
-
 def current_tables(records: DataFrame, tables: Sequence[ShopTable]) -> list[DataFrame]:
-    """``current_rows`` of several tables, for jobs that read them more than once.
+    """Each table's current rows: per key the image of its last change, unless that is a delete.
 
-    The records are scanned and parsed in a single pass, and the winning images are checkpointed.
+    The records are scanned and parsed in a single pass and the winning images are checkpointed, so
+    all tables show one state, and only the columns that a view uses are ever decoded.
     """
     keys = {table.topic: table.key for table in tables}
     versions = (
