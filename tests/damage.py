@@ -1,11 +1,13 @@
 """A copy of the given tables with damage made up for the tests.
 
 Values are nulled, emptied, swapped between rows or replaced by extremes, also inside lists and
-JSON text. Rows are repeated and shuffled. Only what every input guarantees is left intact.
+JSON text, where they also change their type. Rows are repeated and shuffled. Only what every input
+guarantees is left intact.
 """
 
 import json
 import random
+from collections.abc import Sequence
 from pathlib import Path
 
 from storeline.sources.schemas import SCHEMAS, STORE_TABLES
@@ -54,27 +56,28 @@ ODD_BY_COLUMN = {
     **dict.fromkeys(["created_at", "updated_at", "updatedAt"], ODD_TIMES),
 }
 ODD_INTEGERS = [0, -1, 1, 2**31 - 1, -(2**31)]
+ODD_JSON = [5, 1.5, True, "x", [1], {"a": 1}]
 
 
 def damaged_tables(folder: Path, seed: int = 0, rate: float = 0.04) -> str:
     """Write the damaged copy, in which about ``rate`` of all values are altered."""
     draw = random.Random(seed)
 
-    def altered(value, name: str, chance: float):
+    def altered(value, name: str, chance: float, misfits: Sequence = (None,)):
         if draw.random() < chance:
             extremes = {str: ODD_BY_COLUMN.get(name, ODD_TEXTS), int: ODD_INTEGERS, list: [[]]}
-            return draw.choice([None, draw.choice(extremes.get(type(value), [None]))])
+            return draw.choice(draw.choice([[None], extremes.get(type(value), [None]), misfits]))
         if isinstance(value, list):
             repeats = value[:1] if draw.random() < chance else []
-            return [altered(entry, name, chance) for entry in value + repeats]
+            return [altered(entry, name, chance, misfits) for entry in value + repeats]
         if isinstance(value, dict):
             kept = [member for member in value if draw.random() > chance / 2]
-            return {member: altered(value[member], member, chance) for member in kept}
+            return {member: altered(value[member], member, chance, misfits) for member in kept}
         return value
 
     def altered_json(text: str | None) -> str | None:
         try:
-            return json.dumps(altered(json.loads(text), "", rate / 2))
+            return json.dumps(altered(json.loads(text), "", rate / 2, ODD_JSON))
         except (TypeError, ValueError):
             return text
 
