@@ -36,12 +36,16 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """``create`` for a UTF-8 file."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Make a new file appear with all its content or not at all; never overwrite one."""
         target = self._path(path)
         draft = self._path(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
