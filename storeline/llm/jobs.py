@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm.exact_dedup import duplicate_groups
+from storeline.llm.html_text import extract_main_text
+from storeline.llm.language_id import identify_languages, train_language_model
+from storeline.llm.lm_scoring import cross_entropy_difference
 from storeline.llm.minhash import Similarity
 from storeline.llm.mixing import Mix, mix_allocation
 from storeline.llm.near_dedup import near_duplicate_groups
 from storeline.llm.packing import Packing, packed_pieces
+from storeline.llm.quality_classifier import score_quality, train_quality_model
 from storeline.llm.quality_rules import judge_documents
 from storeline.session import on_all_cores
 
@@ -22,6 +26,32 @@ SCHEMAS = {
 PRODUCTION_MIX = Mix(weights=(5, 2, 1), budget=1.0, max_copies=3)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return extract_main_text(on_all_cores(_read(spark, data_dir, "pages")))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page, with a text model learnt from the documents."""
+    model = train_language_model(_read(spark, data_dir, "documents"))
+    return identify_languages(on_all_cores(_read(spark, data_dir, "pages")), model)
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Each document's probability of good quality. A quarter of the labels is held out."""
+    held_out = F.expr("coalesce(crc32(string(doc_id)) % 4 = 2, false)")
+    docs = on_all_cores(_read(spark, data_dir, "documents"))
+    model = train_quality_model(docs, _read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document resembles those labelled good than the corpus as a whole."""
+    good = _read(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(on_all_cores(_read(spark, data_dir, "documents")), good)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether the quality rules keep it."""
     return judge_documents(_read(spark, data_dir, "documents"))
