@@ -7,6 +7,7 @@ settle it: speakers have names instead of roles, and a turn may quote a marker o
 
 import re
 from collections import Counter
+from collections.abc import Hashable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,7 @@ _ROLE_OF = {label: r for r, role in enumerate(ROLES) for label in ROLE_LABELS[ro
 
 _NAME = r"[^\W\d_][\w.'-]{0,23}(?:[ ][\w.'-]{1,16})?"
 _MARKER = re.compile(
-    rf"""(?:[\[(]?\d\d?:\d\d(?::\d\d)?[\])]?[ ])?
+    rf"""(?P<time>[\[(]?\d\d?:\d\d(?::\d\d)?[\])]?[ ])?
     (?: \#{{1,6}}[ ]({_NAME})(?::|\s*$)
       | \*\*({_NAME})(?::\*\*|\*\*:)
       | \[({_NAME})\]:?
@@ -83,15 +84,15 @@ class Transcript:
         fenced = ((fences % 2 == 1) & (fences < fences[-1]))[:-1].tolist()
         spaced = [True, *(not line.strip() for line in lines)]
         live = [at for at, marker in enumerate(markers) if marker and not fenced[at]]
-        style = _usual(markers[at].lastindex for at in live)
-        live = [at for at in live if markers[at].lastindex == style]
+        style = _usual(_style(markers[at]) for at in live)
+        live = [at for at in live if _style(markers[at]) == style]
         spacing = _usual(spaced[at] for at in live if at)
-        labels = [markers[at][style].lower() for at in live if not at or spaced[at] == spacing]
+        labels = [_label(markers[at]) for at in live if not at or spaced[at] == spacing]
         speakers = _speakers(labels)
         features = [
             (
-                speakers.get(marker[marker.lastindex].lower(), 6) if marker else 0,
-                (1 if marker.lastindex == style else 2) if marker else 0,
+                speakers.get(_label(marker), 6) if marker else 0,
+                (1 if _style(marker) == style else 2) if marker else 0,
                 fenced[at],
                 not at or spaced[at] == spacing,
                 _shape(line[ends[at] :].strip()),
@@ -136,7 +137,15 @@ def _shares(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-def _usual(values):
+def _label(marker: re.Match) -> str:
+    return marker[marker.lastindex].lower()
+
+
+def _style(marker: re.Match) -> tuple[int, bool]:
+    return marker.lastindex, bool(marker["time"])
+
+
+def _usual(values: Iterable[Hashable]) -> Hashable:
     """The commonest value, the earliest on a tie."""
     return next((value for value, _ in Counter(values).most_common(1)), None)
 
