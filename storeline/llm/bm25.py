@@ -60,7 +60,7 @@ class ShardIndex:
         self._bounds = np.concatenate([[0], np.cumsum(sizes)])
 
     def scores(self, document: int) -> np.ndarray:
-        """The BM25 score of every document for the query of all terms of the given one."""
+        """The BM25 score of every other document for the query of all terms of the given one."""
         lists = self._lists[self._bounds[document] : self._bounds[document + 1]]
         sparse = lists[(lists >= 0) & (lists < len(self._lengths))]
         postings = ranges(self._starts[sparse], self._lengths[sparse])
