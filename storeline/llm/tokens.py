@@ -1,7 +1,6 @@
 """Token ids of many texts, asking the tokenizer about each distinct word only once."""
 
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from storeline.llm.words import Words, ranges, split_words
 
 _SLOT_BITS = 22
 _POOL_IDS = 1 << 23
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 100
 _PROBE = " Two  words,\tit's\x0b12\x0c3\r\ńé . -\n"
 
 
@@ -26,7 +25,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._encode([_PROBE])[0], self._encode(_PROBE.split())[0])
+        whole, *by_word = self._encode_texts([_PROBE, *_PROBE.split()])
+        self._by_word = np.array_equal(whole, np.concatenate(by_word))
         self._keys = np.zeros(1 << _SLOT_BITS, np.uint64)
         self._places = np.zeros((1 << _SLOT_BITS, 2), np.int32)
         self._pool = np.empty(_POOL_IDS, np.uint32)
@@ -35,8 +35,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. A null text has none."""
         if not self._by_word:
-            ids, counts = self._encode(texts.fill_null("").to_pylist())
-            return np.split(ids, np.cumsum(counts)[:-1])
+            return self._encode_texts(texts.fill_null("").to_pylist())
         words = split_words(texts)
         starts, counts = self._look_up(words).T
         ends = np.concatenate([[0], np.cumsum(counts)])[words.bounds[1:]]
@@ -51,7 +50,7 @@ class Encoder:
         missing = np.flatnonzero(self._keys[slots] != words.hashes)
         _, first, which = np.unique(words.hashes[missing], return_index=True, return_inverse=True)
         new = missing[first]
-        ids, counts = self._encode(words.spelled(new))
+        ids, counts = self._encode_words(words.spelled(new))
         found = np.stack([self._used + np.cumsum(counts) - counts, counts], axis=1)
         if self._used + len(ids) > len(self._pool):
             self._pool = np.resize(self._pool, self._used + len(ids))
@@ -62,15 +61,22 @@ class Encoder:
         places[missing] = found[which]
         return places
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            encoding.ids
-            for start in range(0, len(texts), _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _WORDS_PER_CALL], add_special_tokens=False
-            )
-        ]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and how many each word has. Words go in as short texts, since calls are dear."""
+        ids: list[int] = []
+        counts = np.zeros(len(words), np.int64)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ends = np.cumsum([len(word) + 1 for word in some])
+            owners = ends.searchsorted([start for start, _ in encoding.offsets], "right")
+            counts[first : first + len(some)] = np.bincount(owners, minlength=len(some))
+            ids += encoding.ids
+        return np.array(ids, np.uint32), counts
+
+    def _encode_texts(self, texts: list[str]) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, np.uint32) for encoding in encodings]
 
 
 @lru_cache(maxsize=1)
