@@ -1,8 +1,8 @@
 """Strict JSON parsing on top of Spark's VARIANT type.
 
 VARIANT tells a missing member from a null one and ``"1"`` from ``1``, but Spark's parsers stop
-after the first value and ignore what follows. Text is therefore parsed inside a list or an object
-with an end mark behind it, and is valid only if the parser arrives at the mark.
+after the first value and ignore what follows. Text is therefore parsed inside a list with an end
+mark behind it, and is valid only if that mark is the list's second value.
 
 The functions that look into a document return SQL, so that they can be nested freely.
 """
@@ -40,11 +40,12 @@ def with_members(rows: DataFrame, text: str, wanted: str) -> DataFrame:
     """
     _allow_repeated_members(rows)
     read = f"""from_json(
-        '{{"value":' || {text} || ',"{_END_MARK}":true}}',
-        'value struct<{wanted}>, `{_END_MARK}` boolean, fault string',
+        '{{"values":[' || {text} || ',{{"{_END_MARK}":true}}]}}',
+        'values array<struct<{wanted}, `{_END_MARK}`: boolean>>, fault string',
         map('columnNameOfCorruptRecord', 'fault',
             'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    if_valid = f"IF(_read.fault IS NULL AND _read.`{_END_MARK}`, _read.value, NULL)"
+    ended = f"size(_read.values) = 2 AND get(_read.values, 1).`{_END_MARK}`"
+    if_valid = f"IF(_read.fault IS NULL AND {ended}, get(_read.values, 0), NULL)"
     return with_computed(rows, _read=read).selectExpr("* EXCEPT (_read)", f"{if_valid} AS members")
 
 
