@@ -2,36 +2,37 @@
 
 The tables have no key: every create, update and resent record adds a row, and deletes add none.
 A table gains a column when a new member first arrives with a value, and never loses one.
+Members that the shop declares get their declared type. Any other is stored as VARIANT, so that no
+value is lost and no column's type depends on which batch saw it first.
 """
 
+import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storeline.functions.money import MONEY_SUM
-from storeline.functions.text import is_among, translate_value
+from storeline.functions.text import is_among, quoted, translate_value
 from storeline.operators.keyed import union_all
 from storeline.session import cached, concurrently, in_splits_of
 from storeline.sources.files import literal_rows
 from storeline.sources.table import Table, stream_appended_parts
 from storeline.streaming.runner import Pace, start_batches
 from storeline.streaming.validation import quarantine_table
-from storeline.topics.records import BAD_KINDS, classify, image_columns
+from storeline.topics.records import BAD_KINDS, classify, decode_value
 from storeline.topics.shop import SHOP_TABLES, ShopTable
 
 SHOP_TOPICS = tuple(table.topic for table in SHOP_TABLES)
 
-# Each row also records its offset, its number of non-null members, and as JSON any member that
-# has no column: one whose name is unfit or taken, or one beyond what a batch may add.
-_BOOKKEEPING = {"_log_offset": "bigint", "_filled_columns": "int", "_other_members": "string"}
-_MAX_NEW_COLUMNS = 1000
-_COLUMN_NAME = r"\A\p{L}[\p{L}\p{N}_]{0,127}\z"
+# Each row also records its offset, its number of non-null members, and as JSON the members that
+# are null in their column because they don't fit its declared type.
+_BOOKKEEPING = {"_log_offset": "bigint", "_filled_columns": "int", "_undecoded": "string"}
 
 
 @dataclass(frozen=True)
@@ -72,11 +73,6 @@ class Database:
             for name, declared in self.declared.items()
         }
 
-    def columns(self, name: str) -> dict[str, str]:
-        """A table's present data columns and their types."""
-        stored = self.tables[name].read().dtypes
-        return {column: data_type for column, data_type in stored if column not in _BOOKKEEPING}
-
     def row_digest(self, name: str) -> DataFrame:
         """A table's rows cut down to the columns that the shop's tables have in common."""
         rows, declared = self.tables[name].read(), self.declared[name].columns
@@ -111,11 +107,11 @@ def replicate(records: DataFrame, target: Database, pace: Pace) -> StreamingQuer
             F.when(is_bad, F.struct(*batch.columns, "kind", "wrapped")).alias("bad"),
         )
         with cached(decoded):
-            schemas, gathered = _evolved_columns(decoded, target), in_splits_of(decoded, batch)
+            schemas, gathered = _member_types(decoded, target), in_splits_of(decoded, batch)
 
             def append(table: str) -> None:
                 images = gathered.where(F.col("table") == table)
-                target.tables[table].append(images.select(_row_columns(schemas[table])), name)
+                target.tables[table].append(_as_rows(images, schemas[table]), name)
 
             concurrently(
                 spark,
@@ -166,40 +162,40 @@ def reconcile(databases: Mapping[str, Database]) -> DataFrame:
     )
 
 
-def _evolved_columns(decoded: DataFrame, target: Database) -> dict[str, dict[str, str]]:
-    """Each table's columns after this batch. Only the new members' names and types are fetched."""
-    schemas = {name: target.columns(name) for name in target.tables}
-    known = [f"{name}/{column.lower()}" for name, columns in schemas.items() for column in columns]
-    new_members = (
+def column_name(member: str) -> str:
+    """The column that holds a member: its own name, whatever characters that has.
+
+    Spark ignores case, so a name that could be taken for another gets a digest of itself appended.
+    """
+    if member and member == member.casefold() and "#" not in member and member not in _BOOKKEEPING:
+        return member
+    return f"{member}#{hashlib.sha256(member.encode()).hexdigest()[:12]}"
+
+
+def _member_types(decoded: DataFrame, target: Database) -> dict[str, dict[str, str]]:
+    """Per table, its declared members and the others in this batch, of which only names are fetched."""
+    types = {name: dict(table.columns) for name, table in target.declared.items()}
+    declared = [f"{name}/{member}" for name, members in types.items() for member in members]
+    others = (
         decoded.where("table IS NOT NULL")
-        .select("table", F.explode("image"))
-        .where("NOT " + is_among("table || '/' || lower(key)", known))
-        .where(F.col("key").rlike(_COLUMN_NAME))
-        .groupBy("table", "key")
-        .agg(F.schema_of_variant_agg("value").alias("json_type"))
-        .orderBy("table", "key")
-        .limit(_MAX_NEW_COLUMNS)
+        .selectExpr("table", "explode(map_keys(image)) AS member")
+        .where("NOT " + is_among("table || '/' || member", declared))
+        .distinct()
     )
-    for name, member, json_type in new_members.collect():
-        if member.lower() not in map(str.lower, schemas[name]):
-            expected = target.declared[name].added_columns
-            schemas[name][member] = expected.get(member) or _column_type(member, json_type)
-    return schemas
-
-
-def _column_type(member: str, json_type: str) -> str:
-    if json_type == "BIGINT":
-        return "timestamp" if member.endswith("_at") else "bigint"
-    if json_type.startswith(("DECIMAL", "DOUBLE")):
-        return "double"
-    return "boolean" if json_type == "BOOLEAN" else "string"
-
-
-def _row_columns(columns: Mapping[str, str]) -> list[Column]:
-    others = f"map_filter(image, (member, value) -> NOT {is_among('member', columns)})"
-    return [
-        *image_columns(columns),
-        F.expr("log_offset AS _log_offset"),
-        F.expr("size(image) AS _filled_columns"),
-        F.expr(f"IF(size({others}) > 0, to_json({others}), NULL) AS _other_members"),
-    ]
+    for name, member in sorted(others.collect()):
+        types[name][member] = target.declared[name].added_columns.get(member, "variant")
+    return types
+
+
+def _as_rows(images: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    sent = {member: f"image[{quoted(member)}]" for member in types}
+    typed = {member: f"_{place}" for place, member in enumerate(types) if types[member] != "variant"}
+    values = {typed[member]: decode_value(sent[member], types[member]) for member in typed}
+    unfit = [f"{quoted(member)}, IF({typed[member]} IS NULL, {sent[member]}, NULL)" for member in typed]
+    rows = images.withColumns(values).selectExpr(
+        *(sent | typed).values(),
+        "log_offset",
+        "size(image)",
+        f"nullif(to_json(named_struct({', '.join(unfit)})), '{{}}')",
+    )
+    return rows.toDF(*map(column_name, types), *_BOOKKEEPING)
