@@ -1,12 +1,16 @@
 """Masking the columns that the glossary tags as personal data."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeline.session import is_local
 from storeline.settings import MASKING_SECRET, setting
+from storeline.sources.files import literal_rows
+from storeline.sources.filesystem import FileSystem
 
 PERSONAL_DATA_TERM = "Shop.PII"
 
@@ -21,20 +25,42 @@ def tagged_columns(glossary: DataFrame, term: str, table: str, among: Sequence[s
     return tagged.agg(F.sort_array(F.collect_set("column_name"))).first()[0]
 
 
+def require_secret(spark: SparkSession, is_kept: bool) -> None:
+    """Refuse to mask without a secret, except in a local trial whose output isn't kept."""
+    if setting(spark, MASKING_SECRET) is None:
+        risk = f"{MASKING_SECRET} is unset: whoever can guess a masked value can confirm it"
+        if is_kept or not is_local(spark):
+            raise ValueError(risk)
+        _log.warning(risk)
+
+
+def require_no_originals(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+    """Refuse a table that has files from an earlier run in which one of the columns is clear.
+
+    Jobs don't remove what earlier runs wrote, and a masked table must not lie beside originals.
+    """
+    if earlier := FileSystem(spark, path).paths(f"{path}/parts/*"):
+        stored = spark.read.schema("masked_columns array<string>").parquet(*earlier)
+        exposed = F.array_except(F.lit(list(columns)).cast("array<string>"), "masked_columns")
+        if clear := stored.select(F.explode(exposed)).first():
+            raise ValueError(f"{path} holds {clear[0]} unmasked; destroy it or use another folder")
+
+
 def mask_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace text columns by tokens, and list them in ``masked_columns``.
 
     Equal values of a column get equal tokens, so masked data can still be joined and counted.
     """
-    secret = setting(rows.sparkSession, MASKING_SECRET)
-    if secret is None:
-        _log.warning("%s is unset: whoever can guess a masked value can confirm it", MASKING_SECRET)
-    tokens = {name: _token(name, secret or "") for name in columns}
+    tokens = {name: _token(rows.sparkSession, name) for name in columns}
     listed = F.lit(sorted(columns)).cast("array<string>")
     return rows.withColumns({**tokens, "masked_columns": listed})
 
 
-def _token(column: str, secret: str) -> Column:
-    """A keyed SHA-256, nested as in HMAC so that one token can't be extended into another."""
-    key = F.sha2(F.lit(f"{column}:{secret}"), 256)
+def _token(spark: SparkSession, column: str) -> Column:
+    """A keyed SHA-256, nested as in HMAC so that one token can't be extended into another.
+
+    The key is a table's only row rather than a literal, so no query plan or log shows it.
+    """
+    derived = hashlib.sha256(f"{column}:{setting(spark, MASKING_SECRET) or ''}".encode())
+    key = literal_rows(spark, [[derived.hexdigest()]], "key string").scalar()
     return F.sha2(F.concat(key, F.sha2(F.concat(key, column), 256)), 256)

@@ -37,12 +37,17 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session falls back to a temporary one."""
     context = spark.sparkContext
     folder = setting(spark, SHARED_FOLDER) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="storeline-")
     if not context.getCheckpointDir():
