@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storeline.catalog.proposals import record
 from storeline.lineage.connectors import connector_flows
-from storeline.operators.joins import restrict_to
+from storeline.operators.joins import BYTES_PER_KEY, broadcast_if_small, skew_join
 from storeline.operators.keyed import absent_from
 from storeline.sources.table import Table
 from storeline.streaming.runner import Pace, start_batches
@@ -82,30 +82,44 @@ def event_lines_table(spark: SparkSession, folder: str) -> Table:
 def emit_events(
     records: DataFrame, connectors: Callable[[], DataFrame], folder: str, pace: Pace
 ) -> StreamingQuery:
-    """Emit the events of each connector and topic with the first batch that shows its schema."""
+    """Emit the events of each connector and topic as soon as both it and a schema are known.
+
+    Each topic's first schema is stored, so a connector that comes later gets that one, at start-up
+    or with the next batch.
+    """
     spark = records.sparkSession
     emitted, event_lines = events_table(spark, folder), event_lines_table(spark, folder)
+    schemas = Table(spark, f"{folder}/first_schemas")
 
-    def apply(batch: DataFrame, name: str) -> None:
-        if emitted.holds(name):
-            return
-        current, reported = connectors(), emitted.read()
-        awaited = _of_awaited_topics(batch, current, reported) if emitted.exists() else batch
-        flows = connector_flows(current, first_schemas(awaited, in_one_pass=True))
-        unreported = absent_from(flows, reported, _FLOW)
-        # The table of emitted events is committed last, because it decides what a replay emits.
-        with emitted.appending(run_events(unreported), name) as events:
-            event_lines.append(events.selectExpr("event_json AS value"), name)
+    def emit_unreported() -> None:
+        flows = absent_from(connector_flows(connectors(), schemas.read()), emitted.read(), _FLOW)
+        if not emitted.exists() or not flows.isEmpty():
+            emitted.append(run_events(flows))
+            export_unexported()
 
+    def export_unexported() -> None:
+        lines = emitted.read().selectExpr("event_json AS value")
+        event_lines.append(lines.exceptAll(event_lines.read()) if event_lines.exists() else lines)
+
+    def apply(batch: DataFrame, name: str) -> None:
+        if not schemas.holds(name):
+            schemas.append(first_schemas(_of_new_topics(batch, schemas), in_one_pass=True), name)
+        emit_unreported()
+
+    if schemas.exists():
+        # An earlier run may have stopped between storing its events and exporting them.
+        export_unexported()
+        emit_unreported()
     return start_batches(records, apply, f"{folder}/checkpoints/lineage_events", pace)
 
 
-def _of_awaited_topics(records: DataFrame, connectors: DataFrame, reported: DataFrame) -> DataFrame:
-    """Leave out topics whose flows are all reported, so that a settled stream parses little."""
-    listed = connectors.selectExpr("connector_name", "explode(array_distinct(topics)) AS topic")
-    key = "xxhash64(topic) AS topic_key"
-    awaited = absent_from(listed, reported, _FLOW).selectExpr(key)
-    return restrict_to(records.selectExpr("*", key), awaited)
+def _of_new_topics(records: DataFrame, schemas: Table) -> DataFrame:
+    """Leave out topics whose schema is known, so that a settled stream parses little."""
+    if not schemas.exists():
+        return records
+    known = schemas.read().select("topic")
+    size = known.selectExpr(f"coalesce(sum(octet_length(topic) + {BYTES_PER_KEY}), 0)").first()[0]
+    return skew_join(records, broadcast_if_small(known, size), ["topic"], "left_anti")
 
 
 def _facet(spec: str, **members: Column) -> Column:
