@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.operators.joins import skew_join
-from storeline.operators.keyed import first_per_key
+from storeline.operators.keyed import first_per_key, union_all
 from storeline.session import concurrently, materialize
 
-# How many times the number of edges a table of longer jumps may take to compute.
+# How many times the number of edges a table of jumps may have and still grow.
 _JUMP_BUDGET = 4
 
 
@@ -34,56 +34,61 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     return known
 
 
-def spread(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:
+def spread(
+    seeds: DataFrame, edges: DataFrame, max_hops: int | None = None, step: int = 1
+) -> DataFrame:
     """Carry each seed's ``label`` from its ``node`` along the edges.
 
     Returns a row per node and label that arrives there, with the fewest ``hops`` (0 at the seed).
     Further seed columns travel with the label: those of the nearest seed win, the smallest on a
-    tie.
+    tie. An edge counts as ``step`` hops, so -1 finds the longest paths of a graph without cycles.
 
-    Labels move by *jumps* of a fixed number of edges, and that stride doubles with each pass, so
-    long chains take few passes. It stops doubling where that would pair up the many inputs and
-    many outputs of a hub; the walk then simply goes on at the stride it has.
+    A pass moves only the rows that the last one improved, and stores only those that it improves.
+    They move along edges and along *jumps*, whose length doubles with each pass, so long chains
+    take few passes. No jump is made through a hub, which costs a pass but doesn't hold up the rest.
     """
     spark = seeds.sparkSession
     carried = [name for name in seeds.columns if name not in ("node", "label")]
+    rank = f"struct({', '.join(['hops', *carried])})"
 
     def nearest(arrivals: DataFrame) -> DataFrame:
         if carried:
-            return materialize(first_per_key(arrivals, ["node", "label"], "hops", *carried))
-        return materialize(arrivals.groupBy("node", "label").agg(F.expr("min(hops) AS hops")))
+            return first_per_key(arrivals, ["node", "label"], "hops", *carried)
+        return arrivals.groupBy("node", "label").agg(F.expr("min(hops) AS hops"))
 
-    known, jumps = concurrently(
+    def improved() -> DataFrame:
+        arrivals = skew_join(found[-1], union_all(jumps), ["node"]).selectExpr(
+            "dst AS node", "label", *carried, "hops + length AS hops"
+        )
+        arrivals = arrivals if max_hops is None else arrivals.where(f"hops <= {max_hops}")
+        known = union_all(found).selectExpr("node AS _node", "label AS _label", f"{rank} AS _rank")
+        no_better = F.expr(f"node = _node AND label = _label AND _rank <= {rank}")
+        return materialize(nearest(arrivals).join(known, no_better, "left_anti"))
+
+    single = edges.where("src != dst").selectExpr("src AS node", "dst", f"{step} AS length")
+    start, longest = concurrently(
         spark,
-        partial(nearest, seeds.selectExpr("*", "0 AS hops")),
-        partial(materialize, edges.where("src != dst").selectExpr("src AS node", "dst").distinct()),
+        partial(materialize, nearest(seeds.selectExpr("*", "0 AS hops"))),
+        partial(materialize, single.distinct()),
     )
-    budget = _JUMP_BUDGET * jumps.count()
-    stride, covered, may_double = 1, 0, True
-    while covered != max_hops and not known.where(f"hops = {covered}").isEmpty():
-        goal = covered + stride if max_hops is None else min(covered + stride, max_hops)
-        frontier = known.where(f"hops > {covered - stride} AND hops <= {goal - stride}")
-        arrivals = skew_join(frontier, jumps, ["node"]).selectExpr(
-            "dst AS node", "label", *carried, f"hops + {stride} AS hops"
-        )
-        advance = partial(nearest, known.unionByName(arrivals))
-        if may_double and goal != max_hops:
-            known, longer = concurrently(spark, advance, partial(_doubled, jumps, budget))
-            may_double = longer is not None
-            if may_double:
-                jumps, stride = longer, stride * 2
-        else:
-            known = advance()
-        covered = goal
-    return known
+    found, jumps, budget = [start], [longest], _JUMP_BUDGET * longest.count()
+    while not found[-1].isEmpty():
+        frontier, longest = concurrently(spark, improved, partial(_doubled, longest, budget))
+        found.append(frontier)
+        jumps += [] if longest is None else [longest]
+    return nearest(union_all(found))
 
 
-def _doubled(jumps: DataFrame, budget: int) -> DataFrame | None:
-    """All ways to make two jumps in a row, unless a count shows more of them than the budget."""
-    ends = jumps.selectExpr("stack(2, dst, 1, 0, node, 0, 1) AS (via, arriving, leaving)")
-    pairs = ends.groupBy("via").agg(F.expr("sum(double(arriving)) * sum(leaving) AS pairs"))
-    if pairs.selectExpr(f"sum(pairs) > {budget}").first()[0]:
+def _doubled(jumps: DataFrame | None, budget: int) -> DataFrame | None:
+    """Two jumps in a row, except through a node with many of them both arriving and leaving.
+
+    Once there are more than the budget, only nodes with one way on are passed, which adds none.
+    """
+    if jumps is None or not (count := jumps.count()):
         return None
-    first, second = jumps.toDF("node", "via"), jumps.toDF("via", "dst")
-    both = skew_join(first, second, ["via"]).where("node != dst")
-    return materialize(both.select("node", "dst").distinct())
+    ends = jumps.selectExpr("stack(2, dst, 1, 0, node, 0, 1) AS (via, arriving, leaving)")
+    narrow = f"least(sum(arriving), sum(leaving)) BETWEEN 1 AND {_JUMP_BUDGET}"
+    passable = ends.groupBy("via").agg(F.expr(narrow if count <= budget else "sum(leaving) = 1"))
+    first = skew_join(jumps.toDF("node", "via", "length"), passable.toDF("via", "ok").where("ok"), ["via"])
+    both = skew_join(first, jumps.selectExpr("node AS via", "dst"), ["via"]).where("node != dst")
+    return materialize(both.selectExpr("node", "dst", "2 * length AS length").distinct())

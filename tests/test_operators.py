@@ -185,3 +185,14 @@ def test_labels_spread_from_the_nearest_seed(spark, shape, max_hops):
     )
     expected = [(*key, *nearest) for key, nearest in best.items()]
     assert_rows(result, expected, "node", "label", "hops", "origin")
+
+
+def test_a_hub_does_not_slow_the_walk_along_a_chain(spark, monkeypatch):
+    hub = [(n, 1000) for n in range(1001, 1031)] + [(1000, n) for n in range(1031, 1061)]
+    edges = [*[(n, n + 1) for n in range(256)], *hub, (256, 1001)]
+    passes, doubled = [], graph._doubled
+    monkeypatch.setattr(graph, "_doubled", lambda *given: passes.append(1) or doubled(*given))
+    seeds = literal_rows(spark, [(0, 0)], "node int, label int")
+    result = graph.spread(seeds, literal_rows(spark, edges, "src int, dst int"))
+    assert_rows(result, distances(edges, 0).items(), "node", "hops")
+    assert len(passes) <= 11
