@@ -5,6 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Jobs work as of a stated time so that they can be repeated. Pass "now" for the clock.
+DEFAULT_AS_OF = "2025-06-30 15:00:00"
+
 _DATE_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
 _ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})"
 _EPOCH_SECONDS = r"\A[0-9]{10}\z"

@@ -128,10 +128,7 @@ def trace_columns(view: DataFrame) -> dict[str, set[str]]:
 
 def verified_lineage(store: Store, declared: Mapping[str, Lineage]) -> Mapping[str, Lineage]:
     """The declared lineage, if it is exactly that of the warehouse views' definitions."""
-    marked = Store(
-        lambda table: as_base_table(store.newest(table), table.name),
-        lambda: as_base_table(store.campaigns(), "campaigns"),
-    )
+    marked = store.through(as_base_table)
     for name, definition in VIEWS.items():
         actual, stated = trace_columns(definition(marked)), declared.get(name, {})
         differing = sorted(c for c in {*actual, *stated} if actual.get(c) != stated.get(c))

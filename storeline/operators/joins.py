@@ -1,6 +1,8 @@
 """Joins that survive a hot key and broadcast only what has been measured."""
 
+import heapq
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,12 @@ from pyspark.sql import functions as F
 BYTES_PER_KEY = 32
 MAX_BROADCAST_KEYS = 2_000_000
 
+# Keys are summarised in stretches about as long as a Parquet page of consecutive ones.
+_PAGE_BITS = 14
+_MAX_PAGES = 100_000
+_MAX_RANGES = 256
+_MIN_GAP = 1024
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
@@ -37,16 +45,55 @@ def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_KEYS * BYTES_PER_KEY else rows
 
 
-def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large stored table that have one of a batch's integer keys.
+class Keys:
+    """A set of integer keys, measured once, with which large tables can be narrowed.
 
-    ``keys`` has one column, named as in ``rows``. Its range is pushed into the scan, which skips
-    files and pages outside it. If a count shows the keys to be few they are broadcast, so that the
-    stored table isn't shuffled.
+    The keys are summarised as a few ``ranges``. These are pushed into the scan, which skips the
+    files and pages between them, so one very old key costs one more range and not all keys since.
+    If the count shows the keys to be few they are also broadcast. Nulls are ignored.
     """
-    (key,) = keys.columns
-    count, low, high = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-    if count == 0:
-        return rows.limit(0)
-    wanted = broadcast_if_small(keys.distinct(), count * BYTES_PER_KEY)
-    return skew_join(rows.where(F.col(key).between(low, high)), wanted, [key], "left_semi")
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys.toDF("key").dropna()
+        summary = [F.min("key"), F.max("key"), F.count("key")]
+        per_page = self._keys.groupBy(F.shiftright("key", _PAGE_BITS)).agg(*summary)
+        pages = [tuple(row)[1:] for row in per_page.limit(_MAX_PAGES + 1).collect()]
+        if len(pages) > _MAX_PAGES:
+            pages = [self._keys.agg(*summary).first()]
+        self._count = sum(count for _, _, count in pages)
+        self.ranges = _bridged(sorted((low, high) for low, high, _ in pages))
+
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        """All rows that have one of the keys and perhaps all of some others. Never shuffles."""
+        if not self.ranges:
+            return rows.limit(0)
+        rows = rows.where(_within(key, self.ranges))
+        if self._count > MAX_BROADCAST_KEYS:
+            return rows
+        return skew_join(rows, F.broadcast(self._keys.toDF(key)), [key], "left_semi")
+
+    def restrict(self, rows: DataFrame, key: str) -> DataFrame:
+        """Exactly the rows that have one of the keys."""
+        rows = self.narrow(rows, key)
+        if self._count <= MAX_BROADCAST_KEYS:
+            return rows
+        return skew_join(rows, self._keys.toDF(key).distinct(), [key], "left_semi")
+
+
+def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the integer ``keys``, a table of one column named as in ``rows``."""
+    return Keys(keys).restrict(rows, *keys.columns)
+
+
+def _bridged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ascending ranges joined across all but their widest gaps."""
+    gaps = {at: ranges[at][0] - ranges[at - 1][1] for at in range(1, len(ranges))}
+    cuts = sorted(at for at in heapq.nlargest(_MAX_RANGES, gaps, gaps.get) if gaps[at] > _MIN_GAP)
+    bounds = pairwise([0, *cuts, len(ranges)] if ranges else [])
+    return [(ranges[first][0], ranges[end - 1][1]) for first, end in bounds]
+
+
+def _within(key: str, ranges: Sequence[tuple[int, int]]) -> str:
+    if half := len(ranges) // 2:
+        return f"({_within(key, ranges[:half])} OR {_within(key, ranges[half:])})"
+    return f"({key} >= {ranges[0][0]} AND {key} <= {ranges[0][1]})"

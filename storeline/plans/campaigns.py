@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeline.operators.joins import skew_join
+from storeline.operators.joins import broadcast_if_small
 
 # The markets that a campaign with the region GLOBAL runs in.
 GLOBAL_MARKETS = ("EMEA", "AMER", "APAC", "LATAM")
@@ -33,8 +33,10 @@ CAMPAIGN_FIELDS = (
     "end_date",
     "description",
 )
-CAMPAIGN_COLUMNS = (*[f"campaign_{name}" for name in CAMPAIGN_FIELDS], "in_campaign")
+_DETAILS = [f"campaign_{name}" for name in CAMPAIGN_FIELDS]
+CAMPAIGN_COLUMNS = (*_DETAILS, "in_campaign")
 
+_STRETCH = ("_market", "_period", "_from", "_until")
 _DAYS_TO_HORIZON = (date(2100, 1, 1) - date(1970, 1, 1)).days
 
 
@@ -43,17 +45,22 @@ def market_of(region: Column | str) -> Column:
     return F.substring_index(region, "-", 1)
 
 
-def campaign_markets(campaigns: DataFrame) -> DataFrame:
-    """One row per campaign and ``market`` it runs in."""
-    markets = f"IF(region = 'GLOBAL', array{GLOBAL_MARKETS}, array(region))"
-    return campaigns.selectExpr("*", f"explode({markets}) AS market")
+def regions_sql(campaigns: str) -> str:
+    """SQL for one row per campaign in the named table and ``match_region`` that it runs in."""
+    fields = ", ".join(f"{name} AS campaign_{name}" for name in CAMPAIGN_FIELDS[1:])
+    markets = f"explode(IF(region = 'GLOBAL', array{GLOBAL_MARKETS}, array(region)))"
+    return f"SELECT id AS campaign_id, {markets} AS match_region, {fields} FROM {campaigns}"
+
+
+def attribution_sql(rows: str, regions: str, region: str, day: str) -> str:
+    """``with_campaign`` as SQL over named tables, the second of them as of ``regions_sql``."""
+    return f"""SELECT line.*, {", ".join(_DETAILS)}, campaign_id IS NOT NULL AS in_campaign
+        FROM {rows} AS line LEFT JOIN ({_stretches_sql(regions)}) ON {_covers(region, day)}"""
 
 
 def with_campaign(rows: DataFrame, campaigns: DataFrame, region: str, day: str) -> DataFrame:
     """Add the ``CAMPAIGN_COLUMNS`` of the campaign that gets the credit for each row, if any."""
-    details = campaigns.selectExpr(*[f"{name} AS campaign_{name}" for name in CAMPAIGN_FIELDS])
-    credited = _stretches(campaigns).join(details, F.expr("campaign_id = get(covering, 0)"))
-    attributed = _with_stretch(rows, credited.drop("covering"), region, day)
+    attributed = _with_stretch(rows, campaigns, _DETAILS, region, day)
     return attributed.withColumn("in_campaign", F.isnotnull("campaign_id"))
 
 
@@ -61,16 +68,25 @@ def with_covering_campaigns(
     rows: DataFrame, campaigns: DataFrame, region: str, day: str
 ) -> DataFrame:
     """Add ``covering``: the ids of all campaigns that cover each row, ascending."""
-    covered = _with_stretch(rows, _stretches(campaigns), region, day)
+    covered = _with_stretch(rows, campaigns, ["covering"], region, day)
     return covered.withColumn("covering", F.expr("coalesce(sort_array(covering), array())"))
 
 
-def _with_stretch(rows: DataFrame, stretches: DataFrame, region: str, day: str) -> DataFrame:
-    """Join on market and period, so that a row is compared with a few stretches only."""
-    keys = ["_market", "_period"]
-    keyed = rows.withColumns({"_market": market_of(region), "_period": F.expr(_period(day))})
-    within = f"unix_date({day}) >= _from AND unix_date({day}) < _until"
-    return skew_join(keyed, stretches, keys, "left", also=within).drop(*keys, "_from", "_until")
+def _with_stretch(
+    rows: DataFrame, campaigns: DataFrame, wanted: list[str], region: str, day: str
+) -> DataFrame:
+    """The join has few distinct keys, so the stretches are measured and, if small, broadcast."""
+    text = _stretches_sql(f"({regions_sql('{campaigns}')})")
+    stretches = campaigns.sparkSession.sql(text, campaigns=campaigns).select(*_STRETCH, *wanted)
+    size = stretches.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    matched = rows.join(broadcast_if_small(stretches, size), F.expr(_covers(region, day)), "left")
+    return matched.drop(*_STRETCH)
+
+
+def _covers(region: str, day: str) -> str:
+    """Matching on market and period compares a row with a few stretches only."""
+    return f"""substring_index({region}, '-', 1) = _market AND {_period(day)} = _period
+        AND unix_date({day}) >= _from AND unix_date({day}) < _until"""
 
 
 def _period(day: str) -> str:
@@ -81,24 +97,18 @@ def _period(day: str) -> str:
     return f"shiftright(least(greatest(unix_date({day}), 0), {_DAYS_TO_HORIZON}), 5)"
 
 
-def _stretches(campaigns: DataFrame) -> DataFrame:
-    """Each stretch of epoch days ``[_from, _until)`` with its campaign ids, by precedence."""
-    run = """struct(-unix_date(start_date) AS age, id,
-        unix_date(start_date) AS begins, unix_date(end_date) + 1 AS ends)"""
-    periods = f"explode(sequence({_period('start_date')}, {_period('end_date')}))"
-    return (
-        campaign_markets(campaigns.where("start_date <= end_date"))
-        .selectExpr("market AS _market", f"{periods} AS _period", f"{run} AS run")
-        .groupBy("_market", "_period")
-        .agg(F.expr("sort_array(collect_list(run)) AS runs"))
-        .selectExpr("*", "sort_array(array_union(runs.begins, runs.ends)) AS borders")
-        .selectExpr("*", "posexplode(borders) AS (place, _from)")
-        .selectExpr(
-            "_market",
-            "_period",
-            "_from",
-            "get(borders, place + 1) AS _until",
-            "filter(runs, run -> run.begins <= _from AND _from < run.ends).id AS covering",
-        )
-        .where("size(covering) > 0")
-    )
+def _stretches_sql(regions: str) -> str:
+    """Each stretch of epoch days ``[_from, _until)``, its campaigns' ids and the credited one."""
+    start, end = "campaign_start_date", "campaign_end_date"
+    return f"""FROM {regions}
+        |> WHERE {start} <= {end}
+        |> SELECT match_region AS _market,
+            explode(sequence({_period(start)}, {_period(end)})) AS _period,
+            struct(-unix_date({start}) AS age, campaign_id AS id,
+                unix_date({start}) AS begins, unix_date({end}) + 1 AS ends) AS run
+        |> AGGREGATE sort_array(collect_list(run)) AS runs GROUP BY _market, _period
+        |> EXTEND sort_array(array_union(runs.begins, runs.ends)) AS borders
+        |> SELECT *, posexplode(borders) AS (place, _from)
+        |> SELECT _market, _period, _from, get(borders, place + 1) AS _until,
+            filter(runs, run -> run.begins <= _from AND _from < run.ends).id AS covering
+        |> JOIN {regions} ON campaign_id = get(covering, 0) AND match_region = _market"""

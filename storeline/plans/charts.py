@@ -1,12 +1,15 @@
 """The BI dashboard's saved charts, each a question to the metric layer."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.operators.keyed import union_all
 from storeline.operators.ranking import Sort, top_positions
+from storeline.plans.dashboard import newest_first
 from storeline.plans.marts import with_double_money
-from storeline.plans.metrics import MetricQuery, answer, answer_with_total, pivot, with_share
+from storeline.plans.metrics import MetricQuery, answer, pivot, with_share
 from storeline.plans.store import Store
 
 LINES = "orders_enriched"
@@ -84,8 +87,7 @@ def revenue_by_region(store: Store, limit: int) -> DataFrame:
 def region_metrics_with_total(store: Store) -> DataFrame:
     """Lifetime figures per region, and a grand total."""
     metrics = ["order_count", "total_revenue", "unique_customers", "average_order_value"]
-    query = MetricQuery(LINES, ["order_region"], metrics)
-    return with_double_money(answer_with_total(store, query))
+    return chart(store, MetricQuery(LINES, ["order_region"], metrics, total=True))
 
 
 def lifetime_top_products(store: Store, limit: int) -> DataFrame:
@@ -125,7 +127,7 @@ def latest_orders_table(store: Store, limit: int) -> DataFrame:
         "order_total_eur",
     ]
     sorts = [Sort("order_created_at", descending=True), Sort("order_id", descending=True)]
-    return chart(store, MetricQuery(LINES, dimensions, sorts=sorts, limit=limit))
+    return newest_first(store, partial(chart, query=MetricQuery(LINES, dimensions)), sorts, limit)
 
 
 def revenue_by_campaign(store: Store, limit: int) -> DataFrame:

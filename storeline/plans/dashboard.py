@@ -5,6 +5,7 @@ last known values, so removing a product from the range doesn't rewrite last mon
 windows have no upper bound.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -29,12 +30,14 @@ OPEN_STATUSES = ("pending", "processing", "shipped")
 WINDOW_DAYS = (1, 7, 30, 90)
 # 2^14 registers: a standard error of 0.8 percent in 16 KB per sketch.
 _SKETCH_BITS = 14
+# The newest orders are looked for among this many versions per wanted row, then among this many.
+_VERSIONS_TRIED = (16, 512)
+_MAX_VERSIONS_TRIED = 200_000
 
 
 def recent_orders(store: Store, since: datetime, region: str = "") -> DataFrame:
     """Live orders created at or after ``since`` in regions starting with the given text."""
-    orders = store.live(ORDERS).where(F.col("created_at") >= F.lit(since))
-    return orders.where(F.col("region").startswith(region)) if region else orders
+    return _window(store, since, region)[1]
 
 
 def product_sales(store: Store, since: datetime, region: str) -> DataFrame:
@@ -118,8 +121,35 @@ def with_customer(feed: DataFrame, customers: DataFrame) -> DataFrame:
 
 def live_orders(store: Store, limit: int) -> DataFrame:
     """The newest orders with their customer. The limit is applied before the join."""
-    feed = ordered(feed_entries(store.live(ORDERS)), NEWEST_ORDER_FIRST, limit)
-    return ordered(with_customer(feed, store.newest(CUSTOMERS)), NEWEST_ORDER_FIRST, limit)
+
+    def report(part: Store) -> DataFrame:
+        feed = ordered(feed_entries(part.live(ORDERS)), NEWEST_ORDER_FIRST, limit)
+        return with_customer(feed, part.newest(CUSTOMERS))
+
+    return newest_first(store, report, NEWEST_ORDER_FIRST, limit)
+
+
+def newest_first(
+    store: Store, report: Callable[[Store], DataFrame], order: Sequence[Sort], limit: int
+) -> DataFrame:
+    """The first rows of a report on orders; ``order`` names their creation time and their id.
+
+    The report is tried on the orders behind the latest few versions. No other order can rank above
+    the last of those versions, so if enough rows do, they are the answer. Otherwise more versions
+    are tried, and in the end the whole store.
+    """
+    versions = feed_entries(store.versions(ORDERS)).select("created_at", "order_id").dropna()
+    rank = F.struct(*[F.col(key.field).alias(name) for key, name in zip(order, versions.columns)])
+    for depth in [min(max(limit, 1) * times, _MAX_VERSIONS_TRIED) for times in _VERSIONS_TRIED]:
+        latest = ordered(versions, NEWEST_ORDER_FIRST, depth).toArrow()
+        if len(latest) < depth:
+            break
+        floor = F.struct(*[F.lit(latest[name][-1].as_py()).alias(name) for name in versions.columns])
+        part = store.around_orders(store.spark.createDataFrame(latest.select(["order_id"])))
+        first = ordered(report(part).where(rank >= floor), order, limit)
+        if len(found := first.toArrow()) == limit:
+            return store.spark.createDataFrame(found, first.schema)
+    return ordered(report(store), order, limit)
 
 
 def table_totals(store: Store) -> DataFrame:
@@ -167,12 +197,21 @@ def unique_customers_approx(store: Store, as_of: datetime) -> DataFrame:
     )
 
 
+def _window(store: Store, since: datetime, region: str) -> tuple[Store, DataFrame]:
+    """The part of the store that a window touches, and the live orders that are in it."""
+    inside = F.col("created_at") >= F.lit(since)
+    if region:
+        inside = F.col("region").startswith(region) & inside
+    part = store.around_orders(store.versions(ORDERS).where(inside).select("id"))
+    return part, part.live(ORDERS).where(inside)
+
+
 def _lines_of_recent_orders(store: Store, since: datetime, region: str) -> DataFrame:
-    lines = store.newest(ORDER_ITEMS).selectExpr(
+    part, orders = _window(store, since, region)
+    lines = part.newest(ORDER_ITEMS).selectExpr(
         "order_id", "product_id", "quantity AS units_sold", "quantity * unit_price AS revenue_eur"
     )
-    orders = recent_orders(store, since, region).selectExpr("id AS order_id")
-    return skew_join(lines, orders, ["order_id"], "left_semi")
+    return skew_join(lines, orders.selectExpr("id AS order_id"), ["order_id"], "left_semi")
 
 
 def _product_names(store: Store) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,7 @@ from storeline.operators.keyed import union_all
 from storeline.operators.ranking import Sort, ordered
 from storeline.plans import dashboard
 from storeline.plans.store import Store
-from storeline.session import cached
-from storeline.sources.schemas import ORDERS
+from storeline.session import cached, concurrently
 from storeline.sources.table import Table
 
 # The least and greatest value of each numeric request parameter.
@@ -65,7 +65,12 @@ def panel_documents(store: Store, sales: DataFrame, refresh: Refresh) -> DataFra
     """One row per ``panel``, with its parameters and ordered rows as JSON in ``value``."""
     as_of = refresh.as_of
     since = as_of - timedelta(hours=refresh.hours)
-    charted = dashboard.recent_orders(store, since, refresh.series_region)
+    recent, feed = concurrently(
+        store.spark,
+        partial(dashboard.recent_orders, store, since),
+        partial(dashboard.live_orders, store, refresh.feed_limit),
+    )
+    charted = recent.where(F.coalesce("region", F.lit("")).startswith(refresh.series_region))
     ranking = {"region": refresh.region, "days": refresh.days, "limit": refresh.limit}
 
     def document(panel: str, rows: DataFrame, order: Sequence[Sort], **parameters) -> DataFrame:
@@ -90,16 +95,11 @@ def panel_documents(store: Store, sales: DataFrame, refresh: Refresh) -> DataFra
             ),
             document(
                 "regions_summary",
-                dashboard.regions_summary(dashboard.recent_orders(store, since)),
+                dashboard.regions_summary(recent),
                 dashboard.BUSIEST_REGION_FIRST,
                 hours=refresh.hours,
             ),
-            document(
-                "live_orders",
-                dashboard.live_orders(store, refresh.feed_limit),
-                dashboard.NEWEST_ORDER_FIRST,
-                limit=refresh.feed_limit,
-            ),
+            document("live_orders", feed, dashboard.NEWEST_ORDER_FIRST, limit=refresh.feed_limit),
         ]
     )
 
@@ -107,15 +107,12 @@ def panel_documents(store: Store, sales: DataFrame, refresh: Refresh) -> DataFra
 def export_panels(spark: SparkSession, store: Store, refresh: Refresh, path: str) -> DataFrame:
     """Replace the last refresh's documents, all six at once, and return the stored ones.
 
-    Every panel needs the current orders and two need the product sales, so those are shared.
+    Two panels need the product sales, so those are shared.
     """
-    used = ("id", "customer_id", "status", "total", "region", "created_at", "deleted")
-    with cached(store.newest(ORDERS).select(*used)) as orders:
-        shared = Store(lambda of: orders if of is ORDERS else store.newest(of), store.campaigns)
-        since = refresh.as_of - timedelta(days=refresh.days)
-        with cached(dashboard.product_sales(shared, since, refresh.region)) as sales:
-            documents = panel_documents(shared, sales, refresh)
-            return Table(spark, path, file_format="text").replace(documents, partition_by=["panel"])
+    since = refresh.as_of - timedelta(days=refresh.days)
+    with cached(dashboard.product_sales(store, since, refresh.region)) as sales:
+        documents = panel_documents(store, sales, refresh)
+        return Table(spark, path, file_format="text").replace(documents, partition_by=["panel"])
 
 
 def document_cells(documents: DataFrame) -> DataFrame:

@@ -3,26 +3,32 @@
 Each takes a session and the folder of input tables. Jobs that store something do so under ``out``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from storeline.functions.times import instant
+from storeline.functions.times import DEFAULT_AS_OF, instant
+from storeline.operators.keyed import absent_from
 from storeline.operators.ranking import ordered
-from storeline.plans import charts, dashboard, export, history, loading, marts, quality
+from storeline.plans import (
+    charts,
+    dashboard,
+    export,
+    history,
+    loading,
+    marts,
+    quality,
+    saved_charts,
+)
 from storeline.plans.metrics import MetricQuery
-from storeline.plans.store import Store, as_versions, typed_counted
+from storeline.plans.store import Store, as_versions, newest, typed_counted
 from storeline.session import output_folder
 from storeline.sources.files import read_input
 from storeline.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, STORE_TABLES, store_table
 
 Moment = datetime | str
 
-# Reports look back from a stated time so that they can be repeated. Pass "now" for the clock.
-DEFAULT_AS_OF = "2025-06-30 15:00:00"
-
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the wide order-line fact: each live line with its order, product and customer.
@@ -30,7 +36,7 @@ def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     Sales charts query this view, so that none of them has to repeat the joins. A line stays, with
     nulls, where its order, product or customer is missing or deleted.
     """
-    return marts.publish_view(Store.open(spark, data_dir), "orders_enriched")
+    return marts.publish_view(Store(spark, data_dir), "orders_enriched")
 
 
 def customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +45,7 @@ def customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per live customer, with the number and total of their live orders and the times of the
     first and the latest. Customers who never ordered stay, with zeros.
     """
-    return marts.publish_view(Store.open(spark, data_dir), "customers_clean")
+    return marts.publish_view(Store(spark, data_dir), "customers_clean")
 
 
 def products_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def products_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per live product, with list price and stock beside the units, revenue and number of its
     live order lines. Products that never sold stay, with zeros.
     """
-    return marts.publish_view(Store.open(spark, data_dir), "products_catalog")
+    return marts.publish_view(Store(spark, data_dir), "products_catalog")
 
 
 def orders_with_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +62,18 @@ def orders_with_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Of the campaigns that run in the order's market on its day, the one that started last gets the
     credit, so overlapping campaigns never count revenue twice. Campaigns are read from their
-    source, not through change capture: over JDBC an edit shows in the next query, and from files
-    after ``REFRESH TABLE``.
+    source, not through change capture, so an edit shows in the next query.
     """
-    return marts.publish_view(Store.open(spark, data_dir), "orders_with_campaign")
+    return marts.publish_view(Store(spark, data_dir), "orders_with_campaign")
+
+
+def campaign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the campaign dimension, with one row per region that a campaign targets.
+
+    A GLOBAL campaign has a row for each of the four markets, so that orders can be matched to it by
+    ``match_region``. The view reads the campaigns' source at every query.
+    """
+    return marts.publish_view(Store(spark, data_dir), "campaign_regions")
 
 
 def warehouse_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +82,7 @@ def warehouse_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the smoke test after a deployment. A view that fails doesn't keep the others from being
     published, and running it again is safe.
     """
-    return marts.refresh_views(spark, Store.open(spark, data_dir))
+    return marts.refresh_views(spark, Store(spark, data_dir))
 
 
 def top_products_by_units(
@@ -85,7 +99,7 @@ def top_products_by_units(
     ``region`` is a literal prefix, so ``EMEA`` takes in ``EMEA-WEST``. Products with the same name
     and category count as one, and ties go by name.
     """
-    sales = dashboard.product_sales(Store.open(spark, data_dir), _before(as_of, days=days), region)
+    sales = dashboard.product_sales(Store(spark, data_dir), _before(as_of, days=days), region)
     return ordered(sales, dashboard.BY_UNITS, limit)
 
 
@@ -103,7 +117,7 @@ def top_products_by_revenue(
     Revenue is quantity times the price on the line, not today's list price. In all else this is
     ``top_products_by_units``.
     """
-    sales = dashboard.product_sales(Store.open(spark, data_dir), _before(as_of, days=days), region)
+    sales = dashboard.product_sales(Store(spark, data_dir), _before(as_of, days=days), region)
     return ordered(sales, dashboard.BY_REVENUE, limit)
 
 
@@ -120,7 +134,7 @@ def category_revenue(
     An order counts once in each category in which it has a line, so the order counts don't add up.
     """
     since = _before(as_of, days=days)
-    return dashboard.category_revenue(Store.open(spark, data_dir), since, region)
+    return dashboard.category_revenue(Store(spark, data_dir), since, region)
 
 
 def orders_timeseries(
@@ -197,8 +211,8 @@ def recent_orders_by_region(
 
     A quick sign that orders are flowing. An order exactly ``minutes`` old is left out.
     """
-    is_recent = F.col("created_at") > F.lit(_before(as_of, minutes=minutes))
-    orders = Store.open(spark, data_dir).live(ORDERS).where(is_recent)
+    since = _before(as_of, minutes=minutes) + timedelta.resolution
+    orders = dashboard.recent_orders(Store(spark, data_dir), since)
     return dashboard.order_counts(orders, "region")
 
 
@@ -207,7 +221,7 @@ def live_orders(spark: SparkSession, data_dir: str, *, limit: int = 25) -> DataF
 
     This is the dashboard's ticker. A deleted customer still shows under their last known name.
     """
-    return dashboard.live_orders(Store.open(spark, data_dir), limit)
+    return dashboard.live_orders(Store(spark, data_dir), limit)
 
 
 def table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +229,7 @@ def table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row, to compare with the counts in the source database.
     """
-    return dashboard.table_totals(Store.open(spark, data_dir))
+    return dashboard.table_totals(Store(spark, data_dir))
 
 
 def open_orders_sample(
@@ -226,7 +240,7 @@ def open_orders_sample(
     Every open order is equally likely, and the same seed gives the same sample however the input is
     laid out.
     """
-    return dashboard.open_orders_sample(Store.open(spark, data_dir), size, seed)
+    return dashboard.open_orders_sample(Store(spark, data_dir), size, seed)
 
 
 def unique_customers_approx(
@@ -237,7 +251,7 @@ def unique_customers_approx(
     Order counts are exact and buyers within about two percent. Unlike an exact count, this shuffles
     no customer ids. ``is_total`` marks each window's row over all regions.
     """
-    return dashboard.unique_customers_approx(Store.open(spark, data_dir), instant(as_of))
+    return dashboard.unique_customers_approx(Store(spark, data_dir), instant(as_of))
 
 
 def dashboard_refresh_export(
@@ -256,7 +270,7 @@ def dashboard_refresh_export(
     """
     refresh = export.Refresh.from_request(instant(as_of), request)
     path = f"{output_folder(spark, out)}/panels"
-    documents = export.export_panels(spark, Store.open(spark, data_dir), refresh, path)
+    documents = export.export_panels(spark, Store(spark, data_dir), refresh, path)
     return export.document_cells(documents)
 
 
@@ -265,13 +279,29 @@ def metric_query(
 ) -> DataFrame:
     """Answer a chart specification; the columns are named by field id.
 
-    ``spec`` names a view to explore and its dimensions, metrics, filters, sorts and limit. Metrics
-    come from ``metrics.METRICS``, so a figure means the same on every chart. An unknown name raises
-    ``ValueError``.
+    ``spec`` names a view to explore and its dimensions, metrics, filters, sorts and limit, and may
+    ask for a pivot and a total row. Metrics come from ``metrics.METRICS``, so a figure means the
+    same on every chart. An unknown name raises ``ValueError``.
     """
     query = MetricQuery.from_spec(spec)
-    result = charts.chart(Store.open(spark, data_dir), query)
-    return result.toDF(*map(query.field_id, result.columns))
+    result = charts.chart(Store(spark, data_dir), query)
+    fields = [*query.dimensions, *query.metrics]
+    return result.withColumnsRenamed({name: query.field_id(name) for name in fields})
+
+
+def bi_dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    specs: Mapping[str, Sequence[Mapping]] = saved_charts.SAVED_CHARTS,
+    out: str | None = None,
+) -> DataFrame:
+    """Compute the BI dashboard's saved charts from one state of the store, and return their cells.
+
+    ``specs`` holds the charts as data; see ``saved_charts``. Each result replaces the last under
+    ``charts/<name>``. A chart that fails is listed under ``failed_charts`` and stops no other.
+    """
+    return saved_charts.refresh(Store(spark, data_dir), specs, output_folder(spark, out))
 
 
 def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +310,7 @@ def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders and revenue come from the order lines, as on every chart, so an order without lines
     doesn't count.
     """
-    return charts.kpi_tiles(Store.open(spark, data_dir))
+    return charts.kpi_tiles(Store(spark, data_dir))
 
 
 def daily_orders_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +319,7 @@ def daily_orders_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     Days are UTC dates of order creation. Lines whose order is missing or deleted fall under a null
     day, so the rows add up to all revenue.
     """
-    return charts.daily_orders_revenue(Store.open(spark, data_dir))
+    return charts.daily_orders_revenue(Store(spark, data_dir))
 
 
 def daily_orders_region_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +328,7 @@ def daily_orders_region_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     The regions in ``charts.REGION_SERIES`` each get a line of the chart, and all others share
     ``other_regions``.
     """
-    return charts.daily_orders_region_pivot(Store.open(spark, data_dir))
+    return charts.daily_orders_region_pivot(Store(spark, data_dir))
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
@@ -306,7 +336,7 @@ def revenue_by_region(spark: SparkSession, data_dir: str, *, limit: int = 20) ->
 
     This ranks regions for a bar chart; ``region_metrics_with_total`` has the whole table.
     """
-    return charts.revenue_by_region(Store.open(spark, data_dir), limit)
+    return charts.revenue_by_region(Store(spark, data_dir), limit)
 
 
 def region_metrics_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +344,7 @@ def region_metrics_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The row with ``is_total`` counts a customer once, even if they ordered in several regions.
     """
-    return charts.region_metrics_with_total(Store.open(spark, data_dir))
+    return charts.region_metrics_with_total(Store(spark, data_dir))
 
 
 def lifetime_top_products(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
@@ -323,7 +353,7 @@ def lifetime_top_products(spark: SparkSession, data_dir: str, *, limit: int = 10
     ``ranking`` names the list and ``position`` the place in it. Lines of deleted products rank
     together, without a name.
     """
-    return charts.lifetime_top_products(Store.open(spark, data_dir), limit)
+    return charts.lifetime_top_products(Store(spark, data_dir), limit)
 
 
 def order_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,7 +361,7 @@ def order_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The slices of a pie chart over the orders that have live lines.
     """
-    return charts.order_status_share(Store.open(spark, data_dir))
+    return charts.order_status_share(Store(spark, data_dir))
 
 
 def lifetime_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,7 +369,7 @@ def lifetime_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines of missing or deleted products fall under a null category, so no revenue is lost.
     """
-    return charts.lifetime_category_revenue(Store.open(spark, data_dir))
+    return charts.lifetime_category_revenue(Store(spark, data_dir))
 
 
 def latest_orders_table(spark: SparkSession, data_dir: str, *, limit: int = 25) -> DataFrame:
@@ -348,7 +378,7 @@ def latest_orders_table(spark: SparkSession, data_dir: str, *, limit: int = 25)
     Unlike ``live_orders`` this goes through the metric layer, so it shows only orders with live
     lines and no deleted customers.
     """
-    return charts.latest_orders_table(Store.open(spark, data_dir), limit)
+    return charts.latest_orders_table(Store(spark, data_dir), limit)
 
 
 def revenue_by_campaign(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
@@ -356,7 +386,7 @@ def revenue_by_campaign(spark: SparkSession, data_dir: str, *, limit: int = 10)
 
     That revenue is the row without a name. It shows how much the campaigns weigh in all sales.
     """
-    return charts.revenue_by_campaign(Store.open(spark, data_dir), limit)
+    return charts.revenue_by_campaign(Store(spark, data_dir), limit)
 
 
 def attributed_vs_organic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,7 +394,7 @@ def attributed_vs_organic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A line counts once however many campaigns cover it, so the two add up to the region's revenue.
     """
-    return charts.attributed_vs_organic(Store.open(spark, data_dir))
+    return charts.attributed_vs_organic(Store(spark, data_dir))
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +403,7 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     The return is credited revenue over budget, null for a budget of zero. Orders outside any
     campaign form one more row.
     """
-    return charts.campaign_performance(Store.open(spark, data_dir))
+    return charts.campaign_performance(Store(spark, data_dir))
 
 
 def campaign_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,7 +412,7 @@ def campaign_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     ``campaign_ids`` lists the set, and is empty for sales that no campaign covers. Large sets mean
     that ``campaign_performance`` depends much on the rule for overlaps.
     """
-    return quality.campaign_overlaps(Store.open(spark, data_dir))
+    return quality.campaign_overlaps(Store(spark, data_dir))
 
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,7 +449,7 @@ def inventory_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     replayed stock stood at zero.
     """
     product_changes = read_input(spark, data_dir, PRODUCTS.feed)
-    return history.inventory_replay(product_changes, Store.open(spark, data_dir))
+    return history.inventory_replay(product_changes, Store(spark, data_dir))
 
 
 def snapshot_diff_changes(
@@ -456,7 +486,7 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     ``problem`` is the first that applies of ``no_total``, ``no_lines``, ``bad_line`` and
     ``mismatch``. Amounts are exact, so a single cent counts.
     """
-    return quality.order_total_reconciliation(Store.open(spark, data_dir))
+    return quality.order_total_reconciliation(Store(spark, data_dir))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,7 +495,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     The source enforces these references, so an orphan points to a lost or late change. ``reason``
     is ``null_reference``, ``deleted`` or ``missing``.
     """
-    return quality.orphan_rows(Store.open(spark, data_dir))
+    return quality.orphan_rows(Store(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,7 +504,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     The sources keep these unique, so a duplicate among live rows points to a lost update or delete.
     Values compare exactly.
     """
-    return quality.duplicate_keys(Store.open(spark, data_dir))
+    return quality.duplicate_keys(Store(spark, data_dir))
 
 
 def required_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,7 +524,7 @@ def order_region_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     customer is no fault, and shows only in ``region_now``.
     """
     customer_changes = read_input(spark, data_dir, CUSTOMERS.feed)
-    return quality.order_region_mismatches(Store.open(spark, data_dir), customer_changes)
+    return quality.order_region_mismatches(Store(spark, data_dir), customer_changes)
 
 
 def version_table_compaction(
@@ -503,15 +533,13 @@ def version_table_compaction(
     """Cut a version table under ``out`` down to each id's newest version.
 
     Readers then needn't pick versions. Deletes stay, so that a late change can't revive a row, and
-    the earlier table is readable until the new one is whole. If ``change_stream_ingest`` hasn't
-    landed the table there, it is first loaded from its log. A table has one writer, so stop that
-    stream meanwhile.
+    the earlier table is readable until the new one is whole. Changes in the log that the table
+    lacks are added first. A table has one writer, so stop ``change_stream_ingest`` meanwhile.
     """
     source, folder = store_table(table), output_folder(spark, out)
     versions = loading.version_table(spark, folder, source)
-    if not versions.exists():
-        changes = read_input(spark, data_dir, source.feed)
-        versions.append(typed_counted(as_versions(changes), source))
+    latest = newest(as_versions(read_input(spark, data_dir, source.feed)))
+    versions.append(typed_counted(absent_from(latest, versions.read(), ["id", "log_offset"]), source))
     return loading.compact_versions(spark, folder, source)
 
 
@@ -534,4 +562,4 @@ def _before(as_of: Moment, **duration: int) -> datetime:
 def _orders_of_last_hours(
     spark: SparkSession, data_dir: str, hours: int, as_of: Moment, region: str = ""
 ) -> DataFrame:
-    return dashboard.recent_orders(Store.open(spark, data_dir), _before(as_of, hours=hours), region)
+    return dashboard.recent_orders(Store(spark, data_dir), _before(as_of, hours=hours), region)

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from storeline.functions.times import utc_date
-from storeline.plans.campaigns import CAMPAIGN_COLUMNS
+from storeline.plans.campaigns import CAMPAIGN_COLUMNS, attribution_sql, regions_sql
 from storeline.plans.sales import CUSTOMER, ENRICHED_COLUMNS, PRODUCT, enriched_lines
 from storeline.plans.store import Store
 from storeline.session import concurrently
+from storeline.sources.federated import campaigns_sql
 from storeline.sources.files import literal_rows
 from storeline.sources.schemas import ORDER_ITEMS, ORDERS
 
-_VIEW_FAILURES = (PySparkException, Py4JJavaError, OSError)
+QUERY_FAILURES = (PySparkException, Py4JJavaError, OSError)
 
 
 def orders_enriched(store: Store) -> DataFrame:
@@ -98,10 +99,30 @@ def with_double_money(rows: DataFrame) -> DataFrame:
 
 
 def publish_view(store: Store, name: str) -> DataFrame:
-    """Define or replace a view under its name in the session, and return it."""
-    view = with_double_money(VIEWS[name](store))
-    view.createOrReplaceTempView(name)
-    return view.sparkSession.table(name)
+    """Define or replace a view, and any that it rests on, in the session; return it.
+
+    Views of the campaigns are defined by SQL text, which Spark resolves anew for each query, so an
+    edited campaign shows at once.
+    """
+    spark = store.spark
+    if name == "campaign_regions":
+        _publish_sql(spark, name, regions_sql(campaigns_sql(spark, store.data_dir)))
+    elif name == "orders_with_campaign":
+        below = ("orders_enriched", "campaign_regions")
+        for view in below:
+            publish_view(store, view)
+        _publish_sql(spark, name, attribution_sql(*below, "order_region", "order_created_date"))
+    else:
+        with_double_money(VIEWS[name](store)).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+def _publish_sql(spark: SparkSession, name: str, query: str) -> None:
+    columns = [
+        f"double({column}) AS {column}" if data_type.startswith("decimal") else column
+        for column, data_type in spark.sql(query).dtypes
+    ]
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT {', '.join(columns)} FROM ({query})")
 
 
 def refresh_views(spark: SparkSession, store: Store) -> DataFrame:
@@ -111,7 +132,7 @@ def refresh_views(spark: SparkSession, store: Store) -> DataFrame:
     def attempt(name: str, action: Callable[[str], object]):
         try:
             return None if name in errors else action(name)
-        except _VIEW_FAILURES as failure:
+        except QUERY_FAILURES as failure:
             errors[name] = str(failure)
             return None
 

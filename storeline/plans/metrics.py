@@ -122,7 +122,8 @@ class MetricQuery:
     """A chart's question, with fields named without the explore's prefix.
 
     Without dimensions the answer is one row; without metrics it is the distinct dimension rows.
-    Ties in the sort go by the dimensions, so a limit always keeps the same rows.
+    Ties in the sort go by the dimensions, so a limit always keeps the same rows. ``total`` adds a
+    last row over all rows, whatever the limit. ``pivot`` names a dimension to turn into series.
     """
 
     explore: str
@@ -131,6 +132,8 @@ class MetricQuery:
     filters: Sequence[Filter] = ()
     sorts: Sequence[Sort] = ()
     limit: int | None = None
+    total: bool = False
+    pivot: str | None = None
 
     def __post_init__(self) -> None:
         if self.explore not in METRICS:
@@ -144,6 +147,10 @@ class MetricQuery:
         for key in self.sorts:
             if key.field not in selected:
                 raise ValueError(f"can't sort by {self.field_id(key.field)!r}: it isn't selected")
+        if self.pivot is not None and self.pivot not in self.dimensions:
+            raise ValueError(f"can't pivot on {self.field_id(self.pivot)!r}: it isn't selected")
+        if (self.total or self.pivot) and not self.metrics:
+            raise ValueError("a total row or a pivot needs metrics")
 
     @classmethod
     def from_spec(cls, spec: Mapping) -> "MetricQuery":
@@ -170,6 +177,8 @@ class MetricQuery:
                 for key in spec.get("sorts") or ()
             ],
             spec.get("limit", DEFAULT_LIMIT),
+            bool(spec.get("total")),
+            name(spec["pivot"]) if spec.get("pivot") else None,
         )
 
     def field_id(self, name: str) -> str:
@@ -201,18 +210,41 @@ class MetricQuery:
 
 
 def answer(store: Store, query: MetricQuery) -> DataFrame:
-    """The query's dimensions and metrics, with money still exact."""
+    """The query's dimensions and metrics, with money still exact.
+
+    A total row is told apart by ``is_total``. A pivot leaves one row per value of the other
+    dimensions, whose ``series`` lists the pivot's values that occur, each with its metrics.
+    """
+    if not query.total:
+        result = _in_order(_groups(store, query), query)
+    elif not query.dimensions:
+        result = _groups(store, query).selectExpr("true AS is_total", "*")
+    else:
+        result = _groups_and_total(store, query)
+        if query.limit is not None:
+            result = _in_order(result.where("NOT is_total"), query).union(result.where("is_total"))
+        if query.sorts:
+            result = ordered(result, [Sort("is_total"), *query.sorts, *map(Sort, query.dimensions)])
+    if query.pivot is None:
+        return result
+    cell = [query.pivot, *query.metrics]
+    series = F.sort_array(F.collect_list(F.struct(*cell))).alias("series")
+    pivoted = result.groupBy(result.drop(*cell).columns).agg(series)
+    return ordered(pivoted, [key for key in query.sorts if key.field not in cell])
+
+
+def _groups(store: Store, query: MetricQuery) -> DataFrame:
     rows = _filtered_rows(store, query)
     metrics = _metric_columns(query, query.dimensions)
     if metrics:
         groups = _filter_groups(rows.groupBy(*query.dimensions).agg(*metrics), query)
     else:
         groups = rows.select(*query.dimensions).distinct()
-    return _in_order(groups.select(*query.dimensions, *query.metrics), query)
+    return groups.select(*query.dimensions, *query.metrics)
 
 
-def answer_with_total(store: Store, query: MetricQuery) -> DataFrame:
-    """All of the query's groups and one row over all its rows, told apart by ``is_total``.
+def _groups_and_total(store: Store, query: MetricQuery) -> DataFrame:
+    """All of the query's groups and one row over all its rows.
 
     The total comes from the same pass over the rows and not from adding up groups, so distinct
     counts and ratios are right in it. It is there even if there are no rows.

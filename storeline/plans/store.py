@@ -6,7 +6,8 @@ dropped afterwards; the other way around would bring deleted rows back.
 """
 
 from collections.abc import Callable
-from functools import cache, reduce
+from copy import copy
+from functools import cache, partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 
 from storeline.functions.money import parse_money
 from storeline.functions.times import parse_time
-from storeline.operators.joins import restrict_to
+from storeline.operators.joins import Keys
 from storeline.operators.keyed import last_per_key
 from storeline.settings import STATE_FOLDER, setting
 from storeline.sources.federated import read_campaigns
 from storeline.sources.files import read_input
-from storeline.sources.schemas import StoreTable
+from storeline.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, StoreTable
 from storeline.sources.table import Table
 
 VERSION_ORDER = ("version_ms", "log_offset")
@@ -88,12 +89,7 @@ def distinct_versions(changes: DataFrame) -> DataFrame:
 def state_table(spark: SparkSession, folder: str, table: StoreTable) -> Table:
     """The stored newest version per id. Deletes stay, so that late changes can't revive a row."""
     path = f"{folder}/{table.name}"
-    return Table(spark, path, schema=table.version_schema, fold=newest, sort_by="id")
-
-
-def stored_versions(state: Table, ids: DataFrame) -> DataFrame:
-    """A state table's versions of the ids in a table of one column."""
-    return state.read(lambda rows: restrict_to(rows, ids.toDF("id")))
+    return Table(spark, path, schema=table.version_schema, fold=newest, sort_by="id", bucketed=True)
 
 
 def updated(versions: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -103,37 +99,74 @@ def updated(versions: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def transition(state: Table, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The versions of a batch's ids, of which it has one each, before and after the batch."""
-    before = stored_versions(state, arrived.select("id"))
+    before = state.lookup(arrived.select("id"))
     return before, (updated(before, arrived) if state.exists() else arrived)
 
 
 class Store:
     """One state of the store: each table is opened once, when it is first used.
 
-    Args:
-        load: gives a table's newest typed version per id.
-        campaigns: gives the marketing campaigns; it is asked anew at every use.
+    It rests on the maintained state tables if the session names them, else on the change logs.
+    ``newest`` gives a table's newest typed version per id, and ``campaigns`` reads those anew.
     """
 
-    def __init__(self, load: Callable[[StoreTable], DataFrame], campaigns: Callable[[], DataFrame]):
-        self.newest = cache(load)
-        self.campaigns = campaigns
-
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Store":
-        """The maintained state tables if the session names them, else the folded change logs."""
-        state_folder = setting(spark, STATE_FOLDER)
-
-        def load(table: StoreTable) -> DataFrame:
-            if state_folder is None:
-                return newest_typed(read_input(spark, data_dir, table.feed), table)
-            stored = state_table(spark, state_folder, table)
-            if not stored.exists():
-                raise FileNotFoundError(f"no table at {stored.path}")
-            return stored.read()
-
-        return cls(load, lambda: read_campaigns(spark, data_dir))
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = spark, data_dir
+        self._state_folder = setting(spark, STATE_FOLDER)
+        self._stored = cache(self._open)
+        self.newest: Callable[[StoreTable], DataFrame] = cache(self._folded)
+        self.campaigns: Callable[[], DataFrame] = partial(read_campaigns, spark, data_dir)
 
     def live(self, table: StoreTable) -> DataFrame:
         """The rows that the source table holds now."""
         return live(self.newest(table))
+
+    def versions(self, table: StoreTable) -> DataFrame:
+        """Typed versions among which are the newest of all ids. Reading them takes no shuffle."""
+        return self._typed(self._stored(table)[0], table)
+
+    def around_orders(self, order_ids: DataFrame) -> "Store":
+        """A store that is sure to have the given orders with their lines and customers.
+
+        Ids are narrowed to those with *any* version that matters before their newest is chosen.
+        That is exact, also for a line that moved between orders, and history isn't shuffled.
+        """
+        orders = Keys(order_ids)
+
+        def narrowed(table: StoreTable) -> DataFrame:
+            if table is ORDER_ITEMS:
+                ids = Keys(orders.narrow(self.versions(table), "order_id").select("id"))
+            elif table is CUSTOMERS:
+                ids = Keys(orders.narrow(self.versions(ORDERS), "id").select("customer_id"))
+            elif table is ORDERS:
+                ids = orders
+            else:
+                return self.newest(table)
+            return self._typed(newest(ids.narrow(self._stored(table)[0], "id")), table)
+
+        part = copy(self)
+        part.newest = cache(narrowed)
+        return part
+
+    def through(self, step: Callable[[DataFrame, str], DataFrame]) -> "Store":
+        """A store whose tables and campaigns have each passed, once, with their name, a step."""
+        passed = copy(self)
+        passed.newest = cache(lambda table: step(self.newest(table), table.name))
+        passed.campaigns = cache(lambda: step(self.campaigns(), "campaigns"))
+        return passed
+
+    def _open(self, table: StoreTable) -> tuple[DataFrame, bool]:
+        """A table's versions as they are stored, and whether that is just one per id."""
+        if self._state_folder is None:
+            return as_versions(read_input(self.spark, self.data_dir, table.feed)), False
+        state = state_table(self.spark, self._state_folder, table)
+        if not (parts := state.parts()):
+            raise FileNotFoundError(f"no table at {state.path}")
+        return state.read_parts(parts), len(parts) == 1
+
+    def _folded(self, table: StoreTable) -> DataFrame:
+        versions, is_folded = self._stored(table)
+        return self._typed(versions if is_folded else newest(versions), table)
+
+    def _typed(self, versions: DataFrame, table: StoreTable) -> DataFrame:
+        return versions if self._state_folder else typed(versions, table)

@@ -16,3 +16,11 @@ def read_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     remote = spark.read.jdbc(url, setting(spark, CAMPAIGNS_TABLE) or "marketing.campaigns")
     declared = StructType.fromDDL(SCHEMAS["campaigns"])
     return remote.select([remote[field.name].cast(field.dataType) for field in declared])
+
+
+def campaigns_sql(spark: SparkSession, data_dir: str) -> str:
+    """The campaigns as a table for SQL text. A view of that text lists their files per query."""
+    if setting(spark, CAMPAIGNS_URL) is None:
+        return f"parquet.`{data_dir.replace('`', '``')}/campaigns.parquet`"
+    read_campaigns(spark, data_dir).createOrReplaceTempView("remote_campaigns")
+    return "remote_campaigns"

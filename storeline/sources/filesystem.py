@@ -22,6 +22,10 @@ class FileSystem:
         """The names that match a glob pattern, ascending."""
         return [found.getPath().getName() for found in self._glob(pattern)]
 
+    def paths(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [found.getPath().toString() for found in self._glob(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
         found = self._glob(pattern)

@@ -117,6 +117,8 @@ SCHEMAS = {
         response_id bigint, crawl_no int, endpoint string, project_uuid string,
         object_key string, fetched_at timestamp, http_status int, body string""",
 }
+# Later writes to the catalog, and hand-written models, come in the same form as the others.
+SCHEMAS |= {"feed_proposals": SCHEMAS["aspect_proposals"], "mart_nodes": SCHEMAS["model_nodes"]}
 
 
 def store_table(name: str) -> StoreTable:

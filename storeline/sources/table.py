@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from storeline.operators.joins import Keys
 from storeline.sources.files import no_rows
 from storeline.sources.filesystem import FileSystem
 
@@ -25,6 +26,9 @@ PARTS_PER_MERGE = 8
 # How long a running job keeps what it has superseded, for readers that are still at work.
 RETENTION_SECONDS = 3600
 COMMITS_PER_BATCH = 1000
+# A bucket is a folder for runs of 2^18 keys. Buckets are reused in turn, which bounds their number
+# even where keys are sparse.
+BUCKET_BITS, BUCKETS = 18, 512
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,8 @@ class Table:
         fold: reconciles rows from several parts, such as by keeping each key's newest. It must not
             depend on their order, and rows are expected to be folded when they are written.
         sort_by: a column to sort files by, so that lookups on it can skip most of them.
+        bucketed: also keep ranges of that integer column in folders of their own, so that a
+            ``lookup`` doesn't even list the files of other ranges.
         file_format: ``parquet``, or ``text`` for JSON lines.
         keep_history: keep superseded parts because another job follows this table's commits.
     """
@@ -58,6 +64,7 @@ class Table:
         schema: str | None = None,
         fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         sort_by: str | None = None,
+        bucketed: bool = False,
         file_format: str = "parquet",
         keep_history: bool = False,
     ):
@@ -66,6 +73,7 @@ class Table:
         self._schema = schema
         self._fold = fold
         self._sort_by = sort_by
+        self._bucketed = bucketed
         self._format = file_format
         self._keep_history = keep_history
         self._files = FileSystem(spark, path)
@@ -76,16 +84,30 @@ class Table:
         """Whether anything has been committed."""
         return self._head().number > 0
 
+    def parts(self) -> list[str]:
+        """The names of the parts that make up the table now."""
+        return list(self._head().parts)
+
     def holds(self, batch: str) -> bool:
         """Whether ``batch`` was the last streaming batch written; only that one can be replayed."""
         return self._head().batch == batch
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table's rows. ``narrow`` selects keys before folding, which is cheaper than after."""
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        head = self._head()
+        if not head.parts:
+            return self._unwritten()
+        rows = self._load(head, list(head.parts))
+        return self._fold(rows) if len(head.parts) > 1 else rows
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows whose ``sort_by`` column has one of the values in a table of one column."""
         head = self._head()
         if not head.parts:
             return self._unwritten()
-        rows = narrow(self._load(head, list(head.parts)))
+        wanted = Keys(keys)
+        found = self._buckets(head, wanted) if self._bucketed else self._load(head, list(head.parts))
+        rows = wanted.restrict(found, self._sort_by)
         return self._fold(rows) if len(head.parts) > 1 else rows
 
     def read_parts(self, parts: Sequence[str] | None = None) -> DataFrame:
@@ -143,13 +165,26 @@ class Table:
         return f"{self.path}/parts/{part}"
 
     def _load(self, head: Commit, parts: Sequence[str]) -> DataFrame:
-        paths = [self._part_path(part) for part in parts]
-        return self._spark.read.load(paths, self._format, _parse_schema(head.schema))
+        return self._open(head, [self._part_path(part) for part in parts])
+
+    def _buckets(self, head: Commit, keys: Keys) -> DataFrame:
+        runs = [range(low >> BUCKET_BITS, (high >> BUCKET_BITS) + 1) for low, high in keys.ranges]
+        folders = {f"_bucket={run % BUCKETS}" for span in runs for run in span[:BUCKETS]}
+        # A part that was written without buckets has its files at the top, and all of them count.
+        pattern = f"{{{','.join(head.parts)}}}/{{{','.join([*folders, 'part-*'])}}}"
+        return self._open(head, self._files.paths(self._part_path(pattern)))
+
+    def _open(self, head: Commit, paths: list[str]) -> DataFrame:
+        reader = self._spark.read.option("recursiveFileLookup", self._sort_by is not None)
+        return reader.load(paths, self._format, _parse_schema(head.schema))
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = uuid.uuid4().hex
+        if self._bucketed:
+            bucket = f"pmod(shiftright({self._sort_by}, {BUCKET_BITS}), {BUCKETS}) AS _bucket"
+            rows, partition_by = rows.selectExpr("*", bucket).hint("rebalance", "_bucket"), ["_bucket"]
         if self._sort_by:
-            rows = rows.sortWithinPartitions(self._sort_by)
+            rows = rows.sortWithinPartitions(*partition_by, self._sort_by)
         rows.write.save(self._part_path(part), self._format, partitionBy=list(partition_by) or None)
         self._own_in_use.add(self._part_path(part))
         return part

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storeline.operators.ranking import top_positions
+from storeline.operators.ranking import ordered, top_positions
 from storeline.plans.dashboard import NEWEST_ORDER_FIRST, feed_entries, with_customer
-from storeline.plans.store import live, state_table, stored_versions
-from storeline.session import cached, concurrently
+from storeline.plans.store import live, state_table
+from storeline.session import concurrently
 from storeline.sources.schemas import CUSTOMERS, ORDERS
 from storeline.sources.table import Table
 from storeline.streaming.runner import Pace, multiplex, newest_arrivals, start_batches
 
+# So many orders behind the feed are kept ready to move up.
+RESERVE = 1000
+
 
 def feed_table(spark: SparkSession, folder: str) -> Table:
     """The stored feed."""
@@ -29,29 +32,31 @@ def maintain_feed(
     spark = order_changes.sparkSession
     state = {table: state_table(spark, f"{folder}/feed", table) for table in (ORDERS, CUSTOMERS)}
     feed = feed_table(spark, folder)
+    reserve = Table(spark, f"{folder}/feed/reserve")
 
     def apply(batch: DataFrame, name: str) -> None:
         with newest_arrivals(batch, state) as arrived:
             concurrently(spark, *[partial(state[of].append, arrived[of], name) for of in state])
-            contenders = _contenders(state[ORDERS], feed.read(), arrived[ORDERS].select("id"), size)
-            with cached(top_positions(contenders, NEWEST_ORDER_FIRST, size)) as entries:
-                customers = stored_versions(state[CUSTOMERS], entries.select("customer_id"))
-                feed.replace(with_customer(entries, customers))
+            contenders = _contenders(state[ORDERS], reserve, arrived[ORDERS].select("id"), size)
+            newest = reserve.replace(ordered(contenders, NEWEST_ORDER_FIRST, size + RESERVE))
+            entries = top_positions(newest, NEWEST_ORDER_FIRST, size)
+            customers = state[CUSTOMERS].lookup(entries.select("customer_id"))
+            feed.replace(with_customer(entries, customers))
 
     both = multiplex({ORDERS: order_changes, CUSTOMERS: customer_changes})
     return start_batches(both, apply, f"{folder}/checkpoints/feed", pace)
 
 
-def _contenders(orders: Table, previous: DataFrame, changed: DataFrame, size: int) -> DataFrame:
-    """Live orders that are sure to include the ``size`` newest.
+def _contenders(orders: Table, reserve: Table, changed: DataFrame, size: int) -> DataFrame:
+    """All live orders from some rank up, among them the ``size`` newest.
 
-    An order that is neither in the previous feed nor changed still ranks below that feed's last
-    entry. So if enough of the others rank at least as high as that entry, they suffice. Only when
-    deletes have thinned the feed out is it refilled from all orders.
+    An order that is neither in the reserve nor changed still ranks below the reserve's last entry.
+    So if enough of the others rank at least as high as that entry, they suffice. Only when deletes
+    have used the reserve up is it refilled from all orders.
     """
-    if not previous.isEmpty():
-        ids = changed.unionByName(previous.selectExpr("order_id AS id"))
-        known = feed_entries(live(stored_versions(orders, ids)))
+    if reserve.exists():
+        previous = reserve.read()
+        known = feed_entries(live(orders.lookup(changed.union(previous.select("order_id")))))
         rank = F.struct("created_at", "order_id")
         ahead = known.where(rank >= previous.agg(F.min(rank)).scalar())
         if ahead.count() >= size:

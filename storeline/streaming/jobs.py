@@ -6,6 +6,7 @@ keeps it running.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from storeline.sources.federated import read_campaigns
 from storeline.sources.schemas import CUSTOMERS, ORDERS, STORE_TABLES, store_table
 from storeline.streaming import feed, landing, replication, revenue, series, validation
 from storeline.streaming.replication import Database, Routing
-from storeline.streaming.runner import UNTIL_CAUGHT_UP, Pace, run, stream_changes, stream_records
+from storeline.streaming.runner import UNTIL_CAUGHT_UP, ChangeFeeds, Pace, run, stream_records
 
 
 def change_stream_ingest(
@@ -27,11 +28,9 @@ def change_stream_ingest(
     Each log offset lands once. Unreadable money or time becomes null and doesn't hold up the
     stream; the change is also kept raw under ``unreadable``. Returns the four tables as one log.
     """
-    folder = output_folder(spark, out)
-    run(
-        landing.land_versions(stream_changes(spark, data_dir, table, pace), table, folder, pace)
-        for table in STORE_TABLES
-    )
+    folder, feeds = output_folder(spark, out), ChangeFeeds(spark, data_dir, pace)
+    queries = (landing.land_versions(feeds.of(table), table, folder, pace) for table in STORE_TABLES)
+    feeds.run(queries, folder)
     return landing.landed_versions(spark, folder)
 
 
@@ -43,11 +42,9 @@ def current_state_upsert(
     The newest change of an id wins, whenever it arrives. Point ``spark.storeline.state.dir`` at
     ``out`` to have reports read these tables instead of the whole logs.
     """
-    folder = output_folder(spark, out)
-    run(
-        landing.upsert_state(stream_changes(spark, data_dir, table, pace), table, folder, pace)
-        for table in STORE_TABLES
-    )
+    folder, feeds = output_folder(spark, out), ChangeFeeds(spark, data_dir, pace)
+    queries = (landing.upsert_state(feeds.of(table), table, folder, pace) for table in STORE_TABLES)
+    feeds.run(queries, folder)
     orders = live(state_table(spark, folder, ORDERS).read())
     return orders.select("id", *ORDERS.columns, *VERSION_ORDER)
 
@@ -66,8 +63,8 @@ def stream_redelivery_dedup(
     offset are one change, and the first delivery is kept.
     """
     source, folder = store_table(table), output_folder(spark, out)
-    changes = stream_changes(spark, data_dir, source, pace)
-    run([landing.drop_redeliveries(changes, source, folder, pace)])
+    feeds = ChangeFeeds(spark, data_dir, pace)
+    feeds.run([landing.drop_redeliveries(feeds.of(source), source, folder, pace)], folder)
     return landing.distinct_changes(spark, folder, source).read()
 
 
@@ -79,9 +76,9 @@ def stream_campaign_enrichment(
     Campaigns are read anew for each batch, so an edit applies to later changes without a restart.
     Deletes aren't tagged, and tags are never revised.
     """
-    folder = output_folder(spark, out)
-    changes = stream_changes(spark, data_dir, ORDERS, pace)
-    run([landing.tag_with_campaign(changes, lambda: read_campaigns(spark, data_dir), folder, pace)])
+    folder, feeds = output_folder(spark, out), ChangeFeeds(spark, data_dir, pace)
+    campaigns = partial(read_campaigns, spark, data_dir)
+    feeds.run([landing.tag_with_campaign(feeds.of(ORDERS), campaigns, folder, pace)], folder)
     return landing.tagged_changes(spark, folder).read()
 
 
@@ -130,9 +127,9 @@ def stream_live_feed(
 
     When an order in the feed is deleted the next one moves up, however long ago it arrived.
     """
-    folder = output_folder(spark, out)
-    orders, customers = (stream_changes(spark, data_dir, of, pace) for of in (ORDERS, CUSTOMERS))
-    run([feed.maintain_feed(orders, customers, size, folder, pace)])
+    folder, feeds = output_folder(spark, out), ChangeFeeds(spark, data_dir, pace)
+    orders, customers = feeds.of(ORDERS), feeds.of(CUSTOMERS)
+    feeds.run([feed.maintain_feed(orders, customers, size, folder, pace)], folder)
     return feed.feed_table(spark, folder).read()
 
 
@@ -144,13 +141,10 @@ def changes_to_campaign_revenue(
     The whole chain in one query: current state, joins, attribution and totals. Lines may arrive
     before their order, and updates and deletes take back what a row added earlier.
     """
-    folder = output_folder(spark, out)
-    feeds = {table: stream_changes(spark, data_dir, table, pace) for table in revenue.SOURCES}
-
-    def campaigns() -> DataFrame:
-        return read_campaigns(spark, data_dir)
-
-    run([revenue.maintain_campaign_revenue(feeds, campaigns, folder, pace)])
+    folder, feeds = output_folder(spark, out), ChangeFeeds(spark, data_dir, pace)
+    changes = {table: feeds.of(table) for table in revenue.SOURCES}
+    campaigns = partial(read_campaigns, spark, data_dir)
+    feeds.run([revenue.maintain_campaign_revenue(changes, campaigns, folder, pace)], folder)
     return revenue.revenue_table(spark, folder).read()
 
 
@@ -216,7 +210,6 @@ def two_stage_replication(
 def _maintained(
     spark: SparkSession, data_dir: str, wanted: series.Series, out: str | None, pace: Pace
 ) -> DataFrame:
-    folder = output_folder(spark, out)
-    changes = stream_changes(spark, data_dir, ORDERS, pace)
-    run([series.maintain_series(changes, wanted, folder, pace)])
+    folder, feeds = output_folder(spark, out), ChangeFeeds(spark, data_dir, pace)
+    feeds.run([series.maintain_series(feeds.of(ORDERS), wanted, folder, pace)], folder)
     return wanted.table(spark, folder).read()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storeline.functions.times import from_millis, utc_date
-from storeline.operators.joins import restrict_to
 from storeline.operators.keyed import absent_from, first_per_key, union_all
 from storeline.plans.campaigns import with_campaign
 from storeline.plans.loading import version_table
@@ -31,7 +30,7 @@ def unseen_offsets(batch: DataFrame, landed: Table) -> DataFrame:
 
     Offsets rise over time, so only the table's last few files can overlap a batch's range.
     """
-    known = landed.read(lambda rows: restrict_to(rows, batch.select("log_offset")))
+    known = landed.lookup(batch.select("log_offset"))
     return absent_from(first_per_key(batch, ["log_offset"], "log_offset"), known, ["log_offset"])
 
 
@@ -60,7 +59,8 @@ def land_versions(changes: DataFrame, table: StoreTable, folder: str, pace: Pace
 
 def unreadable_changes(spark: SparkSession, folder: str, table: StoreTable) -> Table:
     """The side table of changes whose money or time text couldn't be read."""
-    return Table(spark, f"{folder}/unreadable/{table.name}", schema=table.change_schema)
+    path = f"{folder}/unreadable/{table.name}"
+    return Table(spark, path, schema=table.change_schema, sort_by="log_offset")
 
 
 def landed_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +139,7 @@ def tag_with_campaign(
 def distinct_changes(spark: SparkSession, folder: str, table: StoreTable) -> Table:
     """The table that ``drop_redeliveries`` appends to."""
     path = f"{folder}/distinct/{table.feed}"
-    return Table(spark, path, schema=table.change_schema, sort_by="__source_ts_ms")
+    return Table(spark, path, schema=table.change_schema, sort_by="id", bucketed=True)
 
 
 def drop_redeliveries(
@@ -148,7 +148,7 @@ def drop_redeliveries(
     """Append each change once, under its first offset, however often it is sent.
 
     A repeat can come months later, so no watermark can bound what must be remembered. The output
-    table itself is that memory: a batch is held against its rows of the same commit times.
+    table itself is that memory: a batch is held against its rows of the same ids.
     """
     passed = distinct_changes(changes.sparkSession, folder, table)
 
@@ -157,7 +157,7 @@ def drop_redeliveries(
 
     def apply(batch: DataFrame, name: str) -> None:
         arrived = by_content(batch).groupBy("change").agg(F.expr("min(log_offset) AS log_offset"))
-        known = passed.read(lambda rows: restrict_to(rows, batch.select("__source_ts_ms")))
+        known = passed.lookup(batch.select("id"))
         fresh = absent_from(arrived, by_content(known), ["change"])
         passed.append(fresh.select("log_offset", "change.*"), name)
 

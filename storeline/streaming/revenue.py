@@ -22,10 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storeline.functions.money import MONEY_SUM
 from storeline.functions.times import utc_date
-from storeline.operators.joins import lookup, restrict_to
+from storeline.operators.joins import lookup
 from storeline.operators.keyed import diff_snapshots, net_change, net_totals, union_all
 from storeline.plans.campaigns import market_of, with_campaign
-from storeline.plans.store import live, state_table, stored_versions, transition, updated
+from storeline.plans.store import live, state_table, transition, updated
 from storeline.session import concurrently
 from storeline.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, StoreTable
 from storeline.sources.table import Table
@@ -36,6 +36,8 @@ SOURCES = (ORDERS, ORDER_ITEMS, PRODUCTS)
 Versions = Mapping[StoreTable, DataFrame]
 
 _BASKET = ("order_id", "product_id")
+# Stands for a missing order id, so that such baskets can be looked up like any other.
+_NO_ORDER = -(2**63) + 1
 _TOTAL = ("order_date", "market", "product_category")
 # What a line adds to its basket. Sums come with their number of terms, to tell none from zero.
 _AMOUNTS = {
@@ -87,8 +89,12 @@ class _Ledger:
     def __init__(self, spark: SparkSession, home: str):
         self.state = {table: state_table(spark, home, table) for table in SOURCES}
         self.totals = Table(spark, f"{home}/totals", fold=partial(net_totals, keys=_TOTAL))
-        self._baskets = Table(
-            spark, f"{home}/baskets", fold=partial(net_totals, keys=_BASKET), sort_by="order_id"
+        keyed = partial(Table, spark, bucketed=True)
+        self._baskets = keyed(
+            f"{home}/baskets", fold=partial(net_totals, keys=_BASKET), sort_by="order_id"
+        )
+        self._orders_by_product = keyed(
+            f"{home}/orders_by_product", fold=lambda rows: rows.distinct(), sort_by="product_id"
         )
         self._scratch = cache(lambda name: Table(spark, f"{home}/scratch/{name}"))
 
@@ -98,10 +104,17 @@ class _Ledger:
             return
         was, now = map(_sold, transition(self.state[ORDER_ITEMS], arrived[ORDER_ITEMS]))
         with self._baskets.appending(net_change(was, now, _BASKET), batch) as sold:
-            if not self.totals.exists():
-                self.totals.append(_totals(sold, arrived), batch)
-            elif not self.totals.holds(batch):
-                self.totals.append(self._difference(sold, arrived), batch)
+            concurrently(
+                sold.sparkSession,
+                partial(self._add_to_totals, sold, arrived, batch),
+                partial(self._orders_by_product.append, sold.select(*_BASKET), batch),
+            )
+
+    def _add_to_totals(self, sold: DataFrame, arrived: Versions, batch: str) -> None:
+        if not self.totals.exists():
+            self.totals.append(_totals(sold, arrived), batch)
+        elif not self.totals.holds(batch):
+            self.totals.append(self._difference(sold, arrived), batch)
 
     def _difference(self, sold: DataFrame, arrived: Versions) -> DataFrame:
         """How the totals change through basket changes and new versions of orders and products."""
@@ -109,7 +122,7 @@ class _Ledger:
         involved = before.unionByName(sold)
 
         def looked_up(table: StoreTable, key: str) -> DataFrame:
-            versions = stored_versions(self.state[table], involved.select(key))
+            versions = self.state[table].lookup(involved.select(key))
             return self._scratch(table.name).replace(versions)
 
         orders, products = concurrently(
@@ -124,25 +137,23 @@ class _Ledger:
     def _affected_baskets(self, sold: DataFrame, arrived: Versions) -> DataFrame:
         """All stored baskets of the orders whose share in the totals may change.
 
-        Most product changes concern stock or price, so only a new category counts. Baskets without
-        an order can't be looked up and are always taken; those that don't change cancel out.
+        Most product changes concern stock or price, so only a new category counts. Lines without
+        an order count towards no distinct order, so adding one needs no stored basket.
         """
         was, now = map(_categories, transition(self.state[PRODUCTS], arrived[PRODUCTS]))
         refiled = diff_snapshots(was, now, "product_id").select("product_id")
         touched = [
-            sold,
+            sold.where(f"order_id != {_NO_ORDER}"),
             arrived[ORDERS].selectExpr("id AS order_id"),
-            restrict_to(self._baskets.read_parts(), refiled),
+            self._orders_by_product.lookup(refiled),
         ]
-        orders = union_all([rows.select("order_id") for rows in touched])
-        return self._baskets.read(
-            lambda rows: restrict_to(rows, orders).union(rows.where("order_id IS NULL"))
-        )
+        return self._baskets.lookup(union_all([rows.select("order_id") for rows in touched]))
 
 
 def _sold(lines: DataFrame) -> DataFrame:
     amounts = [f"{amount} AS {name}" for name, amount in _AMOUNTS.items()]
-    return live(lines).selectExpr(*_BASKET, *amounts)
+    order = f"coalesce(order_id, {_NO_ORDER}) AS order_id"
+    return live(lines).selectExpr(order, "product_id", *amounts)
 
 
 def _placements(orders: DataFrame) -> DataFrame:
@@ -163,7 +174,7 @@ def _totals(baskets: DataFrame, versions: Versions) -> DataFrame:
     return (
         lookup(placed, _categories(versions[PRODUCTS]), "product_id")
         .groupBy(*_TOTAL)
-        .agg(F.expr("count(DISTINCT order_id) AS orders"), *sums)
+        .agg(F.expr(f"count(DISTINCT nullif(order_id, {_NO_ORDER})) AS orders"), *sums)
     )
 
 

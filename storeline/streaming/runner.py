@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from storeline.settings import KAFKA_SERVERS, setting
 from storeline.sources.files import stream_input
 from storeline.sources.kafka import stream_topics
 from storeline.sources.schemas import StoreTable
-from storeline.topics.records import flat_changes
+from storeline.topics.records import flat_changes, unusable_changes
 
 STORE_TOPIC_PREFIX = "store.public."
 
@@ -37,12 +38,31 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 
-def stream_changes(spark: SparkSession, data_dir: str, table: StoreTable, pace: Pace) -> DataFrame:
-    """A store table's change feed, from the broker if one is set, else from files."""
-    if servers := setting(spark, KAFKA_SERVERS):
-        topic = re.escape(STORE_TOPIC_PREFIX + table.name)
-        return flat_changes(stream_topics(spark, servers, topic), table)
-    return stream_input(spark, data_dir, table.feed, pace.max_files)
+class ChangeFeeds:
+    """A job's change feeds, from the broker if one is set, else from files."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, pace: Pace):
+        self._spark, self._data_dir, self._pace = spark, data_dir, pace
+        self._unusable: dict[str, DataFrame] = {}
+
+    def of(self, table: StoreTable) -> DataFrame:
+        """A store table's changes as a stream."""
+        if servers := setting(self._spark, KAFKA_SERVERS):
+            topic = re.escape(STORE_TOPIC_PREFIX + table.name)
+            records = stream_topics(self._spark, servers, topic)
+            self._unusable[table.name] = unusable_changes(records, table)
+            return flat_changes(records, table)
+        return stream_input(self._spark, self._data_dir, table.feed, self._pace.max_files)
+
+    def run(self, queries: Iterable[StreamingQuery], folder: str) -> None:
+        """Run queries over these feeds. Broker records that are no changes go to ``unusable/``."""
+
+        def set_aside() -> Iterator[StreamingQuery]:
+            for name, records in self._unusable.items():
+                checkpoint = f"{folder}/checkpoints/unusable_{name}"
+                yield start_appending(records, f"{folder}/unusable/{name}", checkpoint, self._pace)
+
+        run(chain(queries, set_aside()))
 
 
 def stream_records(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

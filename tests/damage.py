@@ -21,7 +21,9 @@ IDENTITY = {
     "connectors": "connector_name",
     "db_objects": "platform schema_name table_name fields",
     "aspect_proposals": "proposal_id",
+    "feed_proposals": "proposal_id",
     "model_nodes": "node_id",
+    "mart_nodes": "node_id",
     "glossary_entries": "entry_id",
     "bi_responses": "response_id endpoint project_uuid object_key",
 }
@@ -32,7 +34,9 @@ FILLED = {
     "topic_records": "topic received_at",
     "db_objects": "engine",
     "aspect_proposals": "entity_urn aspect",
+    "feed_proposals": "entity_urn aspect",
     "model_nodes": "resource_type name",
+    "mart_nodes": "resource_type name",
     "glossary_entries": "kind name",
     "bi_responses": "crawl_no fetched_at",
 }

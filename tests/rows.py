@@ -6,6 +6,7 @@ import json
 from datetime import UTC, datetime
 
 NOON = "2025-06-30T12:00:00Z"
+STAMP = {"time": 1_751_295_600_000, "actor": "urn:li:corpuser:catalog"}
 SOME_TIME = datetime(2025, 6, 30, 12, tzinfo=UTC)
 
 _positions = itertools.count(1)

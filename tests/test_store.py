@@ -7,6 +7,7 @@ import statistics
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -17,7 +18,7 @@ from storeline.plans import jobs, marts
 from storeline.plans.campaigns import with_covering_campaigns
 from storeline.plans.export import Refresh
 from storeline.plans.store import Store
-from storeline.sources.files import literal_rows, read_input
+from storeline.sources.files import literal_rows
 from storeline.sources.table import Table
 from tests.rows import NOON, campaign, change, line, millis, order
 from tests.support import (
@@ -64,7 +65,9 @@ def test_region_is_a_literal_prefix_and_the_window_moves(spark, shop):
 
 
 def test_a_failing_view_does_not_stop_the_others(spark, shop):
-    store = Store(Store.open(spark, shop).newest, lambda: read_input(spark, "/none", "campaigns"))
+    # A deliberately corrupted file, made up for the test.
+    next(Path(shop, "campaigns.parquet").iterdir()).write_text("no table")
+    store = Store(spark, shop)
     report = marts.refresh_views(spark, store).selectExpr("* EXCEPT (error)", "error IS NOT NULL")
     expected = [
         ("orders_enriched", True, 4, False),
@@ -97,10 +100,18 @@ def test_a_published_view_shows_campaign_edits(spark, inputs):
     inputs.add("order_changes", [order(1)]).add("order_item_changes", [line(1)])
     assert_rows(jobs.orders_with_campaign(spark, inputs.folder), [(None,)], "campaign_id")
     inputs.add("campaigns", [campaign(7, "EMEA", "2025-06-01", "2025-06-30")])
-    spark.sql("REFRESH TABLE orders_with_campaign")
     assert_rows(spark.table("orders_with_campaign"), [(7,)], "campaign_id")
 
 
+def test_campaign_regions_fan_out_only_global_and_show_edits(spark, inputs):
+    inputs.add("campaigns", [campaign(1, "global", "2025-06-09", "2025-06-01")])
+    assert_rows(jobs.campaign_regions(spark, inputs.folder), [("global",)], "match_region")
+    inputs.add("campaigns", [campaign(2, "GLOBAL", "2025-06-01", "2025-06-30")])
+    expected = [(2, market, "GLOBAL", 100.0) for market in ("EMEA", "AMER", "APAC", "LATAM")]
+    columns = ("campaign_id", "match_region", "campaign_region", "campaign_budget_eur")
+    assert_rows(spark.table("campaign_regions"), [(1, "global", "global", 100.0), *expected], *columns)
+
+
 def test_stretches_agree_with_trying_every_campaign(spark):
     draw = random.Random(8)
     days = [date(year, 1, 1) + timedelta(n) for year in (1970, 2025, 2100) for n in range(-40, 40)]

@@ -8,14 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from storeline.cli import all_jobs
 from storeline.plans import jobs as plans
-from storeline.settings import STATE_FOLDER
+from storeline.settings import KAFKA_SERVERS, STATE_FOLDER
 from storeline.sources import files
 from storeline.sources import table as tables
 from storeline.sources.schemas import ORDERS, STORE_TABLES
 from storeline.sources.table import Table
-from storeline.streaming import jobs, landing, series
-from storeline.streaming.runner import Pace, run, start_batches, stream_changes
-from tests.rows import campaign, change, line, order
+from storeline.streaming import feed, jobs, landing, runner, series
+from storeline.streaming.runner import ChangeFeeds, Pace, run, start_batches
+from tests.rows import campaign, change, line, order, raw_record, record
 from tests.support import assert_matches_sql, assert_rows, given_table, run_sql, tuples
 
 FEEDS = [table.feed for table in STORE_TABLES]
@@ -90,7 +90,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, inputs, out, monkeypa
     monkeypatch.setattr(files, "BATCH_BYTES_PER_CORE", 1)
     inputs.add("order_changes", [order(1), order(2)]).add("order_changes", [order(3)])
     sizes = []
-    changes = stream_changes(spark, inputs.folder, ORDERS, Pace())
+    changes = ChangeFeeds(spark, inputs.folder, Pace()).of(ORDERS)
     run([start_batches(changes, lambda batch, _: sizes.append(batch.count()), out, Pace())])
     assert sizes == [0, 2, 1]
 
@@ -113,6 +113,40 @@ def test_landed_versions_can_be_compacted_and_added_to(spark, inputs, out):
     assert Table(spark, f"{out}/products").read_parts().count() == compacted.count()
 
 
+def test_compacting_again_takes_in_what_the_log_has_gained(spark, inputs, out):
+    inputs.add("product_changes", [change(1, name="Mug"), change(2, 5, name="Pen")])
+    plans.version_table_compaction(spark, inputs.folder, out=out)
+    later = [change(1, 2, "u", name="Cup"), change(2, 4, name="late"), change(3, name="Hat")]
+    compacted = plans.version_table_compaction(spark, inputs.add("product_changes", later).folder, out=out)
+    assert_rows(compacted, [(1, "Cup"), (2, "Pen"), (3, "Hat")], "id", "name")
+
+
+def test_broker_records_that_are_no_changes_are_set_aside(spark, inputs, out, monkeypatch):
+    without_op = {name: value for name, value in order(2).items() if name != "__op"}
+    unusable = [record("t", without_op), raw_record("t", "{")]
+    inputs.add("topic_records", [record("t", order(1)), raw_record("t", None), *unusable])
+    broker = files.stream_input(spark, inputs.folder, "topic_records")
+    monkeypatch.setattr(runner, "stream_topics", lambda *_: broker)
+    monkeypatch.setattr(runner, "setting", lambda _, name: name == KAFKA_SERVERS)
+    assert_rows(jobs.stream_redelivery_dedup(spark, "not needed", out=out), [(1,)], "id")
+    set_aside = spark.read.parquet(f"{out}/unusable/orders")
+    assert_rows(set_aside, [(row["record_value"],) for row in unusable], "record_value")
+
+
+def test_deletes_refill_the_feed_from_its_reserve_and_then_from_all(spark, inputs, out, monkeypatch):
+    monkeypatch.setattr(feed, "RESERVE", 2)
+    read, whole_reads = Table.read, []
+    monkeypatch.setattr(Table, "read", lambda table: whole_reads.append(table.path) or read(table))
+
+    def feed_after(*changes: dict) -> tuple[list, int]:
+        entries = jobs.stream_live_feed(spark, inputs.add("order_changes", changes).folder, size=2, out=out)
+        return sorted(tuples(entries, "order_id")), whole_reads.count(f"{out}/feed/orders")
+
+    assert feed_after(*map(order, range(10))) == ([(8,), (9,)], 1)
+    assert feed_after(order(9, 2, "d"), order(8, 2, "d")) == ([(6,), (7,)], 1)
+    assert feed_after(order(7, 2, "d")) == ([(5,), (6,)], 2)
+
+
 def test_only_a_newer_change_revives_a_deleted_row(spark, inputs, out):
     inputs.add("order_changes", [order(1, 5, "d"), order(2, 5, "d")])
     jobs.current_state_upsert(spark, inputs.folder, out=out)
@@ -185,7 +219,7 @@ def test_revenue_counts_an_interrupted_batch_once(spark, inputs, out, monkeypatc
 
 def test_campaign_edits_apply_to_later_changes_without_a_restart(spark, inputs, out):
     pace = Pace(every_seconds=1)
-    changes = stream_changes(spark, inputs.add("order_changes", [order(1)]).folder, ORDERS, pace)
+    changes = ChangeFeeds(spark, inputs.add("order_changes", [order(1)]).folder, pace).of(ORDERS)
     query = landing.tag_with_campaign(
         changes, lambda: spark.read.parquet(f"{inputs.folder}/campaigns.parquet"), out, pace
     )

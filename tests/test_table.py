@@ -86,3 +86,14 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, out):
     with pytest.raises(FileExistsError):
         commit("second")
     assert files.read_text(f"{out}/1.json") == "first"
+
+
+def test_a_lookup_of_an_old_and_a_new_key_reads_only_their_buckets(spark, out):
+    table, width = Table(spark, out, sort_by="id", bucketed=True), 1 << tables.BUCKET_BITS
+    table.append(spark.range(0, 20 * width, 64))
+    found = table.lookup(spark.sql(f"VALUES (64L), ({19 * width}), (65), (NULL)"))
+    assert_rows(found, [(64,), (19 * width,)])
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"_bucket=0", "_bucket=19"}
+    assert table.lookup(spark.range(-5, 0)).isEmpty()
+    Table(spark, out).append(spark.range(65, 66))
+    assert_rows(table.lookup(spark.range(64, 66)), [(64,), (65,)])

@@ -14,6 +14,8 @@ from storeline.sources.kafka import as_topic_records
 from storeline.sources.schemas import ORDERS
 from storeline.sources.table import Table
 from storeline.streaming import jobs as streaming
+from storeline.streaming.replication import column_name
+from storeline.streaming.runner import Pace
 from storeline.streaming.validation import passed_table, quarantine_table
 from storeline.topics import jobs, schemas
 from storeline.topics.records import flat_changes
@@ -145,13 +147,13 @@ def test_columns_that_appear_later_reach_the_warehouse(spark, inputs, out):
     streaming.two_stage_replication(spark, inputs.folder, out=out)
     warehouse = Table(spark, f"{out}/warehouse/tables/orders")
     assert "gift" not in warehouse.read().columns
-    extras = {"gift": True, "coupon": 5, "paid_at": DAY, "STATUS": "x", "a.b": 1}
+    extras = {"gift": True, "coupon": 5, "created_at": "soon", "STATUS": "x", "a.b": 1}
     cut_off = raw_record("ecommerce.public.orders", '{"before":')
     inputs.add("topic_records", [shop_change("orders", order_id=2, **extras), cut_off])
     streaming.two_stage_replication(spark, inputs.folder, out=out)
-    expected = [(1, *[None] * 4), (2, True, 5, datetime(1970, 1, 2), '{"STATUS":"x","a.b":1}')]
-    columns = ("order_id", "gift", "coupon", "paid_at", "_other_members")
-    assert_rows(warehouse.read(), expected, *columns)
+    expected = [(1, *[None] * 5), (2, True, "5", '"x"', "1", '{"created_at":"soon"}')]
+    added = [f"to_json(`{column_name(member)}`)" for member in ("coupon", "STATUS", "a.b")]
+    assert_rows(warehouse.read().selectExpr("order_id", "gift", *added, "_undecoded"), expected)
     quarantined = quarantine_table(spark, f"{out}/analytics_staging").read()
     assert_rows(quarantined, [("malformed",)], "kind")
 
@@ -161,7 +163,50 @@ def test_other_topics_are_routed_by_the_given_rule(spark, inputs, out):
     inputs.add("topic_records", [record(topic, envelope({"score": 1.5})) for topic in topics])
     routing = {"topics": topics, "pattern": r"crm\.\w+\.(\w+)", "replacement": r"all_\1"}
     streaming.staging_sink_replication(spark, inputs.folder, out=out, **routing)
-    assert_rows(Table(spark, f"{out}/tables/all_leads").read(), [(1.5,), (1.5,)], "score")
+    leads = Table(spark, f"{out}/tables/all_leads").read()
+    assert_rows(leads.selectExpr("double(score)"), [(1.5,), (1.5,)])
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_every_member_is_stored_whatever_the_batches(spark, inputs, out, files_per_batch):
+    odd_names = ["n" * 200, "a-b c", "__op", "Tax", "TAX", "", "`", "_log_offset", "${x}"]
+    images = [{"tax": 5, **{f"m{n}": n for n in range(1001)}}, {"tax": 5.5}, {"tax": "x"}]
+    images[1] |= {name: [place] for place, name in enumerate(odd_names)}
+    for key, image in enumerate(images):
+        inputs.add("topic_records", [shop_change("orders", order_id=key, **image)])
+    options = {"topics": ["ecommerce.public.orders"], "pace": Pace(max_files=files_per_batch)}
+    streaming.staging_sink_replication(spark, inputs.folder, out=out, **options)
+    stored = Table(spark, f"{out}/tables/orders").read().orderBy("order_id")
+    rows = stored.drop("order_id", "_log_offset", "_filled_columns").selectExpr("to_json(struct(*))")
+    expected = [{column_name(name): value for name, value in image.items()} for image in images]
+    assert [json.loads(row) for (row,) in tuples(rows)] == expected
+    assert {"n" * 200, "a-b c", "__op"} <= set(stored.columns)
+
+
+def test_text_after_a_complete_value_is_malformed(spark, inputs):
+    # Deliberately corrupted records, made up for the test.
+    whole = json.dumps(wrapped(struct_schema(a="int8"), envelope({"order_id": 1})))
+    tails = [',"x":1', ",1", ",{}", "}", "]", '],"x":[{}', ',{}],"x":[{}', " x"]
+    inputs.add("topic_records", [raw_record("ecommerce.public.orders", whole + t) for t in tails])
+    counted = streaming.record_validation(spark, inputs.folder)
+    assert_rows(counted, [("malformed", len(tails))], "kind", "records")
+    for job in (jobs.envelope_unwrap, jobs.topic_schema_fields, jobs.sink_schema_evolution):
+        assert job(spark, inputs.folder).isEmpty()
+
+
+def test_a_connector_that_comes_later_gets_the_first_schema(spark, inputs, out):
+    def add(connector: str | None, field: str | None) -> list[tuple]:
+        inputs.add("connectors", [{"connector_name": connector, "topics": ["t"]}] * bool(connector))
+        if field:
+            inputs.add("topic_records", [record("t", wrapped(struct_schema(**{field: "int8"})))])
+        found = lineage.connector_lineage_events(spark, inputs.folder, out=out)
+        assert_rows(events.event_lines_table(spark, out).read(), tuples(found, "event_json"))
+        first = "get_json_object(event_json, '$.inputs[0].facets.schema.fields[0].name')"
+        return sorted(tuples(found.where("event_type = 'RUNNING'").selectExpr("connector_name", first)))
+
+    assert add(None, "first") == []
+    assert add("a", None) == [("a", "first")]
+    assert add("b", "second") == [("a", "first"), ("b", "first")]
 
 
 def test_broker_messages_become_change_rows(spark):
