@@ -17,17 +17,18 @@ _DETAIL = """name: string, description: string, spaceUuid: string, updatedAt: st
     updatedByUser: struct<userUuid: string, firstName: string, lastName: string, email: string>"""
 _DEFINITIONS = "map<string, struct<name: string, sql: string>>"
 _LISTING = """array<struct<
-    uuid: string, name: string, spaceUuid: string, chartKind: string, chartType: string>>"""
+    uuid: string, name: string, spaceUuid: string, spaceName: string, slug: string,
+    chartKind: string, chartType: string>>"""
 
 # The members that are read from each endpoint's results. Others are ignored, missing ones null.
 RESULT_TYPES = {
-    "project": """struct<
-        organizationUuid: string, name: string, warehouseConnection: struct<type: string>>""",
+    "project": """struct<organizationUuid: string, name: string, type: string,
+        warehouseConnection: struct<type: string>>""",
     "spaces": _LISTING,
     "charts": _LISTING,
     "dashboards": _LISTING,
     "chart": f"""struct<{_DETAIL}, chartKind: string, chartType: string, tableName: string,
-        metricQuery: struct<
+        spaceName: string, slug: string, metricQuery: struct<
             exploreName: string, dimensions: array<string>, metrics: array<string>>>""",
     "dashboard": f"""struct<{_DETAIL},
         tiles: array<struct<type: string, properties: struct<savedChartUuid: string>>>>""",

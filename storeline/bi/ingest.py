@@ -11,12 +11,14 @@ from storeline.catalog.proposals import (
     lines,
     proposal,
     publish_proposals,
+    read_proposals,
     record,
     status_proposal,
     track_removals,
 )
 from storeline.functions import urns
 from storeline.functions.text import entries
+from storeline.operators.joins import lookup
 from storeline.operators.keyed import absent_from
 from storeline.session import concurrently, materialize
 from storeline.sources.files import no_rows
@@ -53,6 +55,42 @@ def ingest(crawl: Crawl, config: IngestConfig, folder: str) -> DataFrame:
     return emitted
 
 
+def propose_charts(crawl: Crawl, config: IngestConfig, folder: str) -> DataFrame:
+    """Replace ``proposals`` by those of the charts and containers, and read the charts back."""
+    crawl = crawl.parsed_once()
+    emitted = materialize(scope.emitted_entities(scope.scan(crawl, config)))
+    proposed = [make(crawl, config, emitted) for make in (_container_proposals, _chart_proposals)]
+    written = read_proposals(publish_proposals(folder, *proposed))
+
+    def aspect(name: str, form: str) -> DataFrame:
+        values = F.inline(F.array(F.from_json("value", f"customProperties map<string, string>{form}")))
+        project = F.expr("coalesce(customProperties.projectUuid, origin.projectUuid)")
+        return written.where(F.col("aspect") == name).select("*", values).withColumn("project_uuid", project)
+
+    charts = aspect("chartInfo", ", inputs array<string>, inputEdges array<struct<destinationUrn: string>>")
+    fields = aspect(
+        "inputFields",
+        ", fields array<struct<schemaFieldUrn: string, schemaField: struct<fieldPath: string>>>",
+    ).select("project_uuid", "entity_urn", "fields")
+    projects = aspect("containerProperties", "").selectExpr("project_uuid", "customProperties.projectType")
+    charts = charts.join(fields, ["project_uuid", "entity_urn"], "left")
+    return lookup(charts, projects.dropna(), "project_uuid").selectExpr(
+        "project_uuid",
+        "customProperties.chartUuid AS chart_uuid",
+        "entity_urn AS chart_urn",
+        "inputs",
+        "inputEdges.destinationUrn AS input_edges",
+        "coalesce(fields.schemaFieldUrn, array()) AS field_urns",
+        "coalesce(fields.schemaField.fieldPath, array()) AS field_paths",
+        "customProperties.chartKind AS chart_kind",
+        "customProperties.chartType AS source_chart_type",
+        "customProperties.tableName AS table_name",
+        "customProperties.spaceName AS space_name",
+        "customProperties.slug AS slug",
+        "projectType AS project_type",
+    )
+
+
 def report(crawl: Crawl, scanned: DataFrame, folder: str) -> DataFrame:
     """Store the explores that couldn't be resolved, and return the run's report."""
     explores = scope.needed_explores(crawl, scanned)
@@ -90,8 +128,7 @@ def _container_urn(*path: Column | str) -> Column:
 
 
 def _content_urn(prefix: str, uuid: Column) -> Column:
-    """Uuids are unique only within a project, so the project is part of the name."""
-    return urns.joined(f"{prefix}({OWN_PLATFORM},", F.col("project_uuid"), ".", uuid, ")")
+    return urns.joined(f"{prefix}({OWN_PLATFORM},", uuid, ")")
 
 
 def _with_urn(entities: DataFrame) -> DataFrame:
@@ -127,10 +164,16 @@ def _container_proposals(crawl: Crawl, config: IngestConfig, emitted: DataFrame)
     properties = record(
         name=F.col("name"),
         externalUrl=F.col("url"),
-        customProperties=record(warehouseType=F.col("warehouse_type"), platform=F.col("platform")),
+        customProperties=record(
+            projectUuid=F.col("project_uuid"),
+            projectType=F.expr("IF(subtype = 'Project', coalesce(project_type, ''), NULL)"),
+            warehouseType=F.expr("coalesce(warehouse_type, IF(subtype = 'Project', '', NULL))"),
+            platform=F.col("platform"),
+        ),
     )
+    types = nodes.projects(crawl, config).select("project_uuid", "project_type")
     return lines(
-        containers,
+        lookup(containers, types, "project_uuid"),
         proposal("container", urn, "containerProperties", properties),
         proposal("container", urn, "subTypes", record(typeNames=F.array("subtype"))),
         _placement("container", urn, _container_urn("parent_id")),
@@ -138,24 +181,35 @@ def _container_proposals(crawl: Crawl, config: IngestConfig, emitted: DataFrame)
 
 
 def _chart_proposals(crawl: Crawl, config: IngestConfig, emitted: DataFrame) -> DataFrame:
-    charts = _in_scope(nodes.chart_nodes(crawl, config), emitted, "chart")
+    charts = nodes.chart_nodes(crawl, config).join(nodes.chart_properties(crawl), edges.CHART)
+    charts = _in_scope(charts, emitted, "chart")
     urn = _content_urn(urns.CHART, F.col("chart_uuid"))
+    info = {"type": F.col("chart_type"), "customProperties": F.col("properties")}
     if not config.lineage:
-        return lines(charts, *_content_aspects("chart", urn, config, type=F.col("chart_type")))
-    field = urns.field_urn(F.col("dataset_urn"), F.col("column_name"))
+        return lines(charts, *_content_aspects("chart", urn, config, **info))
+
+    def input_field(use: Column) -> Column:
+        text = record(type=F.create_map(F.lit("com.linkedin.schema.StringType"), F.struct()))
+        return record(
+            schemaFieldUrn=urns.field_urn(use["dataset_urn"], use["column_name"]),
+            schemaField=record(fieldPath=use["column_name"], type=text, nativeDataType=""),
+        )
+
     datasets = edges.chart_dataset_edges(crawl, config).groupBy(*edges.CHART).agg(
         F.sort_array(F.collect_list("dataset_urn")).alias("datasets")
     )
     fields = edges.chart_column_edges(crawl, config).groupBy(*edges.CHART).agg(
-        F.sort_array(F.collect_list(F.struct("position", field.alias("urn")))).alias("fields")
+        F.expr("sort_array(collect_list((position, dataset_urn, column_name))) AS fields")
     )
-    used = record(fields=F.transform("fields", lambda use: record(schemaFieldUrn=use["urn"])))
+    info |= {"inputs": entries("datasets"), "inputEdges": _edges("datasets")}
+    used = record(fields=F.transform("fields", input_field))
     return lines(
         charts.join(datasets, edges.CHART, "left").join(fields, edges.CHART, "left"),
-        *_content_aspects(
-            "chart", urn, config, type=F.col("chart_type"), inputEdges=_edges("datasets")
+        *_content_aspects("chart", urn, config, **info),
+        F.when(
+            F.isnotnull("fields"),
+            proposal("chart", urn, "inputFields", used, projectUuid=F.col("project_uuid")),
         ),
-        F.when(F.isnotnull("fields"), proposal("chart", urn, "inputFields", used)),
     )
 
 

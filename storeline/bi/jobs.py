@@ -6,7 +6,7 @@ All but the response check work on the newest crawl. ``options`` are the fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeline.bi import edges, ingest, nodes, scope
+from storeline.bi import edges, impact, ingest, nodes, scope
 from storeline.bi.config import IngestConfig
 from storeline.bi.crawl import REQUEST, Crawl, rejected, validate
 from storeline.session import materialize, output_folder
@@ -34,6 +34,19 @@ def bi_catalog_ingest(
     return ingest.ingest(_newest(spark, data_dir), config, f"{output_folder(spark, out)}/bi_ingest")
 
 
+def bi_chart_proposals(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, **options: object
+) -> DataFrame:
+    """Propose just the charts and their containers, and return each chart as it was written.
+
+    These are the same proposals as in ``bi_catalog_ingest``: properties, input datasets in both
+    forms that the catalog knows, and input fields with the paths without which it drops them.
+    """
+    config = IngestConfig.from_options({**DEFAULT_SCOPE, **options})
+    folder = f"{output_folder(spark, out)}/bi_charts"
+    return ingest.propose_charts(_newest(spark, data_dir), config, folder)
+
+
 def bi_ingest_report(
     spark: SparkSession, data_dir: str, *, out: str | None = None, **options: object
 ) -> DataFrame:
@@ -135,5 +148,16 @@ def dashboard_source_datasets(spark: SparkSession, data_dir: str, **options: obj
     return edges.dashboard_source_datasets(_newest(spark, data_dir), config, proposals)
 
 
+def source_column_impact(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
+    """The charts and dashboards that depend on each column of the source databases.
+
+    Ask before changing or dropping a column. It is followed through its feed and the catalog's
+    column lineage; one that reaches no chart has a single row without one.
+    """
+    tables = [read_input(spark, data_dir, name) for name in ("db_objects", "aspect_proposals")]
+    crawl = _newest(spark, data_dir).parsed_once()
+    return impact.source_column_impact(*tables, crawl, IngestConfig.from_options(options))
+
+
 def _newest(spark: SparkSession, data_dir: str) -> Crawl:
     return Crawl.newest(read_input(spark, data_dir, "bi_responses"))

@@ -43,6 +43,7 @@ def projects(crawl: Crawl, config: IngestConfig) -> DataFrame:
         "project_uuid",
         "results.name",
         F.col("results.organizationUuid").alias("organization_uuid"),
+        F.col("results.type").alias("project_type"),
         warehouse.alias("warehouse_type"),
         F.coalesce(known, F.lit(OWN_PLATFORM)).alias("platform"),
         (known.isNull() & first_filled(_WAREHOUSE_TYPE).isNotNull()).alias("platform_fallback"),
@@ -101,6 +102,23 @@ def chart_nodes(crawl: Crawl, config: IngestConfig) -> DataFrame:
     )
 
 
+def chart_properties(crawl: Crawl) -> DataFrame:
+    """Per accepted chart, the text ``properties`` that the catalog shows; empty where unknown."""
+    listed = crawl.listed("charts").selectExpr("project_uuid", "uuid object_key", "struct(*) entry")
+    sources = {
+        "projectUuid": ["project_uuid"],
+        "chartUuid": ["object_key"],
+        "chartKind": ["entry.chartKind", "entry.chartType", "results.chartKind", "results.chartType"],
+        "chartType": ["entry.chartType", "results.chartType"],
+        "tableName": ["results.tableName"],
+        "spaceName": ["results.spaceName", "entry.spaceName"],
+        "slug": ["results.slug", "entry.slug"],
+    }
+    values = [F.coalesce(first_filled(*of), F.lit("")).alias(name) for name, of in sources.items()]
+    charts = crawl.accepted("chart").join(listed, ["project_uuid", "object_key"], "left")
+    return charts.select(*_identity("chart_uuid")[:2], F.struct(*values).alias("properties"))
+
+
 def dashboard_nodes(crawl: Crawl, config: IngestConfig) -> DataFrame:
     """Every accepted dashboard, also one that shows no chart."""
     return crawl.accepted("dashboard").select(

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.functions.text import entries
-from storeline.operators.keyed import last_per_key
+from storeline.operators.keyed import last_per_key, union_all
 
 LINEAGE = "upstreamLineage"
 SCHEMA = "schemaMetadata"
 SCHEMA_NOTES = "editableSchemaMetadata"
 PROPERTIES = "editableDatasetProperties"
 STATUS = "status"
+TERMS = "glossaryTerms"
 
 
 def current(proposals: DataFrame, aspect: str) -> DataFrame:
@@ -21,6 +22,12 @@ def current(proposals: DataFrame, aspect: str) -> DataFrame:
     return last_per_key(proposals.where(F.col("aspect") == aspect), ["entity_urn"], "proposal_id")
 
 
+def current_of_logs(*logs: DataFrame) -> DataFrame:
+    """The last proposal per dataset and aspect, where each log was written after the one before."""
+    numbered = union_all([log.withColumn("_log", F.lit(place)) for place, log in enumerate(logs)])
+    return last_per_key(numbered, ["entity_urn", "aspect"], "_log", "proposal_id").drop("_log")
+
+
 def removed_datasets(proposals: DataFrame) -> DataFrame:
     """The ``dataset_urn`` of everything marked as removed."""
     return current(proposals, STATUS).where("removed").selectExpr("entity_urn AS dataset_urn")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeline.catalog import models, reports, store, templates
-from storeline.session import output_folder
+from storeline.catalog import deployment, models, reports, store, templates
+from storeline.session import materialize, output_folder
 from storeline.sources.files import read_input, stream_input
+from storeline.sources.table import Table
 from storeline.streaming.runner import UNTIL_CAUGHT_UP, Pace, run
 
 
@@ -52,7 +53,19 @@ def model_compiled_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     Lineage can be read only from plain SQL. ``undeclared`` lists tables that a model reads without
     depending on them, and ``unresolved`` the template code that kept it from being rendered.
     """
-    return templates.compile_models(read_input(spark, data_dir, "model_nodes"))
+    return templates.compile_models(_manifest(spark, data_dir))
+
+
+def model_deploy_plan(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Turn the transformation models into view statements, in waves that can run side by side.
+
+    Models that can't be rendered, and all that rest on them or on a cycle, are held back. The
+    others' statements replace ``deploy_script``, where each follows those that it needs.
+    """
+    plan = materialize(deployment.deploy_plan(_manifest(spark, data_dir)))
+    path = f"{output_folder(spark, out)}/deploy_script"
+    Table(spark, path, file_format="text").replace(deployment.script(plan))
+    return plan
 
 
 def lineage_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +95,10 @@ def catalog_column_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.column_edges(_proposals(spark, data_dir))
 
 
+def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    parts = [read_input(spark, data_dir, name) for name in ("model_nodes", "mart_nodes")]
+    return deployment.whole_manifest(*parts)
+
+
 def _proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "aspect_proposals")

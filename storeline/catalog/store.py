@@ -62,7 +62,8 @@ def apply_patches(proposals: DataFrame, folder: str) -> DataFrame:
     facts = proposals.withColumn("value", F.explode(values)).selectExpr(
         "entity_urn", "aspect", "value", "proposal_id AS first_id", "proposal_id AS last_id"
     )
-    stored.append(_merge_facts(facts))
+    merged = _merge_facts(facts)
+    stored.append(merged.subtract(stored.read()) if stored.exists() else merged)
     return _patched_entities(stored.read())
 
 

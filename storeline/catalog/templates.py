@@ -17,9 +17,12 @@ from storeline.operators.keyed import first_per_key
 _PIECE = r"(?s)\{\{.*?(?:\}\}|\z)|\{%.*?(?:%\}|\z)|\{#.*?(?:#\}|\z)|\{?[^{]*"
 _TEMPLATE = r"\A\{[{%#]"
 # What renders as nothing: settings and comments.
-_SILENT = r"(?s)\A(?:\{\{\s*config\(.*\)\s*\}\}|\{#.*#\})\z"
-# A call with its function, its optional qualifier (a source or a package) and its name.
-_CALL = r"""\A\{\{\s*(source|ref)\(\s*(?:['"]([^'"]+)['"]\s*,\s*)?['"]([^'"]+)['"]\s*\)\s*\}\}\z"""
+_SILENT = r"(?s)\A(?:\{\{\s*config\([^)]*\)\s*\}\}|\{#.*#\})\z"
+# A call with its function, the source's name if it is ``source``, and the name that it calls.
+_CALL = (
+    r"""\A\{\{\s*(?=(source|ref))(?:source\(\s*['"]([^'"]+)['"]\s*,|ref\()"""
+    r"""\s*['"]([^'"]+)['"]\s*\)\s*\}\}\z"""
+)
 _CALL_PARTS = ("function", "qualifier", "called")
 
 
@@ -42,7 +45,7 @@ def compile_models(nodes: DataFrame) -> DataFrame:
         )
         .withColumns(call)
     )
-    schema = F.expr("IF(function = 'source' AND qualifier != '', qualifier, model_schema)")
+    schema = F.expr("IF(function = 'source', qualifier, model_schema)")
     guess = F.when(F.expr("function != '' AND declared IS NULL"), _table(schema, F.col("called")))
     text = F.when(piece.rlike(_SILENT), "").when(~piece.rlike(_TEMPLATE), piece)
     rendered = (
@@ -63,7 +66,7 @@ def _callable_dependencies(nodes: DataFrame) -> DataFrame:
     targets = nodes.select(
         F.col("node_id").alias("needed"),
         F.expr("IF(resource_type = 'source', 'source', 'ref') AS function"),
-        F.expr("explode(array('', split_part(node_id, '.', -2))) AS qualifier"),
+        F.expr("IF(resource_type = 'source', split_part(node_id, '.', -2), '') AS qualifier"),
         F.col("name").alias("called"),
         _table(node_schema(), F.col("name")).alias("declared"),
     )

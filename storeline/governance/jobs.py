@@ -1,10 +1,15 @@
 """Entry points of the governance jobs. Proposals and tables are stored under ``out``."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storeline.bi import jobs as bi
-from storeline.catalog.proposals import publish_proposals
-from storeline.governance import glossary, masking, terms
+from storeline.catalog.aspects import current_of_logs
+from storeline.catalog.proposals import AuditStamp, publish_proposals
+from storeline.functions.times import instant
+from storeline.governance import glossary, masking, repair, terms
 from storeline.plans.store import Store
 from storeline.session import output_folder
 from storeline.sources.files import read_input
@@ -46,6 +51,26 @@ def column_term_links(spark: SparkSession, data_dir: str, *, out: str | None = N
     return links
 
 
+def feed_catalog_repair(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stamped_at: datetime | str = AuditStamp.time,
+    actor: str = AuditStamp.actor,
+    out: str | None = None,
+) -> DataFrame:
+    """Restore every feed's lineage, topic schema, descriptions and terms after a crawl.
+
+    They replace the catalog's values, with audit stamps, and all else is kept. Returns a row per
+    dataset and aspect that says whether it was ``kept``, ``replaced`` or ``added``.
+    """
+    read = partial(read_input, spark, data_dir)
+    current = current_of_logs(read("aspect_proposals"), read("feed_proposals"))
+    stamp, folder = AuditStamp(instant(stamped_at), actor), f"{output_folder(spark, out)}/repair"
+    entries = _glossary(spark, data_dir)
+    return repair.overview(repair.repair_catalog(current, read("db_objects"), entries, stamp, folder))
+
+
 def term_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms, such as personal-data tags, that each column has or inherits as a copy.
 
@@ -83,13 +108,16 @@ def pii_masking(
 ) -> DataFrame:
     """Store the live customers with every text column masked that the glossary term links to.
 
-    Equal values get equal tokens, so the table can still be joined and counted. Set
-    ``spark.storeline.masking.secret``, or a guessed value can be confirmed from its token.
+    Equal values get equal tokens, so the table can still be joined and counted. It takes
+    ``spark.storeline.masking.secret`` to write to ``out`` or to run on a cluster, and a newly
+    tagged column takes a new folder, since the old one has that column's originals.
     """
+    masking.require_secret(spark, is_kept=bool(out))
     texts = [name for name, data_type in CUSTOMERS.columns.items() if data_type == "string"]
     tagged = masking.tagged_columns(_glossary(spark, data_dir), term, CUSTOMERS.name, texts)
-    customers = Store.open(spark, data_dir).live(CUSTOMERS).select("id", *texts, "created_at")
+    customers = Store(spark, data_dir).live(CUSTOMERS).select("id", *texts, "created_at")
     path = f"{output_folder(spark, out)}/masked_customers"
+    masking.require_no_originals(spark, path, tagged)
     return publish_table(masking.mask_columns(customers, tagged), path)
 
 

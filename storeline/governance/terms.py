@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.catalog import aspects
-from storeline.catalog.proposals import lines, proposal, record, term_links
+from storeline.catalog.proposals import AuditStamp, lines, proposal, record, term_links
 from storeline.governance.glossary import term_targets
 from storeline.lineage.feeds import meta_fields, source_tables, with_copies
 from storeline.operators.graph import spread
@@ -24,13 +24,13 @@ def dataset_term_links(db_objects: DataFrame, glossary: DataFrame) -> DataFrame:
     return copies.select(*_TABLE, "copy_no", "dataset_urn", "description", "terms")
 
 
-def dataset_proposals(links: DataFrame) -> DataFrame:
+def dataset_proposals(links: DataFrame, stamp: AuditStamp = AuditStamp()) -> DataFrame:
     """A description proposal and a terms proposal per copy."""
     urn = F.col("dataset_urn")
     return lines(
         links,
         proposal("dataset", urn, aspects.PROPERTIES, record(description=F.col("description"))),
-        proposal("dataset", urn, "glossaryTerms", term_links(F.col("terms"))),
+        proposal("dataset", urn, aspects.TERMS, term_links(F.col("terms"), stamp)),
     )
 
 
@@ -57,7 +57,9 @@ def column_term_links(db_objects: DataFrame, glossary: DataFrame) -> DataFrame:
     )
 
 
-def column_proposals(db_objects: DataFrame, links: DataFrame) -> DataFrame:
+def column_proposals(
+    db_objects: DataFrame, links: DataFrame, stamp: AuditStamp = AuditStamp()
+) -> DataFrame:
     """One proposal per copy, with the notes on all its columns.
 
     A copy without columns gets an empty list, which clears the notes on those it once had.
@@ -65,7 +67,7 @@ def column_proposals(db_objects: DataFrame, links: DataFrame) -> DataFrame:
     note = record(
         fieldPath=F.col("field"),
         description=F.col("description"),
-        glossaryTerms=F.when(F.size("terms") > 0, term_links(F.col("terms"))),
+        glossaryTerms=F.when(F.size("terms") > 0, term_links(F.col("terms"), stamp)),
     )
     bare = with_copies(source_tables(db_objects, "cdc").where("size(fields) = 0"), "cdc")
     copies = (
@@ -73,7 +75,9 @@ def column_proposals(db_objects: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy("dataset_urn")
         .agg(F.sort_array(F.collect_list("note")).alias("notes"))
     )
-    value = record(editableSchemaFieldInfo=F.col("notes"))
+    value = record(
+        editableSchemaFieldInfo=F.col("notes"), created=stamp.value, lastModified=stamp.value
+    )
     return lines(copies, proposal("dataset", F.col("dataset_urn"), aspects.SCHEMA_NOTES, value))
 
 

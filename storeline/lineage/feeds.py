@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.catalog.aspects import SCHEMA
-from storeline.catalog.proposals import column_lineage, lineage_proposal, lines, proposal, record
+from storeline.catalog.proposals import (
+    AuditStamp,
+    column_lineage,
+    lineage_proposal,
+    lines,
+    proposal,
+    record,
+)
 from storeline.functions import urns
 from storeline.functions.text import entries
 from storeline.operators.keyed import union_all
@@ -95,7 +102,7 @@ def hop_edges(hops: DataFrame) -> DataFrame:
     )
 
 
-def hop_proposals(hops: DataFrame) -> DataFrame:
+def hop_proposals(hops: DataFrame, stamp: AuditStamp = AuditStamp()) -> DataFrame:
     """One lineage proposal per downstream dataset. Two hops share one only if names collide."""
     downstream = F.col("downstream_urn")
 
@@ -111,9 +118,8 @@ def hop_proposals(hops: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("upstream_urn", "carried"))).alias("hops"),
     )
     upstreams = F.array_distinct("hops.upstream_urn")
-    return lines(
-        datasets, lineage_proposal(downstream, upstreams, F.col("edge_type"), F.flatten(columns))
-    )
+    lineage = lineage_proposal(downstream, upstreams, F.col("edge_type"), F.flatten(columns), stamp)
+    return lines(datasets, lineage)
 
 
 def topic_schemas(db_objects: DataFrame) -> DataFrame:
@@ -146,7 +152,7 @@ def topic_fields(schemas: DataFrame) -> DataFrame:
     return listed.selectExpr("topic_urn", "pos + 1 AS position", "col.*").drop("description")
 
 
-def schema_proposals(schemas: DataFrame) -> DataFrame:
+def schema_proposals(schemas: DataFrame, stamp: AuditStamp = AuditStamp()) -> DataFrame:
     """One schema proposal per topic."""
 
     def described(field: Column) -> Column:
@@ -163,6 +169,8 @@ def schema_proposals(schemas: DataFrame) -> DataFrame:
         schemaName=F.col("topic"),
         platform=f"{urns.PLATFORM}kafka",
         version=0,
+        created=stamp.value,
+        lastModified=stamp.value,
         hash=F.sha1(F.to_json("fields")),
         platformSchema=record(**{"com.linkedin.schema.Schemaless": F.struct()}),
         fields=F.transform("fields", described),

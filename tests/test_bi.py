@@ -5,10 +5,10 @@ import pytest
 from storeline.bi import jobs
 from storeline.governance.jobs import chart_term_exposure
 from storeline.sources.table import Table
-from tests.rows import aspect, fed_by, response, urn
+from tests.rows import aspect, db_object, fed_by, response, urn
 from tests.support import Inputs, assert_matches_sql, assert_rows, published, tuples
 
-SALES, BOARD = "urn:li:chart:(bi,p.sales)", "urn:li:dashboard:(bi,p.board)"
+SALES, BOARD = "urn:li:chart:(bi,sales)", "urn:li:dashboard:(bi,board)"
 
 
 def crawl(number: int, without: str = "") -> list[dict]:
@@ -106,6 +106,41 @@ def test_a_chart_exposes_the_terms_that_its_columns_inherit(spark, inputs):
     assert_rows(exposed, [("p", "sales", urn("dw.orders"), "id", "PII", True, urn("raw"), "key")])
 
 
+def test_chart_proposals_carry_what_the_catalog_needs_to_keep_them(spark, crawled, out):
+    charts = jobs.bi_chart_proposals(spark, crawled, out=out)
+    paths = ["id", "item", "plain_column", "größe"]
+    expected = [(SALES, paths, "treemap", "orders", ""), ("urn:li:chart:(bi,loose)", [], "", "lost", "")]
+    assert_rows(charts, expected, "chart_urn", "field_paths", "chart_kind", "table_name", "slug")
+    values = published(spark, f"{out}/bi_charts")
+    info, first = values[SALES, "chartInfo"], values[SALES, "inputFields"]["fields"][0]
+    assert info["inputs"] == [urn("default.orders_items", "trino"), urn("dw.orders", "trino")]
+    assert info["inputEdges"] == [{"destinationUrn": dataset} for dataset in info["inputs"]]
+    assert first["schemaFieldUrn"] == f"urn:li:schemaField:({urn('dw.orders', 'trino')},id)"
+    text = {"type": {"com.linkedin.schema.StringType": {}}}
+    assert first["schemaField"] == {"fieldPath": "id", "type": text, "nativeDataType": ""}
+    project = {"projectUuid": "p", "projectType": "", "warehouseType": "trino", "platform": "trino"}
+    assert project in [value.get("customProperties") for value in values.values()]
+
+
+def test_a_source_column_reaches_charts_through_its_feed_and_the_catalog(spark, inputs):
+    table = db_object("shop.sales", "key unused", platform="postgres", feed="cdc")
+    columns = {"id": ("IDENTITY", "shop.sales", "key"), "größe": ("TRANSFORM", "dw.orders", "id")}
+    inputs.add("db_objects", [table]).add("aspect_proposals", [fed_by("dw.orders", **columns)])
+    folder = inputs.add("bi_responses", crawl(1)).folder
+    impact = jobs.source_column_impact(spark, folder, platform="clickhouse")
+    expected = [("key", "p", "sales", 5, 2, ["board"]), ("unused", None, None, None, 0, [])]
+    assert_rows(impact, [("shop", "sales", *row) for row in expected])
+
+
+def test_a_dashboard_with_its_tiles_and_all_that_it_rests_on(spark, inputs):
+    inputs.add("bi_responses", crawl(1)).add("aspect_proposals", [fed_by("dw.orders", "raw")])
+    boards = jobs.bi_dashboard_nodes(spark, inputs.folder)
+    assert_rows(boards, [("Board", "", 6, None)], "name", "description", "tile_count", "owner_urn")
+    sources = jobs.dashboard_source_datasets(spark, inputs.folder, platform="clickhouse")
+    expected = [("dw.orders", 0, False), ("default.orders_items", 0, True), ("raw", 1, True)]
+    assert_rows(sources, [("p", "board", urn(name), hops, 1, origin) for name, hops, origin in expected])
+
+
 def test_dataset_names_can_be_overridden(spark, crawled):
     overrides = {"platform": "eu", "schema": "s", "platform_instance": "i", "environment": "DEV"}
     edges = jobs.bi_chart_dataset_edges(spark, crawled, **overrides).where("NOT from_explore")

@@ -1,15 +1,19 @@
 """The catalog, its lineage graph and the glossary, on hand-made metadata."""
 
+import hashlib
+
 import pytest
 
 from storeline.catalog import jobs as catalog
 from storeline.governance import jobs as governance
+from storeline.governance.masking import mask_columns
 from storeline.lineage import jobs as lineage
 from storeline.lineage import marts
 from storeline.plans.store import Store
 from storeline.settings import MASKING_SECRET
-from tests.rows import aspect, change, db_object, fed_by, urn
-from tests.support import assert_matches_sql, assert_rows, published, tuples
+from storeline.sources.table import Table
+from tests.rows import STAMP, aspect, change, db_object, fed_by, urn
+from tests.support import assert_matches_sql, assert_rows, final_plan, published, tuples
 
 
 def term(entry_id: str, *links: tuple, parent: str | None = None, kind: str = "term") -> dict:
@@ -108,7 +112,7 @@ def test_capture_fields_have_no_source_ancestor(spark, sources, out):
     assert len(proposals) == 4 + 4 + 1
     assert len(proposals[urn("store.s.users", "kafka")]["fineGrainedLineages"]) == 2
     assert len(proposals[urn("s.users")]["fineGrainedLineages"]) == 5
-    copied = {"dataset": urn("defaultdb.s.ads", "postgres"), "type": "COPY"}
+    copied = {"dataset": urn("defaultdb.s.ads", "postgres"), "type": "COPY", "auditStamp": STAMP}
     assert proposals[urn("remote_s.ads")]["upstreams"] == [copied]
 
 
@@ -184,6 +188,26 @@ def test_masking_follows_the_glossary(spark, inputs):
         spark.conf.unset(MASKING_SECRET)
 
 
+def test_a_kept_masked_table_needs_a_secret_and_never_lies_beside_originals(spark, inputs, out):
+    inputs.add("customer_changes", [change(1, email="e", name="Ada")])
+    tags = [term("Shop.PII", ("customers", "email")), term("Wider", (None, "email"), (None, "name"))]
+    inputs.add("glossary_entries", tags)
+    with pytest.raises(ValueError, match="secret"):
+        governance.pii_masking(spark, inputs.folder, out=out)
+    # The secret is made up for the test.
+    spark.conf.set(MASKING_SECRET, "hush")
+    try:
+        first = tuples(governance.pii_masking(spark, inputs.folder, out=out))
+        assert tuples(governance.pii_masking(spark, inputs.folder, out=out)) == first
+        with pytest.raises(ValueError, match="holds name unmasked"):
+            governance.pii_masking(spark, inputs.folder, term="Wider", out=out)
+        masked = mask_columns(spark.range(1).selectExpr("string(id) AS email"), ["email"])
+        plans = final_plan(masked) + masked._jdf.queryExecution().toString()
+        assert "hush" not in plans and hashlib.sha256(b"email:hush").hexdigest() not in plans
+    finally:
+        spark.conf.unset(MASKING_SECRET)
+
+
 def test_mart_lineage_leaves_out_keys_filters_and_row_counts(spark, inputs, out):
     edges = tuples(lineage.mart_column_lineage(spark, inputs.folder, out=out))
 
@@ -213,3 +237,53 @@ def test_lineage_that_has_drifted_from_a_view_is_refused(spark, inputs, monkeypa
     monkeypatch.setitem(marts.VIEWS, "products_catalog", edited)
     with pytest.raises(marts.LineageDrift, match="products_catalog .* product_name"):
         lineage.mart_column_lineage(spark, inputs.folder)
+
+
+def test_a_repair_stamps_what_it_writes_and_keeps_the_rest(spark, inputs, out):
+    inputs.add("db_objects", [db_object("s.t", "id mail", platform="postgres", feed="cdc")])
+    inputs.add("glossary_entries", [term("PII", ("t", "mail"))])
+    inputs.add("feed_proposals", [fed_by("other", "later", "later", x=("IDENTITY", "later", "y"))])
+    inputs.add("aspect_proposals", [fed_by("s.t", "wrong"), fed_by("other", "a", "b")])
+    stamp = {"time": 1000, "actor": "urn:li:corpuser:repair"}
+    options = {"stamped_at": "1970-01-01 00:00:01", "actor": stamp["actor"], "out": out}
+    first = tuples(governance.feed_catalog_repair(spark, inputs.folder, **options))
+    repaired = governance.feed_catalog_repair(spark, inputs.folder, **options)
+    assert_rows(repaired, first)
+    expected = [
+        ("upstreamLineage", "kept", 1, 1, 0, None),
+        ("upstreamLineage", "replaced", 1, 5, 1, stamp["actor"]),
+        ("editableDatasetProperties", "added", 0, 0, 0, None),
+        ("glossaryTerms", "added", 0, 0, 1, stamp["actor"]),
+        ("editableSchemaMetadata", "added", 5, 0, 3, stamp["actor"]),
+    ]
+    two = repaired.where(repaired.entity_urn.isin(urn("s.t"), urn("other")))
+    assert_rows(two.drop("entity_urn", "stamped_at"), expected)
+    values = published(spark, f"{out}/repair")
+    edge = {"dataset": urn("s.t_mv"), "type": "TRANSFORMED", "auditStamp": stamp}
+    assert values[urn("s.t"), "upstreamLineage"]["upstreams"] == [edge]
+    assert values[urn("s.t"), "glossaryTerms"] == {"terms": [], "auditStamp": stamp}
+    assert values[urn("store.s.t", "kafka"), "schemaMetadata"]["lastModified"] == stamp
+    stored = Table(spark, f"{out}/repair/catalog").read().where("outcome = 'replaced'")
+    assert_rows(stored.selectExpr("field_lineage[1]"), [(("mail", "IDENTITY", [(urn("s.t_mv"), "mail")]),)])
+    health = Table(spark, f"{out}/repair/health").read().where("platform = 'kafka'")
+    assert_rows(health, [(1, 1, 5)], "upstream_count", "downstream_count", "field_count")
+
+
+def test_reports_on_a_small_catalog(spark, inputs):
+    crawled = [{"name": "id", "type": "int", "description": "Key"}, {"name": "mail", "type": "text"}]
+    proposals = [
+        aspect("dw.Customers", "schemaMetadata", fields=crawled),
+        tagged("dw.Customers", id=["Key"]),
+        fed_by("dw.Customers", "outdated"),
+        fed_by("dw.Customers", "raw", "raw", mail=("TRANSFORM", "raw", "address")),
+        aspect("old.customers", "status", removed=True),
+    ]
+    folder, dataset = inputs.add("aspect_proposals", proposals).folder, urn("dw.Customers")
+    counts = [("dw.Customers", 1, 0, 2, 3), ("raw", 0, 1, 0, 3), ("old.customers", 0, 0, 0, 3)]
+    assert_rows(catalog.lineage_health(spark, folder).drop("dataset_urn", "platform"), counts)
+    found = catalog.dataset_search(spark, folder)
+    assert_rows(found, [(dataset, "id"), (dataset, "mail")], "dataset_urn", "field")
+    columns = ("upstream_urn", "upstream_field", "downstream_urn", "downstream_field", "operation")
+    edges = catalog.catalog_column_edges(spark, folder)
+    assert_rows(edges, [(urn("raw"), "address", dataset, "mail", "TRANSFORM")], *columns)
+    assert_rows(governance.undocumented_columns(spark, folder), [(dataset, "mail", True, True)])

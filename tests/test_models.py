@@ -1,19 +1,20 @@
 """Rendering transformation models and tracing their columns. The models are made up."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from storeline.catalog import jobs as catalog
 from storeline.lineage import jobs as lineage
 from storeline.sources.table import Table
-from tests.rows import aspect, db_object, urn
+from tests.rows import STAMP, aspect, db_object, urn
 from tests.support import Inputs, assert_rows, data_folder, given_table, published, tuples
 
 # Per model: its code, and its compiled SQL, undeclared tables and unresolved template code.
 CASES = {
     "staged": (
-        "{{ config(tags=['a'], hook=f(1)) }}\n{# was {{ ref('x') }} #}"
+        "{{ config(tags=['a'], meta={'k': 1}) }}\n{# was {{ ref('x') }} #}"
         'select *, total * 2 as twice from {{source( "web" , "orders" )}}\n',
         ("select *, total * 2 as twice from raw.orders", [], []),
     ),
@@ -23,7 +24,7 @@ CASES = {
         ("select w.id, t.id as till from raw.orders w join `pos-1`.orders t on 1", [], []),
     ),
     "report": (
-        "select * from {{ ref('staged') }} union all select * from {{ ref('shop', 'staged') }}",
+        "select * from {{ ref('staged') }} union all select * from {{ref( 'staged' )}}",
         ("select * from dw.staged union all select * from dw.staged", [], []),
     ),
     "sloppy": (
@@ -31,8 +32,8 @@ CASES = {
         ("select * from dw.lost, crm.leads where m = '{a} {'", ["crm.leads", "dw.lost"], []),
     ),
     "branching": (
-        "select {{ var('x') }} {% if full %} from {{ ref('staged')",
-        (None, [], ["{% if full %}", "{{ ref('staged')", "{{ var('x') }}"]),
+        "select {{ var('x') }} {% if full %} from {{ ref('a', 'b') }}, {{ ref('staged')",
+        (None, [], ["{% if full %}", "{{ ref('a', 'b') }}", "{{ ref('staged')", "{{ var('x') }}"]),
     ),
 }
 
@@ -42,6 +43,11 @@ def node(node_id: str, **values) -> dict:
     return {"node_id": node_id, "resource_type": kind, "name": name, **values}
 
 
+def given_manifest() -> dict[str, dict]:
+    parts = [given_table(name, "sf0.01").to_pylist() for name in ("model_nodes", "mart_nodes")]
+    return {row["node_id"]: row for part in parts for row in part}
+
+
 @pytest.fixture(scope="module")
 def project(spark, tmp_path_factory) -> str:
     web = node("source.shop.web.orders", schema_name="", database_name="raw")
@@ -70,23 +76,24 @@ def test_calls_become_the_tables_of_the_dependencies(spark, project):
 
 
 def test_given_models_render_as_by_plain_substitution(spark):
-    nodes = {row["node_id"]: row for row in given_table("model_nodes", "sf0.01").to_pylist()}
+    nodes = given_manifest()
 
     def schema(row: dict) -> str:
         return row["schema_name"] or row["database_name"] or "default"
 
-    def rendered(model: dict) -> str:
+    def rendered(model: dict) -> str | None:
         def table(call: re.Match) -> str:
-            *source, name = re.findall(r"'(.*?)'", call[0])
-            for needed in sorted(set(model["depends_on"] or ()) & nodes.keys()):
+            *source, name = re.findall(r"""['"](.*?)['"]""", call[0])
+            for needed in sorted(nodes.keys() & set(model["depends_on"] or ())):
                 found = nodes[needed]
                 fits = needed.endswith(".".join(["", *source, name]))
                 if fits and bool(source) == (found["resource_type"] == "source"):
                     return f"{schema(found)}.{name}"
             return f"{source[0] if source else schema(model)}.{name}"
 
-        code = re.sub(r"{{ config\(.*?\) }}", "", model["raw_code"])
-        return re.sub(r"{{ (source|ref)\(.*?\) }}", table, code).strip()
+        code = re.sub(r"{{\s*config\([^)]*\)\s*}}", "", model["raw_code"])
+        code = re.sub(r"{{\s*(source\([^)]*|ref\([^,)]*)\)\s*}}", table, code).strip()
+        return None if re.search("{[{%]", code) else code
 
     models = [row for row in nodes.values() if row["resource_type"] == "model" and row["raw_code"]]
     compiled = catalog.model_compiled_sql(spark, data_folder("sf0.01"))
@@ -107,4 +114,35 @@ def test_stars_open_by_the_warehouse_and_else_by_the_catalog(spark, project, out
     untraced = Table(spark, f"{out}/model_lineage/untraced").read()
     assert_rows(untraced, [("branching",), ("sloppy",)], "view_name")
     report = published(spark, f"{out}/model_lineage")[urn("dw.report"), "upstreamLineage"]
-    assert report["upstreams"] == [{"dataset": urn("dw.staged"), "type": "VIEW"}]
+    assert report["upstreams"] == [{"dataset": urn("dw.staged"), "type": "VIEW", "auditStamp": STAMP}]
+
+
+def test_models_deploy_after_their_longest_chain_unless_they_rest_on_a_fault(spark, inputs, out):
+    needs = {"a": "none ?", "b": "a", "c": "a b b", "self": "self", "p": "q", "q": "p", "r": "a q"}
+    needs |= {"silent": "", "on_silent": "silent", "further": "on_silent"}
+    models = [
+        node(f"model.{name}", raw_code="x", depends_on=[f"model.{n}" for n in needed.split()])
+        for name, needed in needs.items()
+    ]
+    inputs.add("model_nodes", [*models, node("model.none", depends_on=["model.p"])])
+    inputs.add("mart_nodes", [node("model.silent", raw_code="{{ config() }}")])
+    blocked = [(f"default.{name}", "blocked", None) for name in "self p q r on_silent further".split()]
+    ready = [(f"default.{name}", "ready", wave) for wave, name in enumerate("abc", 1)]
+    for _ in range(2):
+        plan = catalog.model_deploy_plan(spark, inputs.folder, out=out)
+    expected = [*ready, *blocked, ("default.silent", "unrendered", None)]
+    assert_rows(plan, expected, "view_name", "state", "wave")
+    files = sorted(Table(spark, f"{out}/deploy_script", file_format="text").read().inputFiles())
+    script = "".join(Path(name.removeprefix("file://")).read_text() for name in files)
+    assert script == "".join(f"CREATE OR REPLACE VIEW default.{name} AS (\nx\n);\n" for name in "abc")
+
+
+def test_given_models_deploy_in_the_waves_of_a_plain_loop(spark):
+    nodes, folder = given_manifest(), data_folder("sf0.01")
+    code = dict(tuples(catalog.model_compiled_sql(spark, folder), "node_id", "compiled_sql"))
+    waiting = {key: code.keys() & set(nodes[key]["depends_on"] or ()) for key in code if code[key]}
+    waves: dict[str, int] = {}
+    while ready := [key for key in waiting.keys() - waves.keys() if waiting[key] <= waves.keys()]:
+        waves |= dict.fromkeys(ready, max(waves.values(), default=0) + 1)
+    expected = [(key, waves.get(key)) for key in code]
+    assert_rows(catalog.model_deploy_plan(spark, folder), expected, "node_id", "wave")
