@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.llm.markup import Line, text_lines
+from storeline.llm.markup import Line, Zone, text_lines
 from storeline.llm.tasks import Batches, map_batches, text_slices
 
 
@@ -22,14 +22,17 @@ class LineBlocks:
     """How the curve is made and read.
 
     A block is ``window`` lines. The curve surges where a block has ``surge`` characters, or at
-    its peak on a page that never gets so far. Link text doesn't count, and text that the page marks
-    as its article counts ``article_weight`` times. Of several stretches between a surge and a dive,
-    those stay that weigh at least ``rival_share`` of the heaviest.
+    its peak on a page that never gets so far. Link text doesn't count. Text that the page marks as
+    its main part counts ``marked_weight`` times, and its article that many times more.
+
+    Of several stretches between a surge and a dive, one with a headline counts ``headline_weight``
+    times. The heaviest stays, with those that resume it or weigh at least ``rival_share`` of it.
     """
 
     window: int = 3
     surge: int = 80
-    article_weight: int = 50
+    marked_weight: int = 20
+    headline_weight: int = 8
     rival_share: float = 0.4
 
 
@@ -58,23 +61,29 @@ def main_text(page: str | None, blocks: LineBlocks = LineBlocks()) -> str:
     stretch_of_block = np.cumsum(curve == 0)
     stretch = stretch_of_block[places]
     surged = np.isin(stretch, stretch_of_block[curve >= min(blocks.surge, curve.max())])
-    mass = np.bincount(stretch, weights * surged)[stretch]
-    # A line of links stays only if the text goes on after it.
-    goes_on = curve[places + blocks.window - 1] > 0
-    kept = surged & goes_on & (curve[places] > 0) & (mass >= blocks.rival_share * mass.max())
+    headed = np.isin(stretch, stretch[[line.is_headline for line in lines]])
+    mass = np.bincount(stretch, weights * surged * np.where(headed, blocks.headline_weight, 1))
+    boxes = np.array([line.box for line in lines])
+    home = boxes[np.argmax(weights * (stretch == mass.argmax()))]
+    rivals = mass[stretch] >= blocks.rival_share * mass.max()
+    # A line of links stays only if there is text shortly before and after it.
+    enclosed = (curve[places] > 0) & (curve[places + blocks.window - 1] > 0)
+    kept = surged & enclosed & (rivals | np.isin(stretch, stretch[boxes == home]))
     return "\n\n".join(line.text for line, keep in zip(lines, kept, strict=True) if keep)
 
 
 def _weight(line: Line, blocks: LineBlocks) -> int:
     plain = len(line.text) - line.linked
-    return 0 if plain < line.linked else plain * (blocks.article_weight if line.in_article else 1)
+    return 0 if 3 * plain < line.linked else plain * blocks.marked_weight**line.zone
 
 
 def _blank_lines(before: Line, line: Line, blocks: LineBlocks) -> int:
-    """The edge of a marked article is a dive, and the sections within it are not."""
-    if before.in_article != line.in_article:
-        return blocks.window
-    return 0 if line.in_article else line.blank_before
+    """A headline belongs to what follows. A marked article has no dive but at its edges."""
+    if before.is_headline and not line.is_headline and before.zone <= line.zone:
+        return 0
+    if Zone.ARTICLE in (before.zone, line.zone) or before.zone != line.zone:
+        return 0 if before.box == line.box else blocks.window
+    return max(line.blank_before - line.zone, 0)
 
 
 def _extract(blocks: LineBlocks, batches: Batches) -> Batches:

@@ -7,6 +7,8 @@ breaks. Broken markup is read as browsers do, by and large, and always in linear
 import html
 import re
 from collections import Counter
+from enum import IntEnum
+from itertools import count
 from typing import NamedTuple
 
 # HTML element names by their effect on the text.
@@ -35,7 +37,8 @@ _FURNITURE_NAME = re.compile(
     r"|share|sidebar|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?![a-z])"
 )
 _PAGE_EDGE_NAME = re.compile(r"(?<![a-z])(?:head(?:er)?|foot|side)(?![a-z])")
-_ARTICLE_NAME = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story)(?![a-z])")
+_ARTICLE_NAME = re.compile(r"(?<![a-z])(?:article|entry|post|story)(?![a-z])")
+_MAIN_NAME = re.compile(r"(?<![a-z])(?:content|main)(?![a-z])")
 _LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_][\w-]+")
 
 _MARKUP = re.compile(
@@ -50,22 +53,35 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+class Zone(IntEnum):
+    """How far the page itself marks a place as its article."""
+
+    UNMARKED, MAIN, ARTICLE = range(3)
+
+
 class Line(NamedTuple):
-    """A block of text, how many of its characters are links, and the blank lines before it."""
+    """A block of text, how many of its characters are links, and the blank lines before it.
+
+    ``box`` numbers the marked article that it lies in, or else its nearest container.
+    """
 
     text: str
     linked: int
     blank_before: int
-    in_article: bool
+    zone: Zone
+    box: int
+    is_headline: bool
 
 
 class _Element(NamedTuple):
-    """An open element with what it inherits from those around it."""
+    """An open element with what it inherits. ``nesting`` counts the containers around its text."""
 
     name: str = ""
     hidden: bool = False
     link: bool = False
-    article: bool = False
+    zone: Zone = Zone.UNMARKED
+    box: int = 0
+    nesting: int = 0
 
 
 def text_lines(page: str) -> list[Line]:
@@ -105,14 +121,19 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _Reader:
-    """Collects lines while it is told of tags and text."""
+    """Collects lines while it is told of tags and text.
+
+    Between two lines, each container that is left or entered is a blank line, and so are the
+    paragraph tags beside them. Containers without any text, such as that of a picture, are none.
+    """
 
     def __init__(self):
         self.lines: list[Line] = []
         self._open = [_Element()]
         self._depth: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._linked = self._containers = 0
+        self._boxes = count(1)
+        self._linked = self._last_nesting = self._least_nesting = 0
         self._paragraph = self._after_break = False
 
     def text(self, source: str) -> None:
@@ -125,7 +146,7 @@ class _Reader:
         if name == "br":
             self._break()
         elif name in _BLOCKS:
-            self.close("p" if self._depth["p"] else "")
+            self.close("p")
             if name in _CLOSED_BY_SIBLING and self._open[-1].name == name:
                 self.close(name)
         element = self._element(name, attributes)
@@ -141,12 +162,16 @@ class _Reader:
             if self._open[-1].name in _BLOCKS:
                 self._boundary(self._open[-1])
             self._depth[self._open.pop().name] -= 1
+            self._least_nesting = min(self._least_nesting, self._open[-1].nesting)
 
     def end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            blank = self._containers and self._containers + self._paragraph
-            self.lines.append(Line(text, self._linked, blank, self._open[-1].article))
-            self._containers, self._paragraph = 0, False
+            place = self._open[-1]
+            crossed = self._last_nesting + place.nesting - 2 * self._least_nesting
+            blank, is_headline = crossed and crossed + self._paragraph, self._depth["h1"] > 0
+            self.lines.append(Line(text, self._linked, blank, place.zone, place.box, is_headline))
+            self._last_nesting = self._least_nesting = place.nesting
+            self._paragraph = False
         self._parts, self._linked = [], 0
 
     def _break(self) -> None:
@@ -159,32 +184,37 @@ class _Reader:
     def _boundary(self, element: _Element) -> None:
         if not self._open[-1].hidden:
             self.end_line()
-        if not element.hidden:
-            self._paragraph |= element.name in _PARAGRAPHS
-            self._containers += element.name in _CONTAINERS
+        self._paragraph |= element.name in _PARAGRAPHS and not element.hidden
 
     def _element(self, name: str, source: str) -> _Element:
         parent = self._open[-1]
-        is_article = name in ("article", "main")
-        hidden = name in _FURNITURE and not (name == "header" and self._depth["article"])
-        if source and name not in ("html", "body") and not parent.hidden:
-            found = _attributes(source)
-            names = " ".join(found.get(key, "") for key in ("class", "id", "role"))
-            names = _LAYOUT_NAME.sub("", names)
-            is_article = is_article or bool(_ARTICLE_NAME.search(names))
-            hidden = bool(
-                hidden
-                or "hidden" in found
-                or found.get("aria-hidden") == "true"
-                or _INVISIBLE.search(found.get("style", ""))
-                or _FURNITURE_NAME.search(names)
-                or (not is_article and _PAGE_EDGE_NAME.search(names))
-            )
+        zone = {"article": Zone.ARTICLE, "main": Zone.MAIN}.get(name, Zone.UNMARKED)
         # Some pages lie within one big form, and some never close their header.
-        wrapped = name in ("article", "main") and parent.name in ("form", "header")
-        hidden = hidden or (parent.hidden and name != "main" and not wrapped)
-        link = name == "a" or (parent.link and name not in _CONTAINERS)
-        return _Element(name, hidden, link, parent.article or is_article)
+        breaks_out = name == "main" or (name == "article" and parent.name in ("form", "header"))
+        hidden = parent.hidden and not breaks_out
+        hidden |= name in _FURNITURE and not (name == "header" and parent.zone is Zone.ARTICLE)
+        if source and not hidden and name not in ("html", "body"):
+            named_zone, hidden = _declared(_attributes(source))
+            zone = max(zone, named_zone) if name in _CONTAINERS else zone
+        is_box = name in _CONTAINERS
+        box = next(self._boxes) if is_box and parent.zone is not Zone.ARTICLE else parent.box
+        link = name == "a" or (parent.link and not is_box)
+        return _Element(name, hidden, link, max(zone, parent.zone), box, parent.nesting + is_box)
+
+
+def _declared(attributes: dict[str, str]) -> tuple[Zone, bool]:
+    """The zone that an element's attributes name, and whether they make it furniture or unseen."""
+    names = _LAYOUT_NAME.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
+    zone = Zone.MAIN if _MAIN_NAME.search(names) else Zone.UNMARKED
+    zone = Zone.ARTICLE if _ARTICLE_NAME.search(names) else zone
+    unwanted = (
+        "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or _INVISIBLE.search(attributes.get("style", ""))
+        or _FURNITURE_NAME.search(names)
+        or (zone is not Zone.ARTICLE and _PAGE_EDGE_NAME.search(names))
+    )
+    return zone, bool(unwanted)
 
 
 def _decoded(source: str) -> str:
