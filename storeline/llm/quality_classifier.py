@@ -24,7 +24,7 @@ from storeline.llm.words import split_words, term_counts
 _WORD_BITS = 16
 _DIMENSIONS = 64
 _NONZEROS = 2
-_FEATURES = 2 * _DIMENSIONS + 3
+_FEATURES = _DIMENSIONS + 6
 
 
 @dataclass(frozen=True)
@@ -81,10 +81,10 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pooled_features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Per text, the mean and spread of its words' vectors, and how many and how varied they were.
+    """Per text, the mean of its words' vectors, and six numbers that describe the pooling.
 
-    A mean can't tell a text from the same text repeated, so the last three features describe the
-    pooling weights: the number of words, the share of distinct ones, and of those that occur once.
+    A mean can't tell a text from the same text repeated. So there follow the lengths of the mean
+    and of the sum, the number of words, and how many of them are distinct or occur just once.
     """
     owners, terms, counts = term_counts(split_words(texts), 40)
     rows = terms >> (40 - _WORD_BITS)
@@ -92,13 +92,13 @@ def pooled_features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).tolist()
     for pooled, (start, end) in zip(features, pairwise(bounds), strict=True):
         if start < end:
-            own, repeats = vectors.take(rows[start:end], axis=0), counts[start:end]
-            words = repeats.sum()
-            weights = (repeats / words).astype(np.float32)
-            mean = weights @ own
-            pooled[:_DIMENSIONS] = mean
-            pooled[_DIMENSIONS:-3] = np.sqrt(np.abs(weights @ np.square(own, out=own) - mean**2))
-            pooled[-3:] = np.log1p(words), len(own) / words, (repeats == 1).mean()
+            repeats = counts[start:end]
+            words, distinct = repeats.sum(), len(repeats) / repeats.sum()
+            mean = (repeats / words).astype(np.float32) @ vectors.take(rows[start:end], axis=0)
+            square = mean @ mean
+            lengths = np.sqrt(square), np.log(square * words + 1e-3)
+            variety = distinct, np.log(distinct), (repeats == 1).mean()
+            pooled[:_DIMENSIONS], pooled[_DIMENSIONS:] = mean, (*lengths, np.log1p(words), *variety)
     return features
 
 
