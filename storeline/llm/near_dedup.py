@@ -56,7 +56,8 @@ def near_duplicate_groups(
 
 def unique_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The kept rows of ``docs`` with all their columns; of repeats of one id and text, only one."""
-    key = F.struct("doc_id", F.col("version").alias("content")).alias("row_key")
+    as_given = docs.select(row_key("text")).schema[0].dataType
+    key = F.struct("doc_id", "version").cast(as_given.simpleString()).alias("row_key")
     rows = _groups(docs, similarity, BLOCK_WEIGHT).groupBy(key, "kept").count()
     unusual = stored(rows.where("NOT kept OR count > 1"))
     kept = without_rows(docs, row_key("text"), unusual)
@@ -126,12 +127,14 @@ def _stray_tiles(members: DataFrame, components: DataFrame, block_weight: int) -
     mixed = parts.groupBy("bucket").agg(
         F.expr("max(struct(weight, component)).component AS biggest"),
         F.expr(f"ceil((sum(weight) - max(weight)) / {block_weight}) AS stray_blocks"),
+        F.expr(f"ceil(max(weight) / {block_weight}) AS core_blocks"),
     )
-    block = """if(component = biggest, stray_blocks + pmod(xxhash64(id), blocks),
+    block = """if(component = biggest, stray_blocks + pmod(xxhash64(id), core_blocks),
         pmod(xxhash64(id), stray_blocks))"""
+    others = "sequence(0, stray_blocks + if(component = biggest, 0, core_blocks) - 1)"
     return (
         skew_join(labelled, measured(stored(mixed.where("stray_blocks > 0")), 64), ["bucket"])
-        .selectExpr("*", f"{block} AS block", "explode(sequence(0, stray_blocks - 1)) AS other")
+        .selectExpr("*", f"{block} AS block", f"explode({others}) AS other")
         .selectExpr(
             "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
             "int(sign(block - other)) AS side",
