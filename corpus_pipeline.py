@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeline.llm.exact_dedup import distinct_documents
 from storeline.llm.frames import stored
-from storeline.llm.jobs import PRODUCTION_MIX, checksummed_pieces
+from storeline.llm.jobs import PRODUCTION_MIX
 from storeline.llm.mixing import mixed_documents
 from storeline.llm.near_dedup import unique_documents
+from storeline.llm.packing import Packing, packed_pieces, with_checksums
 from storeline.llm.quality_rules import passing_documents
 
 
@@ -37,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the tokens of every row, repeats included, into sequences; one row per piece."""
-    return checksummed_pieces(docs)
+    return with_checksums(packed_pieces(docs, Packing()))
 
 
 STAGES = [

@@ -1,7 +1,5 @@
 """The corpus operators as jobs over a folder of tables, with their production parameters."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from storeline.llm.lm_scoring import cross_entropy_difference
 from storeline.llm.minhash import Similarity
 from storeline.llm.mixing import Mix, mix_allocation
 from storeline.llm.near_dedup import near_duplicate_groups
-from storeline.llm.packing import Packing, packed_pieces
+from storeline.llm.packing import Packing, packed_pieces, with_checksums
 from storeline.llm.quality_classifier import score_quality, train_quality_model
 from storeline.llm.quality_rules import judge_documents
 from storeline.session import on_all_cores
@@ -77,16 +75,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum."""
     docs = on_all_cores(_read(spark, data_dir, "documents"))
-    return checksummed_pieces(docs, tokenizer).drop("ids")
-
-
-def checksummed_pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids. The default tokenizer is in TOKENIZER_DIR."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packed_pieces(docs, Packing(tokenizer)).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    pieces = packed_pieces(docs, Packing(tokenizer) if tokenizer else Packing())
+    return with_checksums(pieces).drop("ids")
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

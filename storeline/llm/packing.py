@@ -14,7 +14,7 @@ import os
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from pathlib import Path
 
@@ -48,6 +48,11 @@ _SHARDS_PER_TASK = 8
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long"
 
 
+def default_tokenizer() -> str:
+    """The usual vocabulary's file, in the folder that the variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 @dataclass(frozen=True)
 class Packing:
     """``tokenizer`` is the path of a ``tokenizers`` file where the job is submitted.
@@ -56,7 +61,7 @@ class Packing:
     finds its neighbours.
     """
 
-    tokenizer: str
+    tokenizer: str = field(default_factory=default_tokenizer)
     window: int = 2048
     end_id: int = 1
     shard_bytes: int = 5 << 20
@@ -102,6 +107,12 @@ def packed_pieces(docs: DataFrame, packing: Packing) -> DataFrame:
     return map_batches(ordered, partial(_pack_shards, packing, shared), f"{_PIECES}, ids binary")
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add ``ids_crc32``, by which a piece can be compared without its ids."""
+    place = ("doc_id", "start", "length")
+    return pieces.select(*place, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*place).columns)
+
+
 def packed_sequences(pieces: DataFrame, window: int = 2048) -> DataFrame:
     """One row per sequence: sequence_id, n_tokens, its pieces' doc_ids and offsets, and ids.
 

@@ -3,12 +3,15 @@
 import hashlib
 from collections import defaultdict
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from storeline.equivalent_sql import equivalent_sql
+from storeline.llm import jobs
 from storeline.llm.exact_dedup import distinct_documents, duplicate_groups, sha256
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, data_folder, given_table, tuples
 
 ROWS = [
     *[(n, "copied") for n in range(300)],
@@ -56,6 +59,14 @@ def test_a_null_text_counts_as_empty_but_stays_null(spark):
     assert_rows(duplicate_groups(docs), [(hashlib.sha256().digest(),)] * 2, "digest")
 
 
+def test_given_documents_match_the_sql(spark):
+    with duckdb.connect() as database:
+        database.register("documents", given_table("documents", "sf0.01"))
+        expected = database.sql(equivalent_sql("exact_duplicates")).to_arrow_table()
+    groups = jobs.exact_duplicates(spark, data_folder("sf0.01"))
+    assert_rows(groups, tuples(expected), *expected.column_names)
+
+
 def test_no_rows(spark):
     assert duplicate_groups(documents(spark, [])).isEmpty()
     assert distinct_documents(documents(spark, [])).isEmpty()

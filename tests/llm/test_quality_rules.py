@@ -53,6 +53,12 @@ def test_junk_goes_and_clean_documents_stay_in_large_and_tiny_groups(spark):
     assert_rows(passing.select("doc_id", "text"), [row[:2] for row in clean])
 
 
+def test_junk_that_is_copied_into_a_third_of_the_rows_still_goes(spark):
+    rows = [(n, prose(n, 30 + 3 * n) if n % 3 else junk(0)[1]) for n in range(150)]
+    kept = judge_documents(documents(spark, rows)).where("kept")
+    assert_rows(kept, [(n,) for n in range(150) if n % 3], "doc_id")
+
+
 def test_what_is_normal_depends_on_the_source(spark):
     tables = [(n, " | ".join(prose(n).split()), "en", "tables") for n in range(40)]
     web = [(n, prose(n)) for n in range(40, 140)]
@@ -65,7 +71,7 @@ def test_estimates_ignore_a_third_of_outliers(spark):
     draw = np.random.default_rng(1)
     covariance = np.array([[400.0, 300, 0], [300, 400, -50], [0, -50, 100]])
     sound = draw.multivariate_normal([10, -20, 5], covariance, 8000)
-    points = np.vstack([sound, draw.normal([60, -70, 5], 5, (4000, 3))]).round()
+    points = np.vstack([sound, draw.normal([60, -70, 5], 15, (4000, 3))]).round()
     table = literal_rows(spark, points.tolist(), "x double, y double, z double")
     (fit,) = robust.mcd_estimates(table.selectExpr("*", "1 AS cell"), "xyz", 0.6).collect()
     assert fit.members == 12_000
