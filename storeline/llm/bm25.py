@@ -38,8 +38,8 @@ class ShardIndex:
     ):
         self._size = len(sizes)
         owners = np.repeat(np.arange(self._size), sizes)
-        relative = np.bincount(owners, counts, self._size) / corpus.mean_words
-        damping = (_SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * relative)).astype(np.float32)
+        relative = np.bincount(owners, counts, self._size).astype(np.float32) / corpus.mean_words
+        damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * relative)
         keys = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
         lengths = np.diff(np.flatnonzero(np.diff(keys >> 32, prepend=-1, append=-1)))
         # A term of a single document can't match another.

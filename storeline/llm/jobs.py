@@ -41,7 +41,8 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -
     docs = on_all_cores(_read(spark, data_dir, "documents"))
     model = train_quality_model(docs, _read(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scores = score_quality(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:

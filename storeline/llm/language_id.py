@@ -87,7 +87,9 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(shares).astype(np.float32))
 
 
-def identify_languages(pages: DataFrame, model: LanguageModel, fusion: Fusion = Fusion()) -> DataFrame:
+def identify_languages(
+    pages: DataFrame, model: LanguageModel, fusion: Fusion = Fusion()
+) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html) with its ``lang`` and ``confidence``.
 
     The evidence follows as text_lang, declared_lang, host and suffix. What a page lacks, such as
@@ -104,8 +106,9 @@ def identify_languages(pages: DataFrame, model: LanguageModel, fusion: Fusion =
     rows = evidence
     for group in ("declared_lang", "suffix", "domain", "host"):
         keyed = evidence.select(F.xxhash64(group).alias("key"), "vote").where(F.isnotnull(group))
-        sums = measured(stored(keyed.groupBy("key").agg(votes.alias(f"{group}_votes"))), 64 + 8 * size)
-        rows = lookup(rows.withColumn("key", F.xxhash64(group)), sums, "key")
+        sums = stored(keyed.groupBy("key").agg(votes.alias(f"{group}_votes")))
+        rows = rows.withColumn("key", F.xxhash64(group))
+        rows = lookup(rows, measured(sums, 64 + 8 * size), "key")
 
     def leaning(language: Column, share: float) -> Column:
         def tilted(name: Column, usual: Column) -> Column:
@@ -121,11 +124,15 @@ def identify_languages(pages: DataFrame, model: LanguageModel, fusion: Fusion =
         return _normalised(rows, f"{group}_prior", counts)
 
     country = F.substring_index("suffix", ".", -1)
-    national = F.coalesce(*[F.when(country.isin(*s), name) for name, s in NATIONAL_SUFFIXES.items()])
+    national = F.coalesce(
+        *[F.when(country.isin(*s), name) for name, s in NATIONAL_SUFFIXES.items()]
+    )
     rows = smoothed(rows, "suffix", leaning(national, fusion.national_share))
     rows = smoothed(rows, "domain", F.col("suffix_prior"))
     rows = smoothed(rows, "host", F.col("domain_prior"))
-    rows = smoothed(rows, "declared_lang", leaning(F.col("declared_lang"), fusion.declared_accuracy))
+    rows = smoothed(
+        rows, "declared_lang", leaning(F.col("declared_lang"), fusion.declared_accuracy)
+    )
 
     def joint(text: Column, i: Column) -> Column:
         return text * (F.col("declared_lang_prior")[i] / corpus[i]) * F.col("host_prior")[i]
@@ -156,8 +163,9 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     shared = pages.sparkSession.sparkContext.broadcast(model)
     read = map_batches(source, partial(_read, shared), f"{source.schema[:1].toDDL()}, {columns}")
     labels_in_domain = "size(split(suffix, '[.]')) + 1"
+    host = F.regexp_extract(F.lower("page.url"), _HOST, 1)
     return (
-        read.withColumn("host", F.nullif(F.regexp_extract(F.lower("page.url"), _HOST, 1), F.lit("")))
+        read.withColumn("host", F.nullif(host, F.lit("")))
         .withColumn("suffix", F.nullif(F.regexp_extract("host", _SUFFIX, 1), F.lit("")))
         .withColumn("domain", F.expr(f"substring_index(host, '.', -({labels_in_domain}))"))
         .withColumn("vote", F.expr("transform(likelihood, share -> if(has_text, share, 0))"))

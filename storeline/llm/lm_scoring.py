@@ -37,6 +37,8 @@ from storeline.operators.joins import BYTES_PER_KEY, lookup
 _ID_BITS = 21
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _CHUNKS_PER_TASK = 8
+_QUESTION = "chunk long, shard long, grams binary, counts binary"
+_ANSWER = "chunk long, shard long, counts binary"
 
 
 @dataclass(frozen=True)
@@ -89,9 +91,8 @@ def cross_entropy_difference(
     def grouped(rows: DataFrame, key: str, tasks: float) -> DataFrame:
         return rows.repartition(task_count(spark, tasks), key).sortWithinPartitions(key, "shard")
 
-    keys = "chunk long, shard long"
-    asked = map_batches(chunks, partial(_ask, models, shards), f"{keys}, grams binary, counts binary")
-    answers = map_batches(grouped(asked, "shard", shards), _answer, f"{keys}, counts binary")
+    asked = map_batches(chunks, partial(_ask, models, shards), _QUESTION)
+    answers = map_batches(grouped(asked, "shard", shards), _answer, _ANSWER)
     # A chunk's own row has no shard, so it sorts before its answers.
     both = chunks.unionByName(answers, allowMissingColumns=True)
     losses = map_batches(

@@ -204,7 +204,8 @@ class _Reader:
 
 def _declared(attributes: dict[str, str]) -> tuple[Zone, bool]:
     """The zone that an element's attributes name, and whether they make it furniture or unseen."""
-    names = _LAYOUT_NAME.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+    names = _LAYOUT_NAME.sub("", names)
     zone = Zone.MAIN if _MAIN_NAME.search(names) else Zone.UNMARKED
     zone = Zone.ARTICLE if _ARTICLE_NAME.search(names) else zone
     unwanted = (

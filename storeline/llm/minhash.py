@@ -64,7 +64,8 @@ class Similarity:
             return math.exp(math.log(math.comb(n, m)) + m * math.log(t) + (n - m) * math.log(1 - t))
 
         def hopeless(n: int) -> int:
-            return sum(above < bound for above in accumulate(chance(m, n + 1) for m in range(n + 1)))
+            posteriors = accumulate(chance(m, n + 1) for m in range(n + 1))
+            return sum(above < bound for above in posteriors)
 
         return {n: hopeless(n) for n in looks}
 

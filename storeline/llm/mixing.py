@@ -56,9 +56,9 @@ def mix_allocation(docs: DataFrame, mix: Mix) -> DataFrame:
     columns are ignored, and no rows give no rows.
     """
     units = stored(_units(docs, mix).drop("doc"))
-    return _with_copies(units, _source_plans(units, mix)).selectExpr(
-        "doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source",
-        "inclusion",
+    taken = F.expr("copies * size AS taken")
+    return _with_copies(units, _source_plans(units, mix)).select(
+        "doc_id", "size", "source_size", "target", taken, "copies", "source", "inclusion"
     )
 
 
@@ -172,4 +172,5 @@ def _where_sample_ends(steps: DataFrame, order: str) -> DataFrame:
 
 def _with_copies(units: DataFrame, plans: DataFrame) -> DataFrame:
     sampled = "if(rank < cutoff OR rank = cutoff AND takes_cutoff, 1, 0)"
-    return _ranked(units, plans).withColumn("copies", F.expr(f"if(size > 0, certain + {sampled}, 0)"))
+    copies = F.expr(f"if(size > 0, certain + {sampled}, 0)")
+    return _ranked(units, plans).withColumn("copies", copies)

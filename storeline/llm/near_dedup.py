@@ -198,8 +198,8 @@ def _plausible_pairs(
     partners = ends - starts
     for span in spans(partners, _PAIRS_AT_ONCE):
         a, b = np.repeat(rows[span], partners[span]), ranges(starts[span], partners[span])
-        keep = 100 * np.minimum(size[a], size[b]) >= similarity.percent * np.maximum(size[a], size[b])
-        keep &= component[a] != component[b]
+        smaller, larger = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+        keep = (100 * smaller >= similarity.percent * larger) & (component[a] != component[b])
         for band in range(skipped[span].max()):
             a, b = a[keep], b[keep]
             keep = (skipped[a] <= band) | (buckets[band][a] != buckets[band][b])

@@ -42,11 +42,13 @@ def train_network(features: np.ndarray, labels: np.ndarray, hidden: int, seed: i
     layers = [first, np.zeros(hidden), np.zeros(hidden), np.zeros(1)]
     if not len(labels):
         return Network(np.zeros(width), np.ones(width), *layers)
-    spare, fitted = np.split(random.permutation(len(labels)), [int(len(labels) * _CALIBRATION_SHARE)])
+    rows = random.permutation(len(labels))
+    spare, fitted = np.split(rows, [int(len(rows) * _CALIBRATION_SHARE)])
     mean, scale = features[fitted].mean(axis=0), features[fitted].std(axis=0) + 1e-6
     _descend(layers, (features[fitted] - mean) / scale, labels[fitted], random)
     network = Network(mean, scale, *layers)
-    return replace(network, temperature=fit_temperature(network.logits(features[spare]), labels[spare]))
+    temperature = fit_temperature(network.logits(features[spare]), labels[spare])
+    return replace(network, temperature=temperature)
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

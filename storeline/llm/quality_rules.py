@@ -118,7 +118,8 @@ def _repeated_words(words: Column) -> Column:
     ordered = F.sort_array(F.transform(starts, spelled))
     # Passing an array through a one-element transform computes it once, not once per element.
     exact = F.transform(F.transform(F.array(ordered), repeated_starts), covered)[0]
-    return F.when(windows < 2, 0).when(F.size(F.array_distinct(hashes)) == windows, 0).otherwise(exact)
+    all_differ = F.size(F.array_distinct(hashes)) == windows
+    return F.when(windows < 2, 0).when(all_differ, 0).otherwise(exact)
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:

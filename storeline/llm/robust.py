@@ -73,7 +73,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 200.0 + 2 * degrees
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        too_low = chi_square_cdf(middle, degrees) < probability
+        low, high = (middle, high) if too_low else (low, middle)
     return high
 
 

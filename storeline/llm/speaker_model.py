@@ -20,7 +20,7 @@ STATES = 2 * len(ROLES)
 ROLE_LABELS = {
     "system": "system sys instructions context developer système sistema",
     "user": "user human q question customer client me you nutzer kunde frage utilisateur usuario",
-    "assistant": "assistant ai a answer agent bot chatbot model support assistent antwort asistente",
+    "assistant": "assistant ai a answer agent bot model support assistent antwort asistente",
 }
 _ROLE_OF = {label: r for r, role in enumerate(ROLES) for label in ROLE_LABELS[role].split()}
 
@@ -113,7 +113,9 @@ class SpeakerModel:
     def of(cls, counts: np.ndarray | int = 0) -> "SpeakerModel":
         """The model that the prior and the given counts of decoded lines make together."""
         priors = [_PRIOR_TRANSITIONS, *([*rows, rows[0]] for rows in _PRIOR_EMISSIONS.values())]
-        seen = np.hstack([_shares(np.array(prior, float)) for prior in priors]) * _PRIOR_LINES + counts
+        seen = np.hstack(
+            [_shares(np.array(prior, float)) for prior in priors]
+        ) * _PRIOR_LINES + counts
         shares = np.hstack([_shares(part) for part in np.hsplit(seen, _OFFSETS[:-1])])
         return cls(np.log(shares, out=np.full(COUNTS_SHAPE, -np.inf), where=shares > 0))
 

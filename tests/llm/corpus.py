@@ -46,7 +46,9 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Extra columns, one of them a map, which can be neither compared nor hashed."""
-    return rows.withColumns({"tags": F.expr("map('k', 1)")} | {name: F.lit("x") for name in CLASHING})
+    return rows.withColumns(
+        {"tags": F.expr("map('k', 1)")} | {name: F.lit("x") for name in CLASHING}
+    )
 
 
 def odd_rows() -> list[tuple]:

@@ -14,7 +14,9 @@ SCHEMA = "conv_id long, text string"
 S, U, A = "system", "user", "assistant"
 FENCED = "Like so:\n```\nUser: hi\nAssistant: hello\n```"
 CASES = {
-    "System: Be brief.\r\nUser: Hi?\r\nAssistant: Hello.": [(S, "Be brief."), (U, "Hi?"), (A, "Hello.")],
+    "System: Be brief.\r\nUser: Hi?\r\nAssistant: Hello.": [
+        (S, "Be brief."), (U, "Hi?"), (A, "Hello.")
+    ],
     "### Human\nWhy?\n\n### AI\nOne.\n\nTwo.": [(U, "Why?"), (A, "One.\n\nTwo.")],
     "[10:02] Ilse: Ready?\n[10:03] Oren: Yes.\nNote: it rains.\n[10:04] Ilse: Go.": [
         (U, "Ready?"),
@@ -57,7 +59,9 @@ def test_a_very_long_transcript_makes_the_round_trip(spark):
     turns = [((U, A)[n % 2], prose(n, 10 + n % 90)) for n in range(4000)]
     text = "\n".join(f"{'Ilse' if role == U else 'Oren'}: {content}" for role, content in turns)
     transcripts = literal_rows(spark, [(1, text)], SCHEMA)
-    assert_rows(format_transcripts(transcripts, train_speaker_model(transcripts)), [(turns,)], "turns")
+    assert_rows(
+        format_transcripts(transcripts, train_speaker_model(transcripts)), [(turns,)], "turns"
+    )
 
 
 def test_no_rows(spark):

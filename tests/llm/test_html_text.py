@@ -21,14 +21,17 @@ LAYOUTS = {
         </article><aside><p>{CHATTER}</p></aside></main><footer>{CHATTER}</footer>""",
     "named": f"""<div id=header>Site</div><div class="cookie-notice">{CHATTER}</div>
         <div class="page has-sidebar"><div class="post">{STORY}</div><div id="comments">
-        {f"<article><p>{CHATTER}</p></article>" * 9}</div><div class='sidebar'>{CHATTER}</div></div>""",
+        {f"<article><p>{CHATTER}</p></article>" * 9}</div>
+        <div class='sidebar'>{CHATTER}</div></div>""",
     "nameless": f"""<div>{LINKS}</div><div><p>We use cookies.</p></div><div>{STORY}</div>
         <div><p>{CHATTER}</p></div><div>{LINKS}</div><div>All rights reserved</div>""",
     "long nameless comments": f"<div>{STORY}</div><div>{f'<div><p>{CHATTER * 5}</p></div>' * 4}</div>",
     "beside it in main": f"""<main><article>{STORY}</article><div><p>{CHATTER * 9}</p></div>
         <article><h2>Read next</h2><p>{CHATTER}</p></article></main>""",
     "headline apart": "<div>" + STORY.replace("</h1>", "</h1></div><div><div>") + "</div></div>",
-    "resumed": "<div>" + STORY.replace(f"<p>{C}", f"{LINKS}<div><div><img></div></div><p>{C}") + "</div>",
+    "resumed": "<div>" + STORY.replace(
+        f"<p>{C}", f"{LINKS}<div><div><img></div></div><p>{C}"
+    ) + "</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><p>Buy now</table>",
     "one big form": f"<form><main>{STORY}</main><label>Search</label><input></form>",
     "interrupted": "<div>"
@@ -38,7 +41,8 @@ LAYOUTS = {
     + "".join(f"<section><div><p>{p}</p></div></section>" for p in (A, "Short.", B, C, "End."))
     + f"{LINKS}<footer>Share this</footer></article>",
     "invisible": f"""<title>Site</title><style>p {{}}</style><script>x = "</p><p>{CHATTER}"</script>
-        <!-- <p>{CHATTER}</p> --><div hidden>{CHATTER}</div><p style="display: none">x</p>{STORY}""",
+        <!-- <p>{CHATTER}</p> --><div hidden>{CHATTER}</div>
+        <p style="display: none">x</p>{STORY}""",
     "unclosed": f"<DIV CLASS=AD>Buy</DIV><ARTICLE>{STORY.replace('</p>', '')}<script>var x",
 }
 
@@ -54,7 +58,9 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "Fish &amp; chips for €5 if 1 < 2, says Ann <p>\n\nNext"
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<div>", "</b><i>", "<!--", "<script ", "9"])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", '<a b="', "<div>", "</b><i>", "<!--", "<script ", "9"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     start = time.process_time()
     main_text("&#" + unit * 100_000)

@@ -43,7 +43,9 @@ def test_the_stronger_evidence_decides(spark, model):
 
 
 def test_priors_are_smoothed_down_the_hierarchy(spark, model):
-    on_host, nothing, again = judged(spark, model, [("//a.haus.com", ""), (None, None), (None, None)])
+    on_host, nothing, again = judged(
+        spark, model, [("//a.haus.com", ""), (None, None), (None, None)]
+    )
     suffix = (10 + 10 * 11 / 63) / (50 + 10)
     domain = (10 + 10 * suffix) / (10 + 10)
     assert on_host.confidence == pytest.approx((10 + 10 * domain) / (10 + 10))
@@ -52,7 +54,9 @@ def test_priors_are_smoothed_down_the_hierarchy(spark, model):
 
 def test_declared_languages():
     assert declared_language('<html xml:lang="pt_BR">') == "pt"
-    assert declared_language('<html lang=""><meta http-equiv="Content-Language" content="fr">') == "fr"
+    assert declared_language(
+        '<html lang=""><meta http-equiv="Content-Language" content="fr">'
+    ) == "fr"
     assert declared_language('<!-- <html lang="de"> --><p lang="es">') is None
 
 

@@ -62,7 +62,9 @@ def test_losses_equal_brute_force_also_on_odd_rows(spark, models):
     expected, found = brute_force(rows, set(target), models), scored.collect()
     assert len(found) == len(rows)
     for row in found:
-        assert (row.n_tokens, row.target_loss, row.background_loss) == pytest.approx(expected[row.doc_id])
+        assert (
+            row.n_tokens, row.target_loss, row.background_loss
+        ) == pytest.approx(expected[row.doc_id])
         assert row.score == pytest.approx(row.target_loss - row.background_loss)
         assert row.in_target == (row.doc_id in target)
 
@@ -77,4 +79,6 @@ def test_no_rows_and_no_target(spark):
 def test_documents_labelled_bad_are_least_like_the_target(spark):
     scores = jobs.target_likeness(spark, data_folder("sf0.01")).toPandas()
     scores = scores.merge(given_table("labels", "sf0.01").to_pandas(), how="left")
-    assert scores[scores.quality == 0].score.median() > scores[scores.quality.isna()].score.quantile(0.75)
+    assert scores[scores.quality == 0].score.median() > scores[
+        scores.quality.isna()
+    ].score.quantile(0.75)

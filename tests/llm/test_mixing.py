@@ -16,7 +16,8 @@ def sized(sizes: dict[str | None, list[int]]) -> list[tuple]:
 
 
 def test_excess_is_shared_out_until_no_source_is_over_its_cap(spark):
-    # Weights 5, 2, 1, 5. "B" is full at once, and the null source only with its share of the excess.
+    # Weights 5, 2, 1, 5. "B" is full at once, and the null source only with its share of the
+    # excess.
     rows = sized({"B": [10], "a": [5] * 100, "b": [5] * 68, None: [5] * 30})
     allocation = mix_allocation(documents(spark, rows), Mix((5, 2, 1))).toPandas().fillna("null")
     sources = allocation.groupby("source").agg(target=("target", "max"), taken=("taken", "sum"))
@@ -55,7 +56,9 @@ def test_odd_rows_are_repeated_as_allocated(spark):
     assert (1, 0.0, 0) in tuples(allocation, "doc_id", "target", "taken")
     mixed = mixed_documents(docs, mix)
     assert mixed.dtypes == docs.dtypes
-    expected = [(key,) for key, copies in tuples(allocation, "doc_id", "copies") for _ in range(copies)]
+    expected = [
+        (key,) for key, copies in tuples(allocation, "doc_id", "copies") for _ in range(copies)
+    ]
     assert Counter(expected)[-5,] == 3
     assert_rows(mixed.select("doc_id"), expected)
 

@@ -96,11 +96,15 @@ def test_misses_stay_within_the_chosen_probability_and_distant_pairs_are_pruned(
     similarity, pairs = Similarity(shingle_words=1, miss_probability=0.02), 3000
 
     def found_share(common: int) -> tuple[float, float]:
-        texts = [" ".join(f"{p}-{n}" for n in range(k)) for k in (100, common) for p in range(pairs)]
+        texts = [
+            " ".join(f"{p}-{n}" for n in range(k)) for k in (100, common) for p in range(pairs)
+        ]
         signatures = similarity.signatures(similarity.shingle_sets(pa.array(texts)))
         keys = similarity.band_keys(signatures)
         banded = np.flatnonzero((keys[:, :pairs] == keys[:, pairs:]).any(axis=0))
-        return len(banded) / pairs, len(similarity.plausible(signatures, banded, banded + pairs)[0]) / pairs
+        return len(banded) / pairs, len(
+            similarity.plausible(signatures, banded, banded + pairs)[0]
+        ) / pairs
 
     assert found_share(80)[1] >= 0.98
     candidates, survivors = found_share(45)

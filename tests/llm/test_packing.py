@@ -25,7 +25,9 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
 def token_ids(rows: list[tuple]) -> dict[int | None, list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_path())
     return {
-        key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for key, text, *_ in rows
+        key: [
+            *tokenizer.encode(text or "", add_special_tokens=False).ids, 1
+        ] for key, text, *_ in rows
     }
 
 

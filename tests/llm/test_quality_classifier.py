@@ -41,8 +41,12 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, tmp_path):
 
 def test_odd_rows_are_scored_by_their_text_alone(spark):
     rows = [(n, prose(n) if n % 2 else prose(n).replace(" ", " | ")) for n in range(200)]
-    labels = [*[(n, n % 2) for n in range(150)], (None, 1), (151, None), (152, 7), (2, 1), (9001, 0)]
-    docs = with_clashing_columns(documents(spark, [*rows, *odd_rows(), (500, rows[199][1], "de", "x")]))
+    labels = [
+        *[(n, n % 2) for n in range(150)], (None, 1), (151, None), (152, 7), (2, 1), (9001, 0)
+    ]
+    docs = with_clashing_columns(
+        documents(spark, [*rows, *odd_rows(), (500, rows[199][1], "de", "x")])
+    )
     model = train_quality_model(docs, literal_rows(spark, labels, LABELS), max_examples=120)
     found = tuples(score_quality(docs, model))
     scores = dict(found)

@@ -12,7 +12,9 @@ from storeline.sources.files import literal_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, data_folder, final_plan, given_table, tuples
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = (
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+)
 
 
 def base_statistics(text: str | None) -> tuple:
@@ -20,7 +22,9 @@ def base_statistics(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     seen = Counter(windows)
-    repeats = len({at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(8)})
+    repeats = len(
+        {at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(8)}
+    )
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -34,12 +38,16 @@ def junk(seed: int) -> list[str]:
 
 def test_statistics_equal_brute_force_also_on_odd_rows(spark):
     eight = "a b c d e f g h"
-    texts = ["a " * 8, "a " * 9, f"{eight} x {eight}", f"{eight}\n{eight}\r\n \n \n{eight}\n", "<&>"]
+    texts = [
+        "a " * 8, "a " * 9, f"{eight} x {eight}", f"{eight}\n{eight}\r\n \n \n{eight}\n", "<&>"
+    ]
     at_limit = " ".join(f"w{n}" for n in [*range(51), *range(9)])
     rows = [*enumerate([*texts, at_limit, at_limit + " w9"]), *odd_rows()]
     verdicts = judge_documents(with_clashing_columns(documents(spark, rows))).toArrow()
     assert_rows(verdicts, [(row[0], *base_statistics(row[1])) for row in rows], *BASE)
-    assert set(tuples(verdicts, "base_failed", "kept")) <= {(True, False), (False, True), (False, False)}
+    assert set(tuples(verdicts, "base_failed", "kept")) <= {
+        (True, False), (False, True), (False, False)
+    }
 
 
 def test_junk_goes_and_clean_documents_stay_in_large_and_tiny_groups(spark):
@@ -95,5 +103,7 @@ def test_no_rows_and_no_python(spark):
 def test_verdicts_agree_with_the_given_labels(spark):
     labels = dict(tuples(given_table("labels", "sf0.01"), "doc_id", "quality"))
     verdicts = jobs.quality_verdicts(spark, data_folder("sf0.01")).where("NOT base_failed")
-    agree = [kept == labels[key] for key, kept in tuples(verdicts, "doc_id", "kept") if key in labels]
+    agree = [
+        kept == labels[key] for key, kept in tuples(verdicts, "doc_id", "kept") if key in labels
+    ]
     assert np.mean(agree) > 0.99

@@ -34,7 +34,9 @@ def test_groups_stay_whole_across_batches(keys, batch_rows, size):
 
 def test_slices_keep_every_row():
     texts = [None, "x" * 5000, "", *["word"] * 50]
-    slices = [part["text"].to_pylist() for part in text_slices([pa.record_batch({"text": texts})], 1000)]
+    slices = [
+        part["text"].to_pylist() for part in text_slices([pa.record_batch({"text": texts})], 1000)
+    ]
     assert sum(slices, []) == texts and max(map(len, slices)) <= 4
 
 
