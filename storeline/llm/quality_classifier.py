@@ -46,8 +46,11 @@ def train_quality_model(
     """
     vectors = word_vectors(docs)
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    chosen = usable.groupBy("doc_id").agg(F.expr("int(min(quality)) AS label"))
-    chosen = stored(chosen.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples))
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    # Thinning first keeps every task from sending its own first ``max_examples`` rows to one task.
+    thinned = usable.where(F.pmod(draw, F.lit(usable.count() + 1)) < 2 * max_examples)
+    chosen = thinned.groupBy("doc_id").agg(F.expr("int(min(quality)) AS label"))
+    chosen = stored(chosen.orderBy(draw).limit(max_examples))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
     schema = f"{texts.drop('text').schema.toDDL()}, features array<float>"

@@ -25,7 +25,7 @@ LAYOUTS = {
         <div class='sidebar'>{CHATTER}</div></div>""",
     "nameless": f"""<div>{LINKS}</div><div><p>We use cookies.</p></div><div>{STORY}</div>
         <div><p>{CHATTER}</p></div><div>{LINKS}</div><div>All rights reserved</div>""",
-    "long nameless comments": f"<div>{STORY}</div><div>{f'<div><p>{CHATTER * 5}</p></div>' * 4}</div>",
+    "long comments": f"<div>{STORY}</div><div>{f'<div><p>{CHATTER * 5}</p></div>' * 4}</div>",
     "beside it in main": f"""<main><article>{STORY}</article><div><p>{CHATTER * 9}</p></div>
         <article><h2>Read next</h2><p>{CHATTER}</p></article></main>""",
     "headline apart": "<div>" + STORY.replace("</h1>", "</h1></div><div><div>") + "</div></div>",
