@@ -39,7 +39,9 @@ def source_column_impact(
         .withColumn("field", F.explode("held"))
         .selectExpr(*_SOURCE, "struct(dataset_urn AS dataset, field) AS node")
     )
-    reached = skew_join(spread(read.selectExpr("label AS node", "label"), upstream), sources, ["node"])
+    reached = skew_join(
+        spread(read.selectExpr("label AS node", "label"), upstream), sources, ["node"]
+    )
     charts = materialize(
         skew_join(read, reached, ["label"])
         .groupBy(*_SOURCE, *CHART)
@@ -49,7 +51,9 @@ def source_column_impact(
         F.sort_array(F.collect_set("dashboard_uuid")).alias("dashboards")
     )
     unused = sources.select(*_SOURCE).subtract(charts.select(*_SOURCE).distinct())
-    return lookup(charts, shown_on, *CHART).unionByName(unused, allowMissingColumns=True).selectExpr(
+    return lookup(charts, shown_on, *CHART).unionByName(
+        unused, allowMissingColumns=True
+    ).selectExpr(
         *_SOURCE,
         *CHART,
         "hops",

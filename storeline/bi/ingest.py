@@ -63,16 +63,24 @@ def propose_charts(crawl: Crawl, config: IngestConfig, folder: str) -> DataFrame
     written = read_proposals(publish_proposals(folder, *proposed))
 
     def aspect(name: str, form: str) -> DataFrame:
-        values = F.inline(F.array(F.from_json("value", f"customProperties map<string, string>{form}")))
+        values = F.inline(
+            F.array(F.from_json("value", f"customProperties map<string, string>{form}"))
+        )
         project = F.expr("coalesce(customProperties.projectUuid, origin.projectUuid)")
-        return written.where(F.col("aspect") == name).select("*", values).withColumn("project_uuid", project)
+        return written.where(
+            F.col("aspect") == name
+        ).select("*", values).withColumn("project_uuid", project)
 
-    charts = aspect("chartInfo", ", inputs array<string>, inputEdges array<struct<destinationUrn: string>>")
+    charts = aspect(
+        "chartInfo", ", inputs array<string>, inputEdges array<struct<destinationUrn: string>>"
+    )
     fields = aspect(
         "inputFields",
         ", fields array<struct<schemaFieldUrn: string, schemaField: struct<fieldPath: string>>>",
     ).select("project_uuid", "entity_urn", "fields")
-    projects = aspect("containerProperties", "").selectExpr("project_uuid", "customProperties.projectType")
+    projects = aspect("containerProperties", "").selectExpr(
+        "project_uuid", "customProperties.projectType"
+    )
     charts = charts.join(fields, ["project_uuid", "entity_urn"], "left")
     return lookup(charts, projects.dropna(), "project_uuid").selectExpr(
         "project_uuid",

@@ -108,7 +108,9 @@ def chart_properties(crawl: Crawl) -> DataFrame:
     sources = {
         "projectUuid": ["project_uuid"],
         "chartUuid": ["object_key"],
-        "chartKind": ["entry.chartKind", "entry.chartType", "results.chartKind", "results.chartType"],
+        "chartKind": [
+            "entry.chartKind", "entry.chartType", "results.chartKind", "results.chartType"
+        ],
         "chartType": ["entry.chartType", "results.chartType"],
         "tableName": ["results.tableName"],
         "spaceName": ["results.spaceName", "entry.spaceName"],

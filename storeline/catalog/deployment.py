@@ -33,14 +33,14 @@ def deploy_plan(nodes: DataFrame) -> DataFrame:
     back = transitive_closure(feeds).selectExpr("dst AS src", "src AS dst")
     on_cycle = feeds.join(back, ["src", "dst"], "left_semi").union(feeds.where("src = dst"))
     faulty = models.where("query IS NULL").select("node_id").union(on_cycle.select("src"))
-    held_back = _reached(faulty, feeds).selectExpr("node_id")
+    held_back = _reached(faulty, feeds).select("node_id")
     ready = absent_from(models, held_back, ["node_id"])
     waves = _reached(ready, _between(feeds, held_back, "left_anti"), step=-1)
     statement = "'CREATE OR REPLACE VIEW ' || view_name || ' AS (\\n' || query || '\\n)'"
     return models.join(waves, "node_id", "left").selectExpr(
         "node_id",
         "view_name",
-        "CASE WHEN query IS NULL THEN 'unrendered' WHEN hops IS NULL THEN 'blocked' ELSE 'ready' END state",
+        "IF(query IS NULL, 'unrendered', IF(hops IS NULL, 'blocked', 'ready')) AS state",
         "1 - hops AS wave",
         f"IF(hops IS NULL, NULL, {statement}) AS statement",
     )

@@ -68,7 +68,9 @@ def feed_catalog_repair(
     current = current_of_logs(read("aspect_proposals"), read("feed_proposals"))
     stamp, folder = AuditStamp(instant(stamped_at), actor), f"{output_folder(spark, out)}/repair"
     entries = _glossary(spark, data_dir)
-    return repair.overview(repair.repair_catalog(current, read("db_objects"), entries, stamp, folder))
+    return repair.overview(
+        repair.repair_catalog(current, read("db_objects"), entries, stamp, folder)
+    )
 
 
 def term_propagation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ from storeline.session import concurrently
 from storeline.sources.table import publish_table
 
 _KEY = ["entity_urn", "aspect"]
-_CONTENT = ("upstreams", "field_lineage", "fields", "description", "removed", "terms", "stamps", "value")
+_CONTENT = (
+    "upstreams", "field_lineage", "fields", "description", "removed", "terms", "stamps", "value"
+)
 
 _STAMP = "struct<time: bigint, actor: string>"
 _TERMS = f"terms: array<struct<urn: string>>, auditStamp: {_STAMP}"
@@ -46,10 +48,12 @@ def repair_catalog(
     written, _ = concurrently(
         current.sparkSession,
         lambda: publish_proposals(folder, _feed_proposals(db_objects, glossary, stamp)),
-        lambda: publish_proposals(f"{folder}/glossary", glossary_proposals(glossary_tree(glossary))),
+        lambda: publish_proposals(
+            f"{folder}/glossary", glossary_proposals(glossary_tree(glossary))
+        ),
     )
     both = union_all([current, _as_logged(read_proposals(written))])
-    outcome = "CASE WHEN count(value) = 0 THEN 'kept' WHEN count(*) = 2 THEN 'replaced' ELSE 'added' END"
+    outcome = "IF(count(value) = 0, 'kept', IF(count(*) = 2, 'replaced', 'added'))"
     newer = F.max_by(F.struct(*_CONTENT), F.isnotnull("value")).alias("newer")
     repaired = both.groupBy(*_KEY).agg(F.expr(f"{outcome} AS outcome"), newer)
     catalog = publish_table(repaired.select(*_KEY, "outcome", "newer.*"), f"{folder}/catalog")
@@ -63,7 +67,8 @@ def overview(catalog: DataFrame) -> DataFrame:
         WHEN aspect IN ('{aspects.SCHEMA}', '{aspects.SCHEMA_NOTES}') THEN fields.name
         WHEN aspect = '{aspects.TERMS}' THEN terms END"""
     edges = """flatten(array_compact(transform(field_lineage, entry -> transform(entry.sources,
-        source -> IF(entry.field || source.dataset || source.field IS NULL, NULL, (entry.field, source))))))"""
+        source -> IF(entry.field || source.dataset || source.field IS NULL,
+            NULL, (entry.field, source))))))"""
 
     def count(items: str) -> str:
         return f"coalesce(array_size(array_distinct(array_compact({items}))), 0)"
@@ -82,7 +87,9 @@ def overview(catalog: DataFrame) -> DataFrame:
 def _feed_proposals(db_objects: DataFrame, glossary: DataFrame, stamp: AuditStamp) -> DataFrame:
     """One line per copy and aspect. Of copies whose names collide, one is taken whole."""
     hops = first_per_key(feeds.feed_hops(db_objects), ["downstream_urn"], "upstream_urn", "carried")
-    place = F.expr("rank() OVER (PARTITION BY dataset_urn ORDER BY schema_name, table_name, copy_no)")
+    place = F.expr(
+        "rank() OVER (PARTITION BY dataset_urn ORDER BY schema_name, table_name, copy_no)"
+    )
     notes = terms.column_term_links(db_objects, glossary).withColumn("place", place)
     proposed = [
         feeds.hop_proposals(hops, stamp),

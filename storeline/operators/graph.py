@@ -89,6 +89,8 @@ def _doubled(jumps: DataFrame | None, budget: int) -> DataFrame | None:
     ends = jumps.selectExpr("stack(2, dst, 1, 0, node, 0, 1) AS (via, arriving, leaving)")
     narrow = f"least(sum(arriving), sum(leaving)) BETWEEN 1 AND {_JUMP_BUDGET}"
     passable = ends.groupBy("via").agg(F.expr(narrow if count <= budget else "sum(leaving) = 1"))
-    first = skew_join(jumps.toDF("node", "via", "length"), passable.toDF("via", "ok").where("ok"), ["via"])
+    first = skew_join(
+        jumps.toDF("node", "via", "length"), passable.toDF("via", "ok").where("ok"), ["via"]
+    )
     both = skew_join(first, jumps.selectExpr("node AS via", "dst"), ["via"]).where("node != dst")
     return materialize(both.selectExpr("node", "dst", "2 * length AS length").distinct())

@@ -81,7 +81,7 @@ class Keys:
 
 
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of the integer ``keys``, a table of one column named as in ``rows``."""
+    """The rows with one of the integer ``keys``, a table of one column named as in ``rows``."""
     return Keys(keys).restrict(rows, *keys.columns)
 
 

@@ -144,7 +144,9 @@ def newest_first(
         latest = ordered(versions, NEWEST_ORDER_FIRST, depth).toArrow()
         if len(latest) < depth:
             break
-        floor = F.struct(*[F.lit(latest[name][-1].as_py()).alias(name) for name in versions.columns])
+        floor = F.struct(
+            *[F.lit(latest[name][-1].as_py()).alias(name) for name in versions.columns]
+        )
         part = store.around_orders(store.spark.createDataFrame(latest.select(["order_id"])))
         first = ordered(report(part).where(rank >= floor), order, limit)
         if len(found := first.toArrow()) == limit:

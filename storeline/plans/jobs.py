@@ -539,7 +539,9 @@ def version_table_compaction(
     source, folder = store_table(table), output_folder(spark, out)
     versions = loading.version_table(spark, folder, source)
     latest = newest(as_versions(read_input(spark, data_dir, source.feed)))
-    versions.append(typed_counted(absent_from(latest, versions.read(), ["id", "log_offset"]), source))
+    versions.append(
+        typed_counted(absent_from(latest, versions.read(), ["id", "log_offset"]), source)
+    )
     return loading.compact_versions(spark, folder, source)
 
 

@@ -106,7 +106,9 @@ class Table:
         if not head.parts:
             return self._unwritten()
         wanted = Keys(keys)
-        found = self._buckets(head, wanted) if self._bucketed else self._load(head, list(head.parts))
+        found = self._buckets(head, wanted) if self._bucketed else self._load(
+            head, list(head.parts)
+        )
         rows = wanted.restrict(found, self._sort_by)
         return self._fold(rows) if len(head.parts) > 1 else rows
 
@@ -182,7 +184,9 @@ class Table:
         part = uuid.uuid4().hex
         if self._bucketed:
             bucket = f"pmod(shiftright({self._sort_by}, {BUCKET_BITS}), {BUCKETS}) AS _bucket"
-            rows, partition_by = rows.selectExpr("*", bucket).hint("rebalance", "_bucket"), ["_bucket"]
+            rows, partition_by = rows.selectExpr("*", bucket).hint(
+                "rebalance", "_bucket"
+            ), ["_bucket"]
         if self._sort_by:
             rows = rows.sortWithinPartitions(*partition_by, self._sort_by)
         rows.write.save(self._part_path(part), self._format, partitionBy=list(partition_by) or None)

@@ -29,7 +29,9 @@ def change_stream_ingest(
     stream; the change is also kept raw under ``unreadable``. Returns the four tables as one log.
     """
     folder, feeds = output_folder(spark, out), ChangeFeeds(spark, data_dir, pace)
-    queries = (landing.land_versions(feeds.of(table), table, folder, pace) for table in STORE_TABLES)
+    queries = (
+        landing.land_versions(feeds.of(table), table, folder, pace) for table in STORE_TABLES
+    )
     feeds.run(queries, folder)
     return landing.landed_versions(spark, folder)
 

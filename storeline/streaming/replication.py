@@ -173,7 +173,7 @@ def column_name(member: str) -> str:
 
 
 def _member_types(decoded: DataFrame, target: Database) -> dict[str, dict[str, str]]:
-    """Per table, its declared members and the others in this batch, of which only names are fetched."""
+    """Per table, its declared members and this batch's others. Only their names are fetched."""
     types = {name: dict(table.columns) for name, table in target.declared.items()}
     declared = [f"{name}/{member}" for name, members in types.items() for member in members]
     others = (
@@ -189,9 +189,13 @@ def _member_types(decoded: DataFrame, target: Database) -> dict[str, dict[str, s
 
 def _as_rows(images: DataFrame, types: Mapping[str, str]) -> DataFrame:
     sent = {member: f"image[{quoted(member)}]" for member in types}
-    typed = {member: f"_{place}" for place, member in enumerate(types) if types[member] != "variant"}
+    typed = {
+        member: f"_{place}" for place, member in enumerate(types) if types[member] != "variant"
+    }
     values = {typed[member]: decode_value(sent[member], types[member]) for member in typed}
-    unfit = [f"{quoted(member)}, IF({typed[member]} IS NULL, {sent[member]}, NULL)" for member in typed]
+    unfit = [
+        f"{quoted(member)}, IF({typed[member]} IS NULL, {sent[member]}, NULL)" for member in typed
+    ]
     rows = images.withColumns(values).selectExpr(
         *(sent | typed).values(),
         "log_offset",

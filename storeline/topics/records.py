@@ -134,12 +134,16 @@ def flat_changes(records: DataFrame, table: StoreTable) -> DataFrame:
 def unusable_changes(records: DataFrame, table: StoreTable) -> DataFrame:
     """A store topic's records, unchanged, that aren't JSON or lack the key or capture metadata."""
     tombstone = "record_value IS NULL OR is_variant_null(payload)"
-    return _with_change(records, table).where(f"NOT (usable OR {tombstone})").select(records.columns)
+    return _with_change(records, table).where(
+        f"NOT (usable OR {tombstone})"
+    ).select(records.columns)
 
 
 def _with_change(records: DataFrame, table: StoreTable) -> DataFrame:
     declared = StructType.fromDDL(table.change_schema)
     sent = StructType([field for field in declared if field.name != "log_offset"])
-    decoded = with_computed(with_payload(records), row=f"try_cast(payload AS {sent.simpleString()})")
+    decoded = with_computed(
+        with_payload(records), row=f"try_cast(payload AS {sent.simpleString()})"
+    )
     filled = [f"row.{name} IS NOT NULL" for name in ("id", "__op", "__source_ts_ms", "__deleted")]
     return decoded.withColumn("usable", F.expr(" AND ".join(filled)))

@@ -109,7 +109,9 @@ def test_a_chart_exposes_the_terms_that_its_columns_inherit(spark, inputs):
 def test_chart_proposals_carry_what_the_catalog_needs_to_keep_them(spark, crawled, out):
     charts = jobs.bi_chart_proposals(spark, crawled, out=out)
     paths = ["id", "item", "plain_column", "größe"]
-    expected = [(SALES, paths, "treemap", "orders", ""), ("urn:li:chart:(bi,loose)", [], "", "lost", "")]
+    expected = [
+        (SALES, paths, "treemap", "orders", ""), ("urn:li:chart:(bi,loose)", [], "", "lost", "")
+    ]
     assert_rows(charts, expected, "chart_urn", "field_paths", "chart_kind", "table_name", "slug")
     values = published(spark, f"{out}/bi_charts")
     info, first = values[SALES, "chartInfo"], values[SALES, "inputFields"]["fields"][0]
@@ -138,7 +140,9 @@ def test_a_dashboard_with_its_tiles_and_all_that_it_rests_on(spark, inputs):
     assert_rows(boards, [("Board", "", 6, None)], "name", "description", "tile_count", "owner_urn")
     sources = jobs.dashboard_source_datasets(spark, inputs.folder, platform="clickhouse")
     expected = [("dw.orders", 0, False), ("default.orders_items", 0, True), ("raw", 1, True)]
-    assert_rows(sources, [("p", "board", urn(name), hops, 1, origin) for name, hops, origin in expected])
+    assert_rows(
+        sources, [("p", "board", urn(name), hops, 1, origin) for name, hops, origin in expected]
+    )
 
 
 def test_dataset_names_can_be_overridden(spark, crawled):

@@ -190,7 +190,9 @@ def test_masking_follows_the_glossary(spark, inputs):
 
 def test_a_kept_masked_table_needs_a_secret_and_never_lies_beside_originals(spark, inputs, out):
     inputs.add("customer_changes", [change(1, email="e", name="Ada")])
-    tags = [term("Shop.PII", ("customers", "email")), term("Wider", (None, "email"), (None, "name"))]
+    tags = [
+        term("Shop.PII", ("customers", "email")), term("Wider", (None, "email"), (None, "name"))
+    ]
     inputs.add("glossary_entries", tags)
     with pytest.raises(ValueError, match="secret"):
         governance.pii_masking(spark, inputs.folder, out=out)
@@ -264,13 +266,17 @@ def test_a_repair_stamps_what_it_writes_and_keeps_the_rest(spark, inputs, out):
     assert values[urn("s.t"), "glossaryTerms"] == {"terms": [], "auditStamp": stamp}
     assert values[urn("store.s.t", "kafka"), "schemaMetadata"]["lastModified"] == stamp
     stored = Table(spark, f"{out}/repair/catalog").read().where("outcome = 'replaced'")
-    assert_rows(stored.selectExpr("field_lineage[1]"), [(("mail", "IDENTITY", [(urn("s.t_mv"), "mail")]),)])
+    assert_rows(
+        stored.selectExpr("field_lineage[1]"), [(("mail", "IDENTITY", [(urn("s.t_mv"), "mail")]),)]
+    )
     health = Table(spark, f"{out}/repair/health").read().where("platform = 'kafka'")
     assert_rows(health, [(1, 1, 5)], "upstream_count", "downstream_count", "field_count")
 
 
 def test_reports_on_a_small_catalog(spark, inputs):
-    crawled = [{"name": "id", "type": "int", "description": "Key"}, {"name": "mail", "type": "text"}]
+    crawled = [
+        {"name": "id", "type": "int", "description": "Key"}, {"name": "mail", "type": "text"}
+    ]
     proposals = [
         aspect("dw.Customers", "schemaMetadata", fields=crawled),
         tagged("dw.Customers", id=["Key"]),

@@ -114,7 +114,9 @@ def test_stars_open_by_the_warehouse_and_else_by_the_catalog(spark, project, out
     untraced = Table(spark, f"{out}/model_lineage/untraced").read()
     assert_rows(untraced, [("branching",), ("sloppy",)], "view_name")
     report = published(spark, f"{out}/model_lineage")[urn("dw.report"), "upstreamLineage"]
-    assert report["upstreams"] == [{"dataset": urn("dw.staged"), "type": "VIEW", "auditStamp": STAMP}]
+    assert report["upstreams"] == [
+        {"dataset": urn("dw.staged"), "type": "VIEW", "auditStamp": STAMP}
+    ]
 
 
 def test_models_deploy_after_their_longest_chain_unless_they_rest_on_a_fault(spark, inputs, out):
@@ -126,7 +128,9 @@ def test_models_deploy_after_their_longest_chain_unless_they_rest_on_a_fault(spa
     ]
     inputs.add("model_nodes", [*models, node("model.none", depends_on=["model.p"])])
     inputs.add("mart_nodes", [node("model.silent", raw_code="{{ config() }}")])
-    blocked = [(f"default.{name}", "blocked", None) for name in "self p q r on_silent further".split()]
+    blocked = [
+        (f"default.{name}", "blocked", None) for name in "self p q r on_silent further".split()
+    ]
     ready = [(f"default.{name}", "ready", wave) for wave, name in enumerate("abc", 1)]
     for _ in range(2):
         plan = catalog.model_deploy_plan(spark, inputs.folder, out=out)
@@ -134,7 +138,9 @@ def test_models_deploy_after_their_longest_chain_unless_they_rest_on_a_fault(spa
     assert_rows(plan, expected, "view_name", "state", "wave")
     files = sorted(Table(spark, f"{out}/deploy_script", file_format="text").read().inputFiles())
     script = "".join(Path(name.removeprefix("file://")).read_text() for name in files)
-    assert script == "".join(f"CREATE OR REPLACE VIEW default.{name} AS (\nx\n);\n" for name in "abc")
+    assert script == "".join(
+        f"CREATE OR REPLACE VIEW default.{name} AS (\nx\n);\n" for name in "abc"
+    )
 
 
 def test_given_models_deploy_in_the_waves_of_a_plain_loop(spark):

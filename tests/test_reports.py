@@ -18,7 +18,7 @@ WEST, AMER = "EMEA-WEST", "AMER"
 
 @pytest.fixture(scope="module")
 def shop(spark, tmp_path_factory) -> str:
-    """Orders 1 to 3 are today's and order 4 is from May. Order 3 lacks lines, total and customer."""
+    """Orders 1 to 3 are today's, order 4 is from May. Order 3 lacks lines, total and customer."""
     now = millis(NOON)
     orders = [
         order(1, now, total="30.00"),
@@ -52,11 +52,16 @@ EXPECTED = {
     "category_revenue": ("", [("Home", 1, 2, 20), ("Office", 2, 3, 15)]),
     "orders_timeseries_by_region": (
         "",
-        [(datetime(2025, 6, 30, 12), WEST, 2, D("35.5")), (datetime(2025, 6, 30, 12), AMER, 1, None)],
+        [
+            (datetime(2025, 6, 30, 12), WEST, 2, D("35.5")),
+            (datetime(2025, 6, 30, 12), AMER, 1, None),
+        ],
     ),
     "kpi_tiles": ("", [(2, 2, 3, 75.0)]),
     "daily_orders_revenue": ("", [(TODAY, 2, 35.0), (MAY, 1, 40.0)]),
-    "daily_orders_region_pivot": ("order_day emea_west amer apac", [(TODAY, 2, 0, 0), (MAY, 0, 1, 0)]),
+    "daily_orders_region_pivot": (
+        "order_day emea_west amer apac", [(TODAY, 2, 0, 0), (MAY, 0, 1, 0)]
+    ),
     "revenue_by_region": ("", [(AMER, 40.0, 1, 1), (WEST, 35.0, 2, 2)]),
     "region_metrics_with_total": (
         "",
@@ -64,7 +69,9 @@ EXPECTED = {
     ),
     "lifetime_top_products": (
         "ranking position product_name",
-        [(by, place, name) for by in ("units", "revenue") for place, name in [(1, "Mug"), (2, "Pen")]],
+        [(by, place, name) for by in ("units", "revenue") for place, name in [
+            (1, "Mug"), (2, "Pen")
+        ]],
     ),
     "order_status_share": ("", [(status, 1, 100 / 3) for status in ("pending", "shipped", "lost")]),
     "lifetime_category_revenue": ("", [("Home", 60.0, 6, 2), ("Office", 15.0, 3, 2)]),
@@ -75,7 +82,9 @@ EXPECTED = {
     "revenue_by_campaign": ("", [(None, None, 40.0), ("campaign 7", "email", 35.0)]),
     "attributed_vs_organic": ("", [(WEST, 35.0, 0.0), (AMER, 0.0, 40.0)]),
     "campaign_performance": ("campaign_name campaign_roi", [("campaign 7", 0.35), (None, None)]),
-    "customers_clean": ("customer_id lifetime_orders lifetime_revenue_eur", [(1, 2, 70), (2, 1, 5.5)]),
+    "customers_clean": (
+        "customer_id lifetime_orders lifetime_revenue_eur", [(1, 2, 70), (2, 1, 5.5)]
+    ),
     "products_catalog": ("product_id units_sold gross_revenue_eur", [(1, 6, 60), (2, 3, 15)]),
     "snapshot_diff_changes": (
         "id op changed_columns",
@@ -122,4 +131,6 @@ def test_a_failing_chart_is_reported_and_the_others_are_stored(spark, shop, out)
     ]
     assert_rows(cells, expected)
     assert_rows(Table(spark, f"{out}/charts/by_region").read(), expected)
-    assert_rows(Table(spark, f"{out}/failed_charts").read(), [("broken", "unknown explore 'nowhere'")])
+    assert_rows(
+        Table(spark, f"{out}/failed_charts").read(), [("broken", "unknown explore 'nowhere'")]
+    )

@@ -109,7 +109,9 @@ def test_campaign_regions_fan_out_only_global_and_show_edits(spark, inputs):
     inputs.add("campaigns", [campaign(2, "GLOBAL", "2025-06-01", "2025-06-30")])
     expected = [(2, market, "GLOBAL", 100.0) for market in ("EMEA", "AMER", "APAC", "LATAM")]
     columns = ("campaign_id", "match_region", "campaign_region", "campaign_budget_eur")
-    assert_rows(spark.table("campaign_regions"), [(1, "global", "global", 100.0), *expected], *columns)
+    assert_rows(
+        spark.table("campaign_regions"), [(1, "global", "global", 100.0), *expected], *columns
+    )
 
 
 def test_stretches_agree_with_trying_every_campaign(spark):

@@ -117,7 +117,9 @@ def test_compacting_again_takes_in_what_the_log_has_gained(spark, inputs, out):
     inputs.add("product_changes", [change(1, name="Mug"), change(2, 5, name="Pen")])
     plans.version_table_compaction(spark, inputs.folder, out=out)
     later = [change(1, 2, "u", name="Cup"), change(2, 4, name="late"), change(3, name="Hat")]
-    compacted = plans.version_table_compaction(spark, inputs.add("product_changes", later).folder, out=out)
+    compacted = plans.version_table_compaction(
+        spark, inputs.add("product_changes", later).folder, out=out
+    )
     assert_rows(compacted, [(1, "Cup"), (2, "Pen"), (3, "Hat")], "id", "name")
 
 
@@ -133,13 +135,17 @@ def test_broker_records_that_are_no_changes_are_set_aside(spark, inputs, out, mo
     assert_rows(set_aside, [(row["record_value"],) for row in unusable], "record_value")
 
 
-def test_deletes_refill_the_feed_from_its_reserve_and_then_from_all(spark, inputs, out, monkeypatch):
+def test_deletes_refill_the_feed_from_its_reserve_and_then_from_all(
+    spark, inputs, out, monkeypatch
+):
     monkeypatch.setattr(feed, "RESERVE", 2)
     read, whole_reads = Table.read, []
     monkeypatch.setattr(Table, "read", lambda table: whole_reads.append(table.path) or read(table))
 
     def feed_after(*changes: dict) -> tuple[list, int]:
-        entries = jobs.stream_live_feed(spark, inputs.add("order_changes", changes).folder, size=2, out=out)
+        entries = jobs.stream_live_feed(
+            spark, inputs.add("order_changes", changes).folder, size=2, out=out
+        )
         return sorted(tuples(entries, "order_id")), whole_reads.count(f"{out}/feed/orders")
 
     assert feed_after(*map(order, range(10))) == ([(8,), (9,)], 1)

@@ -177,7 +177,9 @@ def test_every_member_is_stored_whatever_the_batches(spark, inputs, out, files_p
     options = {"topics": ["ecommerce.public.orders"], "pace": Pace(max_files=files_per_batch)}
     streaming.staging_sink_replication(spark, inputs.folder, out=out, **options)
     stored = Table(spark, f"{out}/tables/orders").read().orderBy("order_id")
-    rows = stored.drop("order_id", "_log_offset", "_filled_columns").selectExpr("to_json(struct(*))")
+    rows = stored.drop(
+        "order_id", "_log_offset", "_filled_columns"
+    ).selectExpr("to_json(struct(*))")
     expected = [{column_name(name): value for name, value in image.items()} for image in images]
     assert [json.loads(row) for (row,) in tuples(rows)] == expected
     assert {"n" * 200, "a-b c", "__op"} <= set(stored.columns)
@@ -202,7 +204,9 @@ def test_a_connector_that_comes_later_gets_the_first_schema(spark, inputs, out):
         found = lineage.connector_lineage_events(spark, inputs.folder, out=out)
         assert_rows(events.event_lines_table(spark, out).read(), tuples(found, "event_json"))
         first = "get_json_object(event_json, '$.inputs[0].facets.schema.fields[0].name')"
-        return sorted(tuples(found.where("event_type = 'RUNNING'").selectExpr("connector_name", first)))
+        return sorted(
+            tuples(found.where("event_type = 'RUNNING'").selectExpr("connector_name", first))
+        )
 
     assert add(None, "first") == []
     assert add("a", None) == [("a", "first")]

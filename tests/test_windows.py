@@ -30,7 +30,9 @@ def test_orders_and_lines_that_move_in_and_out_of_the_window(spark, inputs):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.top_products_by_units, jobs.regions_summary, jobs.live_orders, jobs.latest_orders_table]
+    "job", [
+        jobs.top_products_by_units, jobs.regions_summary, jobs.live_orders, jobs.latest_orders_table
+    ]
 )
 def test_old_history_adds_no_shuffled_rows(spark, tmp_path, job):
     def shuffled(old_orders: int) -> int:
@@ -46,6 +48,8 @@ def test_old_history_adds_no_shuffled_rows(spark, tmp_path, job):
 @pytest.mark.parametrize("old_orders", [200, 13_000])
 def test_the_newest_orders_are_found_behind_many_stale_versions(spark, inputs, old_orders):
     history(inputs, range(1000, 1000 + old_orders))
-    inputs.add("order_changes", [order(n, at, op) for n in range(195) for at, op in enumerate("cd")])
+    inputs.add(
+        "order_changes", [order(n, at, op) for n in range(195) for at, op in enumerate("cd")]
+    )
     for job in (jobs.live_orders, jobs.latest_orders_table):
         assert_matches_sql(job(spark, inputs.folder), job.__name__, inputs.folder)
