@@ -27,6 +27,7 @@ _FURNITURE = set(
     "aside audio button canvas dialog footer form header label menu nav object select svg "
     "template video".split()
 )
+_WRAPPERS = {"form", "header", "nav"}
 _CLOSED_BY_SIBLING = {"p", "li", "dd", "dt", "td", "th", "tr"}
 
 # Words by which class, id and role attributes commonly name page furniture and the article.
@@ -158,6 +159,8 @@ class _Reader:
 
     def close(self, name: str) -> None:
         depth = self._depth[name]
+        if name == "p" and not depth and not self._open[-1].hidden:
+            self.end_line()
         while depth and self._depth[name] == depth:
             if self._open[-1].name in _BLOCKS:
                 self._boundary(self._open[-1])
@@ -189,8 +192,8 @@ class _Reader:
     def _element(self, name: str, source: str) -> _Element:
         parent = self._open[-1]
         zone = {"article": Zone.ARTICLE, "main": Zone.MAIN}.get(name, Zone.UNMARKED)
-        # Some pages lie within one big form, and some never close their header.
-        breaks_out = name == "main" or (name == "article" and parent.name in ("form", "header"))
+        # Some pages lie within one big form, and some never close their header or menu.
+        breaks_out = name == "main" or (name == "article" and parent.name in _WRAPPERS)
         hidden = parent.hidden and not breaks_out
         hidden |= name in _FURNITURE and not (name == "header" and parent.zone is Zone.ARTICLE)
         if source and not hidden and name not in ("html", "body"):
@@ -198,7 +201,7 @@ class _Reader:
             zone = max(zone, named_zone) if name in _CONTAINERS else zone
         is_box = name in _CONTAINERS
         box = next(self._boxes) if is_box and parent.zone is not Zone.ARTICLE else parent.box
-        link = name == "a" or (parent.link and not is_box)
+        link = (name == "a" and "href" in source.lower()) or (parent.link and not is_box)
         return _Element(name, hidden, link, max(zone, parent.zone), box, parent.nesting + is_box)
 
 

@@ -56,6 +56,7 @@ def test_references_white_space_and_inline_markup():
     page = """<p title="a > b">Fish &amp;amp; <b>ch</b>ips&nbsp;\n for&#x20;&euro;5<br>if 1 < 2,
         says <a href=x>Ann</a> &lt;p&gt;<br> <br>Next</p>"""
     assert main_text(page) == "Fish &amp; chips for €5 if 1 < 2, says Ann <p>\n\nNext"
+    assert main_text("<nav><article><a name=top>One</p>Two") == "One\n\nTwo"
 
 
 @pytest.mark.parametrize(
