@@ -1,9 +1,8 @@
 """Joins that survive a hot key and broadcast only what has been measured."""
 
-import heapq
 from collections.abc import Sequence
-from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +10,9 @@ from pyspark.sql import functions as F
 BYTES_PER_KEY = 32
 MAX_BROADCAST_KEYS = 2_000_000
 
-# Keys are summarised in stretches about as long as a Parquet page of consecutive ones.
-_PAGE_BITS = 14
-_MAX_PAGES = 100_000
 _MAX_RANGES = 256
-_MIN_GAP = 1024
+# A gap of fewer keys than a Parquet page has rows would let a scan skip nothing.
+_MIN_GAP = 16_384
 
 
 def skew_join(
@@ -46,54 +43,61 @@ def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
 
 
 class Keys:
-    """A set of integer keys, measured once, with which large tables can be narrowed.
+    """A set of integer keys, computed once, with which large tables can be narrowed.
 
-    The keys are summarised as a few ``ranges``. These are pushed into the scan, which skips the
-    files and pages between them, so one very old key costs one more range and not all keys since.
-    If the count shows the keys to be few they are also broadcast. Nulls are ignored.
+    The keys are packed 64 to a bitmap, and the bitmaps are broadcast. If they are too many, a bit
+    stands for a long enough run of keys instead. They are also summarised as a few ``ranges``.
+    These are pushed into the scan, which skips the files and pages between them, so one very old
+    key costs one more range and not all keys since. Nulls are ignored.
     """
 
     def __init__(self, keys: DataFrame):
-        self._keys = keys.toDF("key").dropna()
-        summary = [F.min("key"), F.max("key"), F.count("key")]
-        per_page = self._keys.groupBy(F.shiftright("key", _PAGE_BITS)).agg(*summary)
-        pages = [tuple(row)[1:] for row in per_page.limit(_MAX_PAGES + 1).collect()]
-        if len(pages) > _MAX_PAGES:
-            pages = [self._keys.agg(*summary).first()]
-        self._count = sum(count for _, _, count in pages)
-        self.ranges = _bridged(sorted((low, high) for low, high, _ in pages))
+        self._keys, self._run_bits = keys.toDF("key").dropna(), 0
+        bitmaps = self._packed().limit(MAX_BROADCAST_KEYS + 1).toArrow()
+        if len(bitmaps) > MAX_BROADCAST_KEYS:
+            low, high = self._keys.agg(F.min("key"), F.max("key")).first()
+            self._run_bits = ((high - low) // 64 // (MAX_BROADCAST_KEYS + 1)).bit_length() + 1
+            bitmaps = self._packed().toArrow()
+        self._bitmaps = F.broadcast(keys.sparkSession.createDataFrame(bitmaps))
+        self.ranges = _ranges(np.sort(bitmaps["_word"].to_numpy()), 64 << self._run_bits)
 
     def narrow(self, rows: DataFrame, key: str) -> DataFrame:
         """All rows that have one of the keys and perhaps all of some others. Never shuffles."""
-        if not self.ranges:
-            return rows.limit(0)
-        rows = rows.where(_within(key, self.ranges))
-        if self._count > MAX_BROADCAST_KEYS:
-            return rows
-        return skew_join(rows, F.broadcast(self._keys.toDF(key)), [key], "left_semi")
+        word, bit = self._place(key)
+        is_set = F.expr(f"{word} = _word AND bit_get(_bits, {bit}) = 1")
+        return rows.where(_within(key, self.ranges)).join(self._bitmaps, is_set, "left_semi")
 
     def restrict(self, rows: DataFrame, key: str) -> DataFrame:
         """Exactly the rows that have one of the keys."""
-        rows = self.narrow(rows, key)
-        if self._count <= MAX_BROADCAST_KEYS:
-            return rows
+        if not self._run_bits:
+            return self.narrow(rows, key)
+        rows = rows.where(_within(key, self.ranges))
         return skew_join(rows, self._keys.toDF(key).distinct(), [key], "left_semi")
 
+    def _place(self, key: str) -> tuple[str, str]:
+        run = f"shiftright(bigint({key}), {self._run_bits})"
+        return f"shiftright({run}, 6)", f"int({run} & 63)"
+
+    def _packed(self) -> DataFrame:
+        word, bit = self._place("key")
+        words = self._keys.groupBy(F.expr(f"{word} AS _word"))
+        return words.agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
+
 
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows with one of the integer ``keys``, a table of one column named as in ``rows``."""
     return Keys(keys).restrict(rows, *keys.columns)
 
 
-def _bridged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Ascending ranges joined across all but their widest gaps."""
-    gaps = {at: ranges[at][0] - ranges[at - 1][1] for at in range(1, len(ranges))}
-    cuts = sorted(at for at in heapq.nlargest(_MAX_RANGES, gaps, gaps.get) if gaps[at] > _MIN_GAP)
-    bounds = pairwise([0, *cuts, len(ranges)] if ranges else [])
-    return [(ranges[first][0], ranges[end - 1][1]) for first, end in bounds]
+def _ranges(words: np.ndarray, width: int) -> list[tuple[int, int]]:
+    """The keys of ascending bitmaps as ranges that are parted only by the widest gaps."""
+    gaps = np.diff(words)
+    widest = np.argsort(gaps, kind="stable")[-_MAX_RANGES:]
+    runs = np.split(words, np.sort(widest[gaps[widest] > _MIN_GAP // width]) + 1)
+    return [(int(run[0]) * width, (int(run[-1]) + 1) * width - 1) for run in runs if len(run)]
 
 
 def _within(key: str, ranges: Sequence[tuple[int, int]]) -> str:
     if half := len(ranges) // 2:
         return f"({_within(key, ranges[:half])} OR {_within(key, ranges[half:])})"
-    return f"({key} >= {ranges[0][0]} AND {key} <= {ranges[0][1]})"
+    return f"({key} >= {ranges[0][0]} AND {key} <= {ranges[0][1]})" if ranges else "false"

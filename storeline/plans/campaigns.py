@@ -9,6 +9,7 @@ the campaigns' side instead: each market's calendar is cut into *stretches* of d
 same campaigns run, and an order falls into at most one stretch.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -45,9 +46,9 @@ def market_of(region: Column | str) -> Column:
     return F.substring_index(region, "-", 1)
 
 
-def regions_sql(campaigns: str) -> str:
+def regions_sql(campaigns: str, names: Sequence[str] = CAMPAIGN_FIELDS[1:]) -> str:
     """SQL for one row per campaign in the named table and ``match_region`` that it runs in."""
-    fields = ", ".join(f"{name} AS campaign_{name}" for name in CAMPAIGN_FIELDS[1:])
+    fields = ", ".join(f"{name} AS campaign_{name}" for name in names)
     markets = f"explode(IF(region = 'GLOBAL', array{GLOBAL_MARKETS}, array(region)))"
     return f"SELECT id AS campaign_id, {markets} AS match_region, {fields} FROM {campaigns}"
 
@@ -76,7 +77,8 @@ def _with_stretch(
     rows: DataFrame, campaigns: DataFrame, wanted: list[str], region: str, day: str
 ) -> DataFrame:
     """The join has few distinct keys, so the stretches are measured and, if small, broadcast."""
-    text = _stretches_sql(f"({regions_sql('{campaigns}')})")
+    names = [n for n in CAMPAIGN_FIELDS[1:] if f"campaign_{n}" in wanted or n.endswith("_date")]
+    text = _stretches_sql(f"({regions_sql('{campaigns}', names)})")
     stretches = campaigns.sparkSession.sql(text, campaigns=campaigns).select(*_STRETCH, *wanted)
     size = stretches.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     matched = rows.join(broadcast_if_small(stretches, size), F.expr(_covers(region, day)), "left")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField
 
@@ -14,7 +14,7 @@ from storeline.operators.keyed import union_all
 from storeline.operators.ranking import Sort, ordered
 from storeline.plans import dashboard
 from storeline.plans.store import Store
-from storeline.session import cached, concurrently
+from storeline.session import concurrently, materialize
 from storeline.sources.table import Table
 
 # The least and greatest value of each numeric request parameter.
@@ -61,12 +61,19 @@ class Refresh:
         return cls(as_of, **values)
 
 
-def panel_documents(store: Store, sales: DataFrame, refresh: Refresh) -> DataFrame:
+def panel_documents(store: Store, refresh: Refresh) -> DataFrame:
     """One row per ``panel``, with its parameters and ordered rows as JSON in ``value``."""
     as_of = refresh.as_of
     since = as_of - timedelta(hours=refresh.hours)
-    recent, feed = concurrently(
+
+    def product_sales() -> DataFrame:
+        start = as_of - timedelta(days=refresh.days)
+        return materialize(dashboard.product_sales(store, start, refresh.region))
+
+    sales, totals, recent, feed = concurrently(
         store.spark,
+        product_sales,
+        lambda: materialize(dashboard.table_totals(store)),
         partial(dashboard.recent_orders, store, since),
         partial(dashboard.live_orders, store, refresh.feed_limit),
     )
@@ -82,7 +89,7 @@ def panel_documents(store: Store, sales: DataFrame, refresh: Refresh) -> DataFra
 
     return union_all(
         [
-            document("table_totals", dashboard.table_totals(store), ()),
+            document("table_totals", totals, ()),
             top_products("top_products_by_units", dashboard.BY_UNITS),
             top_products("top_products_by_revenue", dashboard.BY_REVENUE),
             document(
@@ -104,15 +111,10 @@ def panel_documents(store: Store, sales: DataFrame, refresh: Refresh) -> DataFra
     )
 
 
-def export_panels(spark: SparkSession, store: Store, refresh: Refresh, path: str) -> DataFrame:
-    """Replace the last refresh's documents, all six at once, and return the stored ones.
-
-    Two panels need the product sales, so those are shared.
-    """
-    since = refresh.as_of - timedelta(days=refresh.days)
-    with cached(dashboard.product_sales(store, since, refresh.region)) as sales:
-        documents = panel_documents(store, sales, refresh)
-        return Table(spark, path, file_format="text").replace(documents, partition_by=["panel"])
+def export_panels(store: Store, refresh: Refresh, path: str) -> DataFrame:
+    """Replace the last refresh's documents, all six at once, and return the stored ones."""
+    documents = panel_documents(store, refresh)
+    return Table(store.spark, path, file_format="text").replace(documents, partition_by=["panel"])
 
 
 def document_cells(documents: DataFrame) -> DataFrame:

@@ -270,7 +270,7 @@ def dashboard_refresh_export(
     """
     refresh = export.Refresh.from_request(instant(as_of), request)
     path = f"{output_folder(spark, out)}/panels"
-    documents = export.export_panels(spark, Store(spark, data_dir), refresh, path)
+    documents = export.export_panels(Store(spark, data_dir), refresh, path)
     return export.document_cells(documents)
 
 

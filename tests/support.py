@@ -130,5 +130,6 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     inner, tracker = context._jsc.sc(), context.statusTracker()
     inner.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # A long session soon forgets the stages that it skipped.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     return sum(inner.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)

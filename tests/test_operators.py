@@ -142,6 +142,16 @@ def test_keys_are_broadcast_only_when_few(spark, monkeypatch, most_keys):
     assert joins.restrict_to(spark.range(10), keys.where("id IS NULL")).isEmpty()
 
 
+def test_too_many_keys_still_narrow_by_runs(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 20)
+    wanted = [-70_000, *range(90_000, 100_000, 3)]
+    keys = joins.Keys(literal_rows(spark, zip(wanted), "id bigint"))
+    rows = spark.range(-100_000, 100_000)
+    narrowed = {key for (key,) in tuples(keys.narrow(rows, "id"))}
+    assert set(wanted) <= narrowed and len(narrowed) < 12_000
+    assert_rows(keys.restrict(rows, "id"), zip(wanted))
+
+
 def tangle() -> list[tuple]:
     draw = random.Random(6)
     return [(draw.randrange(40), draw.randrange(40)) for _ in range(60)] + [(1, 1), (2, 3), (2, 3)]
