@@ -22,21 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.llm.frames import measured, stored
-from storeline.llm.tasks import (
-    Batches,
-    map_batches,
-    pack,
-    task_count,
-    text_slices,
-    unpack,
-    whole_groups,
-)
+from storeline.llm.tasks import Batches, map_batches, pack, text_slices, unpack, whole_groups
 from storeline.llm.words import scramble, split_words
 from storeline.operators.joins import BYTES_PER_KEY, lookup
 
 _ID_BITS = 21
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_CHUNKS_PER_TASK = 8
 _QUESTION = "chunk long, shard long, grams binary, counts binary"
 _ANSWER = "chunk long, shard long, counts binary"
 
@@ -88,15 +79,15 @@ def cross_entropy_difference(
     totals = np.array(sums).reshape(2, 2)
     shards = int(totals[0, 1]) * models.order // models.shard_grams + 1
 
-    def grouped(rows: DataFrame, key: str, tasks: float) -> DataFrame:
-        return rows.repartition(task_count(spark, tasks), key).sortWithinPartitions(key, "shard")
+    def grouped(rows: DataFrame, key: str) -> DataFrame:
+        return rows.repartition(key).sortWithinPartitions(key, "shard")
 
     asked = map_batches(chunks, partial(_ask, models, shards), _QUESTION)
-    answers = map_batches(grouped(asked, "shard", shards), _answer, _ANSWER)
+    answers = map_batches(grouped(asked, "shard"), _answer, _ANSWER)
     # A chunk's own row has no shard, so it sorts before its answers.
     both = chunks.unionByName(answers, allowMissingColumns=True)
     losses = map_batches(
-        grouped(both, "chunk", chunks.count() / _CHUNKS_PER_TASK),
+        grouped(both, "chunk"),
         partial(_score, models, shards, totals, len(vocabulary) + 2),
         "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double",
     )
