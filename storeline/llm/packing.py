@@ -26,14 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storeline.llm.bm25 import TERM_BITS, CorpusStatistics, ShardIndex
-from storeline.llm.tasks import (
-    Batches,
-    map_batches,
-    summed_counts,
-    task_count,
-    text_slices,
-    whole_groups,
-)
+from storeline.llm.tasks import Batches, map_batches, summed_counts, text_slices, whole_groups
 from storeline.llm.tokens import worker_encoder
 from storeline.llm.words import ODD, scramble, split_words, term_counts
 
@@ -44,7 +37,6 @@ _COUNT_BITS = 32 - TERM_BITS
 _MAX_COUNT = (1 << _COUNT_BITS) - 1
 # What a document adds to a shard beside its text, so that a shard of tiny ones stays small.
 _DOCUMENT_BYTES = 1000
-_SHARDS_PER_TASK = 8
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -102,7 +94,7 @@ def packed_pieces(docs: DataFrame, packing: Packing) -> DataFrame:
         partial(_tokenize_and_route, packing, shared),
         "shard long, doc_id long, content long, ids binary, postings binary",
     )
-    shards = routed.repartition(task_count(spark, route_bounds[-1] / _SHARDS_PER_TASK), "shard")
+    shards = routed.repartition("shard")
     ordered = shards.sortWithinPartitions("shard", F.asc_nulls_last("doc_id"), "content")
     return map_batches(ordered, partial(_pack_shards, packing, shared), f"{_PIECES}, ids binary")
 
