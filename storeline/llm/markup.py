@@ -226,4 +226,4 @@ def _decoded(source: str) -> str:
         return html.unescape(source)
     except ValueError:
         # Python refuses numbers of thousands of digits. No code point has more than seven.
-        return html.unescape(re.sub(r"&#\d{100,};?", "�", source))
+        return html.unescape(re.sub(r"&#\d{100,};?", "\ufffd", source))

@@ -58,7 +58,7 @@ def odd_rows() -> list[tuple]:
         (9001, None, None, None),
         (9002, "", "en", "web"),
         (9003, " \t\r\n\x0b\x0c", "en", None),
-        (9004, "Éa b \x00 😀\u0085x <|endoftext|> " + "y" * 300, None, "web"),
+        (9004, "Éa\u00a0b \x00 😀\u0085x <|endoftext|> " + "y" * 300, None, "web"),
         (9005, prose("long", 200_000), "en", "web"),
         repeated,
         repeated,

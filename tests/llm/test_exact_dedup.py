@@ -15,7 +15,7 @@ from tests.support import assert_rows, data_folder, given_table, tuples
 
 ROWS = [
     *[(n, "copied") for n in range(300)],
-    *enumerate(["Copied", "copied ", "é", "é", "twice", "twice"], 400),
+    *enumerate(["Copied", "copied ", "é", "e\u0301", "twice", "twice"], 400),
     (None, "twice"),
     *odd_rows(),
 ]

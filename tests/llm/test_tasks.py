@@ -13,7 +13,7 @@ QUICK = settings(deadline=None, database=None)
 
 
 @QUICK
-@given(st.lists(st.none() | st.text("ab\x00\x08\t\r\x0e é 😀", max_size=60), min_size=1))
+@given(st.lists(st.none() | st.text("ab\x00\x08\t\r\x0e é\u00a0😀", max_size=60), min_size=1))
 def test_words_and_their_hashes(texts):
     words = split_words(pa.array(texts, pa.string()))
     spelled = words.spelled(np.arange(len(words.hashes)))
