@@ -17,6 +17,7 @@ from storeline.operators.joins import lookup, skew_join
 from storeline.operators.keyed import union_all
 from storeline.operators.ranking import Sort, ordered
 from storeline.plans.store import Store
+from storeline.session import materialize
 from storeline.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORE_TABLES
 
 BY_UNITS = (Sort("units_sold", descending=True), Sort("product"), Sort("category"))
@@ -139,18 +140,16 @@ def newest_first(
     are tried, and in the end the whole store.
     """
     versions = feed_entries(store.versions(ORDERS)).select("created_at", "order_id").dropna()
-    rank = F.struct(*[F.col(key.field).alias(name) for key, name in zip(order, versions.columns)])
+    rank = f"array(unix_micros({order[0].field}), {order[1].field})"
     for depth in [min(max(limit, 1) * times, _MAX_VERSIONS_TRIED) for times in _VERSIONS_TRIED]:
         latest = ordered(versions, NEWEST_ORDER_FIRST, depth).toArrow()
         if len(latest) < depth:
             break
-        floor = F.struct(
-            *[F.lit(latest[name][-1].as_py()).alias(name) for name in versions.columns]
-        )
+        floor = ", ".join(f"{column[-1].cast('int64')}L" for column in latest.columns)
         part = store.around_orders(store.spark.createDataFrame(latest.select(["order_id"])))
-        first = ordered(report(part).where(rank >= floor), order, limit)
-        if len(found := first.toArrow()) == limit:
-            return store.spark.createDataFrame(found, first.schema)
+        first = materialize(ordered(report(part).where(f"{rank} >= array({floor})"), order, limit))
+        if first.count() == limit:
+            return first
     return ordered(report(store), order, limit)
 
 
