@@ -177,6 +177,8 @@ def _tokenize_and_route(packing: Packing, broadcast: Broadcast, batches: Batches
 
 
 def _pack_shards(packing: Packing, broadcast: Broadcast, batches: Batches) -> Batches:
+    # All tokenizing is over by now, so the worker can let go of the words that it remembered.
+    worker_encoder.cache_clear()
     next_sequence = 0
     for shard in whole_groups(batches, "shard", limit=4 * packing.shard_bytes):
         shared: _Shared = broadcast.value

@@ -30,8 +30,15 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow``, also on executors that don't have this library installed."""
+
+    def tidy(batches: Batches) -> Batches:
+        yield from work(batches)
+        # A worker outlives its task, and would hold this memory while other stages need it.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     _supply_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(tidy, schema)
 
 
 def task_count(spark: SparkSession, wanted: float) -> int:
