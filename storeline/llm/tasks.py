@@ -41,11 +41,6 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(tidy, schema)
 
 
-def task_count(spark: SparkSession, wanted: float) -> int:
-    """At least the wanted number of tasks, and enough to keep every core busy."""
-    return max(int(wanted) + 1, spark.sparkContext.defaultParallelism)
-
-
 def spans(weights: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut a sequence into spans that each exceed the budget by their last item at most."""
     part = (np.cumsum(weights) - weights) // budget
