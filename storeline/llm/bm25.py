@@ -9,7 +9,7 @@ from storeline.llm.words import ranges
 TERM_BITS = 22
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 # A term in more than one of so many documents has its postings stored as a full row.
-_DENSE = 24
+_DENSE = 12
 
 
 @dataclass(frozen=True)
@@ -65,4 +65,4 @@ class ShardIndex:
         sparse = lists[(lists >= 0) & (lists < len(self._lengths))]
         postings = ranges(self._starts[sparse], self._lengths[sparse])
         rare = np.bincount(self._documents[postings], self._weights[postings], self._size)
-        return rare + self._rows[lists[lists < 0]].sum(axis=0)
+        return rare + self._rows.take(lists[lists < 0], axis=0).sum(axis=0)

@@ -11,21 +11,25 @@ from storeline.llm.words import Words, ranges, split_words
 _SLOT_BITS = 22
 _POOL_IDS = 1 << 23
 _WORDS_PER_CALL = 100
-_PROBE = " Two  words,\tit's\x0b12\x0c3\r\ńé . -\n"
+_PROBE = " Two  words,\tit's\x0b12\x0c3\r\n\u0301é . -\nIt's it's. No."
 
 
 class Encoder:
     """Encodes whole texts, without special tokens, as a ``tokenizers`` definition says.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. They are then
-    remembered in a table of fixed size, by the word's 64-bit hash, which is several times faster.
+    If the tokenizer drops white space and case and splits off punctuation, a text's ids are those
+    of its words in turn. They are then remembered in a table of fixed size, by the word's 64-bit
+    hash, which is several times faster.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *by_word = self._encode_texts([_PROBE, *_PROBE.split()])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *[token[0].upper() + token[1:] for token in added]])
+        pieces = _plain_words(pa.array([probe])).spelled(slice(None))
+        whole, *by_word = self._encode_texts([probe, *pieces])
         self._by_word = np.array_equal(whole, np.concatenate(by_word))
         self._keys = np.zeros(1 << _SLOT_BITS, np.uint64)
         self._places = np.zeros((1 << _SLOT_BITS, 2), np.int32)
@@ -36,7 +40,7 @@ class Encoder:
         """The ids of each text. A null text has none."""
         if not self._by_word:
             return self._encode_texts(texts.fill_null("").to_pylist())
-        words = split_words(texts)
+        words = _plain_words(texts)
         starts, counts = self._look_up(words).T
         ends = np.concatenate([[0], np.cumsum(counts)])[words.bounds[1:]]
         return np.split(self._pool[ranges(starts, counts)], ends[:-1])
@@ -79,6 +83,25 @@ class Encoder:
         return [np.array(encoding.ids, np.uint32) for encoding in encodings]
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    """Words as they are spelled within a sentence: "Word," becomes "word" and ",".
+
+    Only marks and capitals beside a letter from a to z are touched, since those combine with none.
+    """
+    words = split_words(texts)
+    raw = np.frombuffer(words.data, np.uint8).copy()
+
+    def is_letter(places: np.ndarray, first: str = "a") -> np.ndarray:
+        return raw[places] - np.uint8(ord(first)) < 26
+
+    raw[words.starts[is_letter(words.starts, "A") & is_letter(words.starts + 1)]] += 32
+    last = raw[words.ends - 1]
+    marked = np.flatnonzero(((last == ord(".")) | (last == ord(","))) & is_letter(words.ends - 2))
+    cuts = words.ends[marked] - 1
+    starts, ends = np.insert(words.starts, marked + 1, cuts), np.insert(words.ends, marked, cuts)
+    return Words(raw.tobytes(), starts, ends, words.bounds + np.searchsorted(marked, words.bounds))
+
+
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str, job: str) -> Encoder:
     """The encoder that a worker process shares between the tasks of one job."""

@@ -1,6 +1,7 @@
 """Words of many texts at once, as arrays of positions and 64-bit hashes."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,13 @@ class Words:
     data: bytes
     starts: np.ndarray
     ends: np.ndarray
-    hashes: np.ndarray
     bounds: np.ndarray
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """Each word's 64-bit hash."""
+        return _hashes(self.data, self.starts, self.ends - self.starts)
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words of each text."""
@@ -31,7 +36,7 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
-    def spelled(self, which: np.ndarray) -> list[str]:
+    def spelled(self, which: np.ndarray | slice) -> list[str]:
         """The words at the given positions."""
         places = zip(self.starts[which].tolist(), self.ends[which].tolist(), strict=True)
         return [self.data[start:end].decode(errors="replace") for start, end in places]
@@ -48,7 +53,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
     starts, ends = edges[0::2].copy(), edges[1::2].copy()
     bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in encoded)]))
-    return Words(data, starts, ends, _hashes(data, starts, ends - starts), bounds)
+    return Words(data, starts, ends, bounds)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -111,8 +111,9 @@ def test_remembered_words_change_no_ids_even_in_a_tiny_table(monkeypatch, name):
     monkeypatch.setattr(tokens, "_POOL_IDS", 2000)
     plain = Tokenizer.from_file(tokenizer_path(name))
     encoder = tokens.Encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
+    assert encoder._by_word == name.startswith("word")
     draw = np.random.default_rng(0)
-    alphabet = [*"aB's1.Σİé \n\t\x0b\x1ć  😀", "<|endoftext|>"]
+    alphabet = [*"aaBJ's1..,\u030cΣİé \n\t\x0b\x1c\u0301\u00a0\u2028😀", "<|endoftext|>"]
     for seed in range(30):
         texts = ["", prose(seed), *["".join(draw.choice(alphabet, 40)) for _ in range(10)]]
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
