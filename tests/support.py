@@ -89,10 +89,9 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence], *col
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB with the folder's inputs as views."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 
