@@ -53,7 +53,9 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether the quality rules keep it."""
-    return judge_documents(_read(spark, data_dir, "documents"))
+    verdicts = judge_documents(_read(spark, data_dir, "documents"))
+    details = ["distance", "n_lines", "n_capitals", "n_distinct_words"]
+    return verdicts.select(*verdicts.drop(*details).columns, *details)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
