@@ -84,11 +84,6 @@ class Keys:
         return words.agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
 
 
-def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows with one of the integer ``keys``, a table of one column named as in ``rows``."""
-    return Keys(keys).restrict(rows, *keys.columns)
-
-
 def _ranges(words: np.ndarray, width: int) -> list[tuple[int, int]]:
     """The keys of ascending bitmaps as ranges that are parted only by the widest gaps."""
     gaps = np.diff(words)

@@ -136,10 +136,10 @@ def test_floored_balance_equals_a_step_by_step_loop(spanning):
 def test_keys_are_broadcast_only_when_few(spark, monkeypatch, most_keys):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_keys)
     keys = literal_rows(spark, [(3,), (3,), (None,), (7,), (99,)], "id bigint")
-    found = joins.restrict_to(spark.range(10), keys)
+    found = joins.Keys(keys).restrict(spark.range(10), "id")
     assert_rows(found, [(3,), (7,)])
     assert ("broadcast" in found._jdf.queryExecution().analyzed().toString()) == (most_keys > 0)
-    assert joins.restrict_to(spark.range(10), keys.where("id IS NULL")).isEmpty()
+    assert joins.Keys(keys.where("id IS NULL")).restrict(spark.range(10), "id").isEmpty()
 
 
 def test_too_many_keys_still_narrow_by_runs(spark, monkeypatch):
