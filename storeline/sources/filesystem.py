@@ -12,9 +12,13 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._files.exists(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         """Whether the path, which must exist, is a folder."""
-        if not self._files.exists(self._path(path)):
+        if not self.exists(path):
             raise FileNotFoundError(path)
         return self._files.getFileStatus(self._path(path)).isDirectory()
 

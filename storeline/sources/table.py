@@ -7,6 +7,7 @@ writer at a time and any number of readers.
 """
 
 import json
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -79,6 +80,7 @@ class Table:
         self._files = FileSystem(spark, path)
         self._own_in_use: set[str] = set()
         self._own_superseded: dict[str, float] = {}
+        self._last_seen = Commit(), -math.inf
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -105,12 +107,10 @@ class Table:
         head = self._head()
         if not head.parts:
             return self._unwritten()
-        wanted = Keys(keys)
-        found = self._buckets(head, wanted) if self._bucketed else self._load(
-            head, list(head.parts)
-        )
+        wanted, parts = Keys(keys), list(head.parts)
+        found = self._buckets(head, wanted) if self._bucketed else self._load(head, parts)
         rows = wanted.restrict(found, self._sort_by)
-        return self._fold(rows) if len(head.parts) > 1 else rows
+        return self._fold(rows) if len(parts) > 1 else rows
 
     def read_parts(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given parts, or of all, as stored: without folding them."""
@@ -153,6 +153,18 @@ class Table:
         return [self._part_path(part) for part in stored if part not in listed]
 
     def _head(self) -> Commit:
+        """The last commit. A long history is listed only if it may have grown.
+
+        Within the retention time, no successor of the last one seen can have come and gone.
+        """
+        (head, seen_at), now = self._last_seen, time.monotonic()
+        successor = self._commit_path(head.number + 1)
+        if now - seen_at >= RETENTION_SECONDS or self._files.exists(successor):
+            head = self._last_listed()
+        self._last_seen = head, now
+        return head
+
+    def _last_listed(self) -> Commit:
         name = self._files.last_name(f"{self.path}/commits/*.json")
         if name is None:
             return Commit()
@@ -166,6 +178,9 @@ class Table:
     def _part_path(self, part: str) -> str:
         return f"{self.path}/parts/{part}"
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:012d}.json"
+
     def _load(self, head: Commit, parts: Sequence[str]) -> DataFrame:
         return self._open(head, [self._part_path(part) for part in parts])
 
@@ -184,9 +199,8 @@ class Table:
         part = uuid.uuid4().hex
         if self._bucketed:
             bucket = f"pmod(shiftright({self._sort_by}, {BUCKET_BITS}), {BUCKETS}) AS _bucket"
-            rows, partition_by = rows.selectExpr("*", bucket).hint(
-                "rebalance", "_bucket"
-            ), ["_bucket"]
+            rows = rows.selectExpr("*", bucket).hint("rebalance", "_bucket")
+            partition_by = ["_bucket"]
         if self._sort_by:
             rows = rows.sortWithinPartitions(*partition_by, self._sort_by)
         rows.write.save(self._part_path(part), self._format, partitionBy=list(partition_by) or None)
@@ -215,8 +229,9 @@ class Table:
         return commit
 
     def _commit(self, commit: Commit) -> None:
-        path = f"{self.path}/commits/{commit.number:012d}.json"
+        path = self._commit_path(commit.number)
         self._files.create_text(path, json.dumps(asdict(commit)))
+        self._last_seen = commit, time.monotonic()
         self._own_in_use.add(path)
         if not self._keep_history:
             self._retire_all_but({path, *map(self._part_path, commit.parts)})

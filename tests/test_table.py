@@ -97,3 +97,23 @@ def test_a_lookup_of_an_old_and_a_new_key_reads_only_their_buckets(spark, out):
     assert table.lookup(spark.range(-5, 0)).isEmpty()
     Table(spark, out).append(spark.range(65, 66))
     assert_rows(table.lookup(spark.range(64, 66)), [(64,), (65,)])
+
+
+def test_a_writer_lists_the_history_only_once(spark, out, monkeypatch):
+    listings, last_name = [], FileSystem.last_name
+    monkeypatch.setattr(FileSystem, "last_name", lambda *at: listings.append(at) or last_name(*at))
+    table = Table(spark, out, keep_history=True)
+    for batch in range(3):
+        table.append(spark.range(1), f"query/{batch}")
+    assert (table.read().count(), len(listings)) == (3, 1)
+
+
+@pytest.mark.parametrize("retention", [0, 3600])
+def test_a_reader_sees_later_commits_even_if_some_are_gone(spark, out, monkeypatch, retention):
+    monkeypatch.setattr(tables, "RETENTION_SECONDS", retention)
+    Table(spark, out).replace(spark.range(1))
+    reader, writer = Table(spark, out), Table(spark, out)
+    assert reader.read().count() == 1
+    for size in (2, 3):
+        writer.replace(spark.range(size))
+    assert reader.read().count() == 3
