@@ -7,6 +7,7 @@ windows have no upper bound.
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from storeline.operators.joins import lookup, skew_join
 from storeline.operators.keyed import union_all
 from storeline.operators.ranking import Sort, ordered
 from storeline.plans.store import Store
-from storeline.session import materialize
+from storeline.session import concurrently, materialize
 from storeline.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORE_TABLES
 
 BY_UNITS = (Sort("units_sold", descending=True), Sort("product"), Sort("category"))
@@ -155,9 +156,11 @@ def newest_first(
 
 def table_totals(store: Store) -> DataFrame:
     """One row with the number of live rows in each table."""
-    rows = [store.live(table).select(F.lit(table.name).alias("of")) for table in STORE_TABLES]
-    counts = [F.count_if(F.col("of") == table.name).alias(table.name) for table in STORE_TABLES]
-    return union_all(rows).agg(*counts)
+    names = [table.name for table in STORE_TABLES]
+    amounts = concurrently(store.spark, *[partial(store.live_count, t) for t in STORE_TABLES])
+    rows = [own.withColumn("of", F.lit(name)) for name, own in zip(names, amounts, strict=True)]
+    sums = [F.expr(f"coalesce(sum(n) FILTER (WHERE of = '{name}'), 0) AS {name}") for name in names]
+    return union_all(rows).agg(*sums)
 
 
 def open_orders_sample(store: Store, size: int, seed: int) -> DataFrame:

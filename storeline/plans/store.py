@@ -121,6 +121,20 @@ class Store:
         """The rows that the source table holds now."""
         return live(self.newest(table))
 
+    def live_count(self, table: StoreTable) -> DataFrame:
+        """Signed amounts ``n`` that add up to the number of live rows.
+
+        The ids are counted as bits, 64 to a shuffled row. Only those that were ever deleted have
+        their newest version chosen, and are taken off again if that is a delete.
+        """
+        versions, is_folded = self._stored(table)
+        if is_folded:
+            return live(versions).selectExpr("1 AS n")
+        words = versions.groupBy(F.shiftright("id", 6))
+        seen = words.agg(F.expr("bit_count(bit_or(shiftleft(1L, int(id & 63)))) AS n"))
+        doubtful = Keys(versions.where("deleted").select("id")).narrow(versions, "id")
+        return seen.select("n").union(newest(doubtful).where("deleted").selectExpr("-1"))
+
     def versions(self, table: StoreTable) -> DataFrame:
         """Typed versions among which are the newest of all ids. Reading them takes no shuffle."""
         return self._typed(self._stored(table)[0], table)

@@ -53,3 +53,12 @@ def test_the_newest_orders_are_found_behind_many_stale_versions(spark, inputs, o
     )
     for job in (jobs.live_orders, jobs.latest_orders_table):
         assert_matches_sql(job(spark, inputs.folder), job.__name__, inputs.folder)
+
+
+def test_totals_count_deleted_and_restored_rows_without_shuffling_the_rest(spark, inputs):
+    history(inputs, range(-3200, 3200))
+    deleted = [order(-64, 2, "d"), order(63, 2, "d"), order(63, 2, "d"), order(1 << 62, 1, "d")]
+    restored = [order(5, 2, "d"), order(5, 3), order(6, 0, "d"), order(7, 2, "d"), order(7, 2)]
+    inputs.add("order_changes", deleted + restored).add("product_changes", [])
+    assert_rows(jobs.table_totals(spark, inputs.folder), [(6400, 0, 6398, 6400)])
+    assert shuffled_rows(spark, lambda: jobs.table_totals(spark, inputs.folder).collect()) < 400
