@@ -12,12 +12,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeline.operators.joins import BYTES_PER_KEY, broadcast_if_small, skew_join
 from storeline.session import materialize
 
 # A key is hot from this many rows on. One task sorts fewer sooner than they could be split up.
 HOT_KEY_ROWS = 200_000
-# Only the largest keys are singled out. Each of the others then has under 0.01% of all rows.
-_MAX_HOT_KEYS = 10_000
 
 # How a running aggregate within a span combines with that of all the spans before it.
 _WITH_CARRIED = {"max": "greatest(_within, _carried)", "sum": "_within + coalesce(_carried, 0)"}
@@ -34,12 +33,12 @@ def split_hot_keys(
     ``compute`` that groups by the key shares that shuffle. Both ways give the same result.
     """
     sizes = rows.groupBy(key).count().where(f"count >= {HOT_KEY_ROWS} AND {key} IS NOT NULL")
-    hot = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
-    if not hot:
+    hot = materialize(sizes.select(key))
+    if hot.isEmpty():
         return compute(rows.repartition(key), False)
-    is_hot = f"({key} IN ({', '.join(f'{row[key]:d}' for row in hot)}))"
-    ordinary = compute(rows.where(f"{is_hot} IS NOT TRUE").repartition(key), False)
-    return ordinary.unionByName(compute(rows.where(is_hot), True))
+    hot = broadcast_if_small(hot, hot.count() * BYTES_PER_KEY)
+    ordinary = compute(skew_join(rows, hot, [key], "left_anti").repartition(key), False)
+    return ordinary.unionByName(compute(skew_join(rows, hot, [key], "left_semi"), True))
 
 
 def with_neighbours(
