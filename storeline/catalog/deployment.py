@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.catalog.templates import compile_models
-from storeline.operators.graph import spread, transitive_closure
+from storeline.operators.graph import cycle_witnesses, spread
 from storeline.operators.joins import skew_join
 from storeline.operators.keyed import absent_from
 from storeline.session import materialize
@@ -30,9 +30,7 @@ def deploy_plan(nodes: DataFrame) -> DataFrame:
     )
     listed = nodes.selectExpr("explode(depends_on) AS src", "node_id AS dst")
     feeds = materialize(_between(listed, models, "left_semi").distinct())
-    back = transitive_closure(feeds).selectExpr("dst AS src", "src AS dst")
-    on_cycle = feeds.join(back, ["src", "dst"], "left_semi").union(feeds.where("src = dst"))
-    faulty = models.where("query IS NULL").select("node_id").union(on_cycle.select("src"))
+    faulty = models.where("query IS NULL").select("node_id").union(cycle_witnesses(feeds))
     held_back = _reached(faulty, feeds).select("node_id")
     ready = absent_from(models, held_back, ["node_id"])
     waves = _reached(ready, _between(feeds, held_back, "left_anti"), step=-1)

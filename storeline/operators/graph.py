@@ -1,9 +1,10 @@
 """Reachability and shortest distances over an edge table with the columns ``src`` and ``dst``.
 
 Only the shortest distance per pair is kept, never the paths, so cycles end by themselves and
-parallel paths don't multiply. Progress is checkpointed to shared storage after every pass.
+parallel paths don't multiply. Progress is saved to shared storage after every pass.
 """
 
+import itertools
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,16 @@ from pyspark.sql import functions as F
 
 from storeline.operators.joins import skew_join
 from storeline.operators.keyed import first_per_key, union_all
-from storeline.session import concurrently, materialize
+from storeline.session import concurrently, materialize, stored
 
 # How many times the number of edges a table of jumps may have and still grow.
 _JUMP_BUDGET = 4
+# What stands for a node at either end of its edges once the graph has shrunk. Null drops the edge.
+_NEW_ENDS = """CASE
+    WHEN ways_in = 0 OR ways_out = 0 THEN NULL
+    WHEN drawn AND ways_in = 1 THEN struct(src, NULL AS dst)
+    WHEN drawn AND ways_out = 1 THEN struct(NULL AS src, dst)
+    ELSE struct(node AS src, node AS dst) END"""
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -34,6 +41,33 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     return known
 
 
+def cycle_witnesses(edges: DataFrame) -> DataFrame:
+    """At least one ``node`` of every cycle, and no node that a cycle doesn't lead to.
+
+    The graph is shrunk until an edge arrives at each of its nodes. A pass drops the nodes where
+    paths start or end. It also merges nodes with one way in, or one way out, into that neighbour,
+    chosen at random such that no two are adjacent. That takes a third off every chain, and no
+    table ever outgrows the input.
+    """
+    edges = edges.select("src", "dst").dropna()
+    for draw in itertools.count():
+        ends = edges.selectExpr("stack(2, dst, src, NULL, src, NULL, dst) AS (node, src, dst)")
+        degrees = ends.groupBy("node").agg(
+            F.expr("count(src) AS ways_in"),
+            F.expr("count(dst) AS ways_out"),
+            F.expr("min(src) AS src"),
+            F.expr("min(dst) AS dst"),
+            F.expr(f"xxhash64({draw}, node) < min(xxhash64({draw}, nvl(src, dst))) AS drawn"),
+        )
+        nodes = stored(degrees.selectExpr("node", "ways_in", f"{_NEW_ENDS} AS becomes"))
+        if nodes.where("ways_in = 0").isEmpty():
+            return nodes.select("node")
+        for end in ("src", "dst"):
+            moved = nodes.selectExpr(f"node AS {end}", f"becomes.{end} AS moved").dropna()
+            edges = skew_join(edges, moved, [end]).withColumn(end, F.col("moved")).drop("moved")
+        edges = stored(edges.distinct())
+
+
 def spread(
     seeds: DataFrame, edges: DataFrame, max_hops: int | None = None, step: int = 1
 ) -> DataFrame:
@@ -93,4 +127,4 @@ def _doubled(jumps: DataFrame | None, budget: int) -> DataFrame | None:
         jumps.toDF("node", "via", "length"), passable.toDF("via", "ok").where("ok"), ["via"]
     )
     both = skew_join(first, jumps.selectExpr("node AS via", "dst"), ["via"]).where("node != dst")
-    return materialize(both.selectExpr("node", "dst", "2 * length AS length").distinct())
+    return stored(both.selectExpr("node", "dst", "2 * length AS length").distinct())

@@ -66,6 +66,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows to a new table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, the table is compressed, read by column and planned with by its true size.
+    A checkpoint passes on the estimate of its plan, which a loop of joins inflates without bound.
+    """
+    folder = output_folder(rows.sparkSession, None)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def has_few_splits(scanned: DataFrame) -> bool:
     """Whether reading freshly scanned rows would leave half of the cores idle."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

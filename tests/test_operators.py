@@ -110,6 +110,16 @@ def test_only_hot_keys_get_spans(spark, monkeypatch):
     assert_rows(marked, [(*event, event[0] == 0) for event in events])
 
 
+def test_every_hot_key_gets_spans_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 2)
+    marked = sequences.split_hot_keys(
+        spark.range(50_001).selectExpr("id DIV 2 AS key"),
+        "key",
+        lambda rows, hot: rows.selectExpr(f"{hot} AS spanned"),
+    )
+    assert_rows(marked.groupBy("spanned").count(), [(True, 50_000), (False, 1)])
+
+
 @pytest.mark.parametrize("spanning", [7], indirect=True)
 @pytest.mark.parametrize("at", ["0", "id * id * id", "IF(id = 0, -9e18, 1)"])
 def test_spans_are_even_however_a_hot_key_is_spread_over_time(spanning, at):
@@ -206,3 +216,27 @@ def test_a_hub_does_not_slow_the_walk_along_a_chain(spark, monkeypatch):
     result = graph.spread(seeds, literal_rows(spark, edges, "src int, dst int"))
     assert_rows(result, distances(edges, 0).items(), "node", "hops")
     assert len(passes) <= 11
+
+
+def ladder_with_rings() -> list[tuple]:
+    rungs = [(node, node + step) for node in range(24) for step in (1, 2)]
+    ring = [(100 + node, 100 + (node + 1) % 30) for node in range(30)]
+    return [*rungs, *ring, (25, 100), (110, 200), (200, 201), (201, 201), (300, 301), (301, 300)]
+
+
+@pytest.mark.parametrize("edges", [[], tangle(), GRAPHS["hub"], ladder_with_rings()], ids=len)
+def test_cycle_witnesses_reach_exactly_what_the_cycles_reach(spark, edges):
+    def reached(starts) -> set:
+        return {node for start in starts for node in distances(edges, start)}
+
+    on_cycles = [src for src, dst in edges if src in distances(edges, dst)]
+    found = graph.cycle_witnesses(literal_rows(spark, [*edges, (None, 0)], "src int, dst int"))
+    assert reached(node for (node,) in tuples(found)) == reached(on_cycles)
+
+
+def test_a_long_chain_is_cleared_of_cycles_in_few_passes_over_shrinking_tables(spark, monkeypatch):
+    tables, stored = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda rows: tables.append(stored(rows)) or tables[-1])
+    assert graph.cycle_witnesses(spark.range(200).selectExpr("id src", "id + 1 dst")).isEmpty()
+    edge_counts = [rows.count() for rows in tables if "src" in rows.columns]
+    assert len(edge_counts) <= 12 and sum(edge_counts) < 500
