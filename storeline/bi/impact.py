@@ -51,9 +51,8 @@ def source_column_impact(
         F.sort_array(F.collect_set("dashboard_uuid")).alias("dashboards")
     )
     unused = sources.select(*_SOURCE).subtract(charts.select(*_SOURCE).distinct())
-    return lookup(charts, shown_on, *CHART).unionByName(
-        unused, allowMissingColumns=True
-    ).selectExpr(
+    used = lookup(charts, shown_on, *CHART)
+    return used.unionByName(unused, allowMissingColumns=True).selectExpr(
         *_SOURCE,
         *CHART,
         "hops",
