@@ -5,9 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.llm.frames import measured, stored
+from storeline.llm.frames import measured
 from storeline.llm.tasks import Batches, map_batches
 from storeline.operators.joins import lookup
+from storeline.session import stored
 
 # Contraction goes on until a count shows that what is left fits one task with ease.
 TASK_LINKS = 500_000

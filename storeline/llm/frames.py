@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.operators.joins import broadcast_if_small, skew_join
-from storeline.session import output_folder
 
 # A word is a run of anything but ASCII white space.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -13,16 +12,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 _ROW_KEY_BYTES = 96
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to a new table in the shared folder, where they outlive any executor.
-
-    Unlike a checkpoint, the table is compressed, read by column and counted from its footers.
-    """
-    folder = output_folder(rows.sparkSession, None)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def measured(rows: DataFrame, row_bytes: int) -> DataFrame:
     """Count stored rows of a known width, and mark them for broadcast if they are few."""
     return broadcast_if_small(rows, rows.count() * row_bytes)

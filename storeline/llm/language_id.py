@@ -19,11 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeline.llm.frames import measured, stored
+from storeline.llm.frames import measured
 from storeline.llm.html_text import main_text
 from storeline.llm.markup import declared_language
 from storeline.llm.tasks import Batches, map_batches, summed_counts, text_slices
 from storeline.operators.joins import lookup
+from storeline.session import stored
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256

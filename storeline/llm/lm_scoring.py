@@ -21,10 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.llm.frames import measured, stored
+from storeline.llm.frames import measured
 from storeline.llm.tasks import Batches, map_batches, pack, text_slices, unpack, whole_groups
 from storeline.llm.words import scramble, split_words
 from storeline.operators.joins import BYTES_PER_KEY, lookup
+from storeline.session import stored
 
 _ID_BITS = 21
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3

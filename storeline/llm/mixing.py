@@ -17,9 +17,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeline.llm.frames import WORD, measured, stored
+from storeline.llm.frames import WORD, measured
 from storeline.operators.joins import lookup, skew_join
-from storeline.session import materialize
+from storeline.session import materialize, stored
 
 _SOURCE_BYTES = 256
 

@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.llm.components import LABEL_BYTES, connected_components
-from storeline.llm.frames import measured, row_key, stored, without_rows
+from storeline.llm.frames import measured, row_key, without_rows
 from storeline.llm.minhash import Similarity
 from storeline.llm.tasks import Batches, map_batches, spans, text_slices, whole_groups
 from storeline.llm.words import ranges
 from storeline.operators.joins import lookup, skew_join
+from storeline.session import stored
 
 # A block weighs about this much. A member weighs its number of shingles and a fixed amount.
 BLOCK_WEIGHT = 600_000

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.llm import robust
-from storeline.llm.frames import BLANKS, WORD, measured, row_key, stored, without_rows
+from storeline.llm.frames import BLANKS, WORD, measured, row_key, without_rows
 from storeline.operators.joins import lookup
+from storeline.session import stored
 
 REPEAT_WINDOW = 8
 
