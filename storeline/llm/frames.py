@@ -12,6 +12,16 @@ WORD = r"[^\x20\x09-\x0D]+"
 _ROW_KEY_BYTES = 96
 
 
+def without_idle_cores(scanned: DataFrame) -> DataFrame:
+    """Deal freshly scanned rows to all cores, but only if their row groups would leave half idle.
+
+    Finding that out reads no column, only the files' footers.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    busy = scanned.select(F.spark_partition_id()).distinct().count()
+    return scanned.repartition(cores) if 2 * busy <= cores else scanned
+
+
 def measured(rows: DataFrame, row_bytes: int) -> DataFrame:
     """Count stored rows of a known width, and mark them for broadcast if they are few."""
     return broadcast_if_small(rows, rows.count() * row_bytes)

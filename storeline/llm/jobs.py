@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm.exact_dedup import duplicate_groups
+from storeline.llm.frames import without_idle_cores
 from storeline.llm.html_text import extract_main_text
 from storeline.llm.language_id import identify_languages, train_language_model
 from storeline.llm.lm_scoring import cross_entropy_difference
@@ -53,7 +54,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether the quality rules keep it."""
-    verdicts = judge_documents(_read(spark, data_dir, "documents"))
+    verdicts = judge_documents(without_idle_cores(_read(spark, data_dir, "documents")))
     details = ["distance", "n_lines", "n_capitals", "n_distinct_words"]
     return verdicts.select(*verdicts.drop(*details).columns, *details)
 

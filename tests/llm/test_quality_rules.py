@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from storeline.llm import jobs, robust
+from storeline.llm.frames import without_idle_cores
 from storeline.llm.quality_rules import judge_documents, passing_documents, text_statistics
 from storeline.sources.files import literal_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
@@ -107,3 +108,10 @@ def test_verdicts_agree_with_the_given_labels(spark):
         kept == labels[key] for key, kept in tuples(verdicts, "doc_id", "kept") if key in labels
     ]
     assert np.mean(agree) > 0.99
+
+
+def test_only_an_input_that_would_leave_cores_idle_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide, narrow = (spark.range(0, 100 * cores, 1, splits) for splits in (cores, 1))
+    assert without_idle_cores(wide) is wide
+    assert without_idle_cores(narrow).selectExpr("spark_partition_id()").distinct().count() == cores
