@@ -1,16 +1,21 @@
 """Token ids of many texts, asking the tokenizer about each distinct word only once."""
 
+import re
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from storeline.llm.words import Words, ranges, split_words
 
 _SLOT_BITS = 22
 _POOL_IDS = 1 << 23
 _WORDS_PER_CALL = 100
+# The small letters of Latin-1. A word of these needs neither normalising nor splitting.
+_SIMPLE_WORD = re.compile("[a-zß-öø-ÿ]+")
 _PROBE = " Two  words,\tit's\x0b12\x0c3\r\n\u0301é . -\nIt's it's. No."
 
 
@@ -31,6 +36,7 @@ class Encoder:
         pieces = _plain_words(pa.array([probe])).spelled(slice(None))
         whole, *by_word = self._encode_texts([probe, *pieces])
         self._by_word = np.array_equal(whole, np.concatenate(by_word))
+        self._bare = _BareModel(self._tokenizer)
         self._keys = np.zeros(1 << _SLOT_BITS, np.uint64)
         self._places = np.zeros((1 << _SLOT_BITS, 2), np.int32)
         self._pool = np.empty(_POOL_IDS, np.uint32)
@@ -66,7 +72,18 @@ class Encoder:
         return places
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and how many each word has. Words go in as short texts, since calls are dear."""
+        """All ids, and how many each word has."""
+        if not self._bare.agrees:
+            return self._encode_in_full(words)
+        simple = np.fromiter(map(bool, map(_SIMPLE_WORD.fullmatch, words)), bool, len(words))
+        direct = self._bare.encode(list(compress(words, simple.tolist())))
+        others = self._encode_in_full(list(compress(words, (~simple).tolist())))
+        ids, counts = map(np.concatenate, zip(direct, others, strict=True))
+        place = np.where(simple, np.cumsum(simple), simple.sum() + np.cumsum(~simple)) - 1
+        return ids[ranges((np.cumsum(counts) - counts)[place], counts[place])], counts[place]
+
+    def _encode_in_full(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words go in as short texts, since calls are dear."""
         ids: list[int] = []
         counts = np.zeros(len(words), np.int64)
         for first in range(0, len(words), _WORDS_PER_CALL):
@@ -83,6 +100,36 @@ class Encoder:
         return [np.array(encoding.ids, np.uint32) for encoding in encodings]
 
 
+class _BareModel:
+    """A tokenizer's model without its rules for normalising and splitting, which cost the most.
+
+    It ``agrees`` with the tokenizer if it marks the ends of words and gives simple ones their ids.
+    """
+
+    def __init__(self, whole: Tokenizer):
+        self._tokenizer = Tokenizer(whole.model)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._tokenizer.pre_tokenizer = Sequence([WhitespaceSplit(), as_bytes])
+        mark, vocabulary = getattr(whole.model, "end_of_word_suffix", None), whole.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for t, i in vocabulary.items() if mark and t.endswith(mark)]] = True
+        letters = "".join(_SIMPLE_WORD.findall(bytes(range(256)).decode("latin-1")))
+        probe = [letters, letters[::-1], *letters]
+        ids, counts = self.encode(probe)
+        expected = whole.encode(" ".join(probe), add_special_tokens=False).ids
+        self.agrees = len(counts) == len(probe) and ids.tolist() == expected
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of simple words, and how many each has."""
+        firsts = range(0, len(words), _WORDS_PER_CALL)
+        texts = [" ".join(words[first : first + _WORDS_PER_CALL]) for first in firsts]
+        ids: list[int] = []
+        for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            ids += encoding.ids
+        found = np.array(ids, np.uint32)
+        return found, np.diff(np.flatnonzero(self._ends_word[found]), prepend=-1)
+
+
 def _plain_words(texts: pa.Array) -> Words:
     """Words as they are spelled within a sentence: "Word," becomes "word" and ",".
 
