@@ -136,3 +136,13 @@ def test_the_index_scores_as_the_formula_does():
     for seed in range(0, 200, 10):
         expected = [score(bags[seed], bag) for bag in bags if bag is not bags[seed]]
         assert np.delete(index.scores(seed), seed) == pytest.approx(expected, 1e-3)
+
+
+def test_simple_words_and_others_get_the_tokenizers_ids_in_any_mixture():
+    tokenizer = Tokenizer.from_file(Packing().tokenizer)
+    encoder = tokens.Encoder(tokenizer.to_str())
+    simple = f"straße ÿþð a {'è' * 5000} {prose(1, 400, 'fr').lower().replace('.', '')}"
+    others = "a÷b ÉCOLE it's e\u0301 x1 end</w> µm 12"
+    for text in (simple, others, f"new {others}! word {simple}s", simple, ""):
+        (ids,) = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
