@@ -1,15 +1,36 @@
-"""BM25 retrieval within one shard of a corpus, weighted by the statistics of all of it."""
+"""Exact BM25 retrieval over a whole corpus, for a batch of queries at a time.
 
+Every task scores all its texts and returns each query's best. Merged, these lists are the corpus's
+true ranking down to the first place where one of them ends, and only that part is handed out.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from storeline.llm.tasks import Batches, map_batches, spans
 from storeline.llm.words import ranges
 
 TERM_BITS = 22
+# A posting is a term and its count in 32 bits. BM25 has long saturated at the greatest count.
+_COUNT_BITS = 32 - TERM_BITS
+_MAX_COUNT = (1 << _COUNT_BITS) - 1
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
-# A term in more than one of so many documents has its postings stored as a full row.
-_DENSE = 12
+# Weights are multiples of this, so their sum is the same in whatever order a task adds them.
+_UNIT = 2.0**-16
+# A term that more than one of so many pairs of query and text share is matched as a full row.
+_DENSE, _MAX_ROWS = 120, 1024
+# A hit is a score above the inverted place of its text, so that greater is better.
+_PLACE_BITS = 18
+_LAST_PLACE = (1 << _PLACE_BITS) - 1
+_BLOCK_TEXTS, _BLOCK_MATCHES = 128, 1 << 16
 
 
 @dataclass(frozen=True)
@@ -26,43 +47,136 @@ class CorpusStatistics:
         return cls(idf.astype(np.float16), max(words, 1) / max(documents, 1))
 
 
-class ShardIndex:
-    """An inverted index over every term of a shard's documents, which are also its queries.
+def as_postings(sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """Each text's postings. ``terms`` and ``counts`` list ``sizes`` distinct terms per text."""
+    postings = (terms << _COUNT_BITS | np.minimum(counts, _MAX_COUNT)).astype("u4")
+    return [own.tobytes() for own in np.split(postings, np.cumsum(sizes)[:-1])]
 
-    ``sizes`` says how many distinct terms each document has. ``terms`` and ``counts`` list them,
-    document after document.
-    """
 
-    def __init__(
-        self, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, corpus: CorpusStatistics
-    ):
-        self._size = len(sizes)
-        owners = np.repeat(np.arange(self._size), sizes)
-        relative = np.bincount(owners, counts, self._size).astype(np.float32) / corpus.mean_words
+class QueryIndex:
+    """An inverted index over every term of some queries, through which texts are streamed."""
+
+    def __init__(self, queries: list[bytes], corpus: CorpusStatistics):
+        self.size, self._corpus = len(queries), corpus
+        owners, terms, _ = _entries(queries)
+        keys = np.sort(terms << 32 | owners)
+        self._queries = keys & 0xFFFFFFFF
+        self._starts = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
+        self._lengths = np.diff(self._starts, append=len(keys))
+        distinct = keys[self._starts] >> 32
+        self._lists = np.full(len(corpus.idf), -1, np.int32)
+        self._lists[distinct] = np.arange(len(distinct))
+
+        shared = self._lengths / self.size * np.exp(-corpus.idf[distinct].astype(np.float32))
+        dense = np.argsort(-shared)[: min((shared * _DENSE > 1).sum(), _MAX_ROWS)]
+        self._row_of = np.full(len(distinct), -1, np.int32)
+        self._row_of[dense] = np.arange(len(dense))
+        self._rows = np.zeros((len(dense), self.size))
+        self._rows[np.repeat(np.arange(len(dense)), self._lengths[dense]), self._asking(dense)] = 1
+
+    def scores(self, texts: list[bytes]) -> np.ndarray:
+        """The BM25 scores, with a row per query and a column per text."""
+        owners, terms, counts = _entries(texts)
+        relative = np.bincount(owners, counts, len(texts)) / self._corpus.mean_words
         damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * relative)
-        keys = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
-        lengths = np.diff(np.flatnonzero(np.diff(keys >> 32, prepend=-1, append=-1)))
-        # A term of a single document can't match another.
-        entries = (keys & 0xFFFFFFFF)[np.repeat(lengths > 1, lengths)]
-        self._lengths = lengths[lengths > 1]
-        self._starts = np.cumsum(self._lengths) - self._lengths
-        self._documents, found = owners[entries], counts[entries].astype(np.float32)
-        idf = np.repeat(corpus.idf[terms[entries[self._starts]]].astype(np.float32), self._lengths)
-        self._weights = idf * found * (_SATURATION + 1) / (found + damping[self._documents])
-
-        dense = self._lengths * _DENSE > self._size
-        lists = np.repeat(np.where(dense, -np.cumsum(dense), np.arange(len(dense))), self._lengths)
-        self._rows = np.zeros((dense.sum(), self._size), np.float32)
-        in_row = lists < 0
-        self._rows[lists[in_row], self._documents[in_row]] = self._weights[in_row]
-        self._lists = np.full(len(terms), len(dense))
-        self._lists[entries] = lists
-        self._bounds = np.concatenate([[0], np.cumsum(sizes)])
-
-    def scores(self, document: int) -> np.ndarray:
-        """The BM25 score of every other document for the query of all terms of the given one."""
-        lists = self._lists[self._bounds[document] : self._bounds[document + 1]]
-        sparse = lists[(lists >= 0) & (lists < len(self._lengths))]
-        postings = ranges(self._starts[sparse], self._lengths[sparse])
-        rare = np.bincount(self._documents[postings], self._weights[postings], self._size)
-        return rare + self._rows.take(lists[lists < 0], axis=0).sum(axis=0)
+        weights = self._corpus.idf[terms] * (counts * (_SATURATION + 1))
+        weights = np.rint(weights / (counts + damping[owners]) / _UNIT) * _UNIT
+        lists = self._lists[terms]
+        owners, weights, lists = (column[lists >= 0] for column in (owners, weights, lists))
+
+        dense = self._row_of[lists] >= 0
+        common = np.zeros((len(texts), len(self._rows)))
+        common[owners[dense], self._row_of[lists[dense]]] = weights[dense]
+        scores = common @ self._rows
+        owners, weights, lists = (column[~dense] for column in (owners, weights, lists))
+        lengths = self._lengths[lists]
+        for span in spans(lengths, _BLOCK_MATCHES):
+            cells = np.repeat(owners[span] * self.size, lengths[span]) + self._asking(lists[span])
+            np.add.at(scores.ravel(), cells, np.repeat(weights[span], lengths[span]))
+        return scores.T
+
+    def _asking(self, lists: np.ndarray) -> np.ndarray:
+        return self._queries[ranges(self._starts[lists], self._lengths[lists])]
+
+
+class Neighbours:
+    """The best of all ``texts`` (doc_id, content, postings) for each query. There must be some.
+
+    ``found`` has their rows, without the postings. Each task contributes ``depth`` texts per query,
+    so a ranking is at least that long, or else has all texts. Ties go to the least id, null last.
+    """
+
+    def __init__(self, texts: DataFrame, queries: list[bytes], corpus: Broadcast, depth: int):
+        asked = texts.sparkSession.sparkContext.broadcast(queries)
+        parts = map_batches(
+            texts.sortWithinPartitions(F.asc_nulls_last("doc_id"), "content"),
+            partial(_search, asked, corpus, depth),
+            f"found array<{texts.drop('postings').schema.simpleString()}>, hits binary, n long",
+        ).toArrow()
+        asked.destroy()
+        found = pa.Table.from_struct_array(pc.list_flatten(parts["found"]))
+        order = pc.sort_indices(found, [("doc_id", "ascending"), ("content", "ascending")])
+        self.found, self._rows = found.take(order), np.argsort(order.to_numpy())
+        hits = [np.frombuffer(own.as_buffer(), np.int64) for own in parts["hits"]]
+        self._hits = np.hstack([own.reshape(len(queries), -1) for own in hits])
+        widths = np.array([len(own) // len(queries) for own in hits])
+        sizes = pc.list_value_length(parts["found"]).to_numpy()
+        self._firsts = np.repeat(np.cumsum(sizes) - sizes, widths)
+        self._ends = (np.cumsum(widths) - widths)[parts["n"].to_numpy() > widths]
+        self.complete = not len(self._ends)
+
+    def ranking(self, query: int) -> np.ndarray:
+        """Rows of ``found``, the best first. No text that is missing beats one of them."""
+        scores = self._hits[query] >> _PLACE_BITS
+        rows = self._rows[self._firsts + (self._hits[query] & _LAST_PLACE)]
+        order = np.lexsort((rows, -scores))
+        if not self.complete:
+            order = order[: np.isin(order, self._ends).argmax() + 1]
+        return rows[order]
+
+
+def _entries(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each posting's text, term and count."""
+    postings = np.frombuffer(b"".join(texts), np.uint32).astype(np.int64)
+    owners = np.repeat(np.arange(len(texts)), [len(own) // 4 for own in texts])
+    return owners, postings >> _COUNT_BITS, postings & _MAX_COUNT
+
+
+def _search(queries: Broadcast, corpus: Broadcast, depth: int, batches: Batches) -> Batches:
+    """A row per run of ``n`` texts. Its hits name places in ``found``, each query's worst first."""
+    for texts, hits in _runs(QueryIndex(queries.value, corpus.value), depth, batches):
+        places = ~hits & _LAST_PLACE
+        named = np.bincount(places.ravel(), minlength=len(texts)) > 0
+        hits = hits & ~_LAST_PLACE | (np.cumsum(named) - 1)[places]
+        found = pa.ListArray.from_arrays([0, named.sum()], texts.filter(named).to_struct_array())
+        yield pa.record_batch({"found": found, "hits": [hits.tobytes()], "n": [len(texts)]})
+
+
+def _runs(
+    index: QueryIndex, depth: int, batches: Batches
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """As many texts at a time as a hit can number, with each query's best hits among them."""
+    texts, hits, seen = [], [], 0
+    for batch in batches:
+        for start in range(0, len(batch), _BLOCK_TEXTS):
+            block = batch.slice(start, _BLOCK_TEXTS)
+            places = np.arange(len(block))
+            scores = index.scores(block["postings"].to_pylist()) * (2**_PLACE_BITS / _UNIT)
+            hits.append(scores.astype(np.int64, order="C") | _LAST_PLACE - seen - places)
+            # Unlike a slice, a copy doesn't keep the batch's postings in memory.
+            texts.append(block.drop_columns("postings").take(places))
+            seen += len(block)
+            if seen + _BLOCK_TEXTS > _LAST_PLACE:
+                yield pa.concat_batches(texts), _best(hits, depth)
+                texts, hits, seen = [], [], 0
+            elif len(hits) * _BLOCK_TEXTS > depth:
+                hits = [_best(hits, depth)]
+    if texts:
+        yield pa.concat_batches(texts), _best(hits, depth)
+
+
+def _best(hits: list[np.ndarray], depth: int) -> np.ndarray:
+    joined = np.hstack(hits)
+    worst = max(joined.shape[1] - depth, 0)
+    joined.partition(worst, axis=1)
+    return joined[:, worst:].copy()

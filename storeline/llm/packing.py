@@ -1,42 +1,45 @@
 """Pack documents into training sequences such that each sequence holds related ones.
 
-A first pass counts document frequencies over the corpus. A second tokenizes each document and
-routes it to a shard by its least term hash, which documents share as often as they share terms.
-The first pass also weighed these routes, so shards come out equally large: a common route is
-spread over many shards, and rare ones share one.
-
-Each shard builds a BM25 index. A seed document opens a sequence and its best unused neighbours
-fill it. The one that doesn't fit is cut, and its rest seeds the next sequence, so only a shard's
-last sequence needs padding. The tokens are shuffled once.
+The unused document with the least id is the seed of a sequence, and its best unused BM25 neighbours
+in the whole corpus fill it. The one that doesn't fit is cut, and its rest counts as unused, so only
+the very last sequence needs padding.
+
+The cluster searches all unused texts for a batch of seeds at once. The application then serves
+these seeds in turn, from ids and lengths alone. If earlier seeds took what was found for one, the
+next search starts with it, so the result is that of searching for one seed after another. As every
+seed meets every unused text, the work grows with the square of the corpus.
 """
 
 import os
 import uuid
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storeline.llm.bm25 import TERM_BITS, CorpusStatistics, ShardIndex
-from storeline.llm.tasks import Batches, map_batches, summed_counts, text_slices, whole_groups
+from storeline.llm.bm25 import TERM_BITS, CorpusStatistics, Neighbours, as_postings
+from storeline.llm.frames import measured
+from storeline.llm.tasks import Batches, map_batches, summed_counts, text_slices
 from storeline.llm.tokens import worker_encoder
-from storeline.llm.words import ODD, scramble, split_words, term_counts
+from storeline.llm.words import split_words, term_counts
+from storeline.operators.joins import skew_join
+from storeline.session import output_folder, stored
 
-_ROUTES = 1 << 16
 _TERMS = 1 << TERM_BITS
-# A posting is a term and its count in 32 bits. BM25 has long saturated at the greatest count.
-_COUNT_BITS = 32 - TERM_BITS
-_MAX_COUNT = (1 << _COUNT_BITS) - 1
 # What a document adds to a shard beside its text, so that a shard of tiny ones stays small.
 _DOCUMENT_BYTES = 1000
+# The seeds and hits of one search, and the runs held before they are stored. They change no result.
+_SEEDS, _HITS, _HELD_RUNS = 2048, 1 << 22, 200_000
+_RUN_BYTES = 128
+_RUN = ("content", "copy", "start", "length", "sequence_id", "offset")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -49,8 +52,8 @@ def default_tokenizer() -> str:
 class Packing:
     """``tokenizer`` is the path of a ``tokenizers`` file where the job is submitted.
 
-    ``end_id`` follows each document. ``shard_bytes`` is the amount of text among which a seed
-    finds its neighbours.
+    ``end_id`` follows each document. Consecutive sequences with about ``shard_bytes`` of text form
+    a shard, whose number is the upper 32 bits of their ids. It has no effect on what they hold.
     """
 
     tokenizer: str = field(default_factory=default_tokenizer)
@@ -61,12 +64,10 @@ class Packing:
 
 @dataclass(frozen=True)
 class _Shared:
-    """What every task needs: a few megabytes, whatever the corpus."""
+    """What every task needs to tokenize: a few megabytes, whatever the corpus."""
 
     definition: str
     id_type: np.dtype
-    corpus: CorpusStatistics
-    route_bounds: np.ndarray
     job: str
 
 
@@ -76,27 +77,42 @@ def packed_pieces(docs: DataFrame, packing: Packing) -> DataFrame:
     A piece is ``length`` tokens from ``start`` on, of a document of ``doc_tokens``, and stands at
     ``offset`` in ``sequence_id``. ``ids`` holds them as little-endian unsigned 32-bit integers.
     A null or empty text is just the end id. Repeated rows are each packed, and equal texts aren't
-    put in one sequence while others are left. Ties go to the least id, null last. Other columns
-    are ignored, and no rows give no rows.
+    put in one sequence while others are left. Ties go to the text with the least id, null last.
+    Other columns are ignored, and no rows give no rows.
     """
-    spark = docs.sparkSession
+    spark, schema = docs.sparkSession, f"{_PIECES}, ids binary"
     definition = Path(packing.tokenizer).read_text(encoding="utf-8")
     greatest_id = max(*Tokenizer.from_str(definition).get_vocab().values(), packing.end_id)
-    counts = summed_counts(docs.select("text"), _count_corpus, (_TERMS + _ROUTES + 2,))
-    frequencies, route_bytes, totals = np.split(counts, [_TERMS, _TERMS + _ROUTES])
-    route_bounds = np.concatenate([[0], np.cumsum(route_bytes)]) / packing.shard_bytes
-    corpus = CorpusStatistics.of(frequencies, *totals.tolist())
-    shared = spark.sparkContext.broadcast(
-        _Shared(definition, np.min_scalar_type(greatest_id), corpus, route_bounds, uuid.uuid4().hex)
+    id_type = np.min_scalar_type(greatest_id)
+    counts = summed_counts(docs.select("text"), _count_corpus, (_TERMS + 2,))
+    documents, words = counts[_TERMS:].tolist()
+    if not documents:
+        return spark.createDataFrame([], schema)
+    corpus = spark.sparkContext.broadcast(CorpusStatistics.of(counts[:_TERMS], documents, words))
+    shared = spark.sparkContext.broadcast(_Shared(definition, id_type, uuid.uuid4().hex))
+
+    content = "unhex(left(sha2(coalesce(text, ''), 256), 32)) AS content"
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", content, "text")
+    distinct = rows.groupBy("content").agg(
+        F.expr("min(doc_id) AS doc_id"), F.expr("count(*) AS copies"), F.expr("first(text) AS text")
     )
-    routed = map_batches(
-        docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS content", "text"),
-        partial(_tokenize_and_route, packing, shared),
-        "shard long, doc_id long, content long, ids binary, postings binary",
+    tokenized = map_batches(
+        distinct,
+        partial(_tokenize, packing, shared),
+        "content binary, doc_id long, copies long, tokens long, weight long, ids binary, "
+        "postings binary",
     )
-    shards = routed.repartition("shard")
-    ordered = shards.sortWithinPartitions("shard", F.asc_nulls_last("doc_id"), "content")
-    return map_batches(ordered, partial(_pack_shards, packing, shared), f"{_PIECES}, ids binary")
+    texts = stored(tokenized)
+    runs = _laid_out(texts.drop("ids"), corpus, packing)
+
+    # A copy's number is that of the copies laid after it.
+    by_id = Window.partitionBy("content").orderBy(F.desc_nulls_first("doc_id"))
+    copy = F.row_number().over(by_id).cast("long") - 1
+    copies = rows.select("doc_id", "content", copy.alias("copy"))
+    runs = measured(stored(skew_join(runs, copies, ["content", "copy"])), _RUN_BYTES)
+    placed = skew_join(texts.select("content", "ids"), runs, ["content"]).drop("content", "copy")
+    pieces = map_batches(placed, partial(_cut, packing.window, id_type), schema)
+    return pieces.sortWithinPartitions("sequence_id", "offset")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -125,101 +141,153 @@ def packed_sequences(pieces: DataFrame, window: int = 2048) -> DataFrame:
     )
 
 
-class _Terms:
-    """The distinct terms of a batch's texts, and each text's route and weight in bytes."""
-
-    def __init__(self, texts: pa.Array):
-        words = split_words(texts, lower=True)
-        owners, self.terms, self.counts = term_counts(words, TERM_BITS)
-        self.bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-        least = np.append(self.terms, 0)[self.bounds[:-1]]
-        self.routes = np.where(words.counts > 0, least % _ROUTES, 0)
-        spelled = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])
-        self.weights = np.diff(spelled[words.bounds]) + _DOCUMENT_BYTES
-
-
 def _count_corpus(batches: Batches) -> np.ndarray:
-    """Document frequencies, then bytes per route, then the numbers of documents and words."""
-    counts = np.zeros(_TERMS + _ROUTES + 2, np.int64)
+    """Document frequencies, then the numbers of documents and words."""
+    counts = np.zeros(_TERMS + 2, np.int64)
     for batch in text_slices(batches):
-        found = _Terms(batch["text"])
-        np.add.at(counts, found.terms, 1)
-        np.add.at(counts, _TERMS + found.routes, found.weights)
-        counts[-2:] += len(batch), found.counts.sum()
+        _, terms, times = term_counts(split_words(batch["text"], lower=True), TERM_BITS)
+        np.add.at(counts, terms, 1)
+        counts[-2:] += len(batch), times.sum()
     return counts
 
 
-def _tokenize_and_route(packing: Packing, broadcast: Broadcast, batches: Batches) -> Batches:
+def _tokenize(packing: Packing, broadcast: Broadcast, batches: Batches) -> Batches:
     # A task has one core, so the tokenizer's own threads would only get in each other's way.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    seen: Counter[int] = Counter()
     for batch in text_slices(batches):
         shared: _Shared = broadcast.value
-        found = _Terms(batch["text"])
-        rows = batch["doc_id"].fill_null(0).to_numpy().view(np.uint64) * ODD
-        rows += batch["content"].to_numpy().view(np.uint64)
-        # Numbering the repeats of a row spreads them too, in whatever order they come.
-        for place, row in enumerate(rows.tolist()):
-            rows[place] = row ^ seen[row]
-            seen[row] += 1
-        low, high = shared.route_bounds[found.routes], shared.route_bounds[found.routes + 1]
-        postings = (found.terms << _COUNT_BITS | np.minimum(found.counts, _MAX_COUNT)).astype("u4")
+        words = split_words(batch["text"], lower=True)
+        owners, terms, counts = term_counts(words, TERM_BITS)
+        spelled = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])
         tokens = worker_encoder(shared.definition, shared.job).encode(batch["text"])
         end = np.array(packing.end_id, shared.id_type).tobytes()
         columns = {
-            "shard": (low + (high - low) * (scramble(rows) / 2.0**64)).astype(np.int64),
-            "doc_id": batch["doc_id"],
-            "content": batch["content"],
+            **{name: batch[name] for name in ("content", "doc_id", "copies")},
+            "tokens": [len(ids) + 1 for ids in tokens],
+            "weight": np.diff(spelled[words.bounds]) + _DOCUMENT_BYTES,
             "ids": [ids.astype(shared.id_type).tobytes() + end for ids in tokens],
-            "postings": [own.tobytes() for own in np.split(postings, found.bounds[1:-1])],
+            "postings": as_postings(np.bincount(owners, minlength=len(batch)), terms, counts),
         }
         yield pa.record_batch(columns)
 
 
-def _pack_shards(packing: Packing, broadcast: Broadcast, batches: Batches) -> Batches:
+def _laid_out(texts: DataFrame, corpus: Broadcast, packing: Packing) -> DataFrame:
+    """One row per run: tokens of one copy of a text that lie together, over one or more windows."""
+    layout, wanted = _Layout(texts, packing), _SEEDS
+    tasks = min(texts.rdd.getNumPartitions(), texts.sparkSession.sparkContext.defaultParallelism)
+    while True:
+        unused = layout.unused().coalesce(tasks)
+        seeds = unused.orderBy(F.asc_nulls_last("doc_id"), "content").limit(wanted).toArrow()
+        if not len(seeds):
+            return layout.runs()
+        # A lone seed gets a window's worth of texts, which fill it however short they are.
+        depth = max(_HITS // (max(len(seeds), 64) * tasks), packing.window // len(seeds) + 1)
+        neighbours = Neighbours(unused, seeds["postings"].to_pylist(), corpus, depth)
+        served = layout.serve(seeds.drop_columns("postings"), neighbours)
+        wanted = min(served + served // 2 + 1, _SEEDS)
+
+
+class _Layout:
+    """The sequences so far. A text's ``remaining`` counts the unused tokens of all its copies."""
+
+    def __init__(self, texts: DataFrame, packing: Packing):
+        self._spark, self._packing = texts.sparkSession, packing
+        self._texts = texts.withColumn("remaining", F.expr("copies * tokens")).drop("copies")
+        self._folder = output_folder(self._spark, None)
+        self._remaining: dict[bytes, int] = {}
+        self._runs: list[tuple] = []
+        self._sequence = self._offset = self._shard_bytes = 0
+
+    def unused(self) -> DataFrame:
+        """The texts that have tokens left."""
+        if not self._remaining:
+            return self._texts
+        changes = pa.table({"content": [*self._remaining], "now": [*self._remaining.values()]})
+        changed = F.broadcast(self._spark.createDataFrame(changes))
+        texts = self._texts.join(changed, "content", "left")
+        texts = texts.withColumn("remaining", F.coalesce("now", "remaining"))
+        texts = texts.drop("now").where("remaining > 0")
+        if len(changes) < _HELD_RUNS:
+            return texts
+        self._texts, self._remaining = stored(texts), {}
+        return self._texts
+
+    def runs(self) -> DataFrame:
+        """All runs that were laid."""
+        self._store_runs()
+        return self._spark.read.parquet(self._folder)
+
+    def serve(self, seeds: pa.Table, neighbours: Neighbours) -> int:
+        """Use up the seeds in turn until one needs a new search, and say how many came before."""
+        found = neighbours.found
+        contents = found["content"].to_pylist()
+        tokens, weights = found["tokens"].to_numpy(), found["weight"].to_numpy()
+        remaining = found["remaining"].to_numpy().copy()
+        places = pc.index_in(seeds["content"], found["content"]).fill_null(-1).to_pylist()
+        for number, (seed, place) in enumerate(zip(seeds.to_pylist(), places, strict=True)):
+            ranking = neighbours.ranking(number)
+            while left := self._remaining.get(seed["content"], seed["remaining"]):
+                ranking = ranking[(remaining[ranking] > 0) & (ranking != place)]
+                rest = _rest(left, seed["tokens"])
+                room = -(self._offset + rest) % self._packing.window
+                supply = _rest(remaining[ranking], tokens[ranking]).sum()
+                if supply < room and not neighbours.complete:
+                    return number
+                text = seed["content"], seed["tokens"], seed["weight"]
+                left = self._lay(*text, left, cut=self._offset > 0)
+                if place >= 0:
+                    remaining[place] = left
+                # A second turn, with further copies, comes only when every text has had one.
+                while self._offset and len(ranking):
+                    for row in ranking:
+                        text = contents[row], int(tokens[row]), int(weights[row])
+                        remaining[row] = self._lay(*text, int(remaining[row]), cut=True)
+                        if not self._offset:
+                            break
+                    ranking = ranking[remaining[ranking] > 0]
+        return len(seeds)
+
+    def _lay(self, content: bytes, tokens: int, weight: int, remaining: int, cut: bool) -> int:
+        """Lay the rest of a copy, with ``cut`` only up to the last window's end that it reaches."""
+        if not self._offset and self._shard_bytes >= self._packing.shard_bytes:
+            self._sequence, self._shard_bytes = ((self._sequence >> 32) + 1) << 32, 0
+        rest = _rest(remaining, tokens)
+        windows, over = divmod(self._offset + rest, self._packing.window)
+        unlaid = over if cut and windows else 0
+        copy, length = (remaining - 1) // tokens, rest - unlaid
+        self._runs.append((content, copy, tokens - rest, length, self._sequence, self._offset))
+        self._sequence, self._offset = self._sequence + windows, over - unlaid
+        self._shard_bytes += weight * length // tokens
+        self._remaining[content] = remaining - length
+        if len(self._runs) >= _HELD_RUNS:
+            self._store_runs()
+        return remaining - length
+
+    def _store_runs(self) -> None:
+        if self._runs:
+            runs = pa.table([*map(list, zip(*self._runs, strict=True))], names=_RUN)
+            self._spark.createDataFrame(runs).write.mode("append").parquet(self._folder)
+            self._runs = []
+
+
+def _rest(remaining: int | np.ndarray, tokens: int | np.ndarray) -> int | np.ndarray:
+    """The unused tokens of the copy whose turn it is."""
+    return (remaining - 1) % tokens + 1
+
+
+def _cut(window: int, id_type: np.dtype, batches: Batches) -> Batches:
     # All tokenizing is over by now, so the worker can let go of the words that it remembered.
     worker_encoder.cache_clear()
-    next_sequence = 0
-    for shard in whole_groups(batches, "shard", limit=4 * packing.shard_bytes):
-        shared: _Shared = broadcast.value
-        ids = [np.frombuffer(own, shared.id_type) for own in shard["ids"].to_pylist()]
-        listed = shard["postings"].to_pylist()
-        postings = np.frombuffer(b"".join(listed), np.uint32)
-        sizes = np.array([len(own) // 4 for own in listed])
-        index = ShardIndex(sizes, postings >> _COUNT_BITS, postings & _MAX_COUNT, shared.corpus)
-        lengths = [len(own) for own in ids]
-        pieces = list(_fill(index, lengths, shard["content"].to_numpy(), packing.window))
-        document, start, length = np.array(pieces).T
-        sequence, offset = np.divmod(np.cumsum(length) - length, packing.window)
-        sequence += max(next_sequence, shard["shard"][0].as_py() << 32)
-        next_sequence = sequence[-1] + 1
-        columns = {
-            "doc_id": shard["doc_id"].take(document),
-            "start": start,
-            "length": length,
-            "doc_tokens": np.array(lengths)[document],
-            "sequence_id": sequence,
-            "offset": offset,
-            "ids": [ids[d][at : at + n].astype("<u4").tobytes() for d, at, n in pieces],
-        }
-        yield pa.record_batch(columns)
-
-
-def _fill(
-    index: ShardIndex, lengths: list[int], contents: np.ndarray, window: int
-) -> Iterator[tuple[int, int, int]]:
-    """The shard's pieces as document, start and length, in the order in which they are laid."""
-    used = np.zeros(len(lengths))
-    document, room = 0, window
-    for _ in lengths:
-        used[document] = -np.inf
-        start = 0
-        while start < lengths[document]:
-            is_seed, length = room == window, min(room, lengths[document] - start)
-            yield document, start, length
-            start, room = start + length, room - length or window
-        if is_seed:
-            scores = index.scores(document) + used
-        np.minimum(scores, -1, out=scores, where=contents == contents[document])
-        scores[document] = -np.inf
-        document = int(scores.argmax())
+    names = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
+    schema = pa.schema([*[(name, pa.int64()) for name in names], ("ids", pa.binary())])
+    for batch in filter(len, batches):
+        pieces = []
+        for run in batch.to_pylist():
+            ids, first = np.frombuffer(run["ids"], id_type), run["start"]
+            last, offset = first + run["length"], run["offset"]
+            cuts = [first, *range(first + window - offset, last, window), last]
+            for sequence, (start, end) in enumerate(pairwise(cuts), run["sequence_id"]):
+                own = ids[start:end].astype("<u4").tobytes()
+                pieces.append((run["doc_id"], start, end - start, len(ids), sequence, offset, own))
+                offset = 0
+        yield pa.record_batch([*map(list, zip(*pieces, strict=True))], schema=schema)

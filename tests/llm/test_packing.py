@@ -12,9 +12,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from storeline.llm import jobs, tokens
-from storeline.llm.bm25 import CorpusStatistics, ShardIndex
+from storeline.llm.bm25 import CorpusStatistics, Neighbours, QueryIndex, as_postings
 from storeline.llm.packing import Packing, packed_pieces, packed_sequences
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, lower_words, odd_rows, prose, with_clashing_columns
 from tests.support import data_folder, given_table, tuples
 
 
@@ -81,6 +81,50 @@ def test_sequences_hold_documents_on_one_topic_but_no_copies(spark):
     assert sorted(tuples(again, "sequence_id", "doc_id", "start")) == sorted(pieces)
 
 
+def test_seeds_get_their_best_unused_neighbours_from_all_shards(spark):
+    rows = [(n, prose(n, 15 + n % 30)) for n in range(300)]
+    bags = [Counter(lower_words(text)) for _, text in rows]
+    frequency = Counter(word for bag in bags for word in bag)
+    idf = {word: math.log(301 / (n + 0.5)) for word, n in frequency.items()}
+    mean_words = np.mean([bag.total() for bag in bags])
+
+    def score(query: Counter, bag: Counter) -> float:
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean_words)
+        return sum(idf[word] * bag[word] * 2.2 / (bag[word] + damping) for word in query)
+
+    packing = Packing(tokenizer_path(), 400, shard_bytes=20_000)
+    pieces = packed_pieces(documents(spark, rows), packing).sort("sequence_id", "offset").collect()
+    assert len({piece.sequence_id >> 32 for piece in pieces}) > 10
+    unused, is_best = set(range(300)), []
+    for piece in pieces:
+        if piece.offset == 0:
+            seed = bags[piece.doc_id]
+        else:
+            best = max(score(seed, bags[key]) for key in unused)
+            is_best.append(score(seed, bags[piece.doc_id]) == pytest.approx(best, 1e-3))
+        if piece.start + piece.length == piece.doc_tokens:
+            unused.remove(piece.doc_id)
+    assert not unused and np.mean(is_best) > 0.99
+
+
+def test_short_searches_in_many_tasks_change_no_piece(spark, monkeypatch):
+    rows = [(n, prose(n % 50, 5 + n % 50)) for n in range(70)] + [(None, ""), (70, None)]
+    docs, packing = documents(spark, rows), Packing(tokenizer_path(), 500)
+    expected = Counter(map(str, packed_pieces(docs, packing).collect()))
+    for name, value in {"_SEEDS": 8, "_HITS": 1, "_HELD_RUNS": 30}.items():
+        monkeypatch.setattr(f"storeline.llm.packing.{name}", value)
+    searches = []
+
+    def short_search(texts, queries, corpus, depth):
+        depth = depth if len(queries) == 1 else 5
+        searches.append(Neighbours(texts.repartition(3), queries, corpus, depth))
+        return searches[-1]
+
+    monkeypatch.setattr("storeline.llm.packing.Neighbours", short_search)
+    assert Counter(map(str, packed_pieces(docs, packing).collect())) == expected
+    assert sum(not search.complete for search in searches) > 2
+
+
 def test_a_hot_text_is_spread_over_shards(spark):
     docs = documents(spark, [(7, prose(7, 50))] * 2000, partitions=1)
     pieces = packed_pieces(docs, Packing(tokenizer_path(), shard_bytes=250_000)).where("start = 0")
@@ -126,7 +170,8 @@ def test_the_index_scores_as_the_formula_does():
     terms, counts = np.array([entry for bag in bags for entry in bag.items()]).T
     frequency, words = np.bincount(terms), counts.sum()
     corpus = CorpusStatistics.of(frequency, len(bags), words)
-    index = ShardIndex(np.array([len(bag) for bag in bags]), terms, counts, corpus)
+    postings = as_postings(np.array([len(bag) for bag in bags]), terms, counts)
+    scores = QueryIndex(postings, corpus).scores(postings)
 
     def score(query: Counter, bag: Counter) -> float:
         damping = 1.2 * (0.25 + 0.75 * bag.total() * 200 / words)
@@ -135,7 +180,7 @@ def test_the_index_scores_as_the_formula_does():
 
     for seed in range(0, 200, 10):
         expected = [score(bags[seed], bag) for bag in bags if bag is not bags[seed]]
-        assert np.delete(index.scores(seed), seed) == pytest.approx(expected, 1e-3)
+        assert np.delete(scores[seed], seed) == pytest.approx(expected, 1e-3)
 
 
 def test_simple_words_and_others_get_the_tokenizers_ids_in_any_mixture():
