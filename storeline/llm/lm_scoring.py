@@ -8,11 +8,13 @@ document is counted exactly, and a document's own counts are taken out again whe
 The count tables grow with the corpus, so they are never gathered in one place. Documents are
 encoded in *chunks*. Each chunk sends its distinct n-grams with their counts to the shards that own
 them, and gets the totals back in the same order. A frequent n-gram thus travels once per chunk.
+The vocabulary grows too. Tasks share only its commonest words, and ask shards about the others.
 """
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -23,12 +25,16 @@ from pyspark.sql import functions as F
 
 from storeline.llm.frames import measured
 from storeline.llm.tasks import Batches, map_batches, pack, text_slices, unpack, whole_groups
-from storeline.llm.words import scramble, split_words
+from storeline.llm.words import ODD, scramble, split_words
 from storeline.operators.joins import BYTES_PER_KEY, lookup
 from storeline.session import stored
 
 _ID_BITS = 21
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+# A word without an id, and an n-gram with such a word, goes by its hash with this bit set.
+_HASHED = np.int64(-(1 << 63))
+_CHUNK = "doc_ids array<long>, in_target array<boolean>, tokens binary, totals array<long>"
+_WORDS = "chunk long, shard long, words binary"
 _QUESTION = "chunk long, shard long, grams binary, counts binary"
 _ANSWER = "chunk long, shard long, counts binary"
 
@@ -37,21 +43,21 @@ _ANSWER = "chunk long, shard long, counts binary"
 class NgramModels:
     """What the two models have in common.
 
-    The vocabulary is the words that the target has at least twice and at least once in
-    ``rarest_word`` words, so it has no more than that many; all others are scored as one unknown
-    word. Each order is smoothed towards the next lower by ``prior_tokens`` pseudo-counts.
-    ``chunk_bytes`` of text and ``shard_grams`` n-grams size the units of work and change no score.
+    The vocabulary is all words that the target has at least twice; the others are scored as one
+    unknown word. Each order is smoothed towards the next lower by ``prior_tokens`` pseudo-counts.
+    The commonest ``shared_words`` are broadcast. That number, ``chunk_bytes`` of text and
+    ``shard_grams`` n-grams size the units of work and change no score.
     """
 
     order: int = 2
     prior_tokens: float = 1000.0
-    rarest_word: int = 2_000_000
+    shared_words: int = 2_000_000
     chunk_bytes: int = 6 << 20
     shard_grams: int = 4_000_000
 
     def __post_init__(self):
-        if not 1 <= self.order * _ID_BITS < 64 or self.rarest_word + _FIRST_WORD > 1 << _ID_BITS:
-            raise ValueError("an n-gram must fit 63 bits: order 1 to 3, two million words at most")
+        if not 1 <= self.order * _ID_BITS < 64 or self.shared_words + _FIRST_WORD > 1 << _ID_BITS:
+            raise ValueError("an n-gram must fit 63 bits: order 1 to 3, two million shared words")
 
 
 def cross_entropy_difference(
@@ -65,43 +71,57 @@ def cross_entropy_difference(
     the same side tie, and repeated rows each count. A null id is never in the target. An empty
     target makes a uniform model. Other columns are ignored, and no rows give no rows.
     """
-    spark = docs.sparkSession
     ids = stored(target_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS in_target").distinct())
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     texts = lookup(texts, measured(ids, BYTES_PER_KEY), "doc_id").fillna({"in_target": False})
     vocabulary = _vocabulary(texts.where("in_target").select("text"), models)
-    encoded = map_batches(
-        texts,
-        partial(_encode, models, spark.sparkContext.broadcast(vocabulary)),
-        "doc_ids array<long>, in_target array<boolean>, tokens binary, totals array<long>",
-    )
-    chunks = stored(encoded.withColumn("chunk", F.monotonically_increasing_id()))
+    known_words = vocabulary.count()
+    chunks = _chunks(texts, vocabulary, known_words, models)
     sums = chunks.agg(*[F.expr(f"coalesce(sum(totals[{i}]), 0)") for i in range(4)]).first()
     totals = np.array(sums).reshape(2, 2)
     shards = int(totals[0, 1]) * models.order // models.shard_grams + 1
 
-    def grouped(rows: DataFrame, key: str) -> DataFrame:
-        return rows.repartition(key).sortWithinPartitions(key, "shard")
-
     asked = map_batches(chunks, partial(_ask, models, shards), _QUESTION)
-    answers = map_batches(grouped(asked, "shard"), _answer, _ANSWER)
+    answers = map_batches(_grouped(asked, "shard"), _answer, _ANSWER)
     # A chunk's own row has no shard, so it sorts before its answers.
     both = chunks.unionByName(answers, allowMissingColumns=True)
     losses = map_batches(
-        grouped(both, "chunk"),
-        partial(_score, models, shards, totals, len(vocabulary) + 2),
+        _grouped(both, "chunk"),
+        partial(_score, models, shards, totals, known_words + 2),
         "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double",
     )
     return losses.withColumn("score", F.expr("target_loss - background_loss"))
 
 
-def _vocabulary(target: DataFrame, models: NgramModels) -> np.ndarray:
-    """The hashes of the vocabulary's words, the commonest first."""
+def _grouped(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(key).sortWithinPartitions(key, "shard" if key == "chunk" else "chunk")
+
+
+def _vocabulary(target: DataFrame, models: NgramModels) -> DataFrame:
+    """The hashes of the vocabulary's words, with their counts."""
     counted = map_batches(target, partial(_count_words, models), "word long, n long")
-    counts = stored(counted.groupBy("word").agg(F.expr("sum(n) AS n")))
-    least = max(2, (counts.agg(F.sum("n")).first()[0] or 0) / models.rarest_word)
-    words = counts.where(F.col("n") >= least).toArrow()
-    return words.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
+    return stored(counted.groupBy("word").agg(F.expr("sum(n) AS n")).where("n >= 2"))
+
+
+def _chunks(texts: DataFrame, vocabulary: DataFrame, size: int, models: NgramModels) -> DataFrame:
+    """The stored chunks, in which every word is its id, its hash or the unknown word."""
+    head, has_tail = vocabulary, size > models.shared_words
+    if has_tail:
+        head = vocabulary.orderBy(F.desc("n"), "word").limit(models.shared_words)
+    head = head.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
+    encode = partial(_encode, models, texts.sparkSession.sparkContext.broadcast(head), has_tail)
+    encoded = map_batches(texts, encode, f"{_CHUNK}, words binary")
+    chunks = stored(encoded.withColumn("chunk", F.monotonically_increasing_id()))
+    if not has_tail:
+        return chunks
+
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    shards = max(size // models.shard_grams + 1, cores)
+    listed = map_batches(vocabulary.select("word"), partial(_list_words, shards), _WORDS)
+    asked = map_batches(chunks.select("chunk", "words"), partial(_ask_words, shards), _WORDS)
+    known = map_batches(_grouped(listed.union(asked), "shard"), _known_words, _WORDS)
+    both = chunks.unionByName(known, allowMissingColumns=True)
+    return stored(map_batches(_grouped(both, "chunk"), _resolve, f"{_CHUNK}, chunk long"))
 
 
 def _count_words(models: NgramModels, batches: Batches) -> Batches:
@@ -110,43 +130,102 @@ def _count_words(models: NgramModels, batches: Batches) -> Batches:
         yield pa.record_batch({"word": words.view(np.int64), "n": counts})
 
 
-def _encode(models: NgramModels, vocabulary: Broadcast, batches: Batches) -> Batches:
-    """One row per chunk. ``totals`` are its target and all tokens, then the same for documents."""
-    index = pd.Index(vocabulary.value)
+def _encode(models: NgramModels, head: Broadcast, has_tail: bool, batches: Batches) -> Batches:
+    """One row per chunk. ``totals`` are its target and all tokens, then the same for documents.
+
+    If the vocabulary is more than its head, any other word is for now ``~place`` in ``words``.
+    """
+    index = pd.Index(head.value)
     for batch in text_slices(batches, models.chunk_bytes):
-        parts = []
+        parts, others = [], []
         for part in text_slices([batch]):
             words = split_words(part["text"], lower=True)
             places = index.get_indexer(words.hashes.view(np.int64))
-            ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD).astype(np.int32)
+            ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD).astype(np.int64)
             parts.append(np.insert(ids, words.bounds[1:], _BOUNDARY))
+            others.append(words.hashes[(places < 0) & has_tail].view(np.int64))
         tokens, in_target = np.concatenate(parts), np.array(batch["in_target"])
+        which, unresolved = pd.factorize(np.concatenate(others))
+        tokens[(tokens == _UNKNOWN) & has_tail] = ~which
         lengths = np.diff(np.flatnonzero(tokens == _BOUNDARY), prepend=-1)
         columns = {
             "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
             "in_target": [in_target],
             "tokens": [pack(tokens)],
             "totals": [[lengths[in_target].sum(), len(tokens), in_target.sum(), len(batch)]],
+            "words": [unresolved.tobytes()],
         }
         yield pa.record_batch(columns)
 
 
+def _list_words(shards: int, batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        yield _to_shards(None, batch["word"].to_numpy(), shards)
+
+
+def _ask_words(shards: int, batches: Batches) -> Batches:
+    for row in whole_groups(batches, "chunk"):
+        if words := row["words"][0].as_py():
+            yield _to_shards(row["chunk"][0].as_py(), np.frombuffer(words, np.int64), shards)
+
+
+def _to_shards(chunk: int | None, words: np.ndarray, shards: int) -> pa.RecordBatch:
+    order, owners = _by_shard(words, shards)
+    asked, firsts = np.unique(owners, return_index=True)
+    columns = {
+        "chunk": pa.array([chunk] * len(asked), pa.int64()),
+        "shard": asked,
+        "words": [own.tobytes() for own in np.split(words[order], firsts[1:])],
+    }
+    return pa.record_batch(columns)
+
+
+def _known_words(batches: Batches) -> Batches:
+    """The asked words that a shard has. Its own words have no chunk, so they come first."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, shard in groupby(rows, itemgetter("shard")):
+        listed, index = [], None
+        for row in shard:
+            if row["chunk"] is None:
+                listed.append(row["words"])
+                continue
+            if index is None:
+                index = pd.Index(np.frombuffer(b"".join(listed), np.int64))
+            words = np.frombuffer(row["words"], np.int64)
+            known = words[index.get_indexer(words) >= 0]
+            yield pa.RecordBatch.from_pylist([row | {"words": known.tobytes()}])
+
+
+def _resolve(batches: Batches) -> Batches:
+    for rows in whole_groups(batches, "chunk"):
+        asked, *answers = rows["words"].to_pylist()
+        words, known = np.frombuffer(asked, np.int64), np.frombuffer(b"".join(answers), np.int64)
+        ids = np.where(np.isin(words, known), words | _HASHED, _UNKNOWN)
+        tokens = unpack(rows["tokens"][0].as_py(), np.int64)
+        tokens[tokens < 0] = ids[~tokens[tokens < 0]]
+        chunk = rows[:1].drop_columns(["words", "shard"])
+        yield chunk.set_column(chunk.schema.get_field_index("tokens"), "tokens", [pack(tokens)])
+
+
 class _Chunk:
     """The tokens of a run of documents, each of which ends with the boundary."""
 
     def __init__(self, row: pa.RecordBatch):
-        self.tokens = unpack(row["tokens"][0].as_py(), np.int32).astype(np.int64)
+        self.tokens = unpack(row["tokens"][0].as_py(), np.int64)
         self.lengths = np.diff(np.flatnonzero(self.tokens == _BOUNDARY), prepend=-1)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.in_target = np.repeat(np.array(row["in_target"][0].values), self.lengths)
 
     def grams(self, order: int) -> list[np.ndarray]:
-        """For each order, the n-gram that ends in each token. Higher orders have greater keys."""
+        """For each order, the n-gram that ends in each token. Orders have no key in common."""
         grams, earlier = [self.tokens], self.tokens
         for back in range(1, order):
             earlier = np.roll(earlier, 1)
             earlier[self.starts] = _BOUNDARY
-            grams.append(grams[-1] | earlier << back * _ID_BITS)
+            keys, hashed = grams[-1] | earlier << back * _ID_BITS, (grams[-1] | earlier) < 0
+            ends, firsts = grams[-1][hashed].view(np.uint64), earlier[hashed].view(np.uint64)
+            keys[hashed] = scramble(scramble(ends) + firsts * ODD).view(np.int64) | _HASHED
+            grams.append(keys)
         return grams
 
 
@@ -200,7 +279,9 @@ def _score(
         chunk = _Chunk(rows)
         grams, places, repeats = _distinct_grams(chunk, models.order)
         counts = np.empty((2, len(grams)), np.int64)
-        counts[:, _by_shard(grams, shards)[0]] = _joined_counts(rows["counts"][1:], np.int64)
+        ascending = np.argsort(grams, kind="stable")
+        answered = ascending[_by_shard(grams[ascending], shards)[0]]
+        counts[:, answered] = _joined_counts(rows["counts"][1:], np.int64)
         columns = {
             "doc_id": rows["doc_ids"][0].values,
             "in_target": rows["in_target"][0].values,
@@ -223,7 +304,7 @@ def _score(
 
 
 def _distinct_grams(chunk: _Chunk, order: int) -> tuple[np.ndarray, list, list]:
-    """The ascending n-grams; per order and token, its n-gram's place and count in its document."""
+    """The distinct n-grams; per order and token, its n-gram's place and count in its document."""
     owners = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
     grams, places, repeats = [], [], []
     for found in chunk.grams(order):

@@ -13,7 +13,7 @@ from tests.support import data_folder, given_table, tuples
 
 def brute_force(rows: list[tuple], target: set[int], models: NgramModels) -> dict:
     counts = Counter(word for key, text, *_ in rows if key in target for word in lower_words(text))
-    known = {word for word, n in counts.items() if n >= max(2, counts.total() / models.rarest_word)}
+    known = {word for word, n in counts.items() if n >= 2}
 
     def grams(text: str | None) -> Counter:
         words = [word if word in known else "unknown" for word in lower_words(text)]
@@ -50,7 +50,8 @@ def brute_force(rows: list[tuple], target: set[int], models: NgramModels) -> dic
     "models",
     [
         NgramModels(),
-        NgramModels(order=1, rarest_word=300),
+        NgramModels(order=1, shared_words=300),
+        NgramModels(order=3, shared_words=10, chunk_bytes=3000, shard_grams=50_000),
         NgramModels(order=3, prior_tokens=5, chunk_bytes=3000, shard_grams=50_000),
     ],
 )
@@ -69,6 +70,14 @@ def test_losses_equal_brute_force_also_on_odd_rows(spark, models):
         assert row.in_target == (row.doc_id in target)
 
 
+def test_a_word_that_a_large_target_has_twice_is_known(spark):
+    target = [(n, "a " * 500_000) for n in range(9)] + [(9, "seldom seldom")]
+    docs = documents(spark, [*target, (10, "seldom"), (11, "never")])
+    scored = cross_entropy_difference(docs, docs.where("doc_id < 10"))
+    losses = dict(tuples(scored, "doc_id", "target_loss"))
+    assert losses[10] < losses[11]
+
+
 def test_no_rows_and_no_target(spark):
     nothing = documents(spark, [])
     assert cross_entropy_difference(nothing, nothing).isEmpty()
