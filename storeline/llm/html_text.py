@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.llm.markup import Line, Zone, text_lines
+from storeline.llm.markup import Line, Names, Zone, text_lines
 from storeline.llm.tasks import Batches, map_batches, text_slices
 
 
@@ -51,7 +51,7 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 def main_text(page: str | None, blocks: LineBlocks = LineBlocks()) -> str:
     """The text between the surges and dives of one page."""
-    lines = text_lines(page or "")
+    lines = _lines(page or "", blocks)
     weights = np.array([_weight(line, blocks) for line in lines])
     if not weights.any():
         return ""
@@ -72,6 +72,24 @@ def main_text(page: str | None, blocks: LineBlocks = LineBlocks()) -> str:
     return "\n\n".join(line.text for line, keep in zip(lines, kept, strict=True) if keep)
 
 
+def _lines(page: str, blocks: LineBlocks) -> list[Line]:
+    """The lines for the curve. A name like "sidebar-right" may describe a layout and not furniture.
+
+    So names are doubted if they hide the page's only article with its headline, or all its text.
+    """
+    lines = text_lines(page)
+    if any(line.zone is Zone.ARTICLE and _weight(line, blocks) for line in lines):
+        return lines
+    for names in (Names.IN_ARTICLES, Names.NOWHERE):
+        more = text_lines(page, names)
+        article = [line for line in more if line.zone is Zone.ARTICLE]
+        if {line.is_headline for line in article} == {True, False}:
+            return more
+        if not any(_weight(line, blocks) for line in lines):
+            lines = more
+    return lines
+
+
 def _weight(line: Line, blocks: LineBlocks) -> int:
     plain = len(line.text) - line.linked
     return 0 if 3 * plain < line.linked else plain * blocks.marked_weight**line.zone

@@ -60,6 +60,12 @@ class Zone(IntEnum):
     UNMARKED, MAIN, ARTICLE = range(3)
 
 
+class Names(IntEnum):
+    """Where a class, id or role that sounds like furniture is believed."""
+
+    EVERYWHERE, IN_ARTICLES, NOWHERE = range(3)
+
+
 class Line(NamedTuple):
     """A block of text, how many of its characters are links, and the blank lines before it.
 
@@ -85,9 +91,9 @@ class _Element(NamedTuple):
     nesting: int = 0
 
 
-def text_lines(page: str) -> list[Line]:
+def text_lines(page: str, names: Names = Names.EVERYWHERE) -> list[Line]:
     """The page's visible blocks in order, without what its own markup calls furniture."""
-    reader, done = _Reader(), 0
+    reader, done = _Reader(names), 0
     for tag in _MARKUP.finditer(page):
         if tag.start() > done:
             reader.text(page[done : tag.start()])
@@ -128,7 +134,8 @@ class _Reader:
     paragraph tags beside them. Containers without any text, such as that of a picture, are none.
     """
 
-    def __init__(self):
+    def __init__(self, names: Names):
+        self._names = names
         self.lines: list[Line] = []
         self._open = [_Element()]
         self._depth: Counter[str] = Counter()
@@ -197,7 +204,8 @@ class _Reader:
         hidden = parent.hidden and not breaks_out
         hidden |= name in _FURNITURE and not (name == "header" and parent.zone is Zone.ARTICLE)
         if source and not hidden and name not in ("html", "body"):
-            named_zone, hidden = _declared(_attributes(source))
+            place = Names.IN_ARTICLES if parent.zone is Zone.ARTICLE else Names.EVERYWHERE
+            named_zone, hidden = _declared(_attributes(source), by_name=self._names <= place)
             zone = max(zone, named_zone) if name in _CONTAINERS else zone
         is_box = name in _CONTAINERS
         box = next(self._boxes) if is_box and parent.zone is not Zone.ARTICLE else parent.box
@@ -205,7 +213,7 @@ class _Reader:
         return _Element(name, hidden, link, max(zone, parent.zone), box, parent.nesting + is_box)
 
 
-def _declared(attributes: dict[str, str]) -> tuple[Zone, bool]:
+def _declared(attributes: dict[str, str], by_name: bool) -> tuple[Zone, bool]:
     """The zone that an element's attributes name, and whether they make it furniture or unseen."""
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
     names = _LAYOUT_NAME.sub("", names)
@@ -215,8 +223,8 @@ def _declared(attributes: dict[str, str]) -> tuple[Zone, bool]:
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or _INVISIBLE.search(attributes.get("style", ""))
-        or _FURNITURE_NAME.search(names)
-        or (zone is not Zone.ARTICLE and _PAGE_EDGE_NAME.search(names))
+        or (by_name and _FURNITURE_NAME.search(names))
+        or (by_name and zone is not Zone.ARTICLE and _PAGE_EDGE_NAME.search(names))
     )
     return zone, bool(unwanted)
 

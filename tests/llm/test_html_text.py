@@ -43,6 +43,11 @@ LAYOUTS = {
     "invisible": f"""<title>Site</title><style>p {{}}</style><script>x = "</p><p>{CHATTER}"</script>
         <!-- <p>{CHATTER}</p> --><div hidden>{CHATTER}</div>
         <p style="display: none">x</p>{STORY}""",
+    "open for comments": f'<article class="post comments-open">{STORY}</article>',
+    "beside a sidebar": f"""<div class="layout sidebar-right"><article>{STORY}<div class=share>
+        {CHATTER}</div></article><div class=sidebar>{CHATTER}</div></div><p>Imprint</p>""",
+    "unmarked beside a sidebar": f"""<div class="layout sidebar-right"><div>{STORY}</div>
+        <div>{LINKS}</div><div hidden>{CHATTER}</div></div>""",
     "unclosed": f"<DIV CLASS=AD>Buy</DIV><ARTICLE>{STORY.replace('</p>', '')}<script>var x",
 }
 
