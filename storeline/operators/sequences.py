@@ -7,6 +7,7 @@ through a second window to connect them. That costs a checkpoint and further shu
 ``split_hot_keys`` reserves it for the keys that need it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from storeline.session import materialize
 
 # A key is hot from this many rows on. One task sorts fewer sooner than they could be split up.
 HOT_KEY_ROWS = 200_000
+# About as many rows of ordinary keys as one task is given to sort and group.
+TASK_ROWS = 500_000
 
 # How a running aggregate within a span combines with that of all the spans before it.
 _WITH_CARRIED = {"max": "greatest(_within, _carried)", "sum": "_within + coalesce(_carried, 0)"}
@@ -33,11 +36,11 @@ def split_hot_keys(
     ``compute`` that groups by the key shares that shuffle. Both ways give the same result.
     """
     sizes = rows.groupBy(key).count().where(f"count >= {HOT_KEY_ROWS} AND {key} IS NOT NULL")
-    hot = materialize(sizes.select(key))
+    hot, total = materialize(sizes.select(key)), rows.count()
     if hot.isEmpty():
-        return compute(rows.repartition(key), False)
+        return compute(_by_key(rows, key, total), False)
     hot = broadcast_if_small(hot, hot.count() * BYTES_PER_KEY)
-    ordinary = compute(skew_join(rows, hot, [key], "left_anti").repartition(key), False)
+    ordinary = compute(_by_key(skew_join(rows, hot, [key], "left_anti"), key, total), False)
     return ordinary.unionByName(compute(skew_join(rows, hot, [key], "left_semi"), True))
 
 
@@ -106,6 +109,17 @@ def floored_balance(
     )
 
 
+def _by_key(rows: DataFrame, key: str, total: int) -> DataFrame:
+    """Shuffle up to ``total`` rows by key, so that more rows make more tasks and not larger ones.
+
+    Adaptive execution goes by compressed bytes, and would give a task many millions of narrow rows.
+    """
+    if total <= TASK_ROWS:
+        return rows.repartition(key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(total / TASK_ROWS), cores), key)
+
+
 def _with_running(
     rows: DataFrame,
     keys: Sequence[str],

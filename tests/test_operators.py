@@ -110,6 +110,20 @@ def test_only_hot_keys_get_spans(spark, monkeypatch):
     assert_rows(marked, [(*event, event[0] == 0) for event in events])
 
 
+@pytest.mark.parametrize("hot_rows", [0, 2000])
+@pytest.mark.parametrize("size", [20_000, 60_000])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, size, hot_rows):
+    monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 1000)
+    monkeypatch.setattr(sequences, "TASK_ROWS", 1000)
+    placed = sequences.split_hot_keys(
+        spark.range(size).selectExpr(f"IF(id < {hot_rows}, 0, id DIV 2) AS key"),
+        "key",
+        lambda rows, hot: rows.selectExpr(f"{hot} AS spanned", "spark_partition_id() AS task"),
+    )
+    per_task = [n for _, n in tuples(placed.where("NOT spanned").groupBy("task").count())]
+    assert sum(per_task) == size - hot_rows and max(per_task) < 1250
+
+
 def test_every_hot_key_gets_spans_however_many_there_are(spark, monkeypatch):
     monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 2)
     marked = sequences.split_hot_keys(
