@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storeline.session import cached, in_splits_of
+from storeline.session import in_splits_of, staged
 from storeline.sources.schemas import SCHEMAS
 from storeline.sources.table import Table
 from storeline.streaming.runner import Pace, start_batches
@@ -30,7 +30,7 @@ def validate_records(records: DataFrame, folder: str, pace: Pace) -> StreamingQu
 
     def apply(batch: DataFrame, name: str) -> None:
         is_bad = F.col("kind").isin(*BAD_KINDS)
-        with cached(classify(batch).select(*batch.columns, "kind", "wrapped")) as labelled:
+        with staged(classify(batch).select(*batch.columns, "kind", "wrapped"), folder) as labelled:
             passed.append(labelled.where(~is_bad), name)
             quarantine.append(in_splits_of(labelled, batch).where(is_bad), name)
 

@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -64,6 +65,25 @@ def test_every_record_gets_one_kind_and_is_kept_unchanged(spark, inputs, out):
     assert_rows(passed_table(spark, out).read(), set(texts) - set(bad), "record_value", "kind")
 
 
+def test_sorted_records_are_read_back_compressed(spark, inputs, out, monkeypatch):
+    texts = [json.dumps(wrapped({"doc": "same " * 2000}, n)) for n in range(300)]
+    inputs.add("topic_records", [raw_record("t", text) for text in texts])
+    append, read = Table.append, []
+
+    def measured_append(table, rows, batch):
+        files = [Path(name.removeprefix("file:")) for name in rows.inputFiles()]
+        read.append({path: path.stat().st_size for path in files})
+        append(table, rows, batch)
+
+    monkeypatch.setattr(Table, "append", measured_append)
+    summary = streaming.record_validation(spark, inputs.folder, out=out)
+    assert_rows(summary, [("plain", 300)], "kind", "records")
+    for_passed, for_quarantine = read
+    assert for_passed == for_quarantine
+    assert 0 < sum(for_passed.values()) < sum(map(len, texts)) / 5
+    assert not any(path.exists() for path in for_passed)
+
+
 def test_members_that_do_not_decode_are_null(spark, inputs):
     good = shop_change("orders", order_id=1, total_amount=cents(-250), created_at=DAY, gift=True)
     odd = shop_change("orders", "d", order_id=2**63, total_amount=1234, created_at=2**62, gift=1)
