@@ -2,6 +2,7 @@
 
 import math
 import os
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -14,6 +15,8 @@ from tokenizers import Tokenizer
 from storeline.llm import jobs, tokens
 from storeline.llm.bm25 import CorpusStatistics, Neighbours, QueryIndex, as_postings
 from storeline.llm.packing import Packing, packed_pieces, packed_sequences
+from storeline.session import shared_folder
+from storeline.sources.filesystem import FileSystem
 from tests.llm.corpus import documents, lower_words, odd_rows, prose, with_clashing_columns
 from tests.support import data_folder, given_table, tuples
 
@@ -125,6 +128,27 @@ def test_short_searches_in_many_tasks_change_no_piece(spark, monkeypatch):
     assert sum(not search.complete for search in searches) > 2
 
 
+def test_earlier_hits_and_copies_of_the_texts_do_not_pile_up(spark, monkeypatch):
+    folder, searches, copies = shared_folder(spark), [], []
+
+    def staged_tables() -> list[str]:
+        return FileSystem(spark, folder).names(f"{folder}/staged-*")
+
+    def lone_search(*arguments):
+        assert not any(earlier() for earlier in searches)
+        searches.append(weakref.ref(search := Neighbours(*arguments)))
+        copies.append(staged_tables())
+        return search
+
+    for name, value in {"_SEEDS": 3, "_HELD_RUNS": 4, "Neighbours": lone_search}.items():
+        monkeypatch.setattr(f"storeline.llm.packing.{name}", value)
+    rows = [(n, prose(n, 20)) for n in range(30)]
+    pieces = packed_pieces(documents(spark, rows), Packing(tokenizer_path(), 150)).collect()
+    assert sum(sequence_lengths(pieces)) == sum(map(len, token_ids(rows).values()))
+    assert max(map(len, copies)) == 1 < len(set(sum(copies, [])))
+    assert not staged_tables()
+
+
 def test_a_hot_text_is_spread_over_shards(spark):
     docs = documents(spark, [(7, prose(7, 50))] * 2000, partitions=1)
     pieces = packed_pieces(docs, Packing(tokenizer_path(), shard_bytes=250_000)).where("start = 0")
