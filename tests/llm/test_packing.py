@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from storeline.llm import jobs, tokens
+from storeline.llm import bm25, jobs, tokens
 from storeline.llm.bm25 import CorpusStatistics, Neighbours, QueryIndex, as_postings
 from storeline.llm.packing import Packing, packed_pieces, packed_sequences
 from storeline.session import shared_folder
@@ -207,6 +207,19 @@ def test_the_index_scores_as_the_formula_does():
         assert np.delete(scores[seed], seed) == pytest.approx(expected, 1e-3)
 
 
+@pytest.mark.parametrize("depth", [1, 50, 700, 5000])
+def test_passing_over_low_scores_loses_no_hit_and_no_tie(depth):
+    scores = np.random.default_rng(3).integers(0, 40, (4, 3000)).astype(float)
+    scores[0], scores[1] = 0, np.arange(3000)
+    hits = bm25._BestHits(len(scores), depth)
+    for block in np.array_split(scores, 31, axis=1):
+        hits.add(block)
+    best = hits.best()
+    places = ~np.sort(best)[:, ::-1] & bm25._LAST_PLACE
+    assert places.tolist() == np.argsort(-scores, kind="stable")[:, :depth].tolist()
+    assert best[:, 0].tolist() == best.min(axis=1).tolist()
+
+
 def test_simple_words_and_others_get_the_tokenizers_ids_in_any_mixture():
     tokenizer = Tokenizer.from_file(Packing().tokenizer)
     encoder = tokens.Encoder(tokenizer.to_str())
