@@ -111,7 +111,7 @@ def pii_masking(
     """Store the live customers with every text column masked that the glossary term links to.
 
     Equal values get equal tokens, so the table can still be joined and counted. It takes
-    ``spark.storeline.masking.secret`` to write to ``out`` or to run on a cluster, and a newly
+    ``spark.storeline.masking.secret`` to write to ``out``; a trial without either warns. A newly
     tagged column takes a new folder, since the old one has that column's originals.
     """
     masking.require_secret(spark, is_kept=bool(out))

@@ -188,6 +188,18 @@ def test_masking_follows_the_glossary(spark, inputs):
         spark.conf.unset(MASKING_SECRET)
 
 
+def test_a_masking_trial_runs_on_a_cluster_too(spark, inputs, out, monkeypatch, caplog):
+    inputs.add("customer_changes", [change(1, email="e", name="Ada")])
+    inputs.add("glossary_entries", [term("Shop.PII", ("customers", "email"))])
+    local = tuples(governance.pii_masking(spark, inputs.folder), "email", "name")
+    caplog.clear()
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert tuples(governance.pii_masking(spark, inputs.folder), "email", "name") == local
+    assert local[0][0] != "e" and f"{MASKING_SECRET} is unset" in caplog.text
+    with pytest.raises(ValueError, match="secret"):
+        governance.pii_masking(spark, inputs.folder, out=out)
+
+
 def test_a_kept_masked_table_needs_a_secret_and_never_lies_beside_originals(spark, inputs, out):
     inputs.add("customer_changes", [change(1, email="e", name="Ada")])
     tags = [
