@@ -149,6 +149,41 @@ def test_earlier_hits_and_copies_of_the_texts_do_not_pile_up(spark, monkeypatch)
     assert not staged_tables()
 
 
+def test_hits_and_runs_stay_on_the_cluster(spark, monkeypatch):
+    rows = [(n, prose(n, 3)) for n in range(1500)]
+    docs, moved = documents(spark, rows), []
+    fetch, send = type(docs).toArrow, type(spark).createDataFrame
+
+    def counted(table: pa.Table) -> pa.Table:
+        moved.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(type(docs), "toArrow", lambda rows: counted(fetch(rows)))
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda own, rows: send(own, counted(rows)))
+    monkeypatch.setattr("storeline.llm.packing._SEEDS", 4)
+    pieces = packed_pieces(docs, Packing(tokenizer_path())).collect()
+    assert sum(sequence_lengths(pieces)) == sum(map(len, token_ids(rows).values()))
+    assert 0 < max(moved) < 1000
+
+
+def test_ranking_only_the_best_hits_gives_the_start_of_the_true_ranking(spark):
+    draw = np.random.default_rng(4)
+    bags = [Counter(draw.integers(0, 12, draw.integers(0, 4)).tolist()) for _ in range(300)]
+    terms, counts = np.array([entry for bag in bags for entry in bag.items()]).T
+    corpus = CorpusStatistics.of(np.bincount(terms), len(bags), counts.sum())
+    postings = as_postings(np.array([len(bag) for bag in bags]), terms, counts)
+    table = pa.table({"doc_id": range(300), "content": [b""] * 300, "postings": postings})
+    texts, queries = spark.createDataFrame(table).repartition(3), postings[:20]
+    with Neighbours(texts, queries, spark.sparkContext.broadcast(corpus), 30).hits() as hits:
+        rankings = bm25.Rankings(hits.toArrow(), len(queries))
+    keys = rankings.found["doc_id"].to_numpy()
+    for query, scores in enumerate(QueryIndex(queries, corpus).scores(postings)):
+        expected = np.argsort(-scores, kind="stable").tolist()
+        for best, least in ((1, 1), (10, 10), (80, 30), (500, 30), (None, 30)):
+            ranked = keys[rankings.of(query, best)].tolist()
+            assert len(ranked) >= least and ranked == expected[: len(ranked)]
+
+
 def test_a_hot_text_is_spread_over_shards(spark):
     docs = documents(spark, [(7, prose(7, 50))] * 2000, partitions=1)
     pieces = packed_pieces(docs, Packing(tokenizer_path(), shard_bytes=250_000)).where("start = 0")
