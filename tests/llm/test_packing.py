@@ -166,6 +166,22 @@ def test_hits_and_runs_stay_on_the_cluster(spark, monkeypatch):
     assert 0 < max(moved) < 1000
 
 
+def test_long_seeds_are_searched_fewer_at_a_time_with_the_same_pieces(spark, monkeypatch):
+    rows = [(n, prose(n, 900 if n == 0 else 100)) for n in range(20)]
+    docs, packing, batches = documents(spark, rows), Packing(tokenizer_path(), 400), []
+    expected = Counter(map(str, packed_pieces(docs, packing).collect()))
+
+    def measured_search(texts, queries, corpus, depth):
+        batches.append([len(query) // 4 for query in queries])
+        return Neighbours(texts, queries, corpus, depth)
+
+    monkeypatch.setattr("storeline.llm.packing._SEED_TERMS", 400, raising=False)
+    monkeypatch.setattr("storeline.llm.packing.Neighbours", measured_search)
+    assert Counter(map(str, packed_pieces(docs, packing).collect())) == expected
+    assert all(sum(terms[:-1]) < 400 for terms in batches) and max(map(len, batches)) > 1
+    assert batches[0] == [len(set(lower_words(rows[0][1])))]
+
+
 def test_ranking_only_the_best_hits_gives_the_start_of_the_true_ranking(spark):
     draw = np.random.default_rng(4)
     bags = [Counter(draw.integers(0, 12, draw.integers(0, 4)).tolist()) for _ in range(300)]
