@@ -2,10 +2,12 @@
 
 import math
 import os
+import tracemalloc
 import weakref
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -182,6 +184,42 @@ def test_long_seeds_are_searched_fewer_at_a_time_with_the_same_pieces(spark, mon
     assert batches[0] == [len(set(lower_words(rows[0][1])))]
 
 
+def test_no_search_is_wasted_on_the_seeds_after_a_much_repeated_one(spark, monkeypatch):
+    rows = [(0, prose(0, 20))] * 100 + [(n, prose(n, 20)) for n in range(1, 200)]
+    docs, packing, batches = documents(spark, rows), Packing(tokenizer_path(), 80), []
+    expected = Counter(map(str, packed_pieces(docs, packing).collect()))
+
+    def measured_search(texts, queries, corpus, depth):
+        batches.append(queries)
+        return Neighbours(texts, queries, corpus, depth)
+
+    monkeypatch.setattr("storeline.llm.packing._HITS", 12_800)
+    monkeypatch.setattr("storeline.llm.packing.Neighbours", measured_search)
+    assert Counter(map(str, packed_pieces(docs, packing).collect())) == expected
+    assert sum(batches[0][0] in queries for queries in batches) == 1
+
+
+@pytest.mark.parametrize(("texts", "terms"), [(300, 250), (128, 20_000)])
+def test_a_full_batch_of_seeds_is_searched_in_little_memory(texts, terms):
+    draw, vocabulary = np.random.default_rng(5), 200_000
+
+    def postings(number: int, size: int) -> list[bytes]:
+        own = np.concatenate([draw.choice(vocabulary, size, False) for _ in range(number)])
+        return as_postings(np.full(number, size), own, np.ones_like(own))
+
+    queries = SimpleNamespace(value=postings(8192, 256))
+    corpus = SimpleNamespace(value=CorpusStatistics.of(np.full(vocabulary, 10), 8192, 1 << 21))
+    batch = pa.record_batch({"doc_id": range(texts), "postings": postings(texts, terms)})
+    tracemalloc.start()
+    try:
+        (part,) = bm25._search(queries, corpus, 85, iter([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(part["hits"][0].as_py()) == 8192 * 85 * 8
+    assert peak < 80 << 20
+
+
 def test_ranking_only_the_best_hits_gives_the_start_of_the_true_ranking(spark):
     draw = np.random.default_rng(4)
     bags = [Counter(draw.integers(0, 12, draw.integers(0, 4)).tolist()) for _ in range(300)]
@@ -258,6 +296,19 @@ def test_the_index_scores_as_the_formula_does():
         assert np.delete(scores[seed], seed) == pytest.approx(expected, 1e-3)
 
 
+def test_high_scores_on_common_terms_are_exact_to_the_last_bit(monkeypatch):
+    draw = np.random.default_rng(6)
+    sizes = draw.integers(0, 1000, 100)
+    terms = np.concatenate([draw.choice(1000, size, False) for size in sizes])
+    counts = draw.integers(1, 20, len(terms))
+    corpus = CorpusStatistics.of(np.bincount(terms), 1000, 10 * counts.sum())
+    postings = as_postings(sizes, terms, counts)
+    scores = QueryIndex(postings, corpus).scores(postings)
+    assert (scores != scores.astype(np.float32)).any()
+    monkeypatch.setattr(bm25, "_MAX_ROWS", 0)
+    assert np.array_equal(scores, QueryIndex(postings, corpus).scores(postings))
+
+
 @pytest.mark.parametrize("depth", [1, 50, 700, 5000])
 def test_passing_over_low_scores_loses_no_hit_and_no_tie(depth):
     scores = np.random.default_rng(3).integers(0, 40, (4, 3000)).astype(float)
