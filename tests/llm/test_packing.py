@@ -199,6 +199,31 @@ def test_no_search_is_wasted_on_the_seeds_after_a_much_repeated_one(spark, monke
     assert sum(batches[0][0] in queries for queries in batches) == 1
 
 
+def test_every_row_counts_in_the_statistics_without_a_pass_of_their_own(spark, monkeypatch):
+    rows = [(n, prose(n % 7, 30)) for n in range(20)] + [(20, None), (21, ""), (22, "Cat " * 1500)]
+    read, statistics = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def watched_search(texts, queries, corpus, depth):
+        statistics.append(corpus.value)
+        return Neighbours(texts, queries, corpus, depth)
+
+    monkeypatch.setattr("storeline.llm.packing.Neighbours", watched_search)
+    docs = documents(spark, rows)
+    packed_pieces(docs.mapInArrow(counted, docs.schema), Packing(tokenizer_path())).collect()
+    bags = [Counter(lower_words(text or "")) for _, text in rows]
+    frequencies = np.array([0, *Counter(word for bag in bags for word in bag).values()])
+    expected = CorpusStatistics.of(frequencies, len(rows), sum(bag.total() for bag in bags))
+    assert np.array_equal(np.sort(statistics[0].idf)[: len(frequencies)], np.sort(expected.idf))
+    assert statistics[0].mean_words == expected.mean_words
+    # One pass finds the distinct texts, and one numbers their copies.
+    assert read.value == 2 * len(rows)
+
+
 @pytest.mark.parametrize(("texts", "terms"), [(300, 250), (128, 20_000)])
 def test_a_full_batch_of_seeds_is_searched_in_little_memory(texts, terms):
     draw, vocabulary = np.random.default_rng(5), 200_000
